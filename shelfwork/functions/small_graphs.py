@@ -1,0 +1,65 @@
+"""Walks over one site's link graph, for tasks that were handed a site of checked, bounded size."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterable
+
+Graph = dict[str, list[str]]
+
+
+def adjacency(edges: Iterable[tuple[str, str]]) -> Graph:
+    """Group edges by their source; unknown nodes have no neighbours."""
+    graph: Graph = defaultdict(list)
+    for source, target in edges:
+        graph[source].append(target)
+    return graph
+
+
+def depths(graph: Graph, starts: Iterable[str]) -> dict[str, int]:
+    """Return the fewest steps from any start to each reachable node."""
+    found = dict.fromkeys(starts, 0)
+    queue = list(found)
+    for node in queue:
+        for target in graph[node]:
+            if target not in found:
+                found[target] = found[node] + 1
+                queue.append(target)
+    return found
+
+
+def leaves_below(graph: Graph, leaves: Graph) -> dict[str, tuple[int, bool]]:
+    """Return, for each node with an edge or a leaf, its distinct leaves at any depth and whether it is on a cycle.
+
+    Cycles are taken bottom-up (Kosaraju), and a set of leaves is an integer with one bit per leaf.
+    """
+    nodes = [*graph, *leaves]
+    backwards = adjacency((target, source) for source, targets in graph.items() for target in targets)
+    bit_of: dict[str, int] = {}
+    below: dict[str, int] = {}
+    on_cycle: dict[str, bool] = {}
+    seen: set[str] = set()
+    for root in reversed(_post_order(backwards, [*nodes, *backwards], set())):
+        members = _post_order(graph, [root], seen)
+        bits = 0
+        for member in members:
+            for leaf in leaves[member]:
+                bits |= 1 << bit_of.setdefault(leaf, len(bit_of))
+            for target in graph[member]:
+                bits |= below.get(target, 0)
+        for member in members:
+            below[member], on_cycle[member] = bits, len(members) > 1 or member in graph[member]
+    return {node: (below[node].bit_count(), on_cycle[node]) for node in nodes}
+
+
+def _post_order(graph: Graph, roots: list[str], seen: set[str]) -> list[str]:
+    finished = []
+    stack = [(None, iter(roots))]
+    while stack:
+        target = next((node for node in stack[-1][1] if node not in seen), None)
+        if target is None:
+            finished.append(stack.pop()[0])
+        else:
+            seen.add(target)
+            stack.append((target, iter(graph[target])))
+    return finished[:-1]

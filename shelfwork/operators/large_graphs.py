@@ -1,0 +1,130 @@
+"""Graph walks made of repeated joins, for graphs that no single task may hold.
+
+Each step is checkpointed, so plans stay small and a lost executor costs at most one step. No loop has a
+step limit: it ends when nothing changes. Walks take and return (origin, node, depth) rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfwork.operators.joins import broadcast_if_small, lookup_join
+from shelfwork.sources.workspace import materialize
+
+_STEPS_PER_MERGE = 8
+_SIDES = ("above", "below")
+
+
+def shortest(found: DataFrame) -> DataFrame:
+    """Keep each origin's shortest way to each node."""
+    return found.groupBy("origin", "node").agg(F.min("depth").alias("depth"))
+
+
+def step_outwards(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    """Take one step at a time, carrying on only from nodes that are new or were reached by a shorter way."""
+    known, steps = frontier, 0
+    no_better = F.expr("origin = known_origin AND node = known_node AND depth >= known_depth")
+    while size := frontier.count():
+        ahead = shortest(_advance(broadcast_if_small(frontier, size), edges, 1))
+        frontier = materialize(ahead.join(known.toDF("known_origin", "known_node", "known_depth"), no_better, "anti"))
+        known, steps = known.union(frontier), steps + 1
+        if steps == _STEPS_PER_MERGE:
+            known, steps = materialize(shortest(known)), 0
+    return shortest(known)
+
+
+def double_strides(known: DataFrame, jumps: DataFrame) -> DataFrame:
+    """Follow chains: with the first n nodes known, jumps of n steps give the next n; then the jumps are doubled."""
+    size, stride = known.count(), 1
+    while True:
+        known = materialize(shortest(known.union(_advance(broadcast_if_small(known, size), jumps, stride))))
+        size, size_before = known.count(), size
+        if size == size_before:
+            return known
+        jumps = materialize(jumps.toDF("src", "via").join(jumps.toDF("via", "dst"), "via").drop("via"))
+        stride *= 2
+
+
+def cycle_groups(edges: DataFrame) -> DataFrame:
+    """Return (node, leader) for the nodes on cycles; nodes that reach each other share a leader.
+
+    Every node learns the smallest label above it and the smallest below it. Where the two agree, the
+    node and that label's owner reach each other. An edge between nodes that learned different labels is
+    on no cycle, so such edges are cut and the search is repeated on the rest.
+    """
+    remaining = materialize(edges.select("src", "dst"))
+    groups = remaining.toDF("node", "leader").limit(0)
+    while not remaining.isEmpty():
+        labels = _smallest_labels(remaining)
+        labelled = remaining.join(labels.withColumnRenamed("node", "src"), "src")
+        inside = materialize(labelled.join(labels.withColumnRenamed("node", "dst"), ["dst", *_SIDES]))
+        settled = F.col("above") == F.col("below")
+        groups = groups.union(inside.where(settled).select("src", "above.owner"))
+        remaining = inside.where(~settled).select("src", "dst")
+    return groups.distinct()
+
+
+def count_leaves(wanted: DataFrame, edges: DataFrame) -> DataFrame:
+    """Return (node, leaves, on_cycle) for the sources of `wanted`, a part of `edges` that cuts no cycle.
+
+    Each cycle is first merged into its leader, so its members are never paired with each other. Leaves
+    with a single parent are counted there; only leaves with several parents are deduplicated one by one.
+    """
+    leaders = materialize(cycle_groups(wanted.where(~F.col("to_leaf"))))
+
+    def to_leader(rows: DataFrame, column: str) -> DataFrame:
+        led = rows.join(leaders.toDF(column, "leader"), column, "left")
+        return led.withColumn(column, F.coalesce("leader", column)).select(*rows.columns)
+
+    inner = to_leader(to_leader(edges.where(~F.col("to_leaf")).select("src", "dst"), "src"), "dst").distinct()
+    nodes = wanted.select(F.col("src").alias("node")).distinct().join(leaders, "node", "left")
+    nodes = materialize(nodes.withColumn("origin", F.coalesce("leader", "node")))
+    starts = nodes.where(F.col("origin") == F.col("node")).select("origin", "node", F.lit(0).alias("depth"))
+    below = step_outwards(starts, materialize(inner.where(F.col("src") != F.col("dst"))))
+
+    owned = to_leader(edges.where("to_leaf").select("src", "dst"), "src").distinct()
+    owned = lookup_join(owned, owned.groupBy("dst").agg(F.count("*").alias("parents")), ["dst"])
+    is_shared = F.col("parents") > 1
+    bundles = owned.groupBy(
+        F.col("src").alias("node"),
+        F.when(is_shared, F.col("dst")).alias("shared_leaf"),
+        F.when(~is_shared, F.col("src")).alias("only_parent"),
+    ).count()
+    counts = (
+        below.join(bundles, "node")
+        .groupBy("origin", "shared_leaf", "only_parent")
+        .agg(F.max("count").alias("count"))
+        .groupBy("origin")
+        .agg(F.sum("count").alias("leaves"))
+    )
+    return lookup_join(nodes, counts, ["origin"], "left").select(
+        "node", F.coalesce("leaves", F.lit(0)).alias("leaves"), F.col("leader").isNotNull().alias("on_cycle")
+    )
+
+
+def _advance(found: DataFrame, edges: DataFrame, stride: int) -> DataFrame:
+    moved = edges.join(found, F.col("src") == F.col("node"))
+    return moved.select("origin", F.col("dst").alias("node"), (F.col("depth") + stride).alias("depth"))
+
+
+def _smallest_labels(edges: DataFrame) -> DataFrame:
+    """Spread labels down (`above`) and up (`below`) the edges until none changes.
+
+    Labels sort by hash: ordered by name, a long path could lose only one node per search.
+    """
+    ways = edges.select("src", "dst", F.lit("above").alias("side")).union(edges.select("dst", "src", F.lit("below")))
+    own = F.struct(F.xxhash64("node").alias("hash"), F.col("node").alias("owner"))
+    labels = materialize(
+        ways.select(F.col("src").alias("node"))
+        .distinct()
+        .select("node", F.explode(F.lit(list(_SIDES))).alias("side"), own.alias("label"), F.lit(True).alias("changed"))
+    )
+    while size := labels.where("changed").count():
+        changed = broadcast_if_small(labels.where("changed").withColumnRenamed("node", "src"), size)
+        offers = ways.join(changed, ["src", "side"]).select("dst", "side", "label", "changed")
+        choices = labels.withColumn("changed", F.lit(False)).union(offers).groupBy("node", "side")
+        best = choices.agg(F.min(F.struct("label", "changed")).alias("best"))
+        labels = materialize(best.select("node", "side", "best.*"))
+    sides = (F.max(F.when(F.col("side") == side, F.col("label"))).alias(side) for side in _SIDES)
+    return materialize(labels.groupBy("node").agg(*sides))
