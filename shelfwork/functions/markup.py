@@ -16,7 +16,7 @@ WHITE_SPACE = " \t\n\f\r"
 # Element groups of the HTML standard's parsing rules.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _TEXT_ONLY = "iframe|noembed|noframes|script|style|textarea|title|xmp"
-_PAGE_FRAME = frozenset("html head body".split())
+_PAGE_FRAME = frozenset("html head body /html /head /body".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
 _SCOPES = frozenset("applet caption marquee object table td template th".split())
@@ -43,41 +43,44 @@ _ENDED_BY_END = {
     "li": ({"li"}, _SCOPES | {"ol", "ul"}),
 }
 
+# Like browsers, stop nesting at this depth: deeper elements are all kept, but as siblings.
+_MAX_DEPTH = 512
+
 _INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 _TEXT_THEN_TAG = re.compile(
-    rf"""((?:[^<]++|<(?![a-z!?/]))*+)
-    (?: <({_TEXT_ONLY})(?=[\s/>]){_INSIDE_TAG}>.*?(?:</\2(?=[\s/>]){_INSIDE_TAG}>?|\Z)
-      | <(/?)([a-z][^\s/>]*+)({_INSIDE_TAG})>
+    rf"""((?:[^<]++|<(?![A-Za-z!?/]))*+)
+    (?: <(?i:({_TEXT_ONLY})(?=[\s/>]){_INSIDE_TAG}>(?:[^<]++|<(?!/\2[\s/>]))*+){_INSIDE_TAG}>?
+      | <(/?[A-Za-z][^\s/>]*+)({_INSIDE_TAG})>
       | <!--(?:-?>|.*?(?:--!?>|\Z))
-      | </?[a-z].*
+      | </?[A-Za-z].*
       | <[^>]*+>?
       | \Z )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_ENTITY = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([A-Za-z0-9]++(?:;|(?!=))))")
+_NUMBERED_ENTITY = "#(?:0*([0-9]{1,8})[0-9]*|[xX]0*([0-9a-fA-F]{1,7})[0-9a-fA-F]*);?"
+_TEXT_ENTITY = re.compile(f"&(?:{_NUMBERED_ENTITY}|()[A-Za-z0-9]+;?)")
+_ATTRIBUTE_ENTITY = re.compile(f"&(?:{_NUMBERED_ENTITY}|([A-Za-z0-9]++(?:;|(?!=))))")
 _URL_PARTS = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?")
 
 
 def parse(html: str) -> Element:
     """Return the elements of a page under one root. Comments, scripts and the like become empty nodes."""
-    root = Element("body")
-    stack = [root]
-    if "\r" in html:
-        html = html.replace("\r\n", "\n").replace("\r", "\n")
+    stack = [Element("body")]
     seen_paragraph = False
-    for text, _, is_end, tag, attributes in _TEXT_THEN_TAG.findall(html):
+    for text, _, tag, attributes in _TEXT_THEN_TAG.findall(html.replace("\r\n", "\n").replace("\r", "\n")):
         if text:
-            _append_text(stack[-1], unescape(text))
+            _append_text(stack[-1], _TEXT_ENTITY.sub(_decode_entity, text) if "&" in text else text)
         tag = tag.lower()
         if not tag:
             SubElement(stack[-1], "!")
         elif tag in _PAGE_FRAME:
             continue
-        elif is_end and stack[-1].tag == tag:
-            stack.pop()
-        elif is_end:
-            _close(stack, *_ENDED_BY_END.get(tag, ({tag}, _STRUCTURE)))
+        elif tag[0] == "/":
+            if stack[-1].tag == (name := tag[1:]):
+                stack.pop()
+            else:
+                _close(stack, *_ENDED_BY_END.get(name, ({name}, _STRUCTURE)))
         else:
             if tag in _ENDED_BY_START:
                 _close(stack, *_ENDED_BY_START[tag])
@@ -86,9 +89,9 @@ def parse(html: str) -> Element:
             seen_paragraph = seen_paragraph or tag == "p"
             element = Element(tag, _attributes(attributes)) if attributes else Element(tag)
             stack[-1].append(Element("!") if tag == "template" else element)
-            if tag not in _VOID:
+            if tag not in _VOID and len(stack) < _MAX_DEPTH:
                 stack.append(element)
-    return root
+    return stack[0]
 
 
 def own_texts(element: Element | None) -> list[str]:
@@ -151,10 +154,16 @@ def _attributes(source: str) -> dict[str, str]:
     attributes: dict[str, str] = {}
     for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source):
         value = double_quoted or single_quoted or bare
-        attributes.setdefault(name.lower(), _ENTITY.sub(_decode_entity, value) if "&" in value else value)
+        attributes.setdefault(name.lower(), _ATTRIBUTE_ENTITY.sub(_decode_entity, value) if "&" in value else value)
     return attributes
 
 
 def _decode_entity(match: re.Match[str]) -> str:
-    """In attributes only whole names are decoded, so that `?a=1&copy=2&region=3` stays intact."""
-    return html5.get(match[1], match[0]) if match[1] else unescape(match[0])
+    """In attributes only whole names are decoded, so that `?a=1&copy=2&region=3` stays intact.
+
+    A number too long for its group is beyond Unicode with or without its further digits.
+    """
+    decimal, hexadecimal, whole_name = match.groups()
+    if whole_name:
+        return html5.get(whole_name, match[0])
+    return unescape(f"&#{decimal};" if decimal else f"&#x{hexadecimal};" if hexadecimal else match[0])

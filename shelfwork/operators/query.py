@@ -7,6 +7,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwork.functions.logic import all_of
+
 
 def select_query(
     table: DataFrame,
@@ -23,14 +25,12 @@ def select_query(
     `columns` are the aggregates that follow the keys. `having` and `order_by` may use output names. A sort
     key may end in ASC or DESC, and nulls sort last. A limit of 0 gives no rows; None gives all.
     """
-    for predicate in where:
-        table = table.where(predicate)
+    table = table.where(all_of(map(F.expr, where)))
     if group_by:
         result = table.groupBy(*map(F.expr, group_by)).agg(*map(F.expr, columns))
     else:
         result = table.selectExpr(*columns)
-    for predicate in having:
-        result = result.where(predicate)
+    result = result.where(all_of(map(F.expr, having)))
     if order_by:
         result = result.orderBy(*map(_sort_key, order_by))
     return result if limit is None else result.limit(limit)

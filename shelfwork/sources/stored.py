@@ -68,8 +68,9 @@ class StoredTable:
         return self.read_part(ROWS, self.schema)
 
     def read_part(self, part: str, schema: StructType | str | None = None) -> DataFrame:
-        """Return one part of all current changes together."""
+        """Return one part of all current changes together. Every change has rows; other parts are optional."""
         paths = [f"{change.path}/{part}" for change in self.changes()]
+        paths = [path for path in paths if part == ROWS or folders.exists(self.spark, path)]
         if paths:
             return self.spark.read.load(paths, format=self.file_format, schema=schema)
         if schema is None:

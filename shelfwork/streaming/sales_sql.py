@@ -1,6 +1,5 @@
-"""DuckDB SQL for the final results of the queries in `deliveries`."""
+"""What the sales streams hold once all rows have arrived, in DuckDB SQL."""
 
-from shelfwork.plans.crawl_sql import HOST
 from shelfwork.plans.priority_sql import ACTIVE_CLIENTS, ascii_lower
 from shelfwork.plans.tags_sql import COMPARED_TAG_SETS, FACT_TOTALS
 
@@ -25,10 +24,3 @@ TAG_COMPARISON = f"""
     FROM weekly_facts JOIN ({COMPARED_TAG_SETS}) USING (asin, tld)
     WHERE week_beginning IS NOT NULL GROUP BY tld, tags, week_beginning
 """
-
-FETCH_ERRORS = f"""
-    SELECT {HOST} AS host, date_trunc('hour', fetched_at) AS hour_start, count(*) AS fetches,
-           count(*) FILTER (http_status IS DISTINCT FROM 200) AS failures,
-           count(*) FILTER (http_status = 504) AS timeouts
-    FROM web_fetches GROUP BY ALL
-"""
