@@ -1,4 +1,4 @@
-"""Combining any number of conditions."""
+"""Combining conditions, and keeping costly expressions from being repeated."""
 
 from __future__ import annotations
 
@@ -18,3 +18,8 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def any_of(conditions: Iterable[Column]) -> Column:
     """OR the conditions; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))
+
+
+def computed_once(value: Column) -> Column:
+    """Make a column that later filters read, where the optimizer would repeat its expression at every use."""
+    return F.explode(F.array(value))

@@ -62,11 +62,6 @@ def parse_as(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def misfits(text: Column, data_type: DataType) -> Column:
-    """Tell whether text is present but is no value of the type."""
-    return text.isNotNull() & parse_as(text, data_type).isNull()
-
-
 def snake_case(name: Column) -> Column:
     """Turn `ClientId` and `Client_Id` into `client_id`. Acronyms are split: `ClientID` is `client_i_d`."""
     return F.replace(F.lower(F.regexp_replace(name, _INNER_CAPITAL, "_")), F.lit("__"), F.lit("_"))

@@ -62,7 +62,7 @@ def _anchors(tags: DataFrame, pairs: DataFrame) -> DataFrame:
     """Choose each item's most telling tag: the one with the most companions beyond what chance explains."""
     totals = materialize(pairs.groupBy("tag").agg(F.sum("count").alias("total")))
     all_pairs = totals.agg(F.sum("total")).first()[0] or 1
-    sized = pairs.join(totals, "tag").join(totals.toDF("anchor", "anchor_total"), "anchor")
+    sized = lookup_join(pairs.join(totals, "tag"), totals.toDF("anchor", "anchor_total"), ["anchor"])
     by_chance = F.col("total") / all_pairs * F.col("anchor_total")
     surplus = F.greatest(F.floor(F.col("count") - 1 - by_chance - F.sqrt(by_chance)), F.lit(0))
     focus = sized.groupBy("anchor").agg((F.sum(surplus) / (F.sum("count") + _PRIOR_PAIRS)).alias("focus"))

@@ -78,9 +78,10 @@ def _walk(
     rows = materialize(rows.withColumn("site", _site("src")))
     known = materialize(_walk_small_sites(rows, local_limit))
     explored, frontier = (known.where(F.col("explored") == done).drop("explored") for done in (True, False))
-    if frontier.isEmpty():
-        return explored
-    beyond = finish(materialize(shortest(frontier)), rows.where(F.col("origin").isNull()).select("src", "dst"))
+    edges = rows.where(F.col("origin").isNull()).select("src", "dst")
+    if frontier.join(edges, F.col("node") == F.col("src")).isEmpty():
+        return shortest(known)
+    beyond = finish(materialize(shortest(frontier)), edges)
     revisited = shortest(keep_listed(explored, frontier, ["origin"]).unionByName(beyond))
     return materialize(drop_listed(explored, frontier, ["origin"]).unionByName(revisited))
 

@@ -13,12 +13,12 @@ _KEY_HASH = "_key_hash"
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows whose keys may be skewed to a table that was aggregated by those keys.
+    """Join rows whose keys may be skewed, in a way that lets adaptive execution split a hot key.
 
-    Adaptive execution splits a hot key's partition only when both sides come straight out of a shuffle.
-    An aggregate is already partitioned by its keys, so a plain join would reuse that partitioning and
-    leave the hot key in one task. One redundant join key makes Spark shuffle the small, aggregated side
-    again, which lets it split the large one. If the lookup turns out small it is broadcast as usual.
+    Spark splits a hot partition only if both sides come straight out of a shuffle and the next step does
+    not rely on the join's partitioning. An aggregate by the same keys, before or after the join, would
+    leave the hot key in one task. One redundant join key rules both out, for at most one more shuffle of
+    aggregated rows. A lookup that turns out small is broadcast as usual.
     """
     key_hash = F.hash(F.col(keys[0]).try_cast(rows.schema[keys[0]].dataType)).alias(_KEY_HASH)
     joined = rows.select("*", key_hash).join(lookup.select("*", key_hash), [*keys, _KEY_HASH], how)

@@ -53,7 +53,7 @@ class ListingWalk:
         """Return (kind, url) for the allowed listing pages and `details` that a later crawl should fetch."""
         listings = self.visits.select(F.lit("listing").alias("kind"), "url")
         wanted = listings.union(details.select(F.lit("detail"), "url"))
-        return keep_allowed(wanted.join(self.pages, "url", "left_anti").distinct(), domains).select("kind", "url")
+        return keep_allowed(wanted.distinct().join(self.pages, "url", "left_anti"), domains).select("kind", "url")
 
 
 def walk_vehicle_listings(seeds: DataFrame, pages: DataFrame) -> ListingWalk:

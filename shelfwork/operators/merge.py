@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.logic import all_of
 from shelfwork.operators.dedupe import first_per_key
-from shelfwork.operators.joins import broadcast_if_small
+from shelfwork.operators.joins import broadcast_if_small, lookup_join
 from shelfwork.sources.workspace import materialize
 
 
@@ -74,5 +74,5 @@ def _complete(keys: Sequence[str]) -> Column:
 def _not_stored(incoming: DataFrame, incoming_count: int, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Narrow the table's keys to the incoming ones first, so that only those are deduplicated."""
     incoming_keys = broadcast_if_small(incoming.select(*keys), incoming_count)
-    collisions = table.select(*keys).join(incoming_keys, list(keys), "left_semi").distinct()
+    collisions = lookup_join(table.select(*keys), incoming_keys, keys, "left_semi").distinct()
     return incoming.join(collisions, list(keys), "left_anti")

@@ -60,6 +60,15 @@ def successful(fetches: DataFrame) -> DataFrame:
     return fetches.where(F.col("http_status") == SUCCESS)
 
 
+def fetch_history(fetches: DataFrame) -> DataFrame:
+    """Return (url, attempts, last_status, found) for every URL; rows without a fetch_id are no attempts."""
+    return fetches.groupBy("url").agg(
+        F.count("fetch_id").alias("attempts"),
+        F.max_by("http_status", F.struct(*COPY_ORDER)).alias("last_status"),
+        F.bool_or(F.col("http_status").eqNullSafe(SUCCESS)).alias("found"),
+    )
+
+
 def current_copies(fetches: DataFrame) -> DataFrame:
     """Return (url, fetched_at, fetch_id) of every URL's current copy, without reading any body."""
     return last_per_key(successful(fetches).select("url", *COPY_ORDER), ["url"], COPY_ORDER)

@@ -12,7 +12,7 @@ from shelfwork.functions.logic import all_of
 
 def select_query(
     table: DataFrame,
-    columns: Sequence[str] = ("*",),
+    columns: Sequence[str] = (),
     where: Sequence[str] = (),
     group_by: Sequence[str] = (),
     having: Sequence[str] = (),
@@ -21,16 +21,16 @@ def select_query(
 ) -> DataFrame:
     """Filter, project or aggregate, sort and limit a table. All parts are Spark SQL expressions.
 
-    Every predicate is a unit and all must hold, so an OR stays inside its own predicate. With `group_by`,
-    `columns` are the aggregates that follow the keys. `having` and `order_by` may use output names. A sort
-    key may end in ASC or DESC, and nulls sort last. A limit of 0 gives no rows; None gives all.
+    Every predicate is a unit and all must hold, so an OR stays inside its own predicate. No `columns` means
+    all; with `group_by` they are the aggregates that follow the keys. `having` and `order_by` may use output
+    names. A sort key may end in ASC or DESC, and nulls sort last. A limit of 0 gives no rows; None gives all.
     """
     table = table.where(all_of(map(F.expr, where)))
     if group_by:
-        result = table.groupBy(*map(F.expr, group_by)).agg(*map(F.expr, columns))
+        result = table.groupBy(*map(F.expr, group_by)).agg(F.count("*").alias("_rows"), *map(F.expr, columns))
     else:
-        result = table.selectExpr(*columns)
-    result = result.where(all_of(map(F.expr, having)))
+        result = table.selectExpr(*(columns or ["*"]))
+    result = result.where(all_of(map(F.expr, having))).drop("_rows")
     if order_by:
         result = result.orderBy(*map(_sort_key, order_by))
     return result if limit is None else result.limit(limit)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwork.functions.delimited import field_at, field_named, split_csv
-from shelfwork.functions.logic import any_of
-from shelfwork.functions.text import misfits, parse_as
+from shelfwork.functions.logic import any_of, computed_once
+from shelfwork.functions.text import parse_as
 from shelfwork.operators.joins import lookup_join
 
 RAGGED, BAD_VALUE = "ragged", "bad_value"
@@ -28,7 +28,7 @@ def records_by_position(
     lines: DataFrame, schema: StructType, fields: Column, header_lines: int = 1, check_column_count: bool = True
 ) -> DataFrame:
     """Type the records; `fields` splits a line, and the fields fill the columns in order."""
-    records = lines.where(is_record(header_lines)).withColumn("_fields", fields)
+    records = lines.where(is_record(header_lines)).withColumn("_fields", computed_once(fields))
     texts = {column.name: field_at(F.col("_fields"), index) for index, column in enumerate(schema)}
     ragged = ~F.array_size("_fields").eqNullSafe(len(schema)) if check_column_count else F.col("_fields").isNull()
     return _typed(records, schema, texts, ragged)
@@ -37,7 +37,7 @@ def records_by_position(
 def csv_headers(lines: DataFrame) -> DataFrame:
     """Return (file_name, names) from each file's first line; names is null if that line is empty or broken."""
     names = F.when(F.col("line") != "", split_csv(F.col("line")))
-    return lines.where(F.col("line_no") == 1).select("file_name", names.alias("names"))
+    return lines.where(F.col("line_no") == 1).select("file_name", computed_once(names).alias("names"))
 
 
 def records_by_name(lines: DataFrame, headers: DataFrame, schema: StructType) -> DataFrame:
@@ -47,7 +47,8 @@ def records_by_name(lines: DataFrame, headers: DataFrame, schema: StructType) ->
 
 def type_by_name(lines: DataFrame, headers: DataFrame, schema: StructType, how: str = "inner") -> DataFrame:
     """Join any CSV lines to their files' headers and type them."""
-    records = lookup_join(lines, headers, ["file_name"], how).withColumn("_fields", split_csv(F.col("line")))
+    records = lookup_join(lines, headers, ["file_name"], how)
+    records = records.withColumn("_fields", computed_once(split_csv(F.col("line"))))
     texts = {column.name: field_named(F.col("_fields"), F.col("names"), column.name) for column in schema}
     return _typed(records, schema, texts, ragged=~F.array_size("_fields").eqNullSafe(F.array_size("names")))
 
@@ -63,6 +64,8 @@ def rejected(records: DataFrame) -> DataFrame:
 
 
 def _typed(records: DataFrame, schema: StructType, texts: dict[str, Column], ragged: Column) -> DataFrame:
-    bad_value = any_of(misfits(texts[column.name], column.dataType) for column in schema)
-    values = {column.name: parse_as(texts[column.name], column.dataType) for column in schema}
-    return records.withColumns({**values, "problem": F.when(ragged, RAGGED).when(bad_value, BAD_VALUE)}).drop("_fields")
+    values = F.struct(*(parse_as(texts[column.name], column.dataType).alias(column.name) for column in schema))
+    bad_value = any_of(text.isNotNull() & F.col("_values")[name].isNull() for name, text in texts.items())
+    problem = F.when(ragged, RAGGED).when(bad_value, BAD_VALUE).alias("problem")
+    typed = records.withColumn("_values", computed_once(values)).select("*", "_values.*", problem)
+    return typed.drop("_fields", "_values")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfwork.functions import page_parts
 from shelfwork.functions.urls import full_size_image, image_format
 from shelfwork.operators.graph import reachable
+from shelfwork.operators.joins import lookup_join
 from shelfwork.operators.pages import PagePart, current_pages, numbered
 from shelfwork.sources.workspace import materialize
 
@@ -119,7 +120,7 @@ class WikiWalk:
             "image": self.images.select("site_url", "image_url"),
         }
         needed = reduce(DataFrame.union, (urls.withColumn("kind", F.lit(kind)) for kind, urls in needs.items()))
-        return needed.join(self.pages, "url", "left_anti").select("site_url", "kind", "url").distinct()
+        return lookup_join(needed.select("site_url", "kind", "url").distinct(), self.pages, ["url"], "left_anti")
 
     def _members(self, kind: str) -> DataFrame:
         return category_members(self.pages).where(F.col("kind") == kind).drop("kind")

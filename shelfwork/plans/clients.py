@@ -21,7 +21,7 @@ def eligible_clients(
     denied: Sequence[int] = clients.DENIED_CLIENTS,
     excluded_type: int = clients.EXCLUDED_CLIENT_TYPE,
 ) -> DataFrame:
-    """List the paying, external clients that belong in reports, with their marketplace."""
+    """List the active, external clients that belong in reports, with their marketplace."""
     return clients.eligible_clients(read_table(spark, data_dir, "client_accounts"), marketplaces, denied, excluded_type)
 
 
@@ -42,7 +42,7 @@ def client_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each eligible client's weekly sales over its catalog's items, in its own marketplace."""
     accounts = eligible_clients(spark, data_dir).withColumnRenamed("id", "client_id")
     catalog = read_table(spark, data_dir, "catalog_entries")
-    items = catalog.join(accounts, "client_id").select("client_id", *ITEM).distinct()
+    items = lookup_join(catalog, accounts, ["client_id"]).select("client_id", *ITEM).distinct()
     return (
         lookup_join(items, item_weeks(read_table(spark, data_dir, "weekly_facts")), ITEM)
         .groupBy("client_id", "week_beginning")

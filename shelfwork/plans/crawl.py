@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from shelfwork.operators import pages, sites, wiki
 from shelfwork.operators.properties import without_valuations
 from shelfwork.operators.sites import DEFAULT_FARM, WikiFarm
+from shelfwork.sources import folders
 from shelfwork.sources.stored import StoredTable
-from shelfwork.sources.tables import read_crawl_list, read_table
+from shelfwork.sources.tables import read_crawl_list, read_table, table_path
 from shelfwork.sources.text_files import read_url_list, url_list
+from shelfwork.sources.web import fetch_urls
+from shelfwork.sources.web_client import DEFAULT_CLIENT, PASSING_FAILURES, WebClient
 from shelfwork.sources.workspace import materialize, new_folder
 
 START_LISTS = ("sprite_starts", "vehicle_starts", "property_starts")
@@ -24,6 +27,40 @@ def expand_seeds(spark: SparkSession, data_dir: str, *, farm: WikiFarm = DEFAULT
     return seeds.toDF("kind", "seed", "seq", "url")
 
 
+def fetch_queue(spark: SparkSession, data_dir: str, *, max_attempts: int = 10) -> DataFrame:
+    """List the URLs worth fetching next: start pages never tried, and URLs whose last failure may pass.
+
+    Each search term and wiki contributes its start pages; a URL is given up after `max_attempts`.
+    """
+    starts = expand_seeds(spark, data_dir).select("url").union(read_crawl_list(spark, data_dir, *START_LISTS))
+    mentions = read_table(spark, data_dir, "web_fetches").unionByName(starts, allowMissingColumns=True)
+    may_pass = F.col("last_status").isNull() | F.col("last_status").isin(*PASSING_FAILURES)
+    worth_trying = ~F.col("found") & may_pass & (F.col("attempts") < max_attempts)
+    return pages.fetch_history(mentions).where(worth_trying).drop("found")
+
+
+def live_crawl(
+    spark: SparkSession, data_dir: str, *, log: str, queue: str | None = None, client: WebClient = DEFAULT_CLIENT
+) -> DataFrame:
+    """Fetch URLs over the network, append every attempt to the Parquet folder `log`, and return the attempts.
+
+    `queue` is a stored table with a url column, as `refetch_queue` and the inventories leave behind.
+    Without it, `fetch_queue` is fetched.
+    """
+    urls = StoredTable(spark, queue).read() if queue else fetch_queue(spark, data_dir)
+    logs = [table_path(data_dir, "web_fetches"), *([log] if folders.exists(spark, log) else [])]
+    last_id = spark.read.schema("fetch_id bigint").parquet(*logs).agg(F.max("fetch_id")).first()[0] or 0
+    attempts = fetch_urls(urls, client, first_id=last_id + 1)
+    attempts.write.mode("append").parquet(log)
+    return attempts.drop("html", "content")
+
+
+def search_hits(spark: SparkSession, data_dir: str, *, farm: WikiFarm = DEFAULT_FARM) -> DataFrame:
+    """List the wikis that each search term finds in stored results, with the result page that shows them."""
+    terms = read_crawl_list(spark, data_dir, "search_terms", column="term")
+    return sites.search_hits(terms, read_table(spark, data_dir, "web_fetches"), farm)
+
+
 def site_discovery(
     spark: SparkSession, data_dir: str, *, saved_sites: str, search: bool = True, farm: WikiFarm = DEFAULT_FARM
 ) -> DataFrame:
@@ -34,9 +71,7 @@ def site_discovery(
     known = read_url_list(spark, saved_sites)
     if not search:
         return known.withColumn("is_new", F.lit(False))
-    terms = read_crawl_list(spark, data_dir, "search_terms", column="term")
-    found = sites.search_hits(terms, read_table(spark, data_dir, "web_fetches"), farm)
-    merged = materialize(sites.merge_known_sites(known, found))
+    merged = materialize(sites.merge_known_sites(known, search_hits(spark, data_dir, farm=farm)))
     url_list(spark, saved_sites).replace(merged.select("url"))
     return merged
 

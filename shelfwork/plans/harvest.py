@@ -18,6 +18,9 @@ from shelfwork.sources.image_store import NUMBERED_MANIFEST, ImageStore
 from shelfwork.sources.tables import given_or_listed, read_crawl_list, read_table
 from shelfwork.sources.workspace import materialize, new_folder
 
+# How the sprite sites name their numbered pages and those pages' main images.
+SPRITE_PAGE, SPRITE_IMAGE = "/dex-bw/{number}.shtml", "/blackwhite/sprite/{number}.png"
+
 _PLACE = ["site_url", "page_url", "pos"]
 
 
@@ -37,22 +40,34 @@ def wiki_image_manifest(
     return store.manifest()
 
 
+def primary_images(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seeds: Sequence[str] | None = None,
+    page_pattern: str = SPRITE_PAGE,
+    image_pattern: str = SPRITE_IMAGE,
+) -> DataFrame:
+    """Show the fetched main image of each numbered page in the seeds' menus, without storing anything."""
+    seed_urls = given_or_listed(spark, data_dir, seeds, "sprite_starts")
+    return assets.numbered_images(seed_urls, read_table(spark, data_dir, "web_fetches"), page_pattern, image_pattern)
+
+
 def index_image_manifest(
     spark: SparkSession,
     data_dir: str,
     *,
     seeds: Sequence[str] | None = None,
-    page_pattern: str = "/dex-bw/{number}.shtml",
-    image_pattern: str = "/blackwhite/sprite/{number}.png",
+    page_pattern: str = SPRITE_PAGE,
+    image_pattern: str = SPRITE_IMAGE,
     output: str | None = None,
 ) -> DataFrame:
     """Store the main image of each numbered page in the seeds' menus, unless its name is stored already."""
     store = ImageStore(spark, output or new_folder(spark, "numbered-images"), NUMBERED_MANIFEST)
-    fetches = read_table(spark, data_dir, "web_fetches")
-    seed_urls = given_or_listed(spark, data_dir, seeds, "sprite_starts")
+    images = primary_images(spark, data_dir, seeds=seeds, page_pattern=page_pattern, image_pattern=image_pattern)
     stored = read_crawl_list(spark, data_dir, "stored_files", column="path").union(store.paths())
-    images = assets.new_assets(assets.numbered_images(seed_urls, fetches, page_pattern, image_pattern), stored)
-    store.add(first_per_key(assets.with_content(images, fetches), ["site", "name"], ["page_url"]))
+    new = assets.with_content(assets.new_assets(images, stored), read_table(spark, data_dir, "web_fetches"))
+    store.add(first_per_key(new, ["site", "name"], ["page_url"]))
     return store.manifest()
 
 

@@ -31,11 +31,23 @@ def active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.active_clients(read_table(spark, data_dir, "client_roster"))
 
 
+def catalog_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every catalog row with its lifetime sales, including the rows that never sold."""
+    catalog = read_table(spark, data_dir, "catalog_entries")
+    return review.catalog_sales(catalog, read_table(spark, data_dir, "entry_sales"))
+
+
 def review_candidates(spark: SparkSession, data_dir: str, *, loaded_before: date | None = None) -> DataFrame:
     """Total the lifetime sales of active clients' unreviewed items, optionally as they were known on a date."""
     return _candidates(spark, data_dir, active_clients(spark, data_dir), loaded_before)
 
 
+def open_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the candidates that were never handed out, marking the clients' own items."""
+    history = read_table(spark, data_dir, "pick_history")
+    return review.flag_own_items(review.exclude_history(review_candidates(spark, data_dir), history))
+
+
 def current_picks(spark: SparkSession, data_dir: str, *, share: Decimal = DEFAULT_SHARE) -> DataFrame:
     """Show what a review run would pick now, without saving anything."""
     return review.pick_items(review_candidates(spark, data_dir), read_table(spark, data_dir, "pick_history"), share)
@@ -163,10 +175,23 @@ def priority_tracker(
     share: Decimal = DEFAULT_SHARE,
     output: str | None = None,
 ) -> DataFrame:
-    """Append the ranked clients to the stored worklist, once per run date, and return their lines."""
-    folder = f"{output or new_folder(spark, 'review')}/worklist"
-    stored = Worklist(spark, folder, read_table(spark, data_dir, "tracker_sheet"))
-    return stored.post(run_date, partial(rank_clients, spark, data_dir, share=share))
+    """Append the ranked clients to the stored worklist, once per run date, and return their lines.
+
+    The picks are the date's exported batch, or if there is none yet, what a run would export.
+    """
+    output = output or new_folder(spark, "review")
+    archive = ReviewArchive(spark, output)
+
+    def ranked_clients() -> DataFrame:
+        if archive.batches.on(run_date).exists():
+            picks = archive.picks(run_date)
+        else:
+            history = _history(spark, data_dir, archive, run_date)
+            picks = review.pick_items(review_candidates(spark, data_dir), history, share)
+        return worklist.rank_clients(worklist.client_summary(picks))
+
+    sheet = read_table(spark, data_dir, "tracker_sheet")
+    return Worklist(spark, f"{output}/worklist", sheet).post(run_date, ranked_clients)
 
 
 def scan_records(spark: SparkSession, data_dir: str) -> DataFrame:

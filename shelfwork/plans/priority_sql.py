@@ -53,6 +53,17 @@ def picks(rows: str, history: str = "FROM pick_history") -> str:
 
 REVIEW_CANDIDATES = candidates()
 
+CATALOG_SALES = """
+    SELECT * FROM catalog_entries LEFT JOIN (
+        SELECT catalog_key, sum(sales)::DECIMAL(28, 2) AS sales, count(*) AS sale_count, max(sale_date) AS last_sale
+        FROM entry_sales GROUP BY catalog_key
+    ) USING (catalog_key)
+"""
+
+OPEN_CANDIDATES = f"""
+    SELECT client_id, track_item, asin, amount AS total_sales, vc_status FROM ({accumulated(REVIEW_CANDIDATES)})
+"""
+
 PRIORITY_ITEMS = picks(REVIEW_CANDIDATES)
 
 PRIORITY_ITEMS_SCOPED = picks(

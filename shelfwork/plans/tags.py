@@ -64,6 +64,11 @@ def weekly_slice(
     return keep_listed(facts, read_table(spark, data_dir, "pick_history"), ["asin"])
 
 
+def items_with_all_tags(spark: SparkSession, data_dir: str, *, tags: Sequence[str] = QUARTER_REQUEST.tags) -> DataFrame:
+    """List the items that carry all of the tags, in whichever marketplaces they do."""
+    return tagging.items_with_all_tags(read_table(spark, data_dir, "item_tags"), tags)
+
+
 def tag_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tags in use and how widely each is used."""
     return tagging.tag_vocabulary(read_table(spark, data_dir, "item_tags"))

@@ -36,6 +36,11 @@ WEEKLY_SLICE = """
       AND asin IN (SELECT asin FROM pick_history)
 """
 
+ITEMS_WITH_ALL_TAGS = """
+    SELECT asin, tld FROM item_tags WHERE tag = 'organic' AND asin IS NOT NULL AND tld IS NOT NULL
+    INTERSECT SELECT asin, tld FROM item_tags WHERE tag = 'bundle'
+"""
+
 TAG_VOCABULARY = """
     SELECT tag, count(DISTINCT asin) AS item_count, count(DISTINCT tld) AS marketplace_count
     FROM item_tags WHERE tag IS NOT NULL GROUP BY tag

@@ -9,7 +9,7 @@ from shelfwork.functions.urls import host
 from shelfwork.operators import assets, wiki
 from shelfwork.operators.graph import count_leaves
 from shelfwork.operators.joins import flag_listed, lookup_join
-from shelfwork.operators.pages import COPY_ORDER, PagePart, current_pages
+from shelfwork.operators.pages import PagePart, current_pages, fetch_history
 from shelfwork.operators.sites import pending_sites
 from shelfwork.operators.wiki import WikiWalk
 from shelfwork.sources.stored import StoredTable
@@ -60,10 +60,8 @@ def refetch_queue(spark: SparkSession, data_dir: str, *, output: str | None = No
     fetches = read_table(spark, data_dir, "web_fetches")
     known, done = (read_crawl_list(spark, data_dir, name) for name in ("known_sites", "done_sites"))
     missing = WikiWalk(pending_sites(known, done), fetches).missing_urls.select("kind", "url").distinct()
-    attempts = fetches.groupBy("url").agg(
-        F.count("*").alias("attempts"), F.max_by("http_status", F.struct(*COPY_ORDER)).alias("last_status")
-    )
-    queue = missing.join(attempts, "url", "left").fillna(0, "attempts").select("kind", "url", "attempts", "last_status")
+    queue = missing.join(fetch_history(fetches), "url", "left").fillna(0, "attempts")
+    queue = queue.select("kind", "url", "attempts", "last_status")
     return StoredTable(spark, output or new_folder(spark, "refetch-queue")).replace(queue)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfwork.operators.assets import file_path
 from shelfwork.sources.stored import APPEND, StoredTable
@@ -19,29 +20,31 @@ SKIPPED_SCHEMA = "site_url string, kind string, url string, reason string"
 
 
 class ImageStore:
-    """Images with their manifest, what was skipped on the way, and a ledger of the finished sites.
-
-    The manifest is the images' other columns, so it cannot disagree with them and reading it reads no bytes.
-    """
+    """Images, a manifest of them, what was skipped on the way, and a ledger of the finished sites."""
 
     def __init__(self, spark: SparkSession, folder: str, manifest_schema: str = WIKI_MANIFEST) -> None:
+        self.manifest_schema = StructType.fromDDL(manifest_schema)
         self.images = StoredTable(spark, f"{folder}/images", f"{manifest_schema}, content binary")
         self.ledger = url_list(spark, f"{folder}/done_sites")
 
     def add(self, images: DataFrame, skipped: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Store all of the images or none. `skipped` is given the added images and lists what was left out."""
+        """Store the images and their manifest together or not at all.
+
+        `skipped` is given the manifest of the added images, and lists what was left out.
+        """
         with self.images.change(APPEND) as change:
-            added = change.write(images.select(*self.images.read().columns))
+            stored = change.write(images.select(*self.manifest_schema.names, "content"))
+            manifest = change.write(stored.drop("content"), "manifest")
             if skipped:
-                change.write(skipped(added), "skipped")
+                change.write(skipped(manifest), "skipped")
 
     def manifest(self) -> DataFrame:
-        """Describe every stored image."""
-        return self.images.read().drop("content")
+        """Describe every stored image, without opening the files that hold the bytes."""
+        return self.images.read_part("manifest", self.manifest_schema)
 
     def paths(self) -> DataFrame:
         """List the stored images as `site/name`."""
-        return self.images.read().select(file_path())
+        return self.manifest().select(file_path())
 
     def skipped(self) -> DataFrame:
         """List the URLs that harvests could not use, with the reason."""

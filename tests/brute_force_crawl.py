@@ -154,18 +154,20 @@ class Crawl:
             for pos, link in enumerate(targets(url, parsed(html).below("a")) if status == 200 else [], start=1):
                 yield fetch_id, pos, url, link
 
-    def site_discovery(self):
-        sites = set(self.lists["known_sites"])
+    def search_hits(self):
         for term in self.lists["search_terms"]:
             for number in range(1, 100):
                 page = self._page(f"https://search.example/?query={term.replace(' ', '_')}&page={number}")
-                hrefs = {link.get("href").strip() for link in page.below("a", "result-link")}
-                roots = {href for href in hrefs if re.fullmatch(r"https://[^/]+\.wiki\.example/", href)}
-                hits = {root for root in roots if not re.search("www|community-search|anime-database", root)}
+                hrefs = [link.get("href").strip() for link in page.below("a", "result-link")]
+                roots = [href for href in hrefs if re.fullmatch(r"https://[^/]+\.wiki\.example/", href)]
+                hits = [root for root in roots if not re.search("www|community-search|anime-database", root)]
                 if not hits:
                     break
-                sites |= hits
-        return [(url, url not in self.lists["known_sites"]) for url in sites]
+                yield from ((term, number, hit) for hit in hits)
+
+    def site_discovery(self):
+        known = self.lists["known_sites"]
+        return [(url, url not in known) for url in known | {hit for _, _, hit in self.search_hits()}]
 
     def _indexes(self, site):
         return [f"{site}index.php?title=Special%3ACategories&from={topic}" for topic in ("character", "gallery")]
@@ -271,14 +273,19 @@ class Crawl:
             values = (option.get("value") or "" for option in self._page(seed).below("option"))
             yield from (target(seed, value) for value in values if re.search(r"/dex-bw/[0-9]+\.shtml", value))
 
-    def index_image_manifest(self):
-        chosen = {}
+    def primary_images(self):
+        fetch_ids = {fetch[1]: fetch[0] for fetch in self.log if fetch[3] == 200}
         for page in sorted(set(self._index_links())):
             sources = (image.get("src") or "" for image in self._page(page).below("img"))
             match = next(filter(None, (re.search(r"/blackwhite/sprite/([0-9]+\.png)", src) for src in sources)), None)
-            site, url = urlsplit(page).hostname, match and target(page, match.string)
-            if self._content(url) is not None and f"{site}/{match[1]}" not in self.lists["stored_files"]:
-                chosen.setdefault((site, match[1]), (site, match[1], page, url, len(self._content(url))))
+            if match and (url := target(page, match.string)) in fetch_ids:
+                yield urlsplit(page).hostname, match[1], page, url, fetch_ids[url]
+
+    def index_image_manifest(self):
+        chosen = {}
+        for site, name, page, url, _ in self.primary_images():
+            if self._content(url) is not None and f"{site}/{name}" not in self.lists["stored_files"]:
+                chosen.setdefault((site, name), (site, name, page, url, len(self._content(url))))
         return chosen.values()
 
     @cache

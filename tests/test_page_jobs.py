@@ -8,7 +8,9 @@ from tests.support import assert_rows
 
 JOBS = [
     crawl.extract_links,
+    crawl.search_hits,
     harvest.index_image_manifest,
+    harvest.primary_images,
     listings.follow_pagination,
     listings.listing_links,
     listings.property_detail_table,

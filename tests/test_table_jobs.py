@@ -33,6 +33,7 @@ STATEMENTS = {
     clients.eligible_clients: clients_sql.ELIGIBLE_CLIENTS,
     clients.marketplace_items: clients_sql.MARKETPLACE_ITEMS,
     crawl.expand_seeds: crawl_sql.EXPAND_SEEDS,
+    crawl.fetch_queue: crawl_sql.FETCH_QUEUE,
     crawl.filter_pages: crawl_sql.FILTER_PAGES,
     crawl.lookup_pages: crawl_sql.LOOKUP_PAGES,
     estimates.approx_share_cutoff: estimates_sql.SHARE_CUTOFF,
@@ -45,6 +46,8 @@ STATEMENTS = {
     loading.upsert_overwrite: loading_sql.UPSERT_OVERWRITE,
     loading.upsert_supplied_columns: loading_sql.UPSERT_SUPPLIED_COLUMNS,
     priority.active_clients: priority_sql.ACTIVE_CLIENTS,
+    priority.catalog_sales: priority_sql.CATALOG_SALES,
+    priority.open_candidates: priority_sql.OPEN_CANDIDATES,
     priority.priority_items: priority_sql.PRIORITY_ITEMS,
     priority.priority_items_scoped: priority_sql.PRIORITY_ITEMS_SCOPED,
     priority.priority_monthly_runs: priority_sql.PRIORITY_MONTHLY_RUNS,
@@ -63,6 +66,7 @@ STATEMENTS = {
     tags.facts_with_all_tags: tags_sql.FACTS_WITH_ALL_TAGS,
     tags.facts_with_any_tag: tags_sql.FACTS_WITH_ANY_TAG,
     tags.item_tag_sets: tags_sql.ITEM_TAG_SETS,
+    tags.items_with_all_tags: tags_sql.ITEMS_WITH_ALL_TAGS,
     tags.tag_comparison: tags_sql.TAG_COMPARISON,
     tags.tag_sales_by_week: tags_sql.TAG_SALES_BY_WEEK,
     tags.tag_vocabulary: tags_sql.TAG_VOCABULARY,
