@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.operators.joins import broadcast_if_small, lookup_join
-from shelfwork.sources.workspace import materialize
+from shelfwork.sources.workspace import materialize, materialize_as_table
 
 _STEPS_PER_MERGE = 8
 _SIDES = ("above", "below")
@@ -42,7 +42,7 @@ def double_strides(known: DataFrame, jumps: DataFrame) -> DataFrame:
         size, size_before = known.count(), size
         if size == size_before:
             return known
-        jumps = materialize(jumps.toDF("src", "via").join(jumps.toDF("via", "dst"), "via").drop("via"))
+        jumps = materialize_as_table(jumps.toDF("src", "via").join(jumps.toDF("via", "dst"), "via").drop("via"))
         stride *= 2
 
 
@@ -58,7 +58,7 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
     while not remaining.isEmpty():
         labels = _smallest_labels(remaining)
         labelled = remaining.join(labels.withColumnRenamed("node", "src"), "src")
-        inside = materialize(labelled.join(labels.withColumnRenamed("node", "dst"), ["dst", *_SIDES]))
+        inside = materialize_as_table(labelled.join(labels.withColumnRenamed("node", "dst"), ["dst", *_SIDES]))
         settled = F.col("above") == F.col("below")
         groups = groups.union(inside.where(settled).select("src", "above.owner"))
         remaining = inside.where(~settled).select("src", "dst")

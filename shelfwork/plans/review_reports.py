@@ -68,8 +68,11 @@ def picks_by_tag(spark: SparkSession, data_dir: str, *, share: Decimal = DEFAULT
     """Break the current picks down by the client's marketplace and the item's tags; null stands for untagged."""
     accounts = read_table(spark, data_dir, "client_accounts").select(F.col("id").alias("client_id"), "tld").dropna()
     picks = current_picks(spark, data_dir, share=share).join(accounts, "client_id")
+    tags = distinct_tags(read_table(spark, data_dir, "item_tags"))
+    # An outer join could not split an item with very many tags; an inner join can split either side.
     return (
-        lookup_join(picks, distinct_tags(read_table(spark, data_dir, "item_tags")), ITEM, "left")
+        lookup_join(picks, tags, ITEM)
+        .unionByName(drop_listed(picks, tags, ITEM), allowMissingColumns=True)
         .groupBy("tld", "tag")
         .agg(
             F.count("*").alias("pick_count"),

@@ -20,6 +20,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, whose size Spark measures.
+
+    A checkpoint inherits the planner's size estimate. A loop that joins a result with itself would square
+    that estimate at every step, until the arithmetic alone stalls planning.
+    """
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Name an unused folder in shared storage, for a job that was given no output folder."""
     return f"{_checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
