@@ -1,9 +1,10 @@
-"""Combining conditions, and keeping costly expressions from being repeated."""
+"""Building conditions, and keeping costly expressions from being repeated."""
 
 from __future__ import annotations
 
 import operator
 from collections.abc import Iterable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column
@@ -20,6 +21,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def before(timestamp: str, day: date) -> Column:
+    """Tell whether a timestamp without a zone lies before a day begins, in a form that reaches the scan."""
+    return F.col(timestamp) < F.lit(day).cast("timestamp_ntz")
+
+
 def computed_once(value: Column) -> Column:
     """Make a column that later filters read, where the optimizer would repeat its expression at every use."""
     return F.explode(F.array(value))

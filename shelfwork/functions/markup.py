@@ -7,15 +7,18 @@ pages. It does not re-open misnested formatting tags or move stray content out o
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from functools import lru_cache, partial
 from html import unescape
 from html.entities import html5
 from xml.etree.ElementTree import Element, SubElement
 
 WHITE_SPACE = " \t\n\f\r"
+_HIDDEN = "!"
 
 # Element groups of the HTML standard's parsing rules.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_TEXT_ONLY = "iframe|noembed|noframes|script|style|textarea|title|xmp"
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split()) | {_HIDDEN}
+_TEXT_ONLY = "iframe noembed noframes script style textarea title xmp".split()
 _PAGE_FRAME = frozenset("html head body /html /head /body".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
@@ -47,16 +50,16 @@ _ENDED_BY_END = {
 _MAX_DEPTH = 512
 
 _INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
-_TEXT_THEN_TAG = re.compile(
-    rf"""((?:[^<]++|<(?![A-Za-z!?/]))*+)
-    (?: <(?i:({_TEXT_ONLY})(?=[\s/>]){_INSIDE_TAG}>(?:[^<]++|<(?!/\2[\s/>]))*+){_INSIDE_TAG}>?
-      | <(/?[A-Za-z][^\s/>]*+)({_INSIDE_TAG})>
-      | <!--(?:-?>|.*?(?:--!?>|\Z))
-      | </?[A-Za-z].*
-      | <[^>]*+>?
-      | \Z )""",
+_TEXT_ONLY_CONTENT = "|".join(rf"{tag}(?=[\s/>]){_INSIDE_TAG}>(?:[^<]++|<(?!/{tag}[\s/>]))*+" for tag in _TEXT_ONLY)
+_MARKUP = re.compile(
+    rf"""<( (?=[iInNsStTxX])(?i:{_TEXT_ONLY_CONTENT}){_INSIDE_TAG}>?   # a script or the like, whole
+          | /?[A-Za-z](?:{_INSIDE_TAG}>|.*)                            # a tag, or the rest of a cut-off one
+          | !--(?:-?>|.*?(?:--!?>|\Z))                                 # a comment
+          | [!?/][^>]*+>? )                                            # a doctype or other declaration
+    """,
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
+_TAG = re.compile(rf"(/?)([A-Za-z][^\s/>]*+)({_INSIDE_TAG})>", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _NUMBERED_ENTITY = "#(?:0*([0-9]{1,8})[0-9]*|[xX]0*([0-9a-fA-F]{1,7})[0-9a-fA-F]*);?"
 _TEXT_ENTITY = re.compile(f"&(?:{_NUMBERED_ENTITY}|()[A-Za-z0-9]+;?)")
@@ -64,34 +67,12 @@ _ATTRIBUTE_ENTITY = re.compile(f"&(?:{_NUMBERED_ENTITY}|([A-Za-z0-9]++(?:;|(?!=)
 _URL_PARTS = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?")
 
 
-def parse(html: str) -> Element:
-    """Return the elements of a page under one root. Comments, scripts and the like become empty nodes."""
-    stack = [Element("body")]
-    seen_paragraph = False
-    for text, _, tag, attributes in _TEXT_THEN_TAG.findall(html.replace("\r\n", "\n").replace("\r", "\n")):
-        if text:
-            _append_text(stack[-1], _TEXT_ENTITY.sub(_decode_entity, text) if "&" in text else text)
-        tag = tag.lower()
-        if not tag:
-            SubElement(stack[-1], "!")
-        elif tag in _PAGE_FRAME:
-            continue
-        elif tag[0] == "/":
-            if stack[-1].tag == (name := tag[1:]):
-                stack.pop()
-            else:
-                _close(stack, *_ENDED_BY_END.get(name, ({name}, _STRUCTURE)))
-        else:
-            if tag in _ENDED_BY_START:
-                _close(stack, *_ENDED_BY_START[tag])
-            if seen_paragraph and tag in _BLOCKS:
-                _close(stack, {"p"}, _SCOPES)
-            seen_paragraph = seen_paragraph or tag == "p"
-            element = Element(tag, _attributes(attributes)) if attributes else Element(tag)
-            stack[-1].append(Element("!") if tag == "template" else element)
-            if tag not in _VOID and len(stack) < _MAX_DEPTH:
-                stack.append(element)
-    return stack[0]
+def new_parser() -> Callable[[str], Element]:
+    """Return a function from markup to a root element. Comments, scripts and the like become empty nodes.
+
+    Pages made from one template repeat most of their tags, so a parser remembers the tags it has read.
+    """
+    return partial(_parse, read_tag=lru_cache(maxsize=4096)(_read_tag))
 
 
 def own_texts(element: Element | None) -> list[str]:
@@ -120,6 +101,31 @@ def resolve(page_url: str, link: str) -> str | None:
     return scheme + authority + (_without_dot_segments(path) if "/." in path else path) + query
 
 
+def _parse(html: str, read_tag: Callable[[str], tuple[str, dict[str, str] | None]]) -> Element:
+    pieces = _MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n"))
+    stack = [Element("body")]
+    seen_paragraph = False
+    for (tag, attributes), text in zip(map(read_tag, pieces[1::2]), pieces[2::2]):
+        if tag in _PAGE_FRAME:
+            pass
+        elif attributes is not None:
+            if tag in _ENDED_BY_START:
+                _close(stack, *_ENDED_BY_START[tag])
+            if seen_paragraph and tag in _BLOCKS:
+                _close(stack, {"p"}, _SCOPES)
+            seen_paragraph = seen_paragraph or tag == "p"
+            element = SubElement(stack[-1], tag, attributes)
+            if tag not in _VOID and len(stack) < _MAX_DEPTH:
+                stack.append(Element(tag) if tag == "template" else element)
+        elif stack[-1].tag == tag:
+            stack.pop()
+        else:
+            _close(stack, *_ENDED_BY_END.get(tag, ({tag}, _STRUCTURE)))
+        if text:
+            _append_text(stack[-1], _TEXT_ENTITY.sub(_decode_entity, text) if "&" in text else text)
+    return stack[0]
+
+
 def _without_dot_segments(path: str) -> str:
     first, *segments = path.split("/")
     kept: list[str] = []
@@ -150,12 +156,18 @@ def _close(stack: list[Element], tags: set[str], barriers: set[str]) -> None:
             return
 
 
-def _attributes(source: str) -> dict[str, str]:
+def _read_tag(source: str) -> tuple[str, dict[str, str] | None]:
+    """Return a start tag's name and attributes, or an end tag's name and None."""
+    match = _TAG.match(source)
+    if match and match[1]:
+        return match[2].lower(), None
+    if not match or match[2].lower() in _TEXT_ONLY:
+        return _HIDDEN, {}
     attributes: dict[str, str] = {}
-    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source):
+    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(match[3]):
         value = double_quoted or single_quoted or bare
-        attributes.setdefault(name.lower(), _ATTRIBUTE_ENTITY.sub(_decode_entity, value) if "&" in value else value)
-    return attributes
+        attributes.setdefault(name.lower(), _ATTRIBUTE_ENTITY.sub(_decode_entity, value))
+    return match[2].lower(), attributes
 
 
 def _decode_entity(match: re.Match[str]) -> str:

@@ -38,6 +38,6 @@ def held_out_means(
 def _other_folds(rows: DataFrame, target: str, keys: Sequence[str]) -> DataFrame:
     """Sum and count each group's labels outside each fold. A group has at most `FOLDS` rows after the aggregate."""
     label = F.col(target).cast("decimal(18,9)")
-    own = rows.groupBy(*keys, "fold").agg(F.coalesce(F.sum(label), F.lit(0)).alias("sum"), F.count(label).alias("count"))
+    own = rows.groupBy(*keys, "fold").agg(F.zeroifnull(F.sum(label)).alias("sum"), F.count(label).alias("count"))
     group = Window.partitionBy(*keys)
     return own.withColumns({name: (F.sum(name).over(group) - F.col(name)).cast("double") for name in ("sum", "count")})

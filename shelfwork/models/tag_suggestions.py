@@ -1,7 +1,7 @@
 """Further tags for partly tagged items, learned from which tags occur together.
 
 Every step is linear in the number of tag rows, even for an item with very many tags: pairs are formed
-only with an item's first and last tag, and each item takes its suggestions from one ranked list.
+only with an item's first and last tag, and each item takes its suggestions from two rankings.
 """
 
 from __future__ import annotations
@@ -32,17 +32,15 @@ def suggest_tags(item_tags: DataFrame, per_item: int) -> DataFrame:
     tags = materialize(item_tags.dropna().groupBy(*ITEM, "tag").agg(F.min("tagged_on").alias("tagged_on")))
     pairs = materialize(_companions(tags))
 
-    # A list is named by its anchor tag; the list of all tags by popularity has none and comes last.
-    anchored = F.struct(F.lit(False).alias("is_fallback"), "anchor").alias("list")
-    fallback = F.struct(F.lit(True).alias("is_fallback"), F.lit("").alias("anchor")).alias("list")
-    entries = pairs.where(F.col("count") > 1).select(anchored, "tag", "count")
-    entries = entries.union(tags.groupBy("tag").count().select(fallback, "tag", "count"))
-    ranked = number_rows(entries, ["list"], [F.desc("count"), "tag"], "place").drop("count")
-
-    carried = lookup_join(tags, _anchors(tags, pairs), ITEM, "left")
-    carried = carried.select(*ITEM, "tag", F.explode(F.array(anchored, fallback)).alias("list"))
-    offers = _open_places(carried.join(ranked, ["list", "tag"], "left"), per_item).join(ranked, ["list", "place"])
-    best = offers.groupBy(*ITEM, "tag").agg(F.min(F.struct("list.is_fallback", "place")).alias("merit"))
+    # Rankings are named so that the one of all tags by popularity sorts after every anchor's own.
+    anchored, popular = F.concat(F.lit("companions of "), "anchor"), F.lit("popular")
+    entries = pairs.where(F.col("count") > 1).select(anchored.alias("ranking"), "tag", "count")
+    entries = entries.union(tags.groupBy("tag").count().select(popular, "tag", "count"))
+    ranked = materialize(number_rows(entries, ["ranking"], [F.desc("count"), "tag"], "place").drop("count"))
+
+    items = _anchors(tags, pairs).withColumn("ranking", F.explode(F.array(anchored, popular))).drop("anchor")
+    offers = _open_places(materialize(items), tags, ranked, per_item).join(ranked, ["ranking", "place"])
+    best = offers.groupBy(*ITEM, "tag").agg(F.min(F.struct("ranking", "place")).alias("merit"))
     rank = F.row_number().over(Window.partitionBy(*ITEM).orderBy("merit"))
     return best.select("tld", "asin", rank.alias("rank"), "tag").where(F.col("rank") <= per_item)
 
@@ -66,17 +64,18 @@ def _anchors(tags: DataFrame, pairs: DataFrame) -> DataFrame:
     by_chance = F.col("total") / all_pairs * F.col("anchor_total")
     surplus = F.greatest(F.floor(F.col("count") - 1 - by_chance - F.sqrt(by_chance)), F.lit(0))
     focus = sized.groupBy("anchor").agg((F.sum(surplus) / (F.sum("count") + _PRIOR_PAIRS)).alias("focus"))
-    choices = lookup_join(tags.withColumnRenamed("tag", "anchor"), focus, ["anchor"])
-    return choices.groupBy(*ITEM).agg(F.max_by("anchor", F.struct("focus", "anchor")).alias("anchor"))
+    choices = lookup_join(tags.withColumnRenamed("tag", "anchor"), focus, ["anchor"], "left").groupBy(*ITEM)
+    return choices.agg(F.max_by("anchor", F.struct("focus", "anchor")).alias("anchor"), F.count("*").alias("tag_count"))
 
 
-def _open_places(carried: DataFrame, per_item: int) -> DataFrame:
-    """List places in a ranking that an item's own tags do not hold, among them the best `per_item`.
+def _open_places(items: DataFrame, tags: DataFrame, ranked: DataFrame, per_item: int) -> DataFrame:
+    """List places in an item's rankings that its own tags do not hold, among them the best `per_item`.
 
     Such a place lies at most `per_item` steps behind the top or behind a held place, so no others are tried.
     """
-    stepped = carried.withColumn("step", F.explode(F.sequence(F.lit(-per_item), F.lit(per_item))))
-    step = F.col("step")
-    tried = stepped.withColumn("place", F.when(step < 0, -step).otherwise(F.col("place") + step))
-    places = tried.dropna(subset="place").groupBy(*ITEM, "list", "place").agg(F.bool_or(step == 0).alias("is_held"))
-    return places.where(~F.col("is_held")).drop("is_held")
+    held = tags.join(items, list(ITEM)).join(ranked, ["ranking", "tag"])
+    in_the_way = held.where(F.col("place") < F.col("tag_count") + per_item).select(*ITEM, "ranking", "place")
+    from_top = in_the_way.union(items.select(*ITEM, "ranking", F.lit(0)))
+    tried = from_top.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(per_item))))
+    places = tried.groupBy(*ITEM, "ranking", (F.col("place") + F.col("step")).alias("place"))
+    return places.agg(F.min("step").alias("step")).where(F.col("step") > 0).drop("step")

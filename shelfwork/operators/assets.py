@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.urls import host
 from shelfwork.operators.dedupe import last_per_key
-from shelfwork.operators.joins import broadcast_if_small, drop_listed
+from shelfwork.operators.joins import broadcast_if_small, drop_listed, lookup_join
 from shelfwork.operators.pages import COPY_ORDER, LINKS, current_pages, successful
 from shelfwork.operators.running import number_rows, running_totals
 from shelfwork.sources.workspace import materialize
@@ -99,7 +99,7 @@ def numbered_images(seeds: DataFrame, fetches: DataFrame, page_pattern: str, ima
         F.col("url").alias("page_url"),
         F.col("image.target").alias("image_url"),
     )
-    return images.join(pages.select(F.col("url").alias("image_url"), "fetch_id"), "image_url")
+    return lookup_join(images, pages.select(F.col("url").alias("image_url"), "fetch_id"), ["image_url"])
 
 
 def _number_form(pattern: str) -> str:

@@ -123,9 +123,9 @@ def extract_links(fetches: DataFrame) -> DataFrame:
 
 
 def spread(fetches: DataFrame) -> DataFrame:
-    """Deal a log with fewer splits than there are cores over all cores. A large log is left where it is."""
+    """Deal a log whose splits would leave most cores idle over all of them. A large log stays where it is."""
     cores = fetches.sparkSession.sparkContext.defaultParallelism
-    if fetches.isStreaming or fetches.rdd.getNumPartitions() >= cores:
+    if fetches.isStreaming or fetches.rdd.getNumPartitions() > cores / 2:
         return fetches
     return fetches.repartition(cores, "fetch_id")
 
@@ -151,14 +151,13 @@ def _extractor(parts: Sequence[PagePart]) -> Callable[..., Column]:
     schema = StructType.fromDDL(", ".join(f"{part.name} {part.data_type}" for part in parts))
     arrow_type = to_arrow_type(schema)
     extractors = [part.extract for part in parts]
-    parse = markup.parse
-
-    def read_page(url: str, html: str | None, *wanted: bool) -> tuple:
-        page = None if html is None else parse(html)
-        return tuple(extract(page, url) if is_wanted else None for extract, is_wanted in zip(extractors, wanted))
 
     def read_pages(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(read_page, *(column.to_pylist() for column in columns))), arrow_type)
+        parse, found = markup.new_parser(), []
+        for url, html, *wanted in zip(*(column.to_pylist() for column in columns)):
+            page = None if html is None else parse(html)
+            found.append(tuple(extract(page, url) if wants else None for extract, wants in zip(extractors, wanted)))
+        return pa.array(found, arrow_type)
 
     # Declared non-deterministic only so that the optimizer never copies the call into a filter.
     return F.arrow_udf(read_pages, schema).asNondeterministic()

@@ -19,6 +19,8 @@ from shelfwork.operators.clients import MARKETPLACES
 from shelfwork.operators.joins import drop_listed, lookup_join
 from shelfwork.operators.tags import ITEM, distinct_tags, facts_between, item_weeks, merged_fact_totals
 
+_FIRST_UNIX_DAY = (date.min - date(1970, 1, 1)).days
+
 
 class InvalidRequestError(ValueError):
     """A request names a tag, marketplace or date that does not exist, and would silently match nothing."""
@@ -108,10 +110,19 @@ def answer(requests: DataFrame, item_tags: DataFrame, facts: DataFrame) -> DataF
         .where(F.col("count") >= F.col("tags_needed"))
     )
     totals = (
-        lookup_join(item_weeks(facts), qualifying, ITEM)
+        lookup_join(item_weeks(_within_all_windows(facts, requests)), qualifying, ITEM)
         .where(F.datediff("last_date", "week_beginning").between(0, F.col("days_back")))
         .groupBy("request_id")
         .agg(F.count_distinct("asin").alias("item_count"), *merged_fact_totals())
     )
     answers = requests.join(totals, "request_id", "left").fillna(0, ["item_count", "fact_count"])
     return answers.select("request_id", "item_count", "fact_count", "sales_1p", "sales_3p")
+
+
+def _within_all_windows(facts: DataFrame, requests: DataFrame) -> DataFrame:
+    """Bound the facts by constant dates that span every request, so that the scan skips all other weeks."""
+    last_day = F.unix_date("last_date")
+    first_day = F.greatest(F.least(last_day - F.col("days_back"), last_day), F.lit(_FIRST_UNIX_DAY))
+    days = requests.agg(F.min(first_day), F.max(last_day)).first()
+    first, last = (F.date_from_unix_date(F.lit(day).cast("int")) for day in days)
+    return facts.where(F.col("week_beginning").between(first, last))

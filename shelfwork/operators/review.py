@@ -6,19 +6,21 @@ A *pick* is a candidate that is handed out. An *own item* is one that the client
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shelfwork.functions.logic import any_of
+from shelfwork.functions.logic import any_of, before
 from shelfwork.functions.money import total, total_or_zero
 from shelfwork.functions.text import like_ignoring_case
 from shelfwork.operators.joins import drop_listed, keep_listed, lookup_join
 from shelfwork.operators.share import DEFAULT_SHARE, accumulate, within_share
+from shelfwork.sources.workspace import materialize
 
 OWN_ITEM = "OWN ITEM"
 PICK_KEY = ("client_id", "asin")
@@ -87,12 +89,20 @@ def review_candidates(
     catalog: DataFrame, sales: DataFrame, scope: DataFrame, rules: ReviewRules = DEFAULT_RULES
 ) -> DataFrame:
     """Total the sales of unreviewed items, keeping those that sell and those that count without sales."""
-    return (
-        catalog_sales(needs_review(catalog, scope, rules), sales)
-        .groupBy("client_id", F.col("status").alias("track_item"), "asin")
-        .agg(total_or_zero("sales").alias("total_sales"))
-        .where((F.col("total_sales") > 0) | _status_matches(rules.kept_without_sales))
-    )
+    items = _per_candidate(catalog_sales(needs_review(catalog, scope, rules), sales))
+    return _worth_reviewing(items.agg(total_or_zero("sales").alias("total_sales")), rules)
+
+
+def candidates_as_of(
+    catalog: DataFrame, sales: DataFrame, scope: DataFrame, days: Sequence[date], rules: ReviewRules = DEFAULT_RULES
+) -> dict[date, DataFrame]:
+    """Return the candidates by the sales loaded before each of several days, reading the sales only once."""
+    columns = {day: f"before_{day:%Y%m%d}" for day in days}
+    sums = (total(F.when(before("loaded_at", day), F.col("sales"))).alias(name) for day, name in columns.items())
+    per_key = sales.where(before("loaded_at", max(days))).groupBy("catalog_key").agg(*sums)
+    items = _per_candidate(lookup_join(needs_review(catalog, scope, rules), per_key, ["catalog_key"], "left"))
+    totals = materialize(items.agg(*(total_or_zero(name).alias(name) for name in columns.values())))
+    return {day: _worth_reviewing(totals.withColumnRenamed(columns[day], "total_sales"), rules) for day in days}
 
 
 def union_history(batches: Iterable[DataFrame]) -> DataFrame:
@@ -137,5 +147,14 @@ def pick_items(
     return sort_candidates(exclude_history(candidates, history), rules).where(picked).select(*PICK_COLUMNS)
 
 
+def _per_candidate(catalog: DataFrame) -> GroupedData:
+    return catalog.groupBy("client_id", F.col("status").alias("track_item"), "asin")
+
+
+def _worth_reviewing(totals: DataFrame, rules: ReviewRules) -> DataFrame:
+    worthwhile = (F.col("total_sales") > 0) | _status_matches(rules.kept_without_sales)
+    return totals.where(worthwhile).select(*CANDIDATE_COLUMNS)
+
+
 def _status_matches(patterns: Iterable[str]) -> Column:
     return any_of(like_ignoring_case(F.col("track_item"), pattern) for pattern in patterns)

@@ -50,7 +50,9 @@ def tag_vocabulary(item_tags: DataFrame) -> DataFrame:
 
 def facts_between(facts: DataFrame, marketplace: str, first_date: date, last_date: date) -> DataFrame:
     """Keep one marketplace's facts in an inclusive date range; both tests reach the scan."""
-    return facts.where((F.col("tld") == marketplace) & F.col("week_beginning").between(first_date, last_date))
+    # The dates travel as text, because PySpark cannot pass on a date before the year 1000.
+    first, last = (F.lit(day.isoformat()).cast("date") for day in (first_date, last_date))
+    return facts.where((F.col("tld") == marketplace) & F.col("week_beginning").between(first, last))
 
 
 def fact_totals() -> list[Column]:

@@ -70,16 +70,23 @@ def article_images(pages: DataFrame, *keep: str) -> DataFrame:
     return images.select(*keep, F.col("url").alias("page_url"), "pos", "image_url", file_format)
 
 
+def wiki_pages(fetches: DataFrame) -> DataFrame:
+    """Parse the log once for everything that a `WikiWalk` can ask about."""
+    return materialize(current_pages(fetches, [INDEX, MEMBERS, ARTICLE]))
+
+
+def category_pages(fetches: DataFrame) -> DataFrame:
+    """Parse only indexes and categories, which is enough for a walk's `categories` and `content_pages`."""
+    lists = fetches.where(F.col("url").contains(INDEX_PATH) | F.col("url").contains(CATEGORY_PREFIX))
+    return materialize(current_pages(lists, [INDEX, MEMBERS]))
+
+
 class WikiWalk:
-    """What the stored pages of some wikis lead to. The log is parsed once, and each step is computed once."""
+    """What the parsed pages of some wikis lead to. Each step is computed when first asked for, and once."""
 
-    def __init__(self, sites: DataFrame, fetches: DataFrame, read_articles: bool = True) -> None:
+    def __init__(self, sites: DataFrame, pages: DataFrame) -> None:
         self.sites = sites
-        if read_articles:
-            self.pages = materialize(current_pages(fetches, [INDEX, MEMBERS, ARTICLE]))
-        else:
-            lists = fetches.where(F.col("url").contains(INDEX_PATH) | F.col("url").contains(CATEGORY_PREFIX))
-            self.pages = materialize(current_pages(lists, [INDEX, MEMBERS]))
+        self.pages = pages
 
     @cached_property
     def categories(self) -> DataFrame:

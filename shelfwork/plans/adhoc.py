@@ -40,15 +40,19 @@ def sql_query(
     *,
     statement: str = MONTHLY_MARKETPLACE_SALES,
     parameters: Mapping[str, object] = DEFAULT_PARAMETERS,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """Run a SELECT with `:name` parameters over the tables; by default, monthly sales per marketplace."""
-    register_views(spark, data_dir, mentioned_in=[statement])
+    """Run a SELECT with `:name` parameters over the tables; by default, monthly sales per marketplace.
+
+    The statement may also name the stored tables in the folder `warehouse`.
+    """
+    register_views(spark, data_dir, [statement], warehouse)
     return run_statements(spark, [statement], parameters)[statement]
 
 
 def sql_results(spark: SparkSession, data_dir: str, statements: Sequence[str]) -> dict[str, DataFrame]:
     """Run several SELECTs of any shapes over the tables and return the results keyed by text."""
-    register_views(spark, data_dir, mentioned_in=statements)
+    register_views(spark, data_dir, statements)
     return run_statements(spark, statements)
 
 

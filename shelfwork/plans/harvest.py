@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfwork.operators import assets
 from shelfwork.operators.dedupe import first_per_key
 from shelfwork.operators.sites import DEFAULT_FARM, WikiFarm, pending_sites
-from shelfwork.operators.wiki import WikiWalk
+from shelfwork.operators.wiki import WikiWalk, wiki_pages
 from shelfwork.sources.image_store import NUMBERED_MANIFEST, ImageStore
 from shelfwork.sources.tables import given_or_listed, read_crawl_list, read_table
 from shelfwork.sources.workspace import materialize, new_folder
@@ -25,7 +25,7 @@ _PLACE = ["site_url", "page_url", "pos"]
 
 
 def wiki_image_manifest(
-    spark: SparkSession, data_dir: str, *, farm: WikiFarm = DEFAULT_FARM, output: str | None = None
+    spark: SparkSession, data_dir: str, *, waves: int = 1, farm: WikiFarm = DEFAULT_FARM, output: str | None = None
 ) -> DataFrame:
     """Harvest the known wikis that are not done yet, and return the store's manifest."""
     store = ImageStore(spark, output or new_folder(spark, "wiki-images"))
@@ -35,6 +35,7 @@ def wiki_image_manifest(
         known_sites=read_crawl_list(spark, data_dir, "known_sites"),
         done_sites=read_crawl_list(spark, data_dir, "done_sites"),
         stored_files=read_crawl_list(spark, data_dir, "stored_files", column="path"),
+        waves=waves,
         farm=farm,
     )
     return store.manifest()
@@ -77,23 +78,28 @@ def harvest_wikis(
     known_sites: DataFrame,
     done_sites: DataFrame,
     stored_files: DataFrame,
+    waves: int = 1,
     farm: WikiFarm = DEFAULT_FARM,
 ) -> None:
     """Store the images of the pending sites, and only then enter those sites in the ledger.
 
     `done_sites` and `stored_files` record work done outside this store, which is not repeated either.
+    The sites are dealt into `waves` that finish one by one: a stop then loses the writes of one wave only,
+    at the price of one scan of the log's image bytes per wave.
     """
     pending = materialize(pending_sites(known_sites, done_sites.union(store.ledger.read())))
-    if not pending.isEmpty():
-        store_site_images(store, fetches, pending, stored_files, farm)
-        store.ledger.append(pending)
+    if pending.isEmpty():
+        return
+    pages = wiki_pages(fetches)
+    for sites in pending.randomSplit([1.0] * waves, seed=0) if waves > 1 else [pending]:
+        store_site_images(store, WikiWalk(sites, pages), fetches, stored_files, farm)
+        store.ledger.append(sites)
 
 
 def store_site_images(
-    store: ImageStore, fetches: DataFrame, sites: DataFrame, stored_files: DataFrame, farm: WikiFarm = DEFAULT_FARM
+    store: ImageStore, walk: WikiWalk, fetches: DataFrame, stored_files: DataFrame, farm: WikiFarm = DEFAULT_FARM
 ) -> None:
-    """Store those images of the sites that an interrupted harvest has not stored already."""
-    walk = WikiWalk(sites, fetches)
+    """Store those images of the walk's sites that an interrupted harvest has not stored already."""
     copies = walk.pages.select(F.col("url").alias("image_url"), "fetch_id", "fetched_at")
     images = (
         walk.images.dropna(subset="format")

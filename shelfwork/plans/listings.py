@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwork.functions.logic import before
 from shelfwork.functions.urls import host
 from shelfwork.operators import listings, properties, vehicles
 from shelfwork.operators.listings import PROPERTY_LISTING, VEHICLE_LISTING, ListingWalk
@@ -91,7 +92,7 @@ def vehicle_table_upsert(
     """
     sightings = materialize(vehicles.sightings(extract_parts(read_table(spark, data_dir, "web_fetches"), [VEHICLE])))
     table = StoredTable(spark, output or new_folder(spark, "vehicles"), sightings.schema)
-    crawl_no = sum(((F.col("last_seen").cast("date") >= start).cast("int") for start in crawl_starts), F.lit(0))
+    crawl_no = sum(((~before("last_seen", start)).cast("int") for start in crawl_starts), F.lit(0))
     for number in range(len(crawl_starts) + 1):
         table.replace(vehicles.merge_sightings(table.read().union(sightings.where(crawl_no == number))))
     return table.read().drop("fetch_id")

@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwork.functions.delimited import split_plain
+from shelfwork.functions.logic import before
 from shelfwork.functions.money import combined_sales, total
 from shelfwork.functions.text import like_ignoring_case
 from shelfwork.operators import merge, records, uploads
 from shelfwork.operators.joins import flag_listed
+from shelfwork.operators.query import select_query
 from shelfwork.operators.review import DEFAULT_RULES, PICK_KEY
 from shelfwork.sources import loads
 from shelfwork.sources.jdbc import Database
 from shelfwork.sources.loads import DEFAULT_OPTIONS, FileLoader, LoadOptions
-from shelfwork.sources.stored import APPEND, REPLACE, Change, StoredTable
+from shelfwork.sources.stored import APPEND, REPLACE, Change, StoredTable, named_table
 from shelfwork.sources.tables import read_feed, read_table
 from shelfwork.sources.workspace import new_folder
 
@@ -131,23 +133,44 @@ def rewrite_table(spark: SparkSession, data_dir: str, *, output: str | None = No
     return table.replace(merge.delete_where(flagged, obsolete).drop("client_gone"))
 
 
+def write_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str,
+    warehouse: str,
+    name: str,
+    where: Sequence[str] = (),
+    mode: str = "append",
+    types: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Write a table's rows to the table `name` in the folder `warehouse`, and return all that it then holds.
+
+    If the named table exists, `mode` says to append, replace or fail. SQL jobs can read it by its name.
+    """
+    target = named_table(spark, warehouse, name)
+    loads.write_table(target, select_query(read_table(spark, data_dir, table), where=where), mode, types)
+    return target.read()
+
+
 def publish_facts(
     spark: SparkSession,
     data_dir: str,
     *,
+    warehouse: str | None = None,
+    name: str = "published_facts",
     trial_marketplace: str = "de",
     backfill_before: date = date(2024, 7, 1),
     types: Mapping[str, str] = FINANCE_TYPES,
-    output: str | None = None,
 ) -> DataFrame:
-    """Publish the weekly facts with other column types as a new table, in stages, and return it.
+    """Publish the weekly facts with other column types as a new named table, in stages, and return it.
 
-    One marketplace goes first and claims the table, the backfill replaces that trial, and the newer facts
-    are appended. A last attempt to create the table confirms that it now refuses to be created over.
+    One marketplace goes first and claims the name, the backfill replaces that trial, and the newer facts
+    are appended. A last attempt to create the table confirms that the name is now refused.
     """
     facts = read_table(spark, data_dir, "weekly_facts")
-    table = StoredTable(spark, output or f"{new_folder(spark, 'published')}/weekly_facts")
-    backfill = F.col("loaded_at") < F.lit(backfill_before).cast("timestamp_ntz")
+    table = named_table(spark, warehouse or new_folder(spark, "warehouse"), name)
+    backfill = before("loaded_at", backfill_before)
     loads.write_table(table, facts.where(F.col("tld") == trial_marketplace), "fail", types)
     loads.write_table(table, facts.where(backfill), "replace", types)
     loads.write_table(table, facts.where(~backfill), "append", types)
@@ -165,7 +188,7 @@ def scan_jdbc(
 
     The default database is embedded in this process; on a cluster, pass one that all executors reach.
     """
-    database = database or Database.embedded()
+    database = database or Database.embedded(spark)
     catalog = read_table(spark, data_dir, "catalog_entries")
     # Catalog keys are too uneven to split a read by, so each row records the connection that wrote it.
     sliced = catalog.repartition(database.max_connections).withColumn("upload_slice", F.spark_partition_id())

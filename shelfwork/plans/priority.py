@@ -14,6 +14,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwork.functions.logic import before
 from shelfwork.functions.money import as_share
 from shelfwork.operators import review, worklist
 from shelfwork.operators.share import DEFAULT_SHARE
@@ -126,15 +127,14 @@ def priority_monthly_runs(
     output: str | None = None,
 ) -> DataFrame:
     """Catch up on a series of runs, each on the sales loaded before its date; finished runs are not redone."""
-    archive = _archive(spark, output)
-    scope = review.require_clients(active_clients(spark, data_dir))
-    runs = []
-    for run_date in sorted(set(run_dates)):
-        if not archive.batches.on(run_date).exists():
-            candidates = _candidates(spark, data_dir, scope, loaded_before=run_date)
+    archive, run_dates = _archive(spark, output), sorted(set(run_dates))
+    if unfinished := [run_date for run_date in run_dates if not archive.batches.on(run_date).exists()]:
+        scope = review.require_clients(active_clients(spark, data_dir))
+        catalog, sales = (read_table(spark, data_dir, name) for name in ("catalog_entries", "entry_sales"))
+        for run_date, candidates in review.candidates_as_of(catalog, sales, scope, unfinished).items():
             picks = review.pick_items(candidates, _history(spark, data_dir, archive, run_date), share)
             archive.export(picks, run_date, share)
-        runs.append(archive.picks(run_date).select(F.lit(run_date).alias("run_date"), "*"))
+    runs = (archive.picks(run_date).select(F.lit(run_date).alias("run_date"), "*") for run_date in run_dates)
     return reduce(DataFrame.unionByName, runs)
 
 
@@ -213,7 +213,7 @@ def _run_review(
 def _candidates(spark: SparkSession, data_dir: str, scope: DataFrame, loaded_before: date | None = None) -> DataFrame:
     sales = read_table(spark, data_dir, "entry_sales")
     if loaded_before:
-        sales = sales.where(F.col("loaded_at") < F.lit(loaded_before).cast("timestamp_ntz"))
+        sales = sales.where(before("loaded_at", loaded_before))
     return review.review_candidates(read_table(spark, data_dir, "catalog_entries"), sales, scope)
 
 

@@ -30,7 +30,7 @@ def category_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every content page that each known wiki's categories lead to, with the length of the shortest way."""
     sites = read_crawl_list(spark, data_dir, "known_sites")
-    return WikiWalk(sites, read_table(spark, data_dir, "web_fetches"), read_articles=False).content_pages
+    return WikiWalk(sites, wiki.category_pages(read_table(spark, data_dir, "web_fetches"))).content_pages
 
 
 def category_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,8 @@ def refetch_queue(spark: SparkSession, data_dir: str, *, output: str | None = No
     """Queue the URLs that the harvest of pending wikis lacks, with how earlier attempts went."""
     fetches = read_table(spark, data_dir, "web_fetches")
     known, done = (read_crawl_list(spark, data_dir, name) for name in ("known_sites", "done_sites"))
-    missing = WikiWalk(pending_sites(known, done), fetches).missing_urls.select("kind", "url").distinct()
+    walk = WikiWalk(pending_sites(known, done), wiki.wiki_pages(fetches))
+    missing = walk.missing_urls.select("kind", "url").distinct()
     queue = missing.join(fetch_history(fetches), "url", "left").fillna(0, "attempts")
     queue = queue.select("kind", "url", "attempts", "last_status")
     return StoredTable(spark, output or new_folder(spark, "refetch-queue")).replace(queue)
@@ -68,7 +69,7 @@ def refetch_queue(spark: SparkSession, data_dir: str, *, output: str | None = No
 def wiki_site_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per known wiki how many pages a harvest reaches, why some yield nothing, and the images found."""
     sites = read_crawl_list(spark, data_dir, "known_sites")
-    walk = WikiWalk(sites, read_table(spark, data_dir, "web_fetches"))
+    walk = WikiWalk(sites, wiki.wiki_pages(read_table(spark, data_dir, "web_fetches")))
     pages = walk.articles.groupBy("site_url").agg(
         F.count("*").alias("content_pages"),
         *(F.count_if(F.col("problem") == name).alias(f"{name}_pages") for name in ("missing", "untitled", "blockless")),

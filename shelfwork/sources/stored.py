@@ -133,6 +133,13 @@ class StoredTable:
         folders.touch(self.spark, f"{change.path}/{_MARKER}")
 
 
+def named_table(spark: SparkSession, warehouse: str, name: str) -> StoredTable:
+    """Open a table by its name within a folder of tables."""
+    if not name.isidentifier():
+        raise ValueError(f"a table name has only letters, digits and underscores, unlike {name!r}")
+    return StoredTable(spark, f"{warehouse}/{name}")
+
+
 class DatedTables:
     """One stored table per run date, side by side in a folder."""
 

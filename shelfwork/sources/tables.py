@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwork.sources import folders
+from shelfwork.sources.stored import named_table
+
 SCHEMAS = {
     "client_accounts": (
         "id bigint, client_name string, tld string, client_active int, internal_client int, "
@@ -46,11 +50,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def register_views(spark: SparkSession, data_dir: str, mentioned_in: Sequence[str]) -> None:
-    """Register a temporary view for each table that the SQL texts name; the others need not exist."""
-    for name in SCHEMAS:
-        if any(name in text.lower() for text in mentioned_in):
-            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+def register_views(spark: SparkSession, data_dir: str, statements: Sequence[str], warehouse: str | None = None) -> None:
+    """Register a temporary view for each table that the SQL texts name; the others need not exist.
+
+    `warehouse` is a folder of further, stored tables, which take precedence.
+    """
+    words = set(re.findall(r"\w+", " ".join(statements).lower()))
+    for name in words & SCHEMAS.keys():
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    for name in folders.list_names(spark, warehouse) if warehouse else ():
+        if name.lower() in words:
+            named_table(spark, warehouse, name).read().createOrReplaceTempView(name)
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

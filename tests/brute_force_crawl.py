@@ -253,7 +253,7 @@ class Crawl:
     def wiki_site_report(self):
         for site in self.lists["known_sites"]:
             articles = [self._article(page) for page in self._reach(self._starts(site))[1]]
-            problems = [[problem for problem, _ in articles].count(name) for name in ("missing", "untitled", "blockless")]
+            problems = map([problem for problem, _ in articles].count, ("missing", "untitled", "blockless"))
             urls = [image[2] for _, images in articles for image in images]
             yield site, site not in self.pending, len(articles), *problems, len(urls), len(set(urls))
 

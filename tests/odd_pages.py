@@ -10,6 +10,7 @@ INDEX = "index.php?title=Special%3ACategories&from="
 CDN = "https://cdn.media.example"
 SEARCH = "https://search.example/?query="
 SPRITES, CARS, HOMES = "https://Dex.sprites.example:8443", "https://www.a.motors.example", "https://a.homes.example"
+SHOP_LIST = "//shop.a.motors.example/l"
 
 
 def index(*hrefs):
@@ -109,8 +110,8 @@ _LOG = [
     fetch(f"{SPRITES}/a/blackwhite/sprite/1000.png"),
     *(fetch(f"{SPRITES}/blackwhite/sprite/{n}.png", content=b"sprite") for n in ("1000", "004", "9")),
     fetch(f"{CARS}/used", car_list("/1#photos", "/second", following="?page=2")),
-    fetch(f"{CARS}/used?page=2", car_list("/sold") + car_list() + car_list("/2", following="//shop.a.motors.example/l")),
-    fetch("https://shop.a.motors.example/l", car_list("/missing") + car_list(f"{CARS}/1", following=f"{CARS}/used")),
+    fetch(f"{CARS}/used?page=2", car_list("/sold") + car_list() + car_list("/2", following=SHOP_LIST)),
+    fetch(f"https:{SHOP_LIST}", car_list("/missing") + car_list(f"{CARS}/1", following=f"{CARS}/used")),
     fetch(f"{CARS}/new", car_list("//nota.motors.example/3", following="//nota.motors.example/l")),
     fetch("https://nota.motors.example/l", car_list(f"{CARS}/second")),
     fetch("https://nota.motors.example/3", car("new", "V3", "call us")),
@@ -138,7 +139,10 @@ _LISTS = {
     "known_sites": [ONE, ONE, TWO, EMPTY, DONE, ""],
     "done_sites": [DONE, ONE.rstrip("/"), TWO.upper(), f" {EMPTY}"],
     "sprite_starts": [f"{SPRITES}/", f"{SPRITES}/never"],
-    "vehicle_starts": [f"{CARS}/used", f"{CARS}/used?page=2", f"{CARS}/new", f"{CARS}/never", "https://nota.motors.example/l"],
+    "vehicle_starts": [
+        *(f"{CARS}/{page}" for page in ("used", "used?page=2", "new", "never")),
+        "https://nota.motors.example/l",
+    ],
     "property_starts": ["https://me:x@signin.example/account", f"{HOMES}/never", f"{HOMES}/4"],
     "allowed_domains": ["A.Motors.Example", "www.a.motors.example", "a.homes.example", "a.homes.example", ""],
     "stored_files": [

@@ -55,7 +55,9 @@ STAGED_LINES = [
             "4,Needs Review,X,$5",
         ],
     ),
-    *staged("picks", "old.csv", ["Notes,asin,client_id,asin", '"a, ""b""",A,1,Z', ",,,", "x,A,one,Z", "x,A", '"x,A,1,Z']),
+    *staged(
+        "picks", "old.csv", ["Notes,asin,client_id,asin", '"a, ""b""",A,1,Z', ",,,", "x,A,one,Z", "x,A", '"x,A,1,Z']
+    ),
     *staged("picks", "keyless.csv", ["Client ID,asin", "1,A"]),
     *staged("picks", "headless.csv", [None, "client_id,asin", "1,A"]),
     *staged("uploads", "status.csv", ["CatalogKey,Status", '1,"Held, ""ask"""', "2,", "900,New", ",Keyless", ""], 15),
@@ -104,7 +106,7 @@ TABLES = {
         (8, 1, "F", "Needs Review - ſales Report"),
         (9, 2, "A", "Needs Review"),
         (10, 2, "😀", "Needs Review - Vendor Central"),
-        (10, 2, "￿", "Needs Review - Vendor Central"),
+        (10, 2, "\uffff", "Needs Review - Vendor Central"),
         (11, 3, "A", "Needs Review"),
         (11, 3, None, "Needs Review"),
         (12, 4, "A", "Needs Review - Sales Report"),

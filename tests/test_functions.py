@@ -15,7 +15,8 @@ def check(spark, function, cases):
 
 
 def test_patterns_ignore_ascii_case_only(spark):
-    cases = {"OK (x)": True, "ok\n(X)": True, "O\N{KELVIN SIGN} (x)": False, "ok (x)\n": False, "ok x": False, None: None}
+    cases = {"OK (x)": True, "ok\n(X)": True, None: None}
+    cases |= dict.fromkeys(["O\N{KELVIN SIGN} (x)", "ok (x)\n", "ok x"], False)
     check(spark, lambda value: text.like_ignoring_case(value, "ok%(x)"), cases)
 
 
@@ -31,7 +32,8 @@ def test_amounts(spark):
 
 def test_dates(spark):
     invalid = dict.fromkeys(["2021-02-30", "0000-01-01", "03/07/2021", "2021-03-07 ", "2021-03", "2021-00-01"])
-    check(spark, text.parse_date, {"0001-01-01": date.min, "1582-10-10": date(1582, 10, 10), "2021-3-7": None, **invalid})
+    valid = {"0001-01-01": date.min, "1582-10-10": date(1582, 10, 10)}
+    check(spark, text.parse_date, {**valid, "2021-3-7": None, **invalid})
     check(spark, lambda value: text.parse_date(value, padded=False), {"2021-3-7": date(2021, 3, 7), **invalid})
 
 

@@ -40,7 +40,12 @@ def test_reachable_finds_the_shortest_ways(spark, local_limit):
     detour = [(url("long", step), url("long", step + 1)) for step in range(5)]
     shortcut = [(url("long", 0), url("other", 0)), (url("other", 0), url("long", 4))]
     edges = tangle() + detour + shortcut
-    starts = {"a": [url("big", 0), url("closed", 1)], "b": [url("open", 0)] * 2, "c": ["nowhere"], "d": [url("long", 0)]}
+    starts = {
+        "in two sites": [url("big", 0), url("closed", 1)],
+        "repeated": [url("open", 0)] * 2,
+        "without a host": ["nowhere"],
+        "shorter through another site": [url("long", 0)],
+    }
     found = reachable(
         spark.createDataFrame([(origin, node) for origin, nodes in starts.items() for node in nodes], STARTS),
         spark.createDataFrame([*edges, (url("big", 0), None)], EDGES),

@@ -1,5 +1,7 @@
 """What the harvests and inventories store, and how they resume."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def test_a_stopped_wiki_harvest_loses_and_repeats_nothing(spark, odd_dir, tmp_pa
         harvest.harvest_wikis(store, fetched_so_far, known.where(F.col("url") == ONE), done, stored_files)
     assert store.manifest().count() == 3 and store.ledger.read().isEmpty()
 
-    harvest.harvest_wikis(store, fetches, known, done, stored_files)
+    harvest.harvest_wikis(store, fetches, known, done, stored_files, waves=2)
     files = sorted(tmp_path.rglob("*"))
     harvest.harvest_wikis(store, fetches, known, done, stored_files)
     assert sorted(tmp_path.rglob("*")) == files
@@ -74,3 +76,9 @@ def test_properties_are_stored_with_a_map_of_details(spark, odd_dir, tmp_path):
     assert records[f"{HOMES}/2?MarketEval"] == {"a": "3", "b": "2"} and records[f"{HOMES}/4"] == {}
     missing = StoredTable(spark, f"{tmp_path}/missing_urls").read()
     assert_rows(missing, [("seed", f"{HOMES}/never"), ("listing", f"{HOMES}/l3"), ("detail", f"{HOMES}/gone")])
+
+
+def test_merging_crawls_again_or_split_elsewhere_changes_no_vehicle(spark, odd_dir, tmp_path):
+    listings.vehicle_table_upsert(spark, odd_dir, crawl_starts=[], output=str(tmp_path))
+    table = listings.vehicle_table_upsert(spark, odd_dir, crawl_starts=[date(2024, 12, 5)], output=str(tmp_path))
+    assert_rows(table, crawl_of(odd_dir).vehicle_table_upsert())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.operators import merge
 from shelfwork.operators.uploads import RefusedBatchError, conform_frame
-from shelfwork.plans import loading
+from shelfwork.plans import adhoc, loading
 from shelfwork.sources.jdbc import Database
 from shelfwork.sources.loads import FileLoader, LoadError, LoadOptions, TableExistsError, insert_rows, write_table
 from shelfwork.sources.stored import StoredTable
@@ -19,6 +19,7 @@ ITEMS = "item_id bigint, stock_num string, note string"
 
 @pytest.fixture
 def feed(tmp_path):
+    """Fact files whose damaged lines are made up for the tests."""
     folder = tmp_path / "feed"
     folder.mkdir()
     (folder / "mixed.csv").write_text("header\nA,com,2024-01-07,1.50,\n\nB,com\nC,com,soon,1,1\n")
@@ -85,12 +86,25 @@ def test_write_modes_and_type_overrides(spark, tmp_path):
     assert_rows(table.read(), ["0", "1"])
 
 
+def test_a_named_table_can_be_queried_by_its_name(spark, odd_dir, tmp_path):
+    source = {"table": "client_accounts", "where": ["id < 3"], "warehouse": str(tmp_path)}
+    loading.write_table(spark, odd_dir, name="Chosen", **source)
+    statement = "SELECT DISTINCT id FROM chosen JOIN client_roster ON id = client_id"
+    assert_rows(adhoc.sql_query(spark, odd_dir, statement=statement, warehouse=str(tmp_path)), [(1,), (2,)])
+    with pytest.raises(ValueError, match="table name"):
+        loading.write_table(spark, odd_dir, name="../outside", **source)
+
+
 def test_frames_and_literals_are_inserted_by_snake_cased_name(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ITEMS)
     insert_rows(table, spark.createDataFrame([("s", 1)], "StockNum string, Item_Id int"))
     insert_rows(table, (["Note", "itemId"], [("it's", 2), (None, 3)]))
     insert_rows(table, (["Note"], ["one row"]))
-    refusals = {"unknown_column": (["ItemID"], [1]), "repeated": (["Note", "note"], ["a", "b"]), "ragged": (["Note"], [[]])}
+    refusals = {
+        "unknown_column": (["ItemID"], [1]),
+        "repeated_column": (["Note", "note"], ["a", "b"]),
+        "ragged": (["Note"], [[]]),
+    }
     for reason, batch in refusals.items():
         with pytest.raises(RefusedBatchError, match=reason):
             insert_rows(table, batch)
@@ -132,7 +146,7 @@ def test_only_a_true_condition_updates_or_deletes(spark):
 
 
 def test_database_modes_split_reads_and_queries(spark):
-    database, values = Database.embedded(), [(None, "ö "), (-5, ""), (3, "x"), (99, "x")]
+    database, values = Database.embedded(spark), [(None, "ö "), (-5, ""), (3, "x"), (99, "x")]
     frame = spark.createDataFrame(values, "id bigint, note string")
     database.write(frame.limit(1), "notes", "fail")
     database.write(frame, "notes", "replace", column_types={"note": "VARCHAR(10)"})

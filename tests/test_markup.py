@@ -7,7 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfwork.functions import page_parts
-from shelfwork.functions.markup import own_texts, parse, resolve
+from shelfwork.functions.markup import new_parser, own_texts, resolve
+
+parse = new_parser()
 
 
 def shape(html):
@@ -100,7 +102,7 @@ def test_links_resolve_by_the_standard(link, expected):
     assert resolve("http://a/b/c/d;p?q", link) == expected
 
 
-FRAGMENTS = ["<", ">", "</", "<!--", "-->", "<a ", "href=", '"', "'", "<li>", "</div>", "<p>", "<script>", "&#", "9", "x"]
+FRAGMENTS = [*"<>'\"9x", "</", "<!--", "-->", "<a ", "href=", "<li>", "</div>", "<p>", "<script>", "&#"]
 
 
 @settings(database=None, deadline=None)

@@ -34,6 +34,11 @@ def test_the_window_ends_on_the_last_date(spark, odd_dir, last_date, weeks, days
     assert_rows(facts.select("week_beginning"), [(date(2024, 10, day),) for day in days])
 
 
+def test_a_window_may_reach_back_past_the_first_year(spark, odd_dir):
+    request = TagRequest(["organic"], "com", "2024-10-06", weeks=10**9)
+    assert tags.facts_with_any_tag(spark, odd_dir, request=request).count() == 3
+
+
 def test_comparing_single_tags_counts_a_fact_under_each(spark, odd_dir):
     request = TagRequest(["organic", "bundle"], "com", "2024-12-29")
     compared = tags.tag_comparison(spark, odd_dir, request=request, per_tag=True)

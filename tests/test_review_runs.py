@@ -92,7 +92,8 @@ def test_the_worklist_gets_each_date_once_after_its_dated_lines(spark, shop, tmp
 
 
 def test_a_csv_extract_is_scoped_and_its_unusable_lines_are_set_aside(spark, shop, tmp_path):
-    lines = ["header", "1,,a,60", "1,,a,60", "7,Sales Report,old,1", "", "2,Sales Report,b,", ",x,c,1", "1,x", "1,x,d,$"]
+    lines = ["header", "1,,a,60", "1,,a,60", "7,Sales Report,old,1", "", "2,Sales Report,b,"]
+    lines += [",x,c,1", "1,x", "1,x,d,$"]  # damage made up for the test
     (tmp_path / "edited.CSV").write_text("\n".join(lines))
     arguments = {"extract": f"{tmp_path}/edited.CSV", "run_date": DAY, "output": f"{tmp_path}/archive"}
 

@@ -33,9 +33,10 @@ def test_running_totals_equal_a_plain_window(spark, slices):
     values = [(dice.choice(groups), key, dice.choice([None, 0, 0, -3, 8])) for key in range(500)]
     frame = spark.createDataFrame(values, "name string, key int, amount bigint")
     order = [F.desc_nulls_last("amount"), "key"]
-    window = Window.partitionBy("name").orderBy(*order)
+    group = Window.partitionBy("name")
+    window = group.orderBy(*order)
     amount = F.sum(F.zeroifnull("amount"))
-    expected = frame.select("*", F.row_number().over(window), amount.over(window), amount.over(Window.partitionBy("name")))
+    expected = frame.select("*", F.row_number().over(window), amount.over(window), amount.over(group))
     assert rows(running_totals(frame, ["name"], order, F.col("amount"), slices)) == rows(expected)
 
 
