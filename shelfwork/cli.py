@@ -8,11 +8,13 @@ import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from decimal import Decimal
 from types import UnionType
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
+from shelfwork.functions.money import as_share
 from shelfwork.models import property_price, review_outcome, sales_forecast, tag_suggestions
 from shelfwork.plans import (
     adhoc,
@@ -34,8 +36,23 @@ from shelfwork.streaming import sales as sales_streams
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
-    *(priority, review_reports, clients, tags, estimates, adhoc, loading, crawl, wiki, harvest, listings),
-    *(sales_streams, crawl_streams, review_outcome, sales_forecast, tag_suggestions, property_price),
+    priority,
+    review_reports,
+    clients,
+    tags,
+    estimates,
+    adhoc,
+    loading,
+    crawl,
+    wiki,
+    harvest,
+    listings,
+    sales_streams,
+    crawl_streams,
+    review_outcome,
+    sales_forecast,
+    tag_suggestions,
+    property_price,
 )
 
 
@@ -67,7 +84,12 @@ def jobs() -> dict[str, Job]:
 
 def build_parser() -> argparse.ArgumentParser:
     """Build the parser. A parameter that is a dataclass becomes one option per field."""
-    parser = argparse.ArgumentParser(prog="shelfwork", description="Catalog, sales and web-page analytics on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="shelfwork",
+        description="Catalog, sales and web-page analytics on Spark.",
+        epilog="@FILE reads further arguments from a file, one per line; use it for passwords.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
@@ -111,7 +133,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default
 
 
 def _reader(kind: type) -> Callable[[str], object]:
-    return date.fromisoformat if kind is date else kind
+    return {date: date.fromisoformat, Decimal: as_share}.get(kind, kind)
 
 
 def _job_arguments(job: Job, options: Mapping[str, object]) -> dict[str, object]:

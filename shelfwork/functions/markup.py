@@ -7,6 +7,7 @@ pages. It does not re-open misnested formatting tags or move stray content out o
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable
 from functools import lru_cache, partial
 from html import unescape
@@ -19,7 +20,7 @@ _HIDDEN = "!"
 # Element groups of the HTML standard's parsing rules.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split()) | {_HIDDEN}
 _TEXT_ONLY = "iframe noembed noframes script style textarea title xmp".split()
-_PAGE_FRAME = frozenset("html head body /html /head /body".split())
+_PAGE_FRAME = frozenset("html head body".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
 _SCOPES = frozenset("applet caption marquee object table td template th".split())
@@ -46,16 +47,13 @@ _ENDED_BY_END = {
     "li": ({"li"}, _SCOPES | {"ol", "ul"}),
 }
 
-# Like browsers, stop nesting at this depth: deeper elements are all kept, but as siblings.
-_MAX_DEPTH = 512
-
 _INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 _TEXT_ONLY_CONTENT = "|".join(rf"{tag}(?=[\s/>]){_INSIDE_TAG}>(?:[^<]++|<(?!/{tag}[\s/>]))*+" for tag in _TEXT_ONLY)
 _MARKUP = re.compile(
-    rf"""<( (?=[iInNsStTxX])(?i:{_TEXT_ONLY_CONTENT}){_INSIDE_TAG}>?   # a script or the like, whole
-          | /?[A-Za-z](?:{_INSIDE_TAG}>|.*)                            # a tag, or the rest of a cut-off one
-          | !--(?:-?>|.*?(?:--!?>|\Z))                                 # a comment
-          | [!?/][^>]*+>? )                                            # a doctype or other declaration
+    rf"""<( (?=[iInNsStTxX])(?!title/>)(?i:{_TEXT_ONLY_CONTENT}){_INSIDE_TAG}>?  # a script or the like, whole
+          | /?[A-Za-z](?:{_INSIDE_TAG}>|.*)  # a tag, or the rest of a cut-off one
+          | !--(?:-?>|.*?(?:--!?>|\Z))       # a comment
+          | [!?/][^>]*+>? )                  # a doctype or other declaration
     """,
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
@@ -104,23 +102,33 @@ def resolve(page_url: str, link: str) -> str | None:
 def _parse(html: str, read_tag: Callable[[str], tuple[str, dict[str, str] | None]]) -> Element:
     pieces = _MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n"))
     stack = [Element("body")]
-    seen_paragraph = False
+    open_count: dict[str, int] = defaultdict(int)
+
+    def close(tags: set[str], barriers: set[str]) -> None:
+        for depth in range(len(stack) - 1, 0, -1) if any(map(open_count.get, tags)) else ():
+            if stack[depth].tag in tags:
+                while len(stack) > depth:
+                    open_count[stack.pop().tag] -= 1
+                return
+            if stack[depth].tag in barriers:
+                return
+
     for (tag, attributes), text in zip(map(read_tag, pieces[1::2]), pieces[2::2]):
         if tag in _PAGE_FRAME:
             pass
         elif attributes is not None:
             if tag in _ENDED_BY_START:
-                _close(stack, *_ENDED_BY_START[tag])
-            if seen_paragraph and tag in _BLOCKS:
-                _close(stack, {"p"}, _SCOPES)
-            seen_paragraph = seen_paragraph or tag == "p"
+                close(*_ENDED_BY_START[tag])
+            if tag in _BLOCKS and open_count["p"]:
+                close({"p"}, _SCOPES)
             element = SubElement(stack[-1], tag, attributes)
-            if tag not in _VOID and len(stack) < _MAX_DEPTH:
+            if tag not in _VOID:
                 stack.append(Element(tag) if tag == "template" else element)
+                open_count[tag] += 1
         elif stack[-1].tag == tag:
-            stack.pop()
+            open_count[stack.pop().tag] -= 1
         else:
-            _close(stack, *_ENDED_BY_END.get(tag, ({tag}, _STRUCTURE)))
+            close(*_ENDED_BY_END.get(tag, ({tag}, _STRUCTURE)))
         if text:
             _append_text(stack[-1], _TEXT_ENTITY.sub(_decode_entity, text) if "&" in text else text)
     return stack[0]
@@ -146,16 +154,6 @@ def _append_text(parent: Element, text: str) -> None:
         parent.text = (parent.text or "") + text
 
 
-def _close(stack: list[Element], tags: set[str], barriers: set[str]) -> None:
-    for depth in range(len(stack) - 1, 0, -1):
-        tag = stack[depth].tag
-        if tag in tags:
-            del stack[depth:]
-            return
-        if tag in barriers:
-            return
-
-
 def _read_tag(source: str) -> tuple[str, dict[str, str] | None]:
     """Return a start tag's name and attributes, or an end tag's name and None."""
     match = _TAG.match(source)

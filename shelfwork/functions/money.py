@@ -29,8 +29,8 @@ def combined_sales() -> Column:
 
 def as_share(share: Decimal | float | str) -> Decimal:
     """Return a share as an exact decimal, refusing values such as 95 where 0.95 is meant."""
-    exact = Decimal(str(share))
-    if not 0 <= exact <= 1 or exact != round(exact, _SHARE.scale):
+    exact = Decimal(str(float(share)))
+    if exact.is_nan() or not 0 <= exact <= 1 or exact != round(exact, _SHARE.scale):
         raise ValueError(f"a share lies between 0 and 1 and has at most {_SHARE.scale} decimals, not {share}")
     return exact
 

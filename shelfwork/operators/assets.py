@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.urls import host
 from shelfwork.operators.dedupe import last_per_key
-from shelfwork.operators.joins import broadcast_if_small, drop_listed, lookup_join
+from shelfwork.operators.joins import drop_listed, is_small, lookup_join, salted_join
 from shelfwork.operators.pages import COPY_ORDER, LINKS, current_pages, successful
 from shelfwork.operators.running import number_rows, running_totals
 from shelfwork.sources.workspace import materialize
 
 NUMBER = "{number}"
 
+_COPIES_PER_SALT = 1000
 _STEM_FORMAT = "yyyyMMdd-HHmmss"
 _TIMED_PATH = r"(?s)\A(.*/[0-9]{8}-[0-9]{6})(?:_\(([1-9][0-9]{0,17})\))?(\.[a-z]+)\z"
 
@@ -68,7 +69,10 @@ def with_content(images: DataFrame, fetches: DataFrame) -> DataFrame:
     """Add `content` and `size_bytes` by `fetch_id`, dropping empty answers. For few images no bytes are shuffled."""
     images = materialize(images)
     bodies = fetches.where(F.col("content").isNotNull()).select("fetch_id", "content")
-    joined = bodies.join(broadcast_if_small(images, images.count()), "fetch_id")
+    if is_small(images.count()):
+        joined = F.broadcast(images).join(bodies, "fetch_id")
+    else:
+        joined = salted_join(images, bodies, "fetch_id", _COPIES_PER_SALT)
     return joined.withColumn("size_bytes", F.octet_length("content").cast("long"))
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork.sources.workspace import materialize
+
 BROADCAST_ROWS = 200_000
 
 _KEY_HASH = "_key_hash"
@@ -26,6 +28,21 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.select(*rows.columns, *added)
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, rows_per_salt: int) -> DataFrame:
+    """Inner-join narrow rows to a lookup of large values, spreading each hot key's rows over many tasks.
+
+    Adaptive execution judges skew by a join's input, and so misses a key whose output alone is huge. Only
+    the lookup rows of hot keys are copied, once per `rows_per_salt` matches. `rows` is read twice.
+    """
+    salts = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    hot = materialize(salts.where(F.col("_salts") > 1))
+    hot = broadcast_if_small(hot, hot.count())
+    salt_count = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salt_count))
+    copied = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    return salted.drop("_salts").join(copied.drop("_salts"), [key, "_salt"]).drop("_salt")
+
+
 def keep_listed(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose keys occur in `listed`. Repeats there multiply nothing; nulls match nothing."""
     return lookup_join(rows, listed.select(*keys).distinct(), keys, "left_semi")
@@ -42,6 +59,11 @@ def flag_listed(rows: DataFrame, listed: DataFrame, keys: Sequence[str], flag: s
     return lookup_join(rows, flags, keys, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def is_small(row_count: int) -> bool:
+    """Tell whether this many narrow rows may be broadcast."""
+    return row_count <= BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Hint a broadcast for narrow rows that were counted and are few; otherwise leave the join to shuffle."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if is_small(row_count) else rows

@@ -22,7 +22,7 @@ from shelfwork.functions import markup, page_parts
 from shelfwork.functions.logic import any_of
 from shelfwork.functions.urls import host, parent_domains
 from shelfwork.operators.dedupe import last_per_key
-from shelfwork.operators.joins import BROADCAST_ROWS, broadcast_if_small, keep_listed
+from shelfwork.operators.joins import broadcast_if_small, is_small, keep_listed
 from shelfwork.sources.workspace import materialize
 
 SUCCESS = 200
@@ -83,24 +83,22 @@ def current_bodies(fetches: DataFrame) -> DataFrame:
 
 def extract_parts(fetches: DataFrame, parts: Sequence[PagePart]) -> DataFrame:
     """Return url, fetched_at, fetch_id and the parts for every successful fetch, parsing each page at most once."""
-    wanted = {f"wants_{part.name}": part.may_occur() for part in parts}
-    pages = successful(fetches).withColumns(wanted)
-    html = F.when(any_of(map(F.col, wanted)), F.col("html")).alias("html")
-    pages = spread(pages.select("url", *COPY_ORDER, html, *wanted))
-    parsed = pages.withColumn("parts", _extractor(parts)("url", "html", *wanted))
-    return parsed.select("url", *COPY_ORDER, "parts.*")
+    return _with_parts(fetches, parts, skip_outdated=False)
 
 
 def current_pages(fetches: DataFrame, parts: Sequence[PagePart]) -> DataFrame:
-    """Return url, fetched_at, fetch_id and the parts for every URL that is not missing."""
-    return last_per_key(extract_parts(fetches, parts), ["url"], COPY_ORDER)
+    """Return url, fetched_at, fetch_id and the parts for every URL that is not missing.
+
+    A copy is not parsed if a later one is in the same Arrow batch, so a URL fetched very often costs little.
+    """
+    return last_per_key(_with_parts(fetches, parts, skip_outdated=True), ["url"], COPY_ORDER)
 
 
 def allowed_pages(fetches: DataFrame, domains: DataFrame, parts: Sequence[PagePart]) -> DataFrame:
     """Like `current_pages`, on allowed hosts only. Few hosts filter before parsing; many, after it."""
     hosts = materialize(_allowed_hosts(fetches.select(host(F.col("url")).alias("host")), domains))
     is_listed = host(F.col("url")) == F.col("host")
-    if hosts.count() <= BROADCAST_ROWS:
+    if is_small(hosts.count()):
         return current_pages(fetches.join(F.broadcast(hosts), is_listed, "left_semi"), parts)
     return current_pages(fetches, parts).join(hosts, is_listed, "left_semi")
 
@@ -147,17 +145,31 @@ def _mentions_any(markers: Sequence[str]) -> Column:
     return any_of(map(html.contains, markers)) | html.rlike(f"&(?:{'|'.join(spellings)})")
 
 
-def _extractor(parts: Sequence[PagePart]) -> Callable[..., Column]:
+def _with_parts(fetches: DataFrame, parts: Sequence[PagePart], skip_outdated: bool) -> DataFrame:
+    wanted = {f"wants_{part.name}": part.may_occur() for part in parts}
+    pages = successful(fetches).withColumns(wanted)
+    html = F.when(any_of(map(F.col, wanted)), F.col("html")).alias("html")
+    pages = spread(pages.select("url", *COPY_ORDER, html, *wanted))
+    parsed = pages.withColumn("parts", _extractor(parts, skip_outdated)(*pages.columns))
+    return parsed.select("url", *COPY_ORDER, "parts.*")
+
+
+def _extractor(parts: Sequence[PagePart], skip_outdated: bool) -> Callable[..., Column]:
     schema = StructType.fromDDL(", ".join(f"{part.name} {part.data_type}" for part in parts))
     arrow_type = to_arrow_type(schema)
     extractors = [part.extract for part in parts]
 
     def read_pages(*columns: pa.Array) -> pa.Array:
+        urls, times, fetch_ids, bodies, *flags = (column.to_pylist() for column in columns)
+        latest = {url: fetch_id for _, fetch_id, url in sorted(zip(times, fetch_ids, urls))}
         parse, found = markup.new_parser(), []
-        for url, html, *wanted in zip(*(column.to_pylist() for column in columns)):
-            page = None if html is None else parse(html)
-            found.append(tuple(extract(page, url) if wants else None for extract, wants in zip(extractors, wanted)))
+        for url, fetch_id, html, *wanted in zip(urls, fetch_ids, bodies, *flags):
+            if html is None or (skip_outdated and fetch_id != latest[url]):
+                found.append(None)
+            else:
+                page = parse(html)
+                found.append(tuple(read(page, url) if wants else None for read, wants in zip(extractors, wanted)))
         return pa.array(found, arrow_type)
 
-    # Declared non-deterministic only so that the optimizer never copies the call into a filter.
+    # Declared non-deterministic so that the optimizer neither copies the call nor moves a filter across it.
     return F.arrow_udf(read_pages, schema).asNondeterministic()

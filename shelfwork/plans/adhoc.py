@@ -1,4 +1,4 @@
-"""Ad-hoc questions over the warehouse tables. Each job's defaults are a report that is asked for often."""
+"""Ad-hoc questions over the warehouse tables, and a few standing reports that are asked the same way."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwork.operators.query import run_statements, select_query
 from shelfwork.sources.tables import read_table, register_views
 
-MONTHLY_MARKETPLACE_SALES = """
+_MONTHLY_MARKETPLACE_SALES = """
     WITH monthly AS (
         SELECT catalog_key, trunc(sale_date, 'month') AS month, count(*) AS sale_count, sum(sales) AS sales
         FROM entry_sales
@@ -26,26 +26,23 @@ MONTHLY_MARKETPLACE_SALES = """
     JOIN monthly USING (catalog_key)
     GROUP BY tld, month
 """
-DEFAULT_PARAMETERS = {"since": date(2024, 4, 1)}
 
 _ROWS_PER_STATUS = "SELECT status AS label, count(*) AS row_count FROM catalog_entries GROUP BY status"
 _ROWS_PER_MARKETPLACE = "SELECT tld AS label, count(*) AS row_count FROM weekly_facts GROUP BY tld"
 _ROWS_PER_TAG = "SELECT tag AS label, count(*) AS row_count FROM item_tags GROUP BY tag"
-VALUE_COUNTS = (_ROWS_PER_STATUS, _ROWS_PER_MARKETPLACE, _ROWS_PER_STATUS, _ROWS_PER_TAG)
+_CATALOG_AUDIT = (_ROWS_PER_STATUS, _ROWS_PER_MARKETPLACE)
+_TAG_AUDIT = (_ROWS_PER_STATUS, _ROWS_PER_TAG)
 
 
 def sql_query(
     spark: SparkSession,
     data_dir: str,
     *,
-    statement: str = MONTHLY_MARKETPLACE_SALES,
-    parameters: Mapping[str, object] = DEFAULT_PARAMETERS,
+    statement: str,
+    parameters: Mapping[str, object] | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
-    """Run a SELECT with `:name` parameters over the tables; by default, monthly sales per marketplace.
-
-    The statement may also name the stored tables in the folder `warehouse`.
-    """
+    """Run a Spark SQL SELECT with `:name` parameters over the tables, and the stored ones in `warehouse`."""
     register_views(spark, data_dir, [statement], warehouse)
     return run_statements(spark, [statement], parameters)[statement]
 
@@ -56,7 +53,7 @@ def sql_results(spark: SparkSession, data_dir: str, statements: Sequence[str]) -
     return run_statements(spark, statements)
 
 
-def sql_batch(spark: SparkSession, data_dir: str, *, statements: Sequence[str] = VALUE_COUNTS) -> DataFrame:
+def sql_batch(spark: SparkSession, data_dir: str, *, statements: Sequence[str]) -> DataFrame:
     """Run several SELECTs and stack their results, each under the number at which its text first appears."""
     numbered = (
         result.select(F.lit(statements.index(text) + 1).alias("statement_no"), "*")
@@ -65,39 +62,57 @@ def sql_batch(spark: SparkSession, data_dir: str, *, statements: Sequence[str] =
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), numbered)
 
 
-def select_where(
+def select(
     spark: SparkSession,
     data_dir: str,
     *,
-    table: str = "weekly_facts",
-    columns: Sequence[str] = ("asin", "tld", "week_beginning", "sales_1p + sales_3p AS total_sales"),
-    where: Sequence[str] = ("tld = 'com' OR tld = 'de'", "sales_1p > 100", "week_beginning >= DATE '2024-07-01'"),
+    table: str,
+    columns: Sequence[str] = (),
+    where: Sequence[str] = (),
+    group_by: Sequence[str] = (),
+    having: Sequence[str] = (),
+    order_by: Sequence[str] = (),
+    limit: int | None = None,
 ) -> DataFrame:
-    """Select expressions under predicates that must all hold; by default, strong recent weeks of items."""
-    return select_query(read_table(spark, data_dir, table), columns, where)
+    """Filter, project, group, sort and limit one table. Every part is optional; all predicates must hold."""
+    return select_query(read_table(spark, data_dir, table), columns, where, group_by, having, order_by, limit)
 
 
-def group_having(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    table: str = "entry_sales",
-    where: Sequence[str] = ("sales > 0",),
-    keys: Sequence[str] = ("catalog_key",),
-    aggregates: Sequence[str] = ("count(*) AS sale_count", "sum(sales) AS total_sales", "max(sale_date) AS last_sale"),
-    having: Sequence[str] = ("sale_count >= 5", "total_sales > 500"),
-) -> DataFrame:
-    """Group a table and keep the groups that meet every condition; by default, entries that sell steadily."""
-    return select_query(read_table(spark, data_dir, table), aggregates, where, keys, having)
+def monthly_marketplace_sales(spark: SparkSession, data_dir: str, *, since: date = date(2024, 4, 1)) -> DataFrame:
+    """Report sales and selling clients per marketplace and month."""
+    return sql_query(spark, data_dir, statement=_MONTHLY_MARKETPLACE_SALES, parameters={"since": since})
 
 
-def limit_rows(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    table: str = "entry_sales",
-    limit: int = 1000,
-    order_by: Sequence[str] = ("sales DESC", "catalog_key", "sale_date", "loaded_at"),
-) -> DataFrame:
-    """Return a table's first rows under an optional order; by default, the largest single sales."""
-    return select_query(read_table(spark, data_dir, table), order_by=order_by, limit=limit)
+def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows per value for a catalog audit and a tag audit; the count that both need runs once."""
+    return sql_batch(spark, data_dir, statements=[*_CATALOG_AUDIT, *_TAG_AUDIT])
+
+
+def strong_recent_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the weeks since July 2024 in which an item sold well directly in the two main marketplaces."""
+    return select(
+        spark,
+        data_dir,
+        table="weekly_facts",
+        columns=["asin", "tld", "week_beginning", "sales_1p + sales_3p AS total_sales"],
+        where=["tld = 'com' OR tld = 'de'", "sales_1p > 100", "week_beginning >= DATE '2024-07-01'"],
+    )
+
+
+def steady_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the catalog entries that sold both often and for a sizeable total."""
+    return select(
+        spark,
+        data_dir,
+        table="entry_sales",
+        columns=["count(*) AS sale_count", "sum(sales) AS total_sales", "max(sale_date) AS last_sale"],
+        where=["sales > 0"],
+        group_by=["catalog_key"],
+        having=["sale_count >= 5", "total_sales > 500"],
+    )
+
+
+def largest_sales(spark: SparkSession, data_dir: str, *, limit: int = 1000) -> DataFrame:
+    """List the largest single sales."""
+    order = ["sales DESC", "catalog_key", "sale_date", "loaded_at"]
+    return select(spark, data_dir, table="entry_sales", order_by=order, limit=limit)

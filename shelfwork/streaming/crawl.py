@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.urls import host
 from shelfwork.operators.dedupe import last_per_key
-from shelfwork.operators.pages import COPY_ORDER, LINKS, SUCCESS, extract_parts, numbered
+from shelfwork.operators.pages import COPY_ORDER, LINKS, SUCCESS, current_pages, extract_parts, numbered
 from shelfwork.operators.vehicles import VEHICLE, vehicle_records, with_vehicle_fields
 from shelfwork.streaming.runs import append_rows, maintain_table, read_arrivals
 
@@ -48,7 +48,7 @@ def stream_vehicle_records(spark: SparkSession, *, source: str, output: str) ->
         return last_per_key(pages, ["url"], COPY_ORDER)
 
     def summarize(fetches: DataFrame) -> DataFrame:
-        return latest(with_vehicle_fields(extract_parts(fetches, [VEHICLE])))
+        return with_vehicle_fields(current_pages(fetches, [VEHICLE]))
 
     return vehicle_records(maintain_table(read_arrivals(spark, source, "web_fetches"), output, summarize, latest))
 

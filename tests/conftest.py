@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "4g",
         },
     )

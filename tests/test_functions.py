@@ -60,7 +60,7 @@ def test_shares_take_halves_away_from_zero(spark):
     check(spark, lambda value: money.share_of(value, 0.95), cases)
 
 
-@pytest.mark.parametrize("share", [95, -0.1, "0.1234567"])
+@pytest.mark.parametrize("share", [95, -0.1, "0.1234567", "most", "nan"])
 def test_impossible_shares_are_refused(share):
     with pytest.raises(ValueError, match="share"):
         money.as_share(share)

@@ -31,6 +31,7 @@ def shape(html):
         ("<h1>a</h2>b", "<h1>a</h1>b"),
         ("<div/>a<br/>b", "<div>a<br></br>b</div>"),
         ("<div>a</body></html>b", "<div>ab</div>"),
+        ("<svg><title/><path/></svg><b>a", "<svg><path></path></svg><b>a</b>"),
         ("<p>1 < 2 <3", "<p>1 &lt; 2 &lt;3</p>"),
     ],
 )

@@ -30,6 +30,15 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, how):
         assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max("payload"), F.max(joined.columns[-1])))
 
 
+def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark):
+    skewed = spark.range(600).select(F.when(F.col("id") > 5, F.least("id", F.lit(100))).alias("key"), "id")
+    lookup = spark.range(50, 150).toDF("key").withColumn("body", -F.col("key"))
+    with settings(spark, {**NO_BROADCASTS, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = joins.salted_join(skewed, lookup, "key", rows_per_salt=10)
+        assert rows(joined) == rows(skewed.join(lookup, "key"))
+        assert max(rows(joined.select(F.spark_partition_id())).values()) < 200
+
+
 def test_sales_are_pruned_and_summed_before_they_are_shuffled(spark, sample_dir):
     plan = executed_plan(priority.review_candidates(spark, sample_dir))
     assert "ReadSchema: struct<catalog_key:bigint,sales:decimal(18,2)>" in plan
@@ -60,7 +69,6 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, o
     domains = read_crawl_list(spark, odd_dir, "allowed_domains", column="domain")
     expected = rows(pages.allowed_pages(fetches, domains, [pages.LINKS]).select("fetch_id"))
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(pages, "BROADCAST_ROWS", 0)
     with settings(spark, NO_BROADCASTS):
         allowed = pages.allowed_pages(fetches, domains, [pages.LINKS]).select("fetch_id")
         assert "Broadcast" not in executed_plan(allowed) and rows(allowed) == expected

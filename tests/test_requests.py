@@ -58,7 +58,7 @@ def test_unknown_fields_and_tables_are_refused(spark, odd_dir):
     with pytest.raises(ValueError, match="nickname"):
         clients.client_attribute(spark, odd_dir, field="nickname")
     with pytest.raises(ValueError, match="orders"):
-        adhoc.limit_rows(spark, odd_dir, table="orders")
+        adhoc.select(spark, odd_dir, table="orders")
 
 
 def test_parameters_are_values_and_an_empty_result_keeps_its_columns(spark, odd_dir):

@@ -23,11 +23,11 @@ from shelfwork.plans import (
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
-    adhoc.group_having: adhoc_sql.STEADY_SELLERS,
-    adhoc.limit_rows: adhoc_sql.LARGEST_SALES,
-    adhoc.select_where: adhoc_sql.STRONG_RECENT_WEEKS,
-    adhoc.sql_batch: adhoc_sql.VALUE_COUNTS,
-    adhoc.sql_query: adhoc_sql.MONTHLY_MARKETPLACE_SALES,
+    adhoc.steady_sellers: adhoc_sql.STEADY_SELLERS,
+    adhoc.largest_sales: adhoc_sql.LARGEST_SALES,
+    adhoc.strong_recent_weeks: adhoc_sql.STRONG_RECENT_WEEKS,
+    adhoc.value_counts: adhoc_sql.VALUE_COUNTS,
+    adhoc.monthly_marketplace_sales: adhoc_sql.MONTHLY_MARKETPLACE_SALES,
     clients.client_attribute: clients_sql.CLIENT_ATTRIBUTE,
     clients.client_weekly_sales: clients_sql.CLIENT_WEEKLY_SALES,
     clients.eligible_clients: clients_sql.ELIGIBLE_CLIENTS,
