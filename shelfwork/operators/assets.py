@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.urls import host
 from shelfwork.operators.dedupe import last_per_key
-from shelfwork.operators.joins import drop_listed, is_small, lookup_join, salted_join
+from shelfwork.operators.joins import drop_listed, is_small, lookup_join, measure, salted_join
 from shelfwork.operators.pages import COPY_ORDER, LINKS, current_pages, successful
 from shelfwork.operators.running import number_rows, running_totals
 from shelfwork.sources.workspace import materialize
@@ -69,7 +69,7 @@ def with_content(images: DataFrame, fetches: DataFrame) -> DataFrame:
     """Add `content` and `size_bytes` by `fetch_id`, dropping empty answers. For few images no bytes are shuffled."""
     images = materialize(images)
     bodies = fetches.where(F.col("content").isNotNull()).select("fetch_id", "content")
-    if is_small(images.count()):
+    if is_small(measure(images)):
         joined = F.broadcast(images).join(bodies, "fetch_id")
     else:
         joined = salted_join(images, bodies, "fetch_id", _COPIES_PER_SALT)

@@ -14,12 +14,14 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfwork.functions import small_graphs
 from shelfwork.functions.small_graphs import adjacency, depths, leaves_below
 from shelfwork.functions.urls import host
 from shelfwork.operators import large_graphs
-from shelfwork.operators.joins import drop_listed, keep_listed, lookup_join
+from shelfwork.operators.joins import broadcast_if_small, drop_listed, keep_listed, lookup_join, measure
 from shelfwork.operators.large_graphs import shortest
 from shelfwork.sources.workspace import materialize
 
@@ -55,21 +57,26 @@ def count_leaves(edges: DataFrame, local_limit: int = LOCAL_LIMIT) -> DataFrame:
         leaves, on_cycle = zip(*counts.values())
         return pa.table({"node": list(counts), "leaves": leaves, "on_cycle": on_cycle})
 
-    sited = edges.withColumn("site", _site("src"))
-    stays_inside = F.col("to_leaf") | (_site("dst") == F.col("site"))
-    sites = sited.groupBy("site").agg((F.bool_and(stays_inside) & (F.count("*") <= local_limit)).alias("is_local"))
-    other_sites = materialize(sites.where(~F.col("is_local")))
-    local = lookup_join(sited, other_sites, ["site"], "left_anti").groupBy("site")
-    counts = local.applyInArrow(count_in_site, "node string, leaves bigint, on_cycle boolean")
-    if other_sites.isEmpty():
-        return counts
-    return counts.unionByName(large_graphs.count_leaves(sited.join(other_sites, "site", "left_semi"), edges))
+    stays_inside = F.bool_and(F.col("to_leaf") | (_site("dst") == F.col("site")))
+    local, others = _split_sites(edges.withColumn("site", _site("src")), stays_inside & (F.count("*") <= local_limit))
+    counts = local.groupBy("site").applyInArrow(count_in_site, "node string, leaves bigint, on_cycle boolean")
+    return counts if others is None else counts.unionByName(large_graphs.count_leaves(others, edges))
 
 
 def _site(node: str) -> Column:
     return F.coalesce(host(F.col(node)), F.lit(""))
 
 
+def _split_sites(rows: DataFrame, fits_one_task: Column) -> tuple[DataFrame, DataFrame | None]:
+    """Return the rows of the sites for which an aggregate holds, and those of the other sites if there are any."""
+    others = materialize(rows.groupBy("site").agg(fits_one_task.alias("fits")).where(~F.col("fits")))
+    size = measure(others)
+    if not size:
+        return rows, None
+    others = broadcast_if_small(others, size)
+    return lookup_join(rows, others, ["site"], "left_anti"), lookup_join(rows, others, ["site"], "left_semi")
+
+
 def _walk(
     starts: DataFrame, edges: DataFrame, local_limit: int, finish: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
@@ -102,14 +109,15 @@ def _walk_small_sites(rows: DataFrame, local_limit: int) -> DataFrame:
             for origin, nodes in entries.items()
             for node, depth in depths(graph, nodes).items()
         ]
-        return pa.Table.from_pylist(found)
+        return pa.Table.from_pylist(found, arrow_schema)
 
+    schema = StructType.fromDDL("site string, origin string, node string, depth int")
+    arrow_schema = to_arrow_schema(schema)
     # A site is walked once per origin that starts in it, so this bounds a task's input, work and output.
-    work = rows.groupBy("site").agg((F.count("*") * F.count_distinct("origin")).alias("work"))
-    rows = lookup_join(rows, work, ["site"])
-    small = rows.where(F.col("work").between(1, local_limit)).drop("work").groupBy("site")
-    walked = small.applyInArrow(walk_site, "site string, origin string, node string, depth bigint").select(
-        "origin", "node", F.col("depth").cast("int"), (_site("node") == F.col("site")).alias("explored")
-    )
-    waiting = rows.where((F.col("work") > local_limit) & F.col("origin").isNotNull())
-    return walked.union(waiting.select("origin", "src", F.lit(0), F.lit(False)))
+    work = F.count("*") * F.greatest(F.count_distinct("origin"), F.lit(1))
+    small, large = _split_sites(rows, work <= local_limit)
+    walked = small.groupBy("site").applyInArrow(walk_site, schema)
+    walked = walked.select("origin", "node", "depth", (_site("node") == F.col("site")).alias("explored"))
+    if large is None:
+        return walked
+    return walked.union(large.where(F.col("origin").isNotNull()).select("origin", "src", F.lit(0), F.lit(False)))

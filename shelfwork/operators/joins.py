@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from shelfwork.sources.workspace import materialize
 
-BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 32 * 1024**2
 
 _KEY_HASH = "_key_hash"
 
@@ -35,8 +36,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, rows_per_salt: int
     the lookup rows of hot keys are copied, once per `rows_per_salt` matches. `rows` is read twice.
     """
     salts = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    hot = materialize(salts.where(F.col("_salts") > 1))
-    hot = broadcast_if_small(hot, hot.count())
+    hot = broadcast_if_small(materialize(salts.where(F.col("_salts") > 1)))
     salt_count = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salt_count))
     copied = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
@@ -59,11 +59,25 @@ def flag_listed(rows: DataFrame, listed: DataFrame, keys: Sequence[str], flag: s
     return lookup_join(rows, flags, keys, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
-def is_small(row_count: int) -> bool:
-    """Tell whether this many narrow rows may be broadcast."""
-    return row_count <= BROADCAST_ROWS
+def measure(rows: DataFrame) -> int:
+    """Scan rows, which should be materialized, for their approximate size in bytes. Only no rows give zero."""
+    return rows.agg(F.sum(_value_size(F.struct("*"), rows.schema))).first()[0] or 0
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Hint a broadcast for narrow rows that were counted and are few; otherwise leave the join to shuffle."""
-    return F.broadcast(rows) if is_small(row_count) else rows
+def is_small(size: int) -> bool:
+    """Tell whether rows of a measured size may be broadcast."""
+    return size <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
+    """Hint a broadcast if the rows are small, else leave the join to shuffle. Pass `size` if it is known."""
+    return F.broadcast(rows) if is_small(measure(rows) if size is None else size) else rows
+
+
+def _value_size(value: Column, data_type: DataType) -> Column:
+    slot = F.lit(8).cast("long")
+    if isinstance(data_type, StructType):
+        return sum((_value_size(value[field.name], field.dataType) for field in data_type), slot)
+    if isinstance(data_type, (ArrayType, BinaryType, MapType, StringType)):
+        return slot + F.zeroifnull(F.octet_length(value.cast("string")))
+    return slot

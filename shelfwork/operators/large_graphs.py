@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.operators.joins import broadcast_if_small, lookup_join
+from shelfwork.operators.joins import broadcast_if_small, lookup_join, measure
 from shelfwork.sources.workspace import materialize, materialize_as_table
 
 _STEPS_PER_MERGE = 8
@@ -25,7 +25,7 @@ def step_outwards(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     """Take one step at a time, carrying on only from nodes that are new or were reached by a shorter way."""
     known, steps = frontier, 0
     no_better = F.expr("origin = known_origin AND node = known_node AND depth >= known_depth")
-    while size := frontier.count():
+    while size := measure(frontier):
         ahead = shortest(_advance(broadcast_if_small(frontier, size), edges, 1))
         frontier = materialize(ahead.join(known.toDF("known_origin", "known_node", "known_depth"), no_better, "anti"))
         known, steps = known.union(frontier), steps + 1
@@ -36,10 +36,10 @@ def step_outwards(frontier: DataFrame, edges: DataFrame) -> DataFrame:
 
 def double_strides(known: DataFrame, jumps: DataFrame) -> DataFrame:
     """Follow chains: with the first n nodes known, jumps of n steps give the next n; then the jumps are doubled."""
-    size, stride = known.count(), 1
+    size, stride = measure(known), 1
     while True:
         known = materialize(shortest(known.union(_advance(broadcast_if_small(known, size), jumps, stride))))
-        size, size_before = known.count(), size
+        size, size_before = measure(known), size
         if size == size_before:
             return known
         jumps = materialize_as_table(jumps.toDF("src", "via").join(jumps.toDF("via", "dst"), "via").drop("via"))
@@ -120,7 +120,7 @@ def _smallest_labels(edges: DataFrame) -> DataFrame:
         .distinct()
         .select("node", F.explode(F.lit(list(_SIDES))).alias("side"), own.alias("label"), F.lit(True).alias("changed"))
     )
-    while size := labels.where("changed").count():
+    while size := measure(labels.where("changed")):
         changed = broadcast_if_small(labels.where("changed").withColumnRenamed("node", "src"), size)
         offers = ways.join(changed, ["src", "side"]).select("dst", "side", "label", "changed")
         choices = labels.withColumn("changed", F.lit(False)).union(offers).groupBy("node", "side")

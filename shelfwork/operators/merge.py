@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.logic import all_of
 from shelfwork.operators.dedupe import first_per_key
-from shelfwork.operators.joins import broadcast_if_small, lookup_join
+from shelfwork.operators.joins import broadcast_if_small, lookup_join, measure
 from shelfwork.sources.workspace import materialize
 
 
 def rows_to_insert(table: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Return what must be appended so that stored rows win: the first record of each key the table lacks."""
     firsts = materialize(first_per_key(batch.where(_complete(keys)), keys, order).select(*table.columns))
-    new = _not_stored(firsts, firsts.count(), table, keys)
+    new = _not_stored(firsts, measure(firsts), table, keys)
     return new.unionByName(batch.where(~_complete(keys)).select(*table.columns)).select(*table.columns)
 
 
@@ -42,12 +42,12 @@ def upsert(
 
     keyed = batch.where(_complete(keys))
     changes = materialize(keyed.groupBy(*keys).agg(F.struct(*map(last_supplied, values)).alias("_new")))
-    change_count = changes.count()
+    size = measure(changes)
     new = {name: F.col("_new")[name] for name in values}
-    updated = table.join(broadcast_if_small(changes, change_count), list(keys), "left").withColumns(
+    updated = table.join(broadcast_if_small(changes, size), list(keys), "left").withColumns(
         {name: F.when(box.isNotNull(), box["value"]).otherwise(F.col(name)) for name, box in new.items()}
     )
-    added = _not_stored(changes, change_count, table, keys).withColumns({name: new[name]["value"] for name in values})
+    added = _not_stored(changes, size, table, keys).withColumns({name: new[name]["value"] for name in values})
     keyless = batch.where(~_complete(keys))
     return updated.select(*table.columns).union(added.select(*table.columns)).union(keyless.select(*table.columns))
 
@@ -71,8 +71,8 @@ def _complete(keys: Sequence[str]) -> Column:
     return all_of(F.col(key).isNotNull() for key in keys)
 
 
-def _not_stored(incoming: DataFrame, incoming_count: int, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _not_stored(incoming: DataFrame, size: int, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Narrow the table's keys to the incoming ones first, so that only those are deduplicated."""
-    incoming_keys = broadcast_if_small(incoming.select(*keys), incoming_count)
+    incoming_keys = broadcast_if_small(incoming.select(*keys), size)
     collisions = lookup_join(table.select(*keys), incoming_keys, keys, "left_semi").distinct()
     return incoming.join(collisions, list(keys), "left_anti")

@@ -22,7 +22,7 @@ from shelfwork.functions import markup, page_parts
 from shelfwork.functions.logic import any_of
 from shelfwork.functions.urls import host, parent_domains
 from shelfwork.operators.dedupe import last_per_key
-from shelfwork.operators.joins import broadcast_if_small, is_small, keep_listed
+from shelfwork.operators.joins import broadcast_if_small, is_small, keep_listed, measure
 from shelfwork.sources.workspace import materialize
 
 SUCCESS = 200
@@ -78,7 +78,7 @@ def current_bodies(fetches: DataFrame) -> DataFrame:
     """Return the whole rows of the current copies. While few copies are outdated, no body is shuffled."""
     copies = successful(fetches)
     outdated = materialize(copies.select("fetch_id").join(current_copies(fetches), "fetch_id", "left_anti"))
-    return copies.join(broadcast_if_small(outdated, outdated.count()), "fetch_id", "left_anti")
+    return copies.join(broadcast_if_small(outdated), "fetch_id", "left_anti")
 
 
 def extract_parts(fetches: DataFrame, parts: Sequence[PagePart]) -> DataFrame:
@@ -98,7 +98,7 @@ def allowed_pages(fetches: DataFrame, domains: DataFrame, parts: Sequence[PagePa
     """Like `current_pages`, on allowed hosts only. Few hosts filter before parsing; many, after it."""
     hosts = materialize(_allowed_hosts(fetches.select(host(F.col("url")).alias("host")), domains))
     is_listed = host(F.col("url")) == F.col("host")
-    if is_small(hosts.count()):
+    if is_small(measure(hosts)):
         return current_pages(fetches.join(F.broadcast(hosts), is_listed, "left_semi"), parts)
     return current_pages(fetches, parts).join(hosts, is_listed, "left_semi")
 

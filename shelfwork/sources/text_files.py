@@ -45,7 +45,7 @@ def read_lines(spark: SparkSession, source: str, skip_files: DataFrame | None =
         .withColumn("shift", F.coalesce(F.sum("size").over(earlier), F.lit(0)) - F.col("first") + 1)
     )
     splits = materialize(splits.select("path", "offset", "file_name", "shift"))
-    return lines.join(broadcast_if_small(splits, splits.count()), ["path", "offset"]).select(
+    return lines.join(broadcast_if_small(splits), ["path", "offset"]).select(
         "file_name", (F.col("sequence") + F.col("shift")).alias("line_no"), "line"
     )
 

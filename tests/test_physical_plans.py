@@ -64,11 +64,18 @@ def test_a_csv_line_is_split_once(spark, sample_dir):
     assert plan.count("regexp_extract_all") == len(["header", "record"])
 
 
+def test_the_broadcast_check_weighs_values_and_not_just_rows(spark):
+    wide = spark.range(40).select(F.struct(F.repeat(F.col("id").cast("string"), 1024**2).alias("text")).alias("value"))
+    assert not joins.is_small(joins.measure(wide))
+    assert joins.is_small(joins.measure(spark.range(100_000)))
+    assert joins.measure(spark.range(0)) == 0 < joins.measure(spark.sql("SELECT CAST(NULL AS STRING) AS text"))
+
+
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, odd_dir, monkeypatch):
     fetches = read_table(spark, odd_dir, "web_fetches")
     domains = read_crawl_list(spark, odd_dir, "allowed_domains", column="domain")
     expected = rows(pages.allowed_pages(fetches, domains, [pages.LINKS]).select("fetch_id"))
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     with settings(spark, NO_BROADCASTS):
         allowed = pages.allowed_pages(fetches, domains, [pages.LINKS]).select("fetch_id")
         assert "Broadcast" not in executed_plan(allowed) and rows(allowed) == expected
