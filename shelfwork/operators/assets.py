@@ -46,7 +46,7 @@ def unique_names(images: DataFrame, stored: DataFrame, order: Sequence[str]) ->
     wanted = images.withColumn("family", F.concat_ws("", "site", F.lit("/"), stem, F.lit("."), "format"))
     taken = stored.where(F.col("path").rlike(_TIMED_PATH)).select(
         F.regexp_replace("path", _TIMED_PATH, "$1$3").alias("family"),
-        F.regexp_replace("path", _TIMED_PATH, "0$2").cast("long").alias("suffix"),
+        F.regexp_replace("path", _TIMED_PATH, "0$2").try_cast("long").alias("suffix"),
     )
     both = wanted.unionByName(taken.distinct(), allowMissingColumns=True)
     both = both.withColumn("is_stored", F.col("suffix").isNotNull())

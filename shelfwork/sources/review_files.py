@@ -132,9 +132,9 @@ class Worklist:
         return posted.select(
             "date_assigned",
             "client_id",
-            F.col("potential_sales").cast(TOTAL),
-            F.col("priority_rank").cast("int"),
-            F.col("item_count").cast("long"),
+            F.col("potential_sales").try_cast(TOTAL),
+            F.col("priority_rank").try_cast("int"),
+            F.col("item_count").try_cast("long"),
             "line_no",
         )
 

@@ -12,28 +12,40 @@ from shelfwork.sources import folders
 from shelfwork.sources.stored import named_table
 
 SCHEMAS = {
+    # One row per client. Here and below, tld is a marketplace code and asin an item id.
     "client_accounts": (
         "id bigint, client_name string, tld string, client_active int, internal_client int, "
         "client_type_id int, deleted_at timestamp_ntz"
     ),
+    # A hand-kept sheet of the clients to review for; a client may be listed more than once.
     "client_roster": "sheet_row bigint, client_id bigint, status string",
+    # The items that each client tracks. The status is free text, and keys and rows may repeat.
     "catalog_entries": "catalog_key bigint, client_id bigint, asin string, status string",
+    # Single sales of catalog entries; loaded_at is when a sale became known.
     "entry_sales": "catalog_key bigint, sales decimal(18,2), sale_date date, loaded_at timestamp_ntz",
+    # Items that were handed out for review before runs kept their own batches.
     "pick_history": "client_id bigint, asin string, vc_status string, batch_date date",
+    # The review team's worklist, with its cells as they were typed.
     "tracker_sheet": (
         "sheet_row bigint, date_assigned string, client_id bigint, potential_sales string, "
         "priority_rank string, item_count string"
     ),
+    # Direct (1p) and reseller (3p) sales per item and week; a week may be restated by a later row.
     "weekly_facts": (
         "asin string, tld string, week_beginning date, sales_1p decimal(18,2), sales_3p decimal(18,2), "
         "loaded_at timestamp_ntz"
     ),
+    # Labels of an item in one marketplace.
     "item_tags": "asin string, tld string, tag string, tagged_on date",
+    # Analysts' requests for tagged facts; wb is the last date of the window, as typed.
     "tag_requests": "request_id bigint, kind string, tags array<string>, tld string, wb string, weeks int",
+    # Delimited files that wait to be read, one row per line.
     "staged_lines": "file_name string, line_no bigint, feed string, arrived_at timestamp_ntz, line string",
+    # Every answer that a crawl got: html for a page, content for an image, no status if none came.
     "web_fetches": (
         "fetch_id bigint, url string, fetched_at timestamp_ntz, http_status int, html string, content binary"
     ),
+    # The crawlers' start URLs, search terms, allowed domains and earlier results, one row per line.
     "crawl_lists": "list_name string, line string",
 }
 

@@ -20,7 +20,8 @@ def read_lines(spark: SparkSession, source: str, skip_files: DataFrame | None =
     """Read a file or a folder of files as (file_name, line_no, line), numbering each file's lines from 1.
 
     A very large file may arrive in pieces, as a subfolder `file_name=NAME` whose files follow each other
-    in name order. Files named in `skip_files` (column file_name) are not opened.
+    in name order; move it in only once it is complete. Files named in `skip_files` (column file_name) are not
+    opened.
 
     No task sees a whole file: a split's first line number follows from the sizes of the splits before it.
     """

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,13 +45,16 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
+    """Follow the session's setting. Only a local session without one gets a temporary folder."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="shelfwork-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
+    configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if not in_use or posixpath.normpath(urlsplit(configured).path or "/") not in in_use:
+            context.setCheckpointDir(configured)
+    elif not in_use:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        temporary = tempfile.mkdtemp(prefix="shelfwork-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
     return context.getCheckpointDir()

@@ -1,6 +1,7 @@
 """The command line passes typed arguments to the jobs."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -33,3 +34,8 @@ def test_a_request_is_given_field_by_field_and_the_result_saved(spark, odd_dir,
 def test_parameters_are_given_as_pairs(spark, odd_dir, capsys):
     cli.main(["sql_query", odd_dir, "--statement", "SELECT :text AS echo", "--parameters", "text=a=b"])
     assert "a=b" in capsys.readouterr().out
+
+
+def test_every_job_is_in_the_guide():
+    guide = (Path(__file__).parents[1] / "JOBS.md").read_text()
+    assert [name for name in cli.jobs() if f"`{name}`" not in guide] == []

@@ -1,6 +1,7 @@
 """Stored tables, text files and working storage."""
 
 import gzip
+import tempfile
 from types import SimpleNamespace
 
 import pytest
@@ -99,3 +100,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         new_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
+
+
+@pytest.mark.parametrize(("master", "setting"), [("local[2]", None), ("yarn", "hdfs://store/shared/")])
+def test_the_checkpoint_folder_is_chosen_once(master, setting):
+    chosen = ["/set/earlier"] if setting else [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting})
+    assert new_folder(session, "test") != new_folder(session, "test")
+    assert len(chosen) == 2 and chosen[1].startswith(setting or tempfile.gettempdir())
