@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
+from contextlib import suppress
+from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,10 +30,11 @@ def combined_sales() -> Column:
 
 def as_share(share: Decimal | float | str) -> Decimal:
     """Return a share as an exact decimal, refusing values such as 95 where 0.95 is meant."""
-    exact = Decimal(str(float(share)))
-    if exact.is_nan() or not 0 <= exact <= 1 or exact != round(exact, _SHARE.scale):
-        raise ValueError(f"a share lies between 0 and 1 and has at most {_SHARE.scale} decimals, not {share}")
-    return exact
+    with suppress(InvalidOperation):
+        exact = Decimal(str(share))
+        if 0 <= exact <= 1 and exact == round(exact, _SHARE.scale):
+            return exact
+    raise ValueError(f"a share lies between 0 and 1 and has at most {_SHARE.scale} decimals, unlike {share}")
 
 
 def share_of(amount: Column, share: Column | Decimal | float) -> Column:

@@ -11,9 +11,10 @@ from tests.support import assert_rows
 
 
 def test_every_job_has_help(capsys):
+    parser = cli.build_parser()
     for arguments in ([], *([name] for name in cli.jobs())):
         with pytest.raises(SystemExit) as ending:
-            cli.main([*arguments, "--help"])
+            parser.parse_args([*arguments, "--help"])
         assert ending.value.code == 0
     assert "--last-date" in capsys.readouterr().out
 
