@@ -60,6 +60,13 @@ def search_hits(terms: DataFrame, fetches: DataFrame, farm: WikiFarm = DEFAULT_F
     return until_first_empty_page(pages).select("term", "seq", F.explode("hits").alias("url"))
 
 
+def next_search_pages(terms: DataFrame, hits: DataFrame, farm: WikiFarm = DEFAULT_FARM) -> DataFrame:
+    """Return (term, seq, url) of the page that follows each term's last page among its `search_hits`."""
+    reached = hits.groupBy("term").agg(F.max("seq").alias("reached"))
+    pages = search_pages(terms, farm).join(reached, "term", "left")
+    return pages.where(F.col("seq") == F.zeroifnull("reached") + 1).drop("reached")
+
+
 def merge_known_sites(known: DataFrame, found: DataFrame) -> DataFrame:
     """Return each known or found site once, with `is_new`."""
     sites = known.select("url", F.lit(False).alias("is_new")).union(found.select("url", F.lit(True)))

@@ -27,12 +27,21 @@ def expand_seeds(spark: SparkSession, data_dir: str, *, farm: WikiFarm = DEFAULT
     return seeds.toDF("kind", "seed", "seq", "url")
 
 
-def fetch_queue(spark: SparkSession, data_dir: str, *, max_attempts: int = 10) -> DataFrame:
+def fetch_queue(
+    spark: SparkSession, data_dir: str, *, max_attempts: int = 10, farm: WikiFarm = DEFAULT_FARM
+) -> DataFrame:
     """List the URLs worth fetching next: start pages never tried, and URLs whose last failure may pass.
 
-    Each search term and wiki contributes its start pages; a URL is given up after `max_attempts`.
+    A search advances one page at a time and ends at its first page without a hit. A URL is given up after
+    `max_attempts`.
     """
-    starts = expand_seeds(spark, data_dir).select("url").union(read_crawl_list(spark, data_dir, *START_LISTS))
+    terms = read_crawl_list(spark, data_dir, "search_terms", column="term")
+    starts = (
+        sites.next_search_pages(terms, search_hits(spark, data_dir, farm=farm), farm)
+        .union(wiki.index_pages(read_crawl_list(spark, data_dir, "known_sites")))
+        .select("url")
+        .union(read_crawl_list(spark, data_dir, *START_LISTS))
+    )
     mentions = read_table(spark, data_dir, "web_fetches").unionByName(starts, allowMissingColumns=True)
     may_pass = F.col("last_status").isNull() | F.col("last_status").isin(*PASSING_FAILURES)
     worth_trying = ~F.col("found") & may_pass & (F.col("attempts") < max_attempts)

@@ -37,14 +37,3 @@ LOOKUP_PAGES = """
     LEFT JOIN copies USING (url)
     LEFT JOIN (SELECT url, count(*) AS attempts FROM web_fetches GROUP BY url) USING (url)
 """
-
-FETCH_QUEUE = f"""
-    WITH latest AS (
-        SELECT url, http_status AS last_status FROM web_fetches
-        QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1
-    )
-    SELECT url, coalesce(attempts, 0) AS attempts, last_status
-    FROM ({LOOKUP_PAGES}) FULL JOIN (SELECT DISTINCT url FROM ({EXPAND_SEEDS})) USING (url) LEFT JOIN latest USING (url)
-    WHERE found IS NOT TRUE AND coalesce(attempts, 0) < 10
-      AND (last_status IS NULL OR last_status IN (408, 429, 500, 502, 503, 504))
-"""

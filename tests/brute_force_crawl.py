@@ -82,6 +82,10 @@ def targets(url, nodes):
     return [target(url, node.get("href")) for node in nodes if node.get("href") is not None]
 
 
+def search_url(term, number):
+    return f"https://search.example/?query={term.replace(' ', '_')}&page={number}"
+
+
 def image_format(url):
     return next((name for name in FORMATS if f".{name}" in url.lower()), None)
 
@@ -157,7 +161,7 @@ class Crawl:
     def search_hits(self):
         for term in self.lists["search_terms"]:
             for number in range(1, 100):
-                page = self._page(f"https://search.example/?query={term.replace(' ', '_')}&page={number}")
+                page = self._page(search_url(term, number))
                 hrefs = [link.get("href").strip() for link in page.below("a", "result-link")]
                 roots = [href for href in hrefs if re.fullmatch(r"https://[^/]+\.wiki\.example/", href)]
                 hits = [root for root in roots if not re.search("www|community-search|anime-database", root)]
@@ -169,6 +173,19 @@ class Crawl:
         known = self.lists["known_sites"]
         return [(url, url not in known) for url in known | {hit for _, _, hit in self.search_hits()}]
 
+    def fetch_queue(self):
+        reached = dict.fromkeys(self.lists["search_terms"], 0) | {term: page for term, page, _ in self.search_hits()}
+        starts = [search_url(term, page + 1) for term, page in reached.items() if page < 99]
+        starts += [url for site in self.lists["known_sites"] for url in self._indexes(site)]
+        starts += [url for kind in ("sprite", "vehicle", "property") for url in self.lists[f"{kind}_starts"]]
+        statuses = {url: [] for url in starts}
+        for _, url, _, status, _, _ in self.log:
+            statuses.setdefault(url, []).append(status)
+        for url, seen in statuses.items():
+            last = seen[-1] if seen else None
+            if 200 not in seen and len(seen) < 10 and last in (None, 408, 429, 500, 502, 503, 504):
+                yield url, len(seen), last
+
     def _indexes(self, site):
         return [f"{site}index.php?title=Special%3ACategories&from={topic}" for topic in ("character", "gallery")]
 

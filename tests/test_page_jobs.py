@@ -8,6 +8,7 @@ from tests.support import assert_rows
 
 JOBS = [
     crawl.extract_links,
+    crawl.fetch_queue,
     crawl.search_hits,
     harvest.index_image_manifest,
     harvest.primary_images,

@@ -33,7 +33,6 @@ STATEMENTS = {
     clients.eligible_clients: clients_sql.ELIGIBLE_CLIENTS,
     clients.marketplace_items: clients_sql.MARKETPLACE_ITEMS,
     crawl.expand_seeds: crawl_sql.EXPAND_SEEDS,
-    crawl.fetch_queue: crawl_sql.FETCH_QUEUE,
     crawl.filter_pages: crawl_sql.FILTER_PAGES,
     crawl.lookup_pages: crawl_sql.LOOKUP_PAGES,
     estimates.approx_share_cutoff: estimates_sql.SHARE_CUTOFF,
