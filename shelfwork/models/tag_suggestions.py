@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwork.operators.joins import lookup_join
+from shelfwork.operators.joins import broadcast_if_small, lookup_join
 from shelfwork.operators.running import number_rows
 from shelfwork.operators.tags import ITEM
 from shelfwork.sources.tables import read_table
@@ -60,6 +60,7 @@ def _anchors(tags: DataFrame, pairs: DataFrame) -> DataFrame:
     """Choose each item's most telling tag: the one with the most companions beyond what chance explains."""
     totals = materialize(pairs.groupBy("tag").agg(F.sum("count").alias("total")))
     all_pairs = totals.agg(F.sum("total")).first()[0] or 1
+    totals = broadcast_if_small(totals)
     sized = lookup_join(pairs.join(totals, "tag"), totals.toDF("anchor", "anchor_total"), ["anchor"])
     by_chance = F.col("total") / all_pairs * F.col("anchor_total")
     surplus = F.greatest(F.floor(F.col("count") - 1 - by_chance - F.sqrt(by_chance)), F.lit(0))

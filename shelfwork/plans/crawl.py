@@ -93,11 +93,13 @@ def pending_sites(spark: SparkSession, known_sites: str, done_sites: str) -> Dat
 def lookup_pages(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Save one body per URL as a snapshot, and report on every fetched or start URL whether it has one."""
     fetches = read_table(spark, data_dir, "web_fetches")
-    snapshot = StoredTable(spark, output or new_folder(spark, "snapshot")).replace(pages.current_bodies(fetches))
+    # The size is stored with each body, so that the report need not read the bodies back.
     size = F.coalesce(F.octet_length("content"), F.octet_length("html")).cast("long")
+    bodies = pages.current_bodies(fetches).withColumn("body_bytes", size)
+    snapshot = StoredTable(spark, output or new_folder(spark, "snapshot")).replace(bodies)
     mentions = (
         fetches.select("url", F.col("fetch_id").alias("attempt"))
-        .unionByName(snapshot.select("url", "fetch_id", size.alias("body_bytes")), allowMissingColumns=True)
+        .unionByName(snapshot.select("url", "fetch_id", "body_bytes"), allowMissingColumns=True)
         .unionByName(read_crawl_list(spark, data_dir, *START_LISTS), allowMissingColumns=True)
     )
     return mentions.groupBy("url").agg(
