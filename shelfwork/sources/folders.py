@@ -19,6 +19,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Spell a location in full, with its file system, as Spark's listings do."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it."""
     file_system, location = _locate(spark, path)
