@@ -90,7 +90,7 @@ class HashTable:
             if len(filled):
                 counts = Counts.from_blocks(filled)
                 hashes, (values, onward) = counts.hashes, finish(shard, counts)
-            self._write(shard, hashes, values)
+            self.write_shard(shard, hashes, values)
             return _BLOCK_SCHEMA.empty_table() if onward is None else onward
 
         # Empty shards get a file too, so that a missing file is always an error.
@@ -114,7 +114,8 @@ class HashTable:
         if not task_files.is_mounted(self.folder):
             spark.sparkContext.addFile(self.folder, recursive=True)
 
-    def _write(self, shard: int, hashes: np.ndarray, values: Sequence[np.ndarray]) -> None:
+    def write_shard(self, shard: int, hashes: np.ndarray, values: Sequence[np.ndarray]) -> None:
+        """Store sorted hashes with their values. Writing a shard again replaces it with the same content."""
         buckets, remainders = _split(hashes)
         arrays = [narrow(offsets_of(np.bincount(buckets, minlength=2**16))), remainders, *values]
         counts = values[0]
