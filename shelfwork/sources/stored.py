@@ -3,35 +3,53 @@
 Spark cannot update Parquet files, and overwriting a folder destroys it before the new rows are safe.
 Every change therefore goes to a new numbered subfolder, and counts only once it holds a marker file:
 
-    000001-replace/rows/    the whole table
-    000002-append/rows/     rows added to it
-    000003-replace/rows/    no marker: the write failed, and readers do not see it
+    000001-replace/rows/               the whole table
+    000002-append/rows/                rows added to it
+    000003-patch/rows/_partition=7/    new content for one partition; all others stay where they are
+    000004-replace/rows/               no marker: the write failed, and readers do not see it
 
-Nothing is ever deleted, so a DataFrame read earlier stays valid. A table has one writer at a time.
+The marker records the table's columns, its partitioning, and the folders that make it up, each with its number
+of files and bytes. Nothing is ever deleted, so a DataFrame read earlier stays valid. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwork.sources import folders
 from shelfwork.sources.workspace import no_rows
 
-APPEND, REPLACE, DROP = "append", "replace", "drop"
+APPEND, REPLACE, PATCH, DROP = "append", "replace", "patch", "drop"
 ROWS = "rows"
+MAX_PARTITIONS = 4096
 
 _MARKER = "_COMMITTED"
-_CHANGE_NAME = re.compile(rf"(?P<number>[0-9]+)-(?P<kind>{APPEND}|{REPLACE}|{DROP})(?:-(?P<label>.+))?")
+_PARTITION = "_partition"
+_CHANGE_NAME = re.compile(rf"(?P<number>[0-9]+)-(?P<kind>{APPEND}|{REPLACE}|{PATCH}|{DROP})(?:-(?P<label>.+))?")
 
 
-@dataclass(frozen=True)
+def by_week(column: str) -> str:
+    """Partition by the week, from Sunday, of a date."""
+    return f"(unix_date({column}) + 4) div 7"
+
+
+def by_hash(expression: str, partitions: int = 16) -> str:
+    """Partition by a hash. The more partitions, the less a small change rewrites."""
+    if not 1 <= partitions <= MAX_PARTITIONS:
+        raise ValueError(f"a table has from 1 to {MAX_PARTITIONS} partitions")
+    return f"pmod(xxhash64({expression}), {partitions})"
+
+
+@dataclass
 class Change:
     """One subfolder of a table. Beside the rows it can hold other parts, such as a report on them."""
 
@@ -40,46 +58,81 @@ class Change:
     kind: str
     label: str | None
     file_format: str
+    partition_by: str | None = None
+    schema: StructType | None = None
 
     def write(self, rows: DataFrame, part: str = ROWS) -> DataFrame:
         """Write one part and return it as stored."""
-        path = f"{self.path}/{part}"
-        rows.write.format(self.file_format).save(path)
-        return rows.sparkSession.read.schema(rows.schema).format(self.file_format).load(path)
+        if part == ROWS:
+            self.schema = self.schema or rows.schema
+        self._save(rows, part, self.partition_by if part == ROWS else None)
+        return self._load(rows, part)
+
+    def write_either(self, rows: DataFrame, is_other: Column, other_part: str) -> tuple[DataFrame, DataFrame]:
+        """Deal rows to the table or to another part in a single pass, and return both as stored."""
+        spark, self.schema = rows.sparkSession, self.schema or rows.schema
+        dealt = rows.withColumn("_part", F.when(is_other, other_part).otherwise(ROWS))
+        self._save(dealt, "_dealt", self.partition_by, "_part")
+        for part in (ROWS, other_part):
+            if folders.exists(spark, written := f"{self.path}/_dealt/_part={part}"):
+                folders.rename(spark, written, f"{self.path}/{part}")
+            folders.touch(spark, f"{self.path}/{part}/_SUCCESS")
+        return self._load(rows, ROWS), self._load(rows, other_part)
+
+    def _save(self, rows: DataFrame, folder: str, partition_by: str | None, *by: str) -> None:
+        if partition_by:
+            # Rebalancing gives few files per partition, yet splits a partition that is too large for one task.
+            rows, by = rows.select("*", _partition(partition_by)).hint("rebalance", _PARTITION), (*by, _PARTITION)
+        rows.write.save(f"{self.path}/{folder}", self.file_format, partitionBy=list(by) or None)
+
+    def _load(self, like: DataFrame, part: str) -> DataFrame:
+        reader = like.sparkSession.read.option("recursiveFileLookup", True)
+        return reader.load(f"{self.path}/{part}", self.file_format, like.schema)
 
 
 class StoredTable:
-    """A table in a folder. With a declared `schema`, it reads as empty until it is first written."""
+    """A table in a folder. With a declared `schema`, it reads as empty until it is first written.
+
+    `partition_by` is an integer SQL expression over the columns. It is kept with the table, so later writers
+    follow it without being told; only a `replace` can change it.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str | None = None, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str | None = None,
+        file_format: str = "parquet",
+        partition_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.folder = folder
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
+        self.partition_by = partition_by
 
     def exists(self) -> bool:
         """Tell whether the table has been written and not dropped since."""
-        return bool(self.changes())
+        return self.latest() is not None
 
-    def read(self) -> DataFrame:
-        """Return the current rows."""
-        return self.read_part(ROWS, self.schema)
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """Return the current rows, or those of some partitions."""
+        state = self._state()
+        schema = self.schema or (StructType.fromJson(state["schema"]) if state else None)
+        live = [name for name in state.get("folders", ()) if partitions is None or _lies_in(name, partitions)]
+        return self._load([f"{self.folder}/{name}" for name in live], schema)
 
     def read_part(self, part: str, schema: StructType | str | None = None) -> DataFrame:
-        """Return one part of all current changes together. Every change has rows; other parts are optional."""
+        """Return one part, as it was written, of all `changes` that have it."""
         paths = [f"{change.path}/{part}" for change in self.changes()]
-        paths = [path for path in paths if part == ROWS or folders.exists(self.spark, path)]
-        if paths:
-            return self.spark.read.load(paths, format=self.file_format, schema=schema)
-        if schema is None:
-            raise FileNotFoundError(f"no table at {self.folder}")
-        return no_rows(self.spark, schema)
+        return self._load([path for path in paths if folders.exists(self.spark, path)], schema)
 
     def verify(self) -> None:
-        """Read every stored value, and raise if a file is damaged or the columns are not the declared ones."""
-        stored = self.read_part(ROWS)
+        """Read every stored value, and raise if a file is missing or damaged or the columns are not as declared."""
+        for name, recorded in self._state()["folders"].items():
+            if (found := folders.usage(self.spark, f"{self.folder}/{name}")) != recorded:
+                raise ValueError(f"{self.folder}/{name} was written with {recorded} and now has {found}")
+        stored = StoredTable(self.spark, self.folder, file_format=self.file_format).read()
         if stored.dtypes != self.read().dtypes:
             raise ValueError(f"{self.folder} holds {stored.schema.simpleString()}")
         stored.write.format("noop").mode("append").save()
@@ -94,28 +147,80 @@ class StoredTable:
         with self.change(REPLACE, label) as change:
             return change.write(rows)
 
+    def rewrite(self, touched: DataFrame, edit: Callable[[DataFrame], DataFrame], label: str | None = None) -> None:
+        """Replace the partitions that the `touched` rows belong to by what `edit` makes of their stored rows."""
+        partitions = self.partitions_of(touched)
+        with self.change(PATCH, label, partitions) as change:
+            change.write(edit(self.read(partitions)))
+
+    def partitions_of(self, rows: DataFrame) -> set[int] | None:
+        """Return the partitions, at most `MAX_PARTITIONS`, that rows belong to; None stands for the whole table."""
+        expression = self._state().get("partition_by", self.partition_by)
+        return {row[0] for row in rows.select(_partition(expression)).distinct().collect()} if expression else None
+
     def drop(self) -> None:
         """Mark the table as absent, whether or not it exists."""
         if self.exists():
-            self._commit(self._next_change(DROP, None))
+            folders.touch(self.spark, f"{self._next_change(DROP, None).path}/{_MARKER}")
 
     @contextmanager
-    def change(self, kind: str, label: str | None = None) -> Iterator[Change]:
-        """Open a change whose parts become visible together when the block ends without an error."""
-        change = self._next_change(kind, label)
+    def change(
+        self, kind: str, label: str | None = None, partitions: Collection[int] | None = None
+    ) -> Iterator[Change]:
+        """Open a change whose parts become visible together when the block ends without an error.
+
+        The rows of a patch take the place of `partitions`; those that belong to other partitions are added there.
+        """
+        change, state = self._next_change(kind, label), self._state()
+        if state and kind != REPLACE:
+            change.schema, change.partition_by = StructType.fromJson(state["schema"]), state["partition_by"]
+        else:
+            change.partition_by = self.partition_by
         yield change
-        self._commit(change)
+
+        def stays(name: str) -> bool:
+            return kind == APPEND or (kind == PATCH and partitions is not None and not _lies_in(name, partitions))
+
+        live = {name: usage for name, usage in state.get("folders", {}).items() if stays(name)} | self._written(change)
+        state = {"schema": change.schema.jsonValue(), "partition_by": change.partition_by, "folders": live}
+        folders.write_text(self.spark, f"{change.path}/{_MARKER}", json.dumps(state))
+
+    def latest(self) -> Change | None:
+        """Return the last finished change, unless it dropped the table."""
+        return next(self._history(), None)
 
     def changes(self) -> list[Change]:
-        """List the finished changes that make up the table now, oldest first."""
-        current: list[Change] = []
+        """List the finished changes since the table was last replaced, oldest first."""
+        return list(self._history())[::-1]
+
+    def row_folders(self) -> list[str]:
+        """List the folders that hold the current rows. Rows anywhere else in the table's folder are superseded."""
+        return [f"{self.folder}/{name}" for name in self._state().get("folders", ())]
+
+    def _history(self) -> Iterator[Change]:
         for change in reversed(self._attempts()):
             if folders.exists(self.spark, f"{change.path}/{_MARKER}"):
                 if change.kind != DROP:
-                    current.append(change)
-                if change.kind != APPEND:
-                    break
-        return current[::-1]
+                    yield change
+                if change.kind in (REPLACE, DROP):
+                    return
+
+    def _state(self) -> dict:
+        latest = self.latest()
+        return json.loads(folders.read_text(self.spark, f"{latest.path}/{_MARKER}")) if latest else {}
+
+    def _written(self, change: Change) -> dict[str, dict]:
+        paths = [rows := f"{change.path}/{ROWS}"]
+        if change.partition_by:
+            paths = [f"{rows}/{name}" for name in folders.list_names(self.spark, rows) if name.startswith(_PARTITION)]
+        return {path.removeprefix(f"{self.folder}/"): folders.usage(self.spark, path) for path in paths}
+
+    def _load(self, paths: list[str], schema: StructType | str | None) -> DataFrame:
+        if paths:
+            return self.spark.read.load(paths, self.file_format, schema, recursiveFileLookup=True)
+        if schema is None:
+            raise FileNotFoundError(f"no table at {self.folder}")
+        return no_rows(self.spark, schema)
 
     def _attempts(self) -> list[Change]:
         names = filter(None, map(_CHANGE_NAME.fullmatch, folders.list_names(self.spark, self.folder)))
@@ -129,15 +234,17 @@ class StoredTable:
         name = f"{number:06d}-{kind}" + (f"-{label}" if label else "")
         return Change(f"{self.folder}/{name}", number, kind, label, self.file_format)
 
-    def _commit(self, change: Change) -> None:
-        folders.touch(self.spark, f"{change.path}/{_MARKER}")
 
-
-def named_table(spark: SparkSession, warehouse: str, name: str) -> StoredTable:
-    """Open a table by its name within a folder of tables."""
+def named_table(spark: SparkSession, warehouse: str, name: str, partition_by: str | None = None) -> StoredTable:
+    """Open a table by its name, in any case, within a folder of tables."""
     if not name.isidentifier():
         raise ValueError(f"a table name has only letters, digits and underscores, unlike {name!r}")
-    return StoredTable(spark, f"{warehouse}/{name}")
+    return StoredTable(spark, f"{warehouse}/{name.lower()}", partition_by=partition_by)
+
+
+def table_names(spark: SparkSession, warehouse: str) -> list[str]:
+    """List the tables that exist in a folder of tables."""
+    return [name for name in folders.list_names(spark, warehouse) if StoredTable(spark, f"{warehouse}/{name}").exists()]
 
 
 class DatedTables:
@@ -157,3 +264,11 @@ class DatedTables:
         names = folders.list_names(self.spark, self.folder)
         dates = [date.fromisoformat(name) for name in names if re.fullmatch(r"\d{4}-\d\d-\d\d", name)]
         return [self.on(day) for day in dates if day < run_date]
+
+
+def _partition(expression: str) -> Column:
+    return F.pmod(F.zeroifnull(F.expr(expression).cast("long")), F.lit(MAX_PARTITIONS)).alias(_PARTITION)
+
+
+def _lies_in(folder: str, partitions: Collection[int]) -> bool:
+    return int(folder.rpartition("=")[2]) in partitions

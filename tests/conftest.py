@@ -6,6 +6,15 @@ from shelfwork.session import build_session
 from tests import odd_tables
 from tests.support import write_tables
 
+# Tests run many tiny queries, for which the optimizing compiler costs more than it saves.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
+
+def generated_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +27,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -29,7 +38,15 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The generated tables at a size where every job has something to do."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return generated_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def dirty_dir():
+    """The generated tables with nulls and repeats everywhere."""
+    if not os.path.isdir(folder := generated_tables("odd")):
+        pytest.skip("TEST_DATA_DIR has no folder named odd")
+    return folder
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +55,7 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.TABLES)
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
+@pytest.fixture(params=os.environ.get("TEST_TABLES", "sample_dir odd_dir").split())
 def data_dir(request):
+    """Each set of tables that TEST_TABLES names: sample_dir, odd_dir or dirty_dir."""
     return request.getfixturevalue(request.param)

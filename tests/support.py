@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -77,6 +78,17 @@ def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def count_jobs(spark, work):
+    """Run `work` and return how many Spark jobs it started."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key) for key in values}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwork.plans import crawl
-from shelfwork.sources.stored import Change, StoredTable
+from shelfwork.sources.stored import Change, StoredTable, by_week
 from shelfwork.sources.text_files import read_lines, read_url_list
 from shelfwork.sources.workspace import new_folder
 from tests.support import Stop, assert_rows, rows, settings
@@ -42,6 +42,21 @@ def test_a_failed_write_changes_nothing_and_blocks_nothing(spark, tmp_path, writ
     assert_rows(table.read(), [(0,), (1,)])
 
 
+def test_a_patch_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
+    days = spark.range(22).select("id", F.expr("DATE '2024-01-07' + CAST(nullif(id, 21) AS INT)").alias("day"))
+    StoredTable(spark, str(tmp_path), partition_by=by_week("day")).replace(days)
+    table = StoredTable(spark, str(tmp_path))
+    before = set(table.read().inputFiles())
+
+    table.rewrite(days.where("id = 8"), lambda week: week.where("id > 7").withColumn("day", F.col("day") + 1))
+    assert len(before) == 4 and len(before - set(table.read().inputFiles())) == 1
+    assert_rows(table.read().select("id"), zip(set(range(22)) - {7}))
+    assert_rows(table.read(table.partitions_of(days.where("id > 19"))).select("id"), zip(range(13, 22)))
+
+    table.rewrite(days, lambda stored: stored.limit(0))
+    assert table.read().columns == ["id", "day"] and table.row_folders() == []
+
+
 def test_lines_are_numbered_across_splits_pieces_and_odd_names(spark, tmp_path):
     long_file = [f"line {number}" if number % 7 else "" for number in range(300)]
     (tmp_path / "a b+é%20[1].csv").write_text("\r\n".join(long_file))
