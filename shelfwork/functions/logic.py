@@ -29,3 +29,13 @@ def before(timestamp: str, day: date) -> Column:
 def computed_once(value: Column) -> Column:
     """Make a column that later filters read, where the optimizer would repeat its expression at every use."""
     return F.explode(F.array(value))
+
+
+def count_not_above(ascending: Column, length: int, value: Column) -> Column:
+    """Count the elements of a sorted array of a known length that are at most `value`, by binary search."""
+    strides = F.array(*(F.lit(2**bit) for bit in range(length.bit_length(), -1, -1)))
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, passed + stride - 1) <= value, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)

@@ -1,7 +1,8 @@
 """Further tags for partly tagged items, learned from which tags occur together.
 
-Every step is linear in the number of tag rows, even for an item with very many tags: pairs are formed
-only with an item's first and last tag, and each item takes its suggestions from two rankings.
+Tags form a fixed number of groups: each common tag is one, and the rarer ones share the rest. The items that carry
+a group are a cluster, and all their tags are counted there. Every tag of every item thus trains the model, and
+the work stays linear in the number of tag rows even for an item with very many.
 """
 
 from __future__ import annotations
@@ -11,12 +12,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwork.operators.joins import broadcast_if_small, lookup_join
-from shelfwork.operators.running import number_rows
+from shelfwork.operators.joins import lookup_join
+from shelfwork.operators.running import largest_first, number_rows
 from shelfwork.operators.tags import ITEM
 from shelfwork.sources.tables import read_table
 from shelfwork.sources.workspace import materialize
 
+OWN_GROUPS, SHARED_GROUPS = 192, 64
+
 _PRIOR_PAIRS = 10
 
 
@@ -28,15 +31,15 @@ def tag_suggestions(
 
 
 def suggest_tags(item_tags: DataFrame, per_item: int) -> DataFrame:
-    """Return (tld, asin, rank, tag): the usual companions of an item's most telling tag, then popular tags."""
-    tags = materialize(item_tags.dropna().groupBy(*ITEM, "tag").agg(F.min("tagged_on").alias("tagged_on")))
+    """Return (tld, asin, rank, tag): the usual tags of an item's most telling cluster, then popular tags."""
+    tags = materialize(_with_groups(item_tags.dropna().select(*ITEM, "tag").distinct()))
     pairs = materialize(_companions(tags))
 
     # Rankings are named so that the one of all tags by popularity sorts after every anchor's own.
-    anchored, popular = F.concat(F.lit("companions of "), "anchor"), F.lit("popular")
-    entries = pairs.where(F.col("count") > 1).select(anchored.alias("ranking"), "tag", "count")
+    anchored, popular = F.format_string("companions of %d", "anchor"), F.lit("popular")
+    entries = pairs.select(anchored.alias("ranking"), "tag", "count")
     entries = entries.union(tags.groupBy("tag").count().select(popular, "tag", "count"))
-    ranked = materialize(number_rows(entries, ["ranking"], [F.desc("count"), "tag"], "place").drop("count"))
+    ranked = materialize(number_rows(entries, ["ranking"], [largest_first("count"), "tag"], "place").drop("count"))
 
     items = _anchors(tags, pairs).withColumn("ranking", F.explode(F.array(anchored, popular))).drop("anchor")
     offers = _open_places(materialize(items), tags, ranked, per_item).join(ranked, ["ranking", "place"])
@@ -45,27 +48,30 @@ def suggest_tags(item_tags: DataFrame, per_item: int) -> DataFrame:
     return best.select("tld", "asin", rank.alias("rank"), "tag").where(F.col("rank") <= per_item)
 
 
+def _with_groups(tags: DataFrame) -> DataFrame:
+    common = tags.groupBy("tag").count().orderBy(F.desc("count"), "tag").limit(OWN_GROUPS).collect()
+    own = F.array_position(F.lit([row.tag for row in common]).cast("array<string>"), F.col("tag"))
+    return tags.withColumn("group", F.when(own > 0, own).otherwise(-F.pmod(F.xxhash64("tag"), F.lit(SHARED_GROUPS))))
+
+
 def _companions(tags: DataFrame) -> DataFrame:
-    """Count (anchor, tag) both ways over the pairs of each tag with its item's first and last tag."""
-    order = F.struct("tagged_on", "tag")
-    ends = tags.groupBy(*ITEM).agg(F.min_by("tag", order).alias("first"), F.max_by("tag", order).alias("last"))
-    partners = F.when(F.col("tag") == F.col("last"), F.array("first")).otherwise(F.array("first", "last"))
-    pairs = lookup_join(tags, ends, ITEM).where(F.col("tag") != F.col("first"))
-    pairs = pairs.select("tag", F.explode(partners).alias("partner"))
-    both_ways = F.explode(F.create_map("tag", "partner", "partner", "tag")).alias("anchor", "tag")
-    return pairs.select(both_ways).groupBy("anchor", "tag").count()
+    """Count the items that carry each tag together with another tag of the group `anchor`."""
+    carried = tags.groupBy(*ITEM, F.col("group").alias("anchor")).agg(F.count("*").alias("members"))
+    pairs = lookup_join(tags, carried, ITEM).where((F.col("anchor") != F.col("group")) | (F.col("members") > 1))
+    return pairs.groupBy("anchor", "tag").count()
 
 
 def _anchors(tags: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Choose each item's most telling tag: the one with the most companions beyond what chance explains."""
-    totals = materialize(pairs.groupBy("tag").agg(F.sum("count").alias("total")))
-    all_pairs = totals.agg(F.sum("total")).first()[0] or 1
-    totals = broadcast_if_small(totals)
-    sized = lookup_join(pairs.join(totals, "tag"), totals.toDF("anchor", "anchor_total"), ["anchor"])
+    """Choose each item's most telling group: the one with the most companions beyond what chance explains."""
+    anchor_totals = materialize(pairs.groupBy("anchor").agg(F.sum("count").alias("anchor_total")))
+    all_pairs = anchor_totals.agg(F.sum("anchor_total")).first()[0] or 1
+    totals = pairs.groupBy("tag").agg(F.sum("count").alias("total"))
+    # Both broadcasts have one row per group.
+    sized = pairs.join(totals, "tag").join(F.broadcast(anchor_totals), "anchor")
     by_chance = F.col("total") / all_pairs * F.col("anchor_total")
     surplus = F.greatest(F.floor(F.col("count") - 1 - by_chance - F.sqrt(by_chance)), F.lit(0))
     focus = sized.groupBy("anchor").agg((F.sum(surplus) / (F.sum("count") + _PRIOR_PAIRS)).alias("focus"))
-    choices = lookup_join(tags.withColumnRenamed("tag", "anchor"), focus, ["anchor"], "left").groupBy(*ITEM)
+    choices = tags.withColumnRenamed("group", "anchor").join(F.broadcast(focus), "anchor", "left").groupBy(*ITEM)
     return choices.agg(F.max_by("anchor", F.struct("focus", "anchor")).alias("anchor"), F.count("*").alias("tag_count"))
 
 

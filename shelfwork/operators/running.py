@@ -1,7 +1,10 @@
 """Row numbers and running totals over groups of any size.
 
-A window runs each group in one task. Here the sorted rows are cut into even slices, the window runs on
-each group's piece of a slice, and a group that spans slices carries its earlier pieces forward.
+A window runs each group in one task. Here sampled bounds cut the sorted rows into even slices, the window runs on
+each group's piece of a slice, and a group that spans slices carries its earlier pieces forward. A row finds its
+slice by an expression, so the rows are shuffled only once.
+
+Orders are ascending with nulls first; `largest_first` and `nulls_last` make keys for the other ways.
 """
 
 from __future__ import annotations
@@ -10,10 +13,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from shelfwork.functions.logic import count_not_above
 from shelfwork.sources.workspace import materialize
 
-_PIECE = "_piece"
+_SAMPLES_PER_SLICE = 20
+
+
+def largest_first(number: Column | str) -> Column:
+    """Make a key that orders numbers downwards, with nulls last."""
+    return nulls_last(F.negative(number))
+
+
+def nulls_last(value: Column | str) -> Column:
+    """Make a key that orders values upwards, with nulls last."""
+    return F.named_struct(F.lit("missing"), F.isnull(value), F.lit("value"), value)
 
 
 def running_totals(
@@ -23,28 +38,22 @@ def running_totals(
 
     Null amounts count as zero and ties accumulate row by row. Rows that tie on all of `order` share a
     slice, so the order should end in columns that tell copies apart. `slices` defaults to the session's
-    shuffle partitions. The slices are computed and checkpointed when this function is called.
+    shuffle partitions. The rows are checkpointed and sampled when this function is called.
     """
-    sort_keys = [*group, *order]
-    ranged = rows.repartitionByRange(slices, *sort_keys) if slices else rows.repartitionByRange(*sort_keys)
-    value = F.coalesce(amount, F.lit(0))
-    in_piece = Window.partitionBy("_slice", *group).orderBy(*order)
-    so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    # Slice boundaries come from a sample, so they are frozen before they are read twice.
-    local = materialize(
-        ranged.withColumn("_slice", F.spark_partition_id()).select(
-            "*",
-            F.row_number().over(in_piece).cast("long").alias("_position"),
-            F.sum(value).over(so_far).alias("_running"),
-            F.count("*").over(whole).alias("_size"),
-            F.sum(value).over(whole).alias("_total"),
-        )
-    ).withColumn(_PIECE, F.struct("_slice", *group))
-
-    # Only a slice's first and last group can span slices: at most two rows per slice are broadcast.
-    return local.join(F.broadcast(_carried(local, group)), _PIECE, "left").select(
+    stored, value = materialize(rows), F.coalesce(amount, F.lit(0))
+    slices = slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece = F.struct(_slice(stored, group, order, slices).alias("_slice"), *group)
+    pieces = stored.withColumn("_piece", piece)
+
+    in_piece = Window.partitionBy("_piece").orderBy(*order)
+    local = pieces.select(
+        "*",
+        F.row_number().over(in_piece).cast("long").alias("_position"),
+        F.sum(value).over(in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_running"),
+        F.sum(value).over(in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
+    )
+    # Only a group that holds a bound has slices: at most two rows per slice are broadcast.
+    return local.join(F.broadcast(_carried(pieces, group, value)), "_piece", "left").select(
         *rows.columns,
         (F.col("_position") + F.coalesce("_rows_before", F.lit(0))).alias("position"),
         (F.col("_running") + F.coalesce("_total_before", F.lit(0))).alias("running_total"),
@@ -60,16 +69,28 @@ def number_rows(
     return numbered.select(*rows.columns, F.col("position").alias(name))
 
 
-def _carried(local: DataFrame, group: Sequence[str]) -> DataFrame:
-    """For each piece of a group that spans slices, total what precedes it. A group has one row per slice here."""
-    pieces = Window.partitionBy(*group).orderBy("_slice")
-    earlier = pieces.rowsBetween(Window.unboundedPreceding, -1)
-    whole = pieces.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = local.where(F.col("_position") == 1).select(
-        _PIECE,
+def _slice(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], slices: int) -> Column:
+    """Sample the slices' bounds. A row's slice is null if its group holds no bound, and so is small."""
+    key = F.named_struct(*(part for n, value in enumerate([*group, *order]) for part in (F.lit(f"key{n}"), value)))
+    group_hash = F.xxhash64(F.lit(0), *group)
+    rate = min(slices * _SAMPLES_PER_SLICE / max(rows.count(), 1), 1.0)
+    sample = rows.sample(rate, seed=0).select(key.alias("key"), group_hash.alias("of"))
+    ordered = sample.repartition(1).sortWithinPartitions("key").select(F.to_json("key"), "of").collect()
+    bounds = ordered[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
+    keys = F.from_json(F.lit(f"[{','.join(text for text, _ in bounds)}]"), ArrayType(sample.schema["key"].dataType))
+    return F.when(group_hash.isin(list({bound.of for bound in bounds})), count_not_above(keys, len(bounds), key))
+
+
+def _carried(pieces: DataFrame, group: Sequence[str], value: Column) -> DataFrame:
+    """For each piece of a group that has slices, total what precedes it. A group has one row per slice here."""
+    sizes = pieces.groupBy(F.when(F.col("_piece._slice").isNotNull(), F.col("_piece")).alias("_piece"))
+    members = F.isnull("_piece"), *(F.col("_piece")[name] for name in group)
+    ordered = Window.partitionBy(*members).orderBy("_piece._slice")
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return sizes.agg(F.count("*").alias("_size"), F.sum(value).alias("_sum")).select(
+        "_piece",
         F.sum("_size").over(earlier).alias("_rows_before"),
-        F.sum("_total").over(earlier).alias("_total_before"),
-        F.sum("_total").over(whole).alias("_group_total"),
-        F.count("*").over(whole).alias("_pieces"),
+        F.sum("_sum").over(earlier).alias("_total_before"),
+        F.sum("_sum").over(whole).alias("_group_total"),
     )
-    return carried.where(F.col("_pieces") > 1).drop("_pieces")

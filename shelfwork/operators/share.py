@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions.money import TOTAL, share_of
-from shelfwork.operators.running import running_totals
+from shelfwork.operators.running import largest_first, nulls_last, running_totals
 
 DEFAULT_SHARE = Decimal("0.95")
 
@@ -19,7 +19,7 @@ def accumulate(rows: DataFrame, group: Sequence[str], amount: str, tie_breakers:
 
     Missing amounts sort after all others, negative ones included, and only then become zero.
     """
-    order = [F.desc_nulls_last(amount), *map(F.asc_nulls_last, tie_breakers)]
+    order = [largest_first(amount), *map(nulls_last, tie_breakers)]
     return running_totals(rows, group, order, F.col(amount)).withColumns(
         {name: F.coalesce(name, F.lit(0)).cast(TOTAL) for name in (amount, "running_total", "group_total")}
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.money import total
 from shelfwork.functions.text import blank_to_null, parse_amount, parse_integer, parse_month_first_date
-from shelfwork.operators.running import number_rows
+from shelfwork.operators.running import largest_first, number_rows
 
 _CELL_PARSERS = {
     "date_assigned": parse_month_first_date,
@@ -27,7 +27,7 @@ def client_summary(picks: DataFrame) -> DataFrame:
 def rank_clients(summary: DataFrame) -> DataFrame:
     """Add `priority_rank`: the client with the most sales per item to review is first; ties go by id."""
     sales_per_item = F.col("potential_sales").cast("decimal(38,18)") / F.col("item_count")
-    ranked = number_rows(summary, [], [sales_per_item.desc(), "client_id"], "priority_rank")
+    ranked = number_rows(summary, [], [largest_first(sales_per_item), "client_id"], "priority_rank")
     return ranked.withColumn("priority_rank", F.col("priority_rank").cast("int"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwork.functions.money import TOTAL, as_share, combined_sales, total
 from shelfwork.operators.joins import lookup_join
 from shelfwork.operators.review import PICK_KEY, catalog_sales
-from shelfwork.operators.running import running_totals
+from shelfwork.operators.running import largest_first, running_totals
 from shelfwork.operators.share import DEFAULT_SHARE
 from shelfwork.operators.tags import ITEM, distinct_tags
 from shelfwork.sources.tables import read_table
@@ -35,7 +35,7 @@ def approx_share_cutoff(spark: SparkSession, data_dir: str, *, share: Decimal =
     )
     covers_share = F.col("running_total").cast(TOTAL) >= F.col("group_total").cast(TOTAL) * as_share(share)
     return (
-        running_totals(levels, ["client_id"], [F.desc("level")], F.col("sales"))
+        running_totals(levels, ["client_id"], [largest_first("level")], F.col("sales"))
         .groupBy("client_id")
         .agg(
             F.sum("items").alias("item_count"),

@@ -122,6 +122,14 @@ def test_heavily_tagged_items_get_whatever_tags_are_left(spark):
     assert {row.tag for row in suggestions if row.asin == "most"} == {"", "t39"}
 
 
+def test_tags_that_only_ever_meet_in_the_middle_of_an_item_are_learned(spark):
+    carried = {f"item{number}": [f"first{number}", "salt", "pepper", f"last{number}"] for number in range(20)}
+    carried |= {f"other{number}": ["popular"] for number in range(50)} | {"asked": ["salt"]}
+    tags = [(asin, "de", tag, date(2024, 1, day)) for asin, own in carried.items() for day, tag in enumerate(own, 1)]
+    suggestions = suggest_tags(spark.createDataFrame(tags, SCHEMAS["item_tags"]), per_item=1)
+    assert suggestions.where("asin = 'asked'").first().tag == "pepper"
+
+
 def test_price_estimates_beat_the_median_price(spark, sample_dir):
     estimated = property_price_model(spark, sample_dir).collect()
     assert all(0 < row.estimate < math.inf for row in estimated)

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfwork.operators.review import exclude_history, pick_items, scope_clients, union_history
-from shelfwork.operators.running import number_rows, running_totals
+from shelfwork.operators.running import largest_first, number_rows, running_totals
 from shelfwork.operators.worklist import client_summary, rank_clients
 from shelfwork.sources.review_files import EXTRACT_SCHEMA
 from tests.support import assert_rows, rows
@@ -32,16 +32,17 @@ def test_running_totals_equal_a_plain_window(spark, slices):
     groups = ["hot"] * 6 + [None, None, *"abcd"]
     values = [(dice.choice(groups), key, dice.choice([None, 0, 0, -3, 8])) for key in range(500)]
     frame = spark.createDataFrame(values, "name string, key int, amount bigint")
-    order = [F.desc_nulls_last("amount"), "key"]
+    order = [largest_first("amount"), "key"]
     group = Window.partitionBy("name")
-    window = group.orderBy(*order)
+    window = group.orderBy(F.desc_nulls_last("amount"), "key")
     amount = F.sum(F.zeroifnull("amount"))
     expected = frame.select("*", F.row_number().over(window), amount.over(window), amount.over(group))
     assert rows(running_totals(frame, ["name"], order, F.col("amount"), slices)) == rows(expected)
 
 
 def test_numbering_all_rows_and_no_rows(spark):
-    assert_rows(number_rows(spark.range(50), [], [F.desc("id")], "n", slices=6), [(50 - n, n) for n in range(1, 51)])
+    numbered = number_rows(spark.range(50), [], [largest_first("id")], "n", slices=6)
+    assert_rows(numbered, [(50 - n, n) for n in range(1, 51)])
     assert_rows(number_rows(spark.range(0), [], ["id"], "n"), [])
 
 
