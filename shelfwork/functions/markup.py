@@ -1,14 +1,18 @@
 """Per-page helpers that run inside tasks: markup to an element tree, and links to absolute URLs.
 
-The tree follows browsers on comments, scripts, entities, omitted end tags, stray end tags and cut-off
-pages. It does not re-open misnested formatting tags or move stray content out of tables.
+The tree follows browsers on comments, scripts, entities, omitted and stray end tags, formatting tags left open,
+stray content in tables and cut-off pages, in time linear in the page. It still differs from theirs in that
+
+- a formatting end tag inside a block that opened later (`<b><div></b>`) is ignored instead of moving the block,
+- of several open formatting tags of one name, only one is re-opened,
+- no `head`, `tbody` or `tr` is implied, and `select`, SVG and MathML have no rules of their own.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache, partial
 from html import unescape
 from html.entities import html5
@@ -20,7 +24,6 @@ _HIDDEN = "!"
 # Element groups of the HTML standard's parsing rules.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split()) | {_HIDDEN}
 _TEXT_ONLY = "iframe noembed noframes script style textarea title xmp".split()
-_PAGE_FRAME = frozenset("html head body".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
 _SCOPES = frozenset("applet caption marquee object table td template th".split())
@@ -30,14 +33,19 @@ _BLOCKS = _HEADINGS | frozenset(
 )
 _STRUCTURE = _BLOCKS | _SCOPES | _TABLE_PARTS | {"button", "select"}
 _ITEM_SCOPES = _STRUCTURE - {"address", "div", "p"}
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+_CELLS = _SCOPES - {"table"}
+_ROW_HOLDERS = frozenset("table tbody tfoot thead".split())
+_TABLE_FRAME = _ROW_HOLDERS | {"tr"}
+_TABLE_CONTENT = _TABLE_PARTS | {"col", "colgroup", "template", _HIDDEN}
+_UNFORMATTED = _BLOCKS | _TABLE_CONTENT | {"base", "link", "meta", "param", "source", "track"}
 
 # Tag -> (open elements that it ends, open elements that it cannot see past).
 _ENDED_BY_START = {
     "a": ({"a"}, _STRUCTURE),
     "li": ({"li"}, _ITEM_SCOPES),
-    "tr": ({"tr"}, {"table"}),
+    "table": ({"table"}, _CELLS),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _ITEM_SCOPES)),
-    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
     **dict.fromkeys(("option", "optgroup"), ({"option"}, _STRUCTURE)),
 }
 _ENDED_BY_END = {
@@ -46,9 +54,20 @@ _ENDED_BY_END = {
     **dict.fromkeys(_HEADINGS, (_HEADINGS, _SCOPES)),
     "li": ({"li"}, _SCOPES | {"ol", "ul"}),
 }
+# Part of a table -> the open elements that can hold it; whatever lies inside those ends where it starts.
+_HELD_BY = {
+    **dict.fromkeys(("caption", "tbody", "tfoot", "thead"), {"table"}),
+    **dict.fromkeys(("td", "th"), _TABLE_FRAME),
+    "tr": _ROW_HOLDERS,
+}
 
 _INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
-_TEXT_ONLY_CONTENT = "|".join(rf"{tag}(?=[\s/>]){_INSIDE_TAG}>(?:[^<]++|<(?!/{tag}[\s/>]))*+" for tag in _TEXT_ONLY)
+# Within a script's `<!--`, a `<script>` hides the next `</script>`.
+_SCRIPT_COMMENT = r"<!(?=--)(?:<script[\s/>]{0}*+(?:</script)?|{0})*+|".format(r"(?:(?!-->|</script[\s/>]).)")
+_TEXT_ONLY_CONTENT = "|".join(
+    rf"{tag}(?=[\s/>]){_INSIDE_TAG}>(?:[^<]++|{_SCRIPT_COMMENT if tag == 'script' else ''}<(?!/{tag}[\s/>]))*+"
+    for tag in _TEXT_ONLY
+)
 _MARKUP = re.compile(
     rf"""<( (?=[iInNsStTxX])(?!title/>)(?i:{_TEXT_ONLY_CONTENT}){_INSIDE_TAG}>?  # a script or the like, whole
           | /?[A-Za-z](?:{_INSIDE_TAG}>|.*)  # a tag, or the rest of a cut-off one
@@ -101,37 +120,111 @@ def resolve(page_url: str, link: str) -> str | None:
 
 def _parse(html: str, read_tag: Callable[[str], tuple[str, dict[str, str] | None]]) -> Element:
     pieces = _MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n"))
-    stack = [Element("body")]
-    open_count: dict[str, int] = defaultdict(int)
-
-    def close(tags: set[str], barriers: set[str]) -> None:
-        for depth in range(len(stack) - 1, 0, -1) if any(map(open_count.get, tags)) else ():
-            if stack[depth].tag in tags:
-                while len(stack) > depth:
-                    open_count[stack.pop().tag] -= 1
-                return
-            if stack[depth].tag in barriers:
-                return
-
+    tree = _Tree()
+    tree.add_text(pieces[0].lstrip(WHITE_SPACE))
     for (tag, attributes), text in zip(map(read_tag, pieces[1::2]), pieces[2::2]):
-        if tag in _PAGE_FRAME:
-            pass
-        elif attributes is not None:
-            if tag in _ENDED_BY_START:
-                close(*_ENDED_BY_START[tag])
-            if tag in _BLOCKS and open_count["p"]:
-                close({"p"}, _SCOPES)
-            element = SubElement(stack[-1], tag, attributes)
-            if tag not in _VOID:
-                stack.append(Element(tag) if tag == "template" else element)
-                open_count[tag] += 1
-        elif stack[-1].tag == tag:
-            open_count[stack.pop().tag] -= 1
+        if attributes is None:
+            tree.end(tag)
         else:
-            close(*_ENDED_BY_END.get(tag, ({tag}, _STRUCTURE)))
+            tree.start(tag, attributes)
         if text:
-            _append_text(stack[-1], _TEXT_ENTITY.sub(_decode_entity, text) if "&" in text else text)
-    return stack[0]
+            tree.add_text(text)
+    return tree.finish()
+
+
+class _Tree:
+    """A page being built. Every step takes constant time, because the depths of open elements are kept by tag."""
+
+    def __init__(self) -> None:
+        self.root = Element("document")
+        self.frame = {"html": SubElement(self.root, "html"), "head": Element("head")}
+        self.frame["body"] = SubElement(self.frame["html"], "body")
+        self.open = [self.frame["body"]]
+        self.depths: dict[str, list[int]] = defaultdict(list)
+        # For the page and each open cell, the formatting tags that something else ended, innermost first.
+        self.interrupted: list[dict[str, dict[str, str]]] = [{}]
+        self.texts: dict[tuple[Element, str], list[str]] = defaultdict(list)
+
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
+        if tag in self.frame:
+            for name, value in attributes.items():
+                self.frame[tag].attrib.setdefault(name, value)
+            return
+        if tag in _ENDED_BY_START:
+            self._close(*_ENDED_BY_START[tag])
+            self.interrupted[-1].pop(tag, None)
+        elif tag in _HELD_BY and self._innermost({"table"}) > self._innermost({"template"}):
+            self._close_inside(self._innermost(_HELD_BY[tag]))
+        if tag in _BLOCKS and self.depths["p"]:
+            self._close({"p"}, _SCOPES)
+        if self.interrupted[-1] and tag not in _UNFORMATTED:
+            self._resume_formatting()
+        self._insert(tag, attributes)
+
+    def end(self, tag: str) -> None:
+        if tag in self.frame or self.interrupted[-1].pop(tag, None) is not None:
+            return
+        if self.open[-1].tag == tag:
+            self._pop()
+        elif not self._close(*_ENDED_BY_END.get(tag, ({tag}, _STRUCTURE))) and tag in ("br", "p"):
+            self.start(tag, {})
+            self._close({tag}, ())
+
+    def add_text(self, text: str) -> None:
+        is_content = self.open[-1].tag not in _TABLE_FRAME or bool(text.strip(WHITE_SPACE))
+        if self.interrupted[-1] and is_content:
+            self._resume_formatting()
+        parent, place = self._insertion_point(is_content)
+        holder = (parent[place - 1], "tail") if place else (parent, "text")
+        self.texts[holder].append(_TEXT_ENTITY.sub(_decode_entity, text) if "&" in text else text)
+
+    def finish(self) -> Element:
+        for (element, side), pieces in self.texts.items():
+            setattr(element, side, "".join(pieces))
+        return self.root
+
+    def _insertion_point(self, is_content: bool) -> tuple[Element, int]:
+        """Content that stands in a table but in none of its cells goes before the table."""
+        if is_content and self.open[-1].tag in _TABLE_FRAME and self.depths["table"]:
+            parent = self.open[self.depths["table"][-1] - 1]
+            return parent, len(parent) - 1
+        return self.open[-1], len(self.open[-1])
+
+    def _insert(self, tag: str, attributes: dict[str, str]) -> None:
+        parent, place = self._insertion_point(tag not in _TABLE_CONTENT)
+        parent.insert(place, element := Element(tag, attributes))
+        if tag not in _VOID:
+            self.depths[tag].append(len(self.open))
+            self.open.append(Element(tag) if tag == "template" else element)
+            if tag in _CELLS:
+                self.interrupted.append({})
+
+    def _resume_formatting(self) -> None:
+        while self.interrupted[-1]:
+            self._insert(*self.interrupted[-1].popitem())
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max([depths[-1] for depths in map(self.depths.get, tags) if depths], default=0)
+
+    def _close(self, tags: Iterable[str], barriers: Iterable[str]) -> bool:
+        depth = self._innermost(tags)
+        if not depth or (depth < len(self.open) - 1 and self._innermost(barriers) > depth):
+            return False
+        self._close_inside(depth)
+        self._pop()
+        return True
+
+    def _close_inside(self, depth: int) -> None:
+        while len(self.open) > depth + 1:
+            if (element := self._pop()).tag in _FORMATTING:
+                self.interrupted[-1].setdefault(element.tag, element.attrib)
+
+    def _pop(self) -> Element:
+        element = self.open.pop()
+        self.depths[element.tag].pop()
+        if element.tag in _CELLS:
+            self.interrupted.pop()
+        return element
 
 
 def _without_dot_segments(path: str) -> str:
@@ -147,13 +240,6 @@ def _without_dot_segments(path: str) -> str:
     return "/".join([first, *kept])
 
 
-def _append_text(parent: Element, text: str) -> None:
-    if len(parent):
-        parent[-1].tail = (parent[-1].tail or "") + text
-    else:
-        parent.text = (parent.text or "") + text
-
-
 def _read_tag(source: str) -> tuple[str, dict[str, str] | None]:
     """Return a start tag's name and attributes, or an end tag's name and None."""
     match = _TAG.match(source)

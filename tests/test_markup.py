@@ -1,5 +1,6 @@
 """Parsing and link resolution. The broken markup is made up for the tests."""
 
+import time
 from xml.etree.ElementTree import tostring
 
 import pytest
@@ -13,8 +14,8 @@ parse = new_parser()
 
 
 def shape(html):
-    xml = "".join(tostring(node, encoding="unicode", short_empty_elements=False) for node in parse(html))
-    return xml.replace("<!></!>", "")
+    xml = tostring(parse(html).find(".//body"), encoding="unicode", short_empty_elements=False)
+    return xml.replace("<!></!>", "").removeprefix("<body>").removesuffix("</body>")
 
 
 @pytest.mark.parametrize(
@@ -32,6 +33,15 @@ def shape(html):
         ("<div/>a<br/>b", "<div>a<br></br>b</div>"),
         ("<div>a</body></html>b", "<div>ab</div>"),
         ("<svg><title/><path/></svg><b>a", "<svg><path></path></svg><b>a</b>"),
+        ("<ul><li><a href=/1>one<li>two</ul>", '<ul><li><a href="/1">one</a></li><li><a href="/1">two</a></li></ul>'),
+        ("<p><b><i>a</p>b</i>c", "<p><b><i>a</i></b></p><b><i>b</i>c</b>"),
+        ("<p><a>a</p></a>b<p><a>c</p><a>d", "<p><a>a</a></p>b<p><a>c</a></p><a>d</a>"),
+        ("<b><i>a</b>b</i>c", "<b><i>a</i></b><i>b</i>c"),
+        ("<table><tr><td><b>a<td>b</table>c", "<table><tr><td><b>a</b></td><td>b</td></tr></table>c"),
+        ("<table><tr><td><a>in</a></td></tr><a>ex</a></table>", "<a>ex</a><table><tr><td><a>in</a></td></tr></table>"),
+        ("a<table>b<tr> <div>c<td>d", "ab<div>c</div><table><tr> <td>d</td></tr></table>"),
+        ("<div>a</p>b", "<div>a<p></p>b</div>"),
+        ("<script><!--<script>--></script><b>a</b><script><!--</script><i>b", "<b>a</b><i>b</i>"),
         ("<p>1 < 2 <3", "<p>1 &lt; 2 &lt;3</p>"),
     ],
 )
@@ -45,6 +55,7 @@ def test_omitted_and_stray_tags_are_repaired_as_browsers_do(html, expected):
         "<!-- <a href=x> -->",
         "<!-- never closed <a href=x>",
         "<SCRIPT type='a>b'>'<a href=x></scriptx>'</Script >",
+        "<script><!--<script></script><a href=/x></a>--></script>",
         "<script>cut off <a href=x>",
         "<title><a href=x></title>",
         "<textarea><a href=x></textarea>",
@@ -71,11 +82,17 @@ def test_markup_that_a_browser_does_not_show_gives_no_link(hidden):
     ],
 )
 def test_attributes(tag, href):
-    assert parse(tag).find("a").get("href") == href
+    assert parse(tag).find(".//a").get("href") == href
 
 
 def test_children_and_comments_separate_own_texts():
-    assert own_texts(parse("<li>a&amp;<!-->\r\n<b>x</b> <!---->c").find("li")) == ["a&", "\n", " ", "c"]
+    assert own_texts(parse("<li>a&amp;<!-->\r\n<b>x</b> <!---->c").find(".//li")) == ["a&", "\n", " ", "c"]
+    assert own_texts(parse("<h1>12 Main</br>Town</h1>").find(".//h1")) == ["12 Main", "Town"]
+
+
+def test_the_body_keeps_its_attributes():
+    texts = page_parts.property_texts(parse("<body id=ia_address><h1>12 Main</h1><body id=other>"), "")
+    assert texts["has_address"] and texts["address"] == ["12 Main"]
 
 
 # The examples of RFC 3986, section 5.4, and cases in which other resolvers change more than they should.
@@ -104,6 +121,7 @@ def test_links_resolve_by_the_standard(link, expected):
 
 
 FRAGMENTS = [*"<>'\"9x", "</", "<!--", "-->", "<a ", "href=", "<li>", "</div>", "<p>", "<script>", "&#"]
+FRAGMENTS += ["<table>", "<tr>", "<td>", "</table>", "</tr>", "<template>", "</template>", "<b>", "</b>", "</p>"]
 
 
 @settings(database=None, deadline=None)
@@ -117,3 +135,16 @@ def test_no_page_or_url_makes_extraction_fail(html, url):
 def test_very_deep_and_very_long_pages_are_read_whole():
     html = "<p>" + "<div><span></i>" * 50_000 + f"&#{'9' * 10_000};<a href='&#{'0' * 10_000}47;last'>"
     assert page_parts.links(parse(html), "http://h/") == [("a", "/last", "http://h/last")]
+
+
+@pytest.mark.parametrize(
+    ("opening", "closing"),
+    [("<span>", "</b>"), ("<span>", "some text</u>"), ("<p><i></p>", "<li>x"), ("<table><td>", "</tr>x<img>")],
+)
+def test_hostile_pages_take_linear_time(opening, closing):
+    def seconds(repeats):
+        began = time.process_time()
+        parse("<b><div>" + opening * repeats + closing * repeats)
+        return time.process_time() - began
+
+    assert seconds(32_000) < 1 + 60 * seconds(2000)
