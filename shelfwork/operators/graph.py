@@ -1,123 +1,132 @@
 """Walking link graphs to any depth, despite cycles. Nodes are URLs; `edges` has the columns src and dst.
 
-A crawl is a great many small sites and a few huge ones, and links rarely leave their site. So each
-operator first measures the sites. Those within `local_limit` are walked inside one task each, which
-takes one shuffle whatever their depth. Huge sites, and whatever leads from one site into another, are
-finished with repeated joins that are spread over the cluster and checkpointed after every step.
+Edges are sorted by site and URL and cut into blocks of bounded size, so a huge site, or a node with very many
+edges, simply has more blocks. In each step, every block that was offered something spreads it as far as its own
+edges lead, and what improves at a node of other blocks is offered to those. The number of steps is thus how often
+a way changes blocks, not how long it is, and a step shuffles only the blocks that take part in it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import compress
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfwork.functions import small_graphs
-from shelfwork.functions.small_graphs import adjacency, depths, leaves_below
+from shelfwork.functions import graph_blocks
+from shelfwork.functions.graph_blocks import adjacency, shortest_ways, united_sets
+from shelfwork.functions.logic import all_of
 from shelfwork.functions.urls import host
-from shelfwork.operators import large_graphs
-from shelfwork.operators.joins import broadcast_if_small, drop_listed, keep_listed, lookup_join, measure
-from shelfwork.operators.large_graphs import shortest
-from shelfwork.sources.workspace import materialize
+from shelfwork.operators.joins import lookup_join
+from shelfwork.sources.workspace import materialize, materialize_as_table
 
-LOCAL_LIMIT = 100_000
+BLOCK_EDGES = 50_000
+
+_ORIGINS_PER_TASK = 16
+_TARGETS_PER_SET = 16_384
+_STEPS_PER_MERGE = 8
+_SET = "struct<members array<int>, own int, packed binary>"
 
 # The helpers travel with each task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(small_graphs)
+cloudpickle.register_pickle_by_value(graph_blocks)
 
 
-def reachable(starts: DataFrame, edges: DataFrame, local_limit: int = LOCAL_LIMIT) -> DataFrame:
+def reachable(starts: DataFrame, edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Return (origin, node, depth) for all nodes that each origin's (origin, node) starts lead to.
 
     The depth is the fewest steps, 0 for a start.
     """
-    return _walk(starts, edges, local_limit, large_graphs.step_outwards)
-
-
-def follow_chains(starts: DataFrame, edges: DataFrame, local_limit: int = LOCAL_LIMIT) -> DataFrame:
-    """Like `reachable`, for one start per origin and one edge per node; n steps take log n joins."""
-    return _walk(starts, edges, local_limit, large_graphs.double_strides)
+    seeds = materialize(starts.select("origin", "node", F.lit(0).alias("value")).dropna())
+    found = _spread(seeds, edges.select("src", "dst").dropna(), shortest_ways, block_edges)
+    return found.select(*seeds.columns).union(seeds).groupBy("origin", "node").agg(F.min("value").alias("depth"))
 
 
-def count_leaves(edges: DataFrame, local_limit: int = LOCAL_LIMIT) -> DataFrame:
+def count_leaves(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Return (node, leaves, on_cycle) for each source: how many distinct leaves lie below it at any depth.
 
-    An edge with `to_leaf` set ends at a leaf; the others lead on to inner nodes.
+    An edge with `to_leaf` set ends at a leaf; the others lead on to inner nodes. All targets are numbered in
+    batches, and each batch's bit sets flow up the edges. A node's counts add up over the batches, so nodes are
+    never paired with each other, and it is on a cycle if its own bit comes back to it.
     """
-
-    def count_in_site(rows: pa.Table) -> pa.Table:
-        links = list(zip(*(rows[name].to_pylist() for name in ("src", "dst", "to_leaf"))))
-        inner = adjacency((src, dst) for src, dst, to_leaf in links if not to_leaf)
-        counts = leaves_below(inner, adjacency((src, dst) for src, dst, to_leaf in links if to_leaf))
-        leaves, on_cycle = zip(*counts.values())
-        return pa.table({"node": list(counts), "leaves": leaves, "on_cycle": on_cycle})
-
-    stays_inside = F.bool_and(F.col("to_leaf") | (_site("dst") == F.col("site")))
-    local, others = _split_sites(edges.withColumn("site", _site("src")), stays_inside & (F.count("*") <= local_limit))
-    counts = local.groupBy("site").applyInArrow(count_in_site, "node string, leaves bigint, on_cycle boolean")
-    return counts if others is None else counts.unionByName(large_graphs.count_leaves(others, edges))
-
-
-def _site(node: str) -> Column:
-    return F.coalesce(host(F.col(node)), F.lit(""))
-
-
-def _split_sites(rows: DataFrame, fits_one_task: Column) -> tuple[DataFrame, DataFrame | None]:
-    """Return the rows of the sites for which an aggregate holds, and those of the other sites if there are any."""
-    others = materialize(rows.groupBy("site").agg(fits_one_task.alias("fits")).where(~F.col("fits")))
-    size = measure(others)
-    if not size:
-        return rows, None
-    others = broadcast_if_small(others, size)
-    return lookup_join(rows, others, ["site"], "left_anti"), lookup_join(rows, others, ["site"], "left_semi")
-
-
-def _walk(
-    starts: DataFrame, edges: DataFrame, local_limit: int, finish: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
-    starts = starts.select("origin", F.col("node").alias("src")).dropna()
-    rows = starts.unionByName(edges.select("src", "dst").dropna(), allowMissingColumns=True)
-    rows = materialize(rows.withColumn("site", _site("src")))
-    known = materialize(_walk_small_sites(rows, local_limit))
-    explored, frontier = (known.where(F.col("explored") == done).drop("explored") for done in (True, False))
-    edges = rows.where(F.col("origin").isNull()).select("src", "dst")
-    if frontier.join(edges, F.col("node") == F.col("src")).isEmpty():
-        return shortest(known)
-    beyond = finish(materialize(shortest(frontier)), edges)
-    revisited = shortest(keep_listed(explored, frontier, ["origin"]).unionByName(beyond))
-    return materialize(drop_listed(explored, frontier, ["origin"]).unionByName(revisited))
-
-
-def _walk_small_sites(rows: DataFrame, local_limit: int) -> DataFrame:
-    """Walk each small site, given as its starts (with an origin) and its edges (without).
-
-    `explored` is false where a node's edges are still to be taken: it lies in another site, or in a huge one.
+    targets = edges.groupBy("dst", "to_leaf").agg(F.min("src").alias("src"))
+    targets = _in_blocks(targets, ["to_leaf", "src", "dst"], min(block_edges, _TARGETS_PER_SET))
+    targets = targets.select("dst", "to_leaf", F.concat_ws(" ", "to_leaf", "block").alias("origin"), "place")
+    listed = lookup_join(edges, targets, ["dst", "to_leaf"]).groupBy("origin", F.col("src").alias("node"))
+    own = targets.where("NOT to_leaf").select("origin", F.col("dst").alias("node"), F.col("place").alias("own"))
+    seeds = listed.agg(F.collect_set("place").alias("members")).unionByName(own, allowMissingColumns=True)
+    seeds = seeds.select("origin", "node", F.struct("members", "own", F.lit(None)).cast(_SET).alias("value"))
+
+    # An edge to itself gives every source a block in which all that reaches it comes together.
+    upwards = edges.where("NOT to_leaf").select("dst", "src").union(edges.select("src", "src").distinct())
+    found = _spread(seeds, upwards.toDF("src", "dst"), united_sets, block_edges)
+    sets = found.groupBy("node", "origin").agg(F.min("cost").alias("cost"), F.count("value.own").alias("returned"))
+    leaves = F.sum(F.when(F.col("origin").startswith("true"), -F.col("cost")).otherwise(0))
+    return sets.groupBy("node").agg(leaves.alias("leaves"), (F.sum("returned") > 0).alias("on_cycle"))
+
+
+def _in_blocks(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
+    """Cut each site of `src` into runs of at most `size` sorted rows; add the `block` and the `place` in it."""
+    ordered = rows.withColumn("site", F.coalesce(host(F.col("src")), F.lit(""))).orderBy("site", *order)
+    # The numbers depend on sampled ranges, so they are frozen before they are read twice.
+    numbered = materialize(ordered.withColumn("number", F.monotonically_increasing_id()))
+    block, place = F.concat_ws(" ", "site", F.expr(f"number div {size}")), (F.col("number") % size).cast("int")
+    return numbered.select(*rows.columns, block.alias("block"), place.alias("place"))
+
+
+def _spread(seeds: DataFrame, edges: DataFrame, settle: Callable, block_edges: int) -> DataFrame:
+    """Spread (origin, node, value) along the edges with a function of `graph_blocks`, until no cost falls any more.
+
+    Returns all that any block found in any step. Each step is stored, so a lost executor costs at most that step.
     """
-
-    def walk_site(site_rows: pa.Table) -> pa.Table:
-        links = list(zip(*(site_rows[name].to_pylist() for name in ("origin", "src", "dst"))))
-        graph = adjacency((src, dst) for origin, src, dst in links if origin is None)
-        entries = adjacency((origin, src) for origin, src, _ in links if origin is not None)
-        site = site_rows["site"][0].as_py()
-        found = [
-            {"site": site, "origin": origin, "node": node, "depth": depth}
-            for origin, nodes in entries.items()
-            for node, depth in depths(graph, nodes).items()
+    edges = _in_blocks(edges, ["src", "dst"], block_edges)
+    homes = edges.select(F.col("src").alias("node"), "block").distinct()
+    spans = edges.groupBy(F.col("src").alias("dst")).agg(F.min("block").alias("first"), F.max("block").alias("last"))
+    is_exit = (F.col("first") != F.col("block")) | (F.col("last") != F.col("block"))
+    edges = materialize(lookup_join(edges, spans, ["dst"], "left").select("block", "src", "dst", is_exit.alias("exit")))
+
+    offers = news = materialize(lookup_join(seeds, homes, ["node"]))
+    found = latest = materialize_as_table(_settle_blocks(offers, edges, settle))
+    earlier, steps = found.limit(0), 0
+    same_place = all_of(F.col(f"new.{name}") == F.col(f"old.{name}") for name in ("origin", "node", "block"))
+    no_better = same_place & (F.col("new.cost") >= F.col("old.cost"))
+    while not latest.where("exit").isEmpty():
+        improved = latest.where("exit").alias("new").join(earlier.where("exit").alias("old"), no_better, "left_anti")
+        sent = lookup_join(improved.withColumnRenamed("block", "sender"), homes, ["node"]).where("sender != block")
+        news = materialize_as_table(sent.select(*news.columns))
+        offers, earlier, steps = offers.union(news), found, steps + 1
+        if steps % _STEPS_PER_MERGE == 0:
+            offers, earlier = materialize_as_table(offers), materialize_as_table(earlier)
+        active = lookup_join(offers, news.select("block", "origin").distinct(), ["block", "origin"], "left_semi")
+        latest = materialize_as_table(_settle_blocks(active, edges, settle))
+        found = earlier.union(latest)
+    return found
+
+
+def _settle_blocks(offers: DataFrame, edges: DataFrame, settle: Callable) -> DataFrame:
+    """Give each task one block and the offers of a few origins, which bounds its input, its work and its output."""
+    schema = StructType.fromDDL("block string, origin string, node string, exit boolean, cost bigint")
+    schema = schema.add("value", offers.schema["value"].dataType).toNullable()
+    row_type = pa.struct(list(to_arrow_schema(schema)))
+
+    def run(group: pa.Table) -> pa.Table:
+        links = group.filter(group["origin"].is_null()).select(["src", "dst", "exit"]).to_pydict()
+        graph, exits = adjacency(zip(links["src"], links["dst"])), set(compress(links["dst"], links["exit"]))
+        made = group.filter(group["origin"].is_valid()).select(["origin", "node", "value"]).to_pydict()
+        by_origin, block = adjacency(zip(made["origin"], zip(made["node"], made["value"]))), group["block"][0].as_py()
+        rows = [
+            (block, origin, node, node in exits, cost, value)
+            for origin, own in by_origin.items()
+            for node, cost, value in settle(graph, own, exits)
         ]
-        return pa.Table.from_pylist(found, arrow_schema)
-
-    schema = StructType.fromDDL("site string, origin string, node string, depth int")
-    arrow_schema = to_arrow_schema(schema)
-    # A site is walked once per origin that starts in it, so this bounds a task's input, work and output.
-    work = F.count("*") * F.greatest(F.count_distinct("origin"), F.lit(1))
-    small, large = _split_sites(rows, work <= local_limit)
-    walked = small.groupBy("site").applyInArrow(walk_site, schema)
-    walked = walked.select("origin", "node", "depth", (_site("node") == F.col("site")).alias("explored"))
-    if large is None:
-        return walked
-    return walked.union(large.where(F.col("origin").isNotNull()).select("origin", "src", F.lit(0), F.lit(False)))
+        return pa.Table.from_struct_array(pa.array(rows, row_type))
+
+    tasks = offers.groupBy("block").agg(F.ceil(F.count_distinct("origin") / _ORIGINS_PER_TASK).alias("tasks"))
+    dealt = lookup_join(offers.unionByName(edges, allowMissingColumns=True), tasks, ["block"])
+    every_task = F.when(F.col("origin").isNull(), F.sequence(F.lit(0), F.col("tasks") - 1))
+    task = F.explode(every_task.otherwise(F.array(F.pmod(F.xxhash64("origin"), "tasks"))))
+    return dealt.withColumn("task", task).groupBy("block", "task").applyInArrow(run, schema)

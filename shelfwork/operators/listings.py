@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions import page_parts
-from shelfwork.operators.graph import follow_chains
-from shelfwork.operators.pages import PagePart, keep_allowed, numbered
+from shelfwork.operators.graph import reachable
+from shelfwork.operators.joins import flag_listed, lookup_join
+from shelfwork.operators.pages import GATEWAY_TIMEOUT, PagePart, keep_allowed, numbered
+from shelfwork.sources.workspace import materialize
 
 _LISTING = "containers array<array<string>>, next array<string>"
 VEHICLE_LISTING = PagePart(
@@ -35,7 +37,7 @@ class ListingWalk:
     def follow(cls, starts: DataFrame, pages: DataFrame, part: PagePart) -> ListingWalk:
         """Walk from each (seed_url, url). Only `pages` have links, so a chain stops where it leaves them."""
         edges = pages.select(F.col("url").alias("src"), F.get(f"{part.name}.next", 0).alias("dst"))
-        return cls(pages, part, follow_chains(starts.toDF("origin", "node"), edges).toDF("seed_url", "url", "depth"))
+        return cls(pages, part, reachable(starts.toDF("origin", "node"), edges).toDF("seed_url", "url", "depth"))
 
     def listing_pages(self) -> DataFrame:
         """Return (seed_url, page_url, depth) for the pages of each chain."""
@@ -49,6 +51,36 @@ class ListingWalk:
         listings = self.pages.join(self.visits.select("url").distinct(), "url", "left_semi")
         return listings.select(F.explode(targets).alias("url")).dropna().distinct()
 
+    def endings(self, seeds: DataFrame, domains: DataFrame) -> DataFrame:
+        """Return (seed_url, listing_pages, stop_url, end_reason) for every seed, with or without a chain."""
+        visited = lookup_join(self.visits, self.pages, ["url"], "left")
+        onward = F.when(F.col("fetch_id").isNull(), F.col("url")).otherwise(F.get(f"{self.part.name}.next", 0))
+        totals = F.count("fetch_id").alias("pages"), F.max_by(onward, "depth").alias("url")
+        ends = materialize(seeds.toDF("seed_url").join(visited.groupBy("seed_url").agg(*totals), "seed_url", "left"))
+        ends = flag_listed(ends, keep_allowed(ends, domains), ["url"], "allowed")
+        ends = flag_listed(ends, self.pages, ["url"], "stored")
+        reason = F.when(F.col("url").isNull(), "no_link").when(~F.col("allowed"), "off_site")
+        reason = reason.when(F.col("stored"), "loop").otherwise("missing")
+        ending = F.zeroifnull("pages").alias("listing_pages"), F.col("url").alias("stop_url")
+        return ends.select("seed_url", *ending, reason.alias("end_reason"))
+
+    def details_by_seed(self) -> DataFrame:
+        """Return the distinct (seed_url, url) of the first link of each container along each chain."""
+        listings = lookup_join(self.visits, self.pages, ["url"])
+        targets = F.explode(first_matches(F.col(f"{self.part.name}.containers")))
+        return listings.select("seed_url", targets.alias("url")).distinct()
+
+    def detail_counts(self, details: DataFrame, history: DataFrame, is_rendered: Column) -> DataFrame:
+        """Count each seed's `details`: all, the missing, the missing that last timed out, and the unrendered."""
+        states = history.join(self.pages.select("url", is_rendered.alias("rendered")), "url", "left")
+        found = F.col("found").eqNullSafe(True)
+        return lookup_join(details, states, ["url"], "left").groupBy("seed_url").agg(
+            F.count("*").alias("detail_urls"),
+            F.count_if(~found).alias("missing_details"),
+            F.count_if(~found & (F.col("last_status") == GATEWAY_TIMEOUT)).alias("timed_out_details"),
+            F.count_if(found & ~F.col("rendered").eqNullSafe(True)).alias("unrendered_details"),
+        )
+
     def missing_urls(self, details: DataFrame, domains: DataFrame) -> DataFrame:
         """Return (kind, url) for the allowed listing pages and `details` that a later crawl should fetch."""
         listings = self.visits.select(F.lit("listing").alias("kind"), "url")

@@ -1,7 +1,7 @@
 """Reading the fetch log. A URL's *current copy* is its latest successful fetch; without one it is *missing*.
 
-Markup is the bulk of the log, so it is parsed in the tasks that scan it, and only what was extracted
-is shuffled to find the current copies. Pages that cannot hold a wanted part never reach Python.
+Markup is the bulk of the log, so the current copies are decided on narrow columns, and pages are parsed in the
+tasks that scan them. Outdated copies, and pages that cannot hold a wanted part, never reach Python.
 """
 
 from __future__ import annotations
@@ -19,13 +19,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from shelfwork.functions import markup, page_parts
-from shelfwork.functions.logic import any_of
+from shelfwork.functions.logic import any_of, computed_once
 from shelfwork.functions.urls import host, parent_domains
 from shelfwork.operators.dedupe import last_per_key
-from shelfwork.operators.joins import broadcast_if_small, is_small, keep_listed, measure
+from shelfwork.operators.joins import broadcast_if_small, flag_listed, is_small, keep_listed, measure
 from shelfwork.sources.workspace import materialize
 
-SUCCESS = 200
+SUCCESS, GATEWAY_TIMEOUT = 200, 504
 COPY_ORDER = ("fetched_at", "fetch_id")
 
 # The helpers travel with each task, so executors need not have this package installed.
@@ -76,22 +76,22 @@ def current_copies(fetches: DataFrame) -> DataFrame:
 
 def current_bodies(fetches: DataFrame) -> DataFrame:
     """Return the whole rows of the current copies. While few copies are outdated, no body is shuffled."""
-    copies = successful(fetches)
-    outdated = materialize(copies.select("fetch_id").join(current_copies(fetches), "fetch_id", "left_anti"))
-    return copies.join(broadcast_if_small(outdated), "fetch_id", "left_anti")
+    return _without_outdated(successful(fetches), fetches)
 
 
 def extract_parts(fetches: DataFrame, parts: Sequence[PagePart]) -> DataFrame:
-    """Return url, fetched_at, fetch_id and the parts for every successful fetch, parsing each page at most once."""
-    return _with_parts(fetches, parts, skip_outdated=False)
+    """Return url, fetched_at, fetch_id and the parts for every successful fetch that may hold one of them."""
+    return _parsed(_worth_parsing(fetches, parts), parts)
 
 
-def current_pages(fetches: DataFrame, parts: Sequence[PagePart]) -> DataFrame:
-    """Return url, fetched_at, fetch_id and the parts for every URL that is not missing.
+def current_parts(fetches: DataFrame, parts: Sequence[PagePart]) -> DataFrame:
+    """Like `extract_parts`, for the current copies only."""
+    return _parsed(_without_outdated(_worth_parsing(fetches, parts), fetches), parts)
 
-    A copy is not parsed if a later one is in the same Arrow batch, so a URL fetched very often costs little.
-    """
-    return last_per_key(_with_parts(fetches, parts, skip_outdated=True), ["url"], COPY_ORDER)
+
+def current_pages(fetches: DataFrame, parts: Sequence[PagePart]) -> DataFrame:
+    """Return url, fetched_at, fetch_id and the parts, null or not, for every URL that is not missing."""
+    return current_copies(fetches).join(current_parts(fetches, parts).drop(*COPY_ORDER), "url", "left")
 
 
 def allowed_pages(fetches: DataFrame, domains: DataFrame, parts: Sequence[PagePart]) -> DataFrame:
@@ -109,6 +109,12 @@ def keep_allowed(rows: DataFrame, domains: DataFrame) -> DataFrame:
     return keep_listed(rows, _allowed_hosts(rows, domains), ["host"])
 
 
+def flag_allowed(pages: DataFrame, fetches: DataFrame, domains: DataFrame) -> DataFrame:
+    """Add `is_allowed` to pages. The hosts come from the log, so that the pages are computed only once."""
+    hosts = _allowed_hosts(fetches.select(host(F.col("url")).alias("host")), domains)
+    return flag_listed(pages.withColumn("host", host(F.col("url"))), hosts, ["host"], "is_allowed").drop("host")
+
+
 def numbered(rows: DataFrame, items: Column | str, name: str) -> DataFrame:
     """Give one row per element of an array, in the column `name`, with its place from 1 in `pos`."""
     return rows.select("*", F.posexplode(items).alias("pos", name)).withColumn("pos", F.col("pos") + 1)
@@ -116,7 +122,7 @@ def numbered(rows: DataFrame, items: Column | str, name: str) -> DataFrame:
 
 def extract_links(fetches: DataFrame) -> DataFrame:
     """List every link, image source and menu value of the current pages, in document order."""
-    links = numbered(current_pages(fetches, [LINKS]), LINKS.name, "link")
+    links = numbered(current_parts(fetches, [LINKS]), LINKS.name, "link")
     return links.select(F.col("url").alias("page_url"), "pos", "link.*")
 
 
@@ -145,30 +151,31 @@ def _mentions_any(markers: Sequence[str]) -> Column:
     return any_of(map(html.contains, markers)) | html.rlike(f"&(?:{'|'.join(spellings)})")
 
 
-def _with_parts(fetches: DataFrame, parts: Sequence[PagePart], skip_outdated: bool) -> DataFrame:
-    wanted = {f"wants_{part.name}": part.may_occur() for part in parts}
-    pages = successful(fetches).withColumns(wanted)
-    html = F.when(any_of(map(F.col, wanted)), F.col("html")).alias("html")
-    pages = spread(pages.select("url", *COPY_ORDER, html, *wanted))
-    parsed = pages.withColumn("parts", _extractor(parts, skip_outdated)(*pages.columns))
-    return parsed.select("url", *COPY_ORDER, "parts.*")
+def _without_outdated(rows: DataFrame, fetches: DataFrame) -> DataFrame:
+    outdated = successful(fetches).select("fetch_id").join(current_copies(fetches), "fetch_id", "left_anti")
+    return rows.join(broadcast_if_small(materialize(outdated)), "fetch_id", "left_anti")
+
+
+def _worth_parsing(fetches: DataFrame, parts: Sequence[PagePart]) -> DataFrame:
+    wanted = computed_once(F.array(*(part.may_occur() for part in parts))).alias("wanted")
+    pages = successful(fetches).where(F.col("html").isNotNull()).select("url", *COPY_ORDER, "html", wanted)
+    return spread(pages.where(F.array_contains("wanted", True)))
+
+
+def _parsed(pages: DataFrame, parts: Sequence[PagePart]) -> DataFrame:
+    return pages.withColumn("parts", _extractor(parts)("url", "html", "wanted")).select("url", *COPY_ORDER, "parts.*")
 
 
-def _extractor(parts: Sequence[PagePart], skip_outdated: bool) -> Callable[..., Column]:
+def _extractor(parts: Sequence[PagePart]) -> Callable[..., Column]:
     schema = StructType.fromDDL(", ".join(f"{part.name} {part.data_type}" for part in parts))
     arrow_type = to_arrow_type(schema)
     extractors = [part.extract for part in parts]
 
-    def read_pages(*columns: pa.Array) -> pa.Array:
-        urls, times, fetch_ids, bodies, *flags = (column.to_pylist() for column in columns)
-        latest = {url: fetch_id for _, fetch_id, url in sorted(zip(times, fetch_ids, urls))}
+    def read_pages(urls: pa.Array, bodies: pa.Array, flags: pa.Array) -> pa.Array:
         parse, found = markup.new_parser(), []
-        for url, fetch_id, html, *wanted in zip(urls, fetch_ids, bodies, *flags):
-            if html is None or (skip_outdated and fetch_id != latest[url]):
-                found.append(None)
-            else:
-                page = parse(html)
-                found.append(tuple(read(page, url) if wants else None for read, wants in zip(extractors, wanted)))
+        for url, html, wanted in zip(urls.to_pylist(), bodies, flags.to_pylist()):
+            page = parse(html.as_py())
+            found.append(tuple(read(page, url) if wants else None for read, wants in zip(extractors, wanted)))
         return pa.array(found, arrow_type)
 
     # Declared non-deterministic so that the optimizer neither copies the call nor moves a filter across it.

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions import page_parts
 from shelfwork.functions.text import parse_amount, parse_integer
-from shelfwork.operators.pages import PagePart
+from shelfwork.operators.pages import COPY_ORDER, PagePart
+from shelfwork.operators.running import number_rows
 
 # Pages with this word in their URL offer a valuation and describe no property.
 VALUATION_MARKER = "marketeval"
@@ -27,8 +28,8 @@ def without_valuations(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("url").contains(VALUATION_MARKER))
 
 
-def property_records(pages: DataFrame) -> DataFrame:
-    """Return (url, address, details, error) for each page. Needs `PROPERTY`.
+def property_records(pages: DataFrame, *keep: str) -> DataFrame:
+    """Return url, the `keep` columns, address, details and error for each page. Needs `PROPERTY`.
 
     Labels and values are paired by position, so an empty cell shifts the later values; `error` then says
     `count_mismatch`. Of equal labels, the last wins.
@@ -36,6 +37,7 @@ def property_records(pages: DataFrame) -> DataFrame:
     texts = F.col(PROPERTY.name)
     lists = pages.select(
         "url",
+        *keep,
         F.translate(F.get(texts["address"], 0), "\n\t", "").alias("address"),
         F.transform(F.coalesce(texts["labels"], F.array()), lambda label: F.translate(label, ":", "")).alias("labels"),
         F.coalesce(texts["values"], F.array()).alias("values"),
@@ -47,7 +49,7 @@ def property_records(pages: DataFrame) -> DataFrame:
 
     labels = F.array_distinct("labels")
     values = F.transform(labels, lambda label: F.element_at("values", F.array_position("labels", label).cast("int")))
-    return paired.select("url", "address", F.map_from_arrays(labels, values).alias("details"), "error")
+    return paired.select("url", *keep, "address", F.map_from_arrays(labels, values).alias("details"), "error")
 
 
 def detail_rows(records: DataFrame) -> DataFrame:
@@ -55,6 +57,26 @@ def detail_rows(records: DataFrame) -> DataFrame:
     return records.select("url", "address", F.explode_outer("details").alias("label", "value"), "error")
 
 
+def detail_changes(pages: DataFrame) -> DataFrame:
+    """Compare each sound visit of a property page with the one before, label by label. Needs `PROPERTY`.
+
+    Every visit meets only its two neighbours, so a URL may have been fetched any number of times.
+    """
+    records = property_records(pages.where(f"{PROPERTY.name}.has_address"), *COPY_ORDER)
+    visits = records.where(F.col("error").isNull() & (F.size("details") > 0)).select("url", *COPY_ORDER, "details")
+    sides = number_rows(visits, ["url"], COPY_ORDER, "visit_no").withColumn("is_old", F.explode(F.lit([True, False])))
+    pairs = sides.groupBy("url", F.col("visit_no") + F.col("is_old").cast("int")).agg(
+        *(F.max(F.when(~F.col("is_old"), F.col(name))).alias(name) for name in COPY_ORDER),
+        F.first(F.when(F.col("is_old"), F.col("details")), ignorenulls=True).alias("old"),
+        F.first(F.when(~F.col("is_old"), F.col("details")), ignorenulls=True).alias("new"),
+    )
+    labels = pairs.withColumn("label", F.explode(F.array_union(F.map_keys("old"), F.map_keys("new"))))
+    old, new = (F.col(side)[F.col("label")] for side in ("old", "new"))
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("change")
+    values = old.alias("old_value"), new.alias("new_value")
+    return labels.where(~old.eqNullSafe(new)).select("fetch_id", "url", "fetched_at", "label", change, *values)
+
+
 def typed_details(records: DataFrame) -> DataFrame:
     """Give the well-known details their own typed columns; a value that does not fit is null."""
 

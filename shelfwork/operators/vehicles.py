@@ -65,10 +65,10 @@ def sightings(pages: DataFrame) -> DataFrame:
     return seen.select("vin", *_SIGHTING_FIELDS, when.alias("first_seen"), when.alias("last_seen"), "fetch_id")
 
 
-def merge_sightings(rows: DataFrame) -> DataFrame:
+def merge_sightings(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Reduce sightings and stored rows to one per vehicle. Their order and any repeats do not matter."""
     latest = F.max_by(F.struct(*_SIGHTING_FIELDS, "fetch_id"), F.struct("last_seen", "fetch_id"))
-    merged = rows.groupBy("vin").agg(
+    merged = rows.unionByName(stored).groupBy("vin").agg(
         latest.alias("latest"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
     )
     return merged.select("*", "latest.*").select(*rows.columns)

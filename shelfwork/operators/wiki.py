@@ -14,7 +14,7 @@ from shelfwork.functions import page_parts
 from shelfwork.functions.urls import full_size_image, image_format
 from shelfwork.operators.graph import reachable
 from shelfwork.operators.joins import lookup_join
-from shelfwork.operators.pages import PagePart, current_pages, numbered
+from shelfwork.operators.pages import PagePart, current_pages, current_parts, numbered
 from shelfwork.sources.workspace import materialize
 
 # How wikis name their pages, where their category indexes are, and which categories are harvested.
@@ -27,6 +27,7 @@ _ENTRIES = "array<struct<href string, classes string, target string>>"
 INDEX = PagePart("index", page_parts.index_entries, _ENTRIES, url_marker=INDEX_PATH)
 MEMBERS = PagePart("members", page_parts.category_entries, _ENTRIES, url_marker=CATEGORY_PREFIX)
 ARTICLE = PagePart("article", page_parts.article, "struct<sources array<string>>", (page_parts.ARTICLE_TITLE,))
+WALK_PARTS = (INDEX, MEMBERS, ARTICLE)
 
 
 def index_pages(sites: DataFrame) -> DataFrame:
@@ -72,13 +73,13 @@ def article_images(pages: DataFrame, *keep: str) -> DataFrame:
 
 def wiki_pages(fetches: DataFrame) -> DataFrame:
     """Parse the log once for everything that a `WikiWalk` can ask about."""
-    return materialize(current_pages(fetches, [INDEX, MEMBERS, ARTICLE]))
+    return materialize(current_pages(fetches, WALK_PARTS))
 
 
 def category_pages(fetches: DataFrame) -> DataFrame:
     """Parse only indexes and categories, which is enough for a walk's `categories` and `content_pages`."""
     lists = fetches.where(F.col("url").contains(INDEX_PATH) | F.col("url").contains(CATEGORY_PREFIX))
-    return materialize(current_pages(lists, [INDEX, MEMBERS]))
+    return materialize(current_parts(lists, [INDEX, MEMBERS]))
 
 
 class WikiWalk:

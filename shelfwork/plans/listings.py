@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,18 @@ from shelfwork.functions.logic import before
 from shelfwork.functions.urls import host
 from shelfwork.operators import listings, properties, vehicles
 from shelfwork.operators.listings import PROPERTY_LISTING, VEHICLE_LISTING, ListingWalk
-from shelfwork.operators.pages import PagePart, allowed_pages, current_pages, extract_parts, keep_allowed
+from shelfwork.operators.pages import (
+    PagePart,
+    allowed_pages,
+    current_parts,
+    extract_parts,
+    fetch_history,
+    flag_allowed,
+    keep_allowed,
+)
 from shelfwork.operators.properties import PROPERTY
 from shelfwork.operators.vehicles import VEHICLE
-from shelfwork.sources.stored import StoredTable
+from shelfwork.sources.stored import StoredTable, by_hash
 from shelfwork.sources.tables import given_or_listed, read_crawl_list, read_table
 from shelfwork.sources.workspace import materialize, new_folder
 
@@ -28,7 +37,7 @@ from shelfwork.sources.workspace import materialize, new_folder
 def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the detail, next-page and menu links of all stored pages."""
     fetches = read_table(spark, data_dir, "web_fetches")
-    return listings.listing_links(current_pages(fetches, [VEHICLE_LISTING, PROPERTY_LISTING]))
+    return listings.listing_links(current_parts(fetches, [VEHICLE_LISTING, PROPERTY_LISTING]))
 
 
 def follow_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +55,29 @@ def follow_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def listing_crawl_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how complete each dealer's and agent's crawl is: why its pagination ended, and which details it lacks."""
+    dealers, agents = (read_crawl_list(spark, data_dir, name) for name in ("vehicle_starts", "property_starts"))
+    domains = read_crawl_list(spark, data_dir, "allowed_domains", column="domain")
+    fetches, parts = read_table(spark, data_dir, "web_fetches"), [VEHICLE_LISTING, PROPERTY_LISTING, VEHICLE, PROPERTY]
+    seed_pages, pages = _seed_and_allowed_pages(fetches, agents, domains, parts)
+
+    def report(kind: str, walk: ListingWalk, endings: DataFrame, details: DataFrame, rendered: str) -> DataFrame:
+        allowed = keep_allowed(materialize(details), domains)
+        counts = walk.detail_counts(allowed, fetch_history(fetches), F.col(rendered))
+        return endings.join(counts, "seed_url", "left").fillna(0).select(F.lit(kind).alias("kind"), "*")
+
+    cars, homes = listings.walk_vehicle_listings(dealers, pages), listings.walk_property_listings(seed_pages, pages)
+    unseen = agents.join(seed_pages, "url", "left_anti").select("url", F.lit(0), "url", F.lit("missing"))
+    agent_endings = homes.endings(seed_pages.select("url"), domains).union(unseen)
+    agent_details = properties.without_valuations(homes.details_by_seed())
+    dealer_rows = report("vehicle", cars, cars.endings(dealers, domains), cars.details_by_seed(), "vehicle.has_title")
+    return dealer_rows.union(report("property", homes, agent_endings, agent_details, "property.has_address"))
+
+
 def vehicle_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every stored vehicle page as a record, whether or not a listing still leads to it."""
-    pages = current_pages(read_table(spark, data_dir, "web_fetches"), [VEHICLE])
+    pages = current_parts(read_table(spark, data_dir, "web_fetches"), [VEHICLE])
     return vehicles.vehicle_records(vehicles.with_vehicle_fields(pages))
 
 
@@ -91,10 +120,11 @@ def vehicle_table_upsert(
     Each date in `crawl_starts` begins a new crawl. Merging a crawl again changes nothing.
     """
     sightings = materialize(vehicles.sightings(extract_parts(read_table(spark, data_dir, "web_fetches"), [VEHICLE])))
-    table = StoredTable(spark, output or new_folder(spark, "vehicles"), sightings.schema)
+    table = StoredTable(spark, output or new_folder(spark, "vehicles"), sightings.schema, partition_by=by_hash("vin"))
     crawl_no = sum(((~before("last_seen", start)).cast("int") for start in crawl_starts), F.lit(0))
     for number in range(len(crawl_starts) + 1):
-        table.replace(vehicles.merge_sightings(table.read().union(sightings.where(crawl_no == number))))
+        crawl = sightings.where(crawl_no == number)
+        table.rewrite(crawl, partial(vehicles.merge_sightings, crawl))
     return table.read().drop("fetch_id")
 
 
@@ -103,6 +133,12 @@ def property_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return properties.detail_rows(_stored_properties(spark, data_dir))
 
 
+def property_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what was added, removed or changed in each property's details from one visit to the next."""
+    fetches = properties.without_valuations(read_table(spark, data_dir, "web_fetches"))
+    return properties.detail_changes(extract_parts(fetches, [PROPERTY]))
+
+
 def typed_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every stored property page as one typed row."""
     return properties.typed_details(_stored_properties(spark, data_dir))
@@ -152,10 +188,10 @@ def _seed_and_allowed_pages(
 ) -> tuple[DataFrame, DataFrame]:
     """Parse the pages once. An agent's sign-in page is read even where its own host is not allowed."""
     seed_hosts = seeds.select(host(F.col("url")))
-    pages = materialize(allowed_pages(fetches, domains.union(seed_hosts), parts))
-    return pages.join(seeds, "url", "left_semi"), materialize(keep_allowed(pages, domains))
+    pages = materialize(flag_allowed(allowed_pages(fetches, domains.union(seed_hosts), parts), fetches, domains))
+    return pages.join(seeds, "url", "left_semi"), pages.where("is_allowed")
 
 
 def _stored_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = current_pages(properties.without_valuations(read_table(spark, data_dir, "web_fetches")), [PROPERTY])
+    pages = current_parts(properties.without_valuations(read_table(spark, data_dir, "web_fetches")), [PROPERTY])
     return properties.property_records(pages.where(f"{PROPERTY.name}.has_address"))

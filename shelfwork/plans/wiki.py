@@ -9,7 +9,7 @@ from shelfwork.functions.urls import host
 from shelfwork.operators import assets, wiki
 from shelfwork.operators.graph import count_leaves
 from shelfwork.operators.joins import flag_listed, lookup_join
-from shelfwork.operators.pages import PagePart, current_pages, fetch_history
+from shelfwork.operators.pages import PagePart, current_parts, fetch_history
 from shelfwork.operators.sites import pending_sites
 from shelfwork.operators.wiki import WikiWalk
 from shelfwork.sources.stored import StoredTable
@@ -84,4 +84,4 @@ def wiki_site_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _pages(spark: SparkSession, data_dir: str, part: PagePart) -> DataFrame:
     fetches = read_table(spark, data_dir, "web_fetches")
-    return current_pages(fetches.where(F.col("url").contains(part.url_marker)), [part])
+    return current_parts(fetches.where(F.col("url").contains(part.url_marker)), [part])

@@ -1,14 +1,13 @@
-"""Graph walks give the same answer in single tasks, by joins, and by any mix of the two."""
+"""Graph walks give the same answer however the sites are cut into blocks."""
 
 import random
 
 import pytest
 
-from shelfwork.operators.graph import LOCAL_LIMIT, count_leaves, follow_chains, reachable
-from shelfwork.operators.large_graphs import cycle_groups
-from tests.support import assert_rows
+from shelfwork.operators.graph import BLOCK_EDGES, count_leaves, reachable
+from tests.support import assert_rows, count_jobs
 
-LIMITS = pytest.mark.parametrize("local_limit", [0, 20, LOCAL_LIMIT], ids=["joins", "mixed", "tasks"])
+LIMITS = pytest.mark.parametrize("block_edges", [12, BLOCK_EDGES], ids=["cut sites", "whole sites"])
 STARTS, EDGES = "origin string, node string", "src string, dst string"
 
 
@@ -36,7 +35,7 @@ def distances(edges, starts):
 
 
 @LIMITS
-def test_reachable_finds_the_shortest_ways(spark, local_limit):
+def test_reachable_finds_the_shortest_ways(spark, block_edges):
     detour = [(url("long", step), url("long", step + 1)) for step in range(5)]
     shortcut = [(url("long", 0), url("other", 0)), (url("other", 0), url("long", 4))]
     edges = tangle() + detour + shortcut
@@ -49,22 +48,22 @@ def test_reachable_finds_the_shortest_ways(spark, local_limit):
     found = reachable(
         spark.createDataFrame([(origin, node) for origin, nodes in starts.items() for node in nodes], STARTS),
         spark.createDataFrame([*edges, (url("big", 0), None)], EDGES),
-        local_limit,
+        block_edges,
     )
     assert_rows(found, [(origin, *way) for origin, nodes in starts.items() for way in distances(edges, nodes).items()])
 
 
 @LIMITS
-def test_chains_end_at_their_last_page_or_where_they_loop(spark, local_limit):
+def test_chains_end_at_their_last_page_or_where_they_loop(spark, block_edges):
     edges = [(url("loop", page), url("loop", page + 1)) for page in range(70)] + [(url("loop", 70), url("loop", 38))]
     edges += [(url("feeder", 0), url("loop", 69)), (url("self", 0), url("self", 0)), (url("end", 0), url("end", 1))]
     starts = [(site, url(site, 0)) for site in ("loop", "feeder", "self", "end", "alone")]
-    found = follow_chains(spark.createDataFrame(starts, STARTS), spark.createDataFrame(edges, EDGES), local_limit)
+    found = reachable(spark.createDataFrame(starts, STARTS), spark.createDataFrame(edges, EDGES), block_edges)
     assert_rows(found, [(origin, *way) for origin, node in starts for way in distances(edges, [node]).items()])
 
 
 @LIMITS
-def test_leaves_count_once_below_each_node(spark, local_limit):
+def test_leaves_count_once_below_each_node(spark, block_edges):
     dice, inner = random.Random(3), tangle()
     leaves = {(node, f"leaf{dice.randrange(30)}") for edge in inner for node in edge if dice.random() < 0.4}
     edges = [(*edge, False) for edge in inner] + [(*edge, True) for edge in leaves]
@@ -76,13 +75,20 @@ def test_leaves_count_once_below_each_node(spark, local_limit):
         )
         for node in {edge[0] for edge in edges}
     ]
-    assert_rows(count_leaves(spark.createDataFrame(edges, f"{EDGES}, to_leaf boolean"), local_limit), expected)
+    assert_rows(count_leaves(spark.createDataFrame(edges, f"{EDGES}, to_leaf boolean"), block_edges), expected)
 
 
-def test_cycle_groups_leave_out_what_only_connects_cycles(spark):
+def test_what_only_connects_cycles_is_on_none_even_with_one_edge_per_block(spark):
     edges = spark.createDataFrame(map(tuple, ["ab", "bc", "ca", "cx", "xd", "de", "ed", "ff", "ey"]), EDGES)
-    groups = {}
-    for node, leader in cycle_groups(edges).collect():
-        groups.setdefault(leader, []).append(node)
-    assert sorted("".join(sorted(members)) for members in groups.values()) == ["abc", "de", "f"]
-    assert all(leader in members for leader, members in groups.items())
+    counts = count_leaves(edges.selectExpr("*", "dst = 'y' AS to_leaf"), block_edges=1)
+    assert_rows(counts, [(node, int(node != "f"), node != "x") for node in "abcxdef"])
+
+
+@pytest.mark.parametrize("length", [30, 600])
+def test_a_deep_chain_with_a_link_to_another_site_takes_few_jobs(spark, length):
+    chain = [*(url("deep", number) for number in range(length)), url("other", 0)]
+    edges = [(*edge, False) for edge in zip(chain, chain[1:])]
+    edges += [(node, page, True) for node in chain for page in (f"{node}/own", "shared")]
+    frame = spark.createDataFrame(edges, f"{EDGES}, to_leaf boolean")
+    expected = [(node, len(chain) - depth + 1, False) for depth, node in enumerate(chain)]
+    assert count_jobs(spark, lambda: assert_rows(count_leaves(frame), expected)) < 100
