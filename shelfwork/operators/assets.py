@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from shelfwork.functions.urls import host
 from shelfwork.operators.dedupe import last_per_key
 from shelfwork.operators.joins import drop_listed, is_small, lookup_join, measure, salted_join
-from shelfwork.operators.pages import COPY_ORDER, LINKS, current_pages, successful
+from shelfwork.operators.pages import COPY_ORDER, LINKS, current_parts, successful
 from shelfwork.operators.running import number_rows, running_totals
 from shelfwork.sources.workspace import materialize
 
 NUMBER = "{number}"
 
 _COPIES_PER_SALT = 1000
+_DIGEST_PATH = r"/[0-9a-f]{32}-([0-9]+)\.[a-z]+\z"
 _STEM_FORMAT = "yyyyMMdd-HHmmss"
 _TIMED_PATH = r"(?s)\A(.*/[0-9]{8}-[0-9]{6})(?:_\(([1-9][0-9]{0,17})\))?(\.[a-z]+)\z"
 
@@ -29,10 +30,10 @@ def file_path() -> Column:
 
 
 def downloads(fetches: DataFrame) -> DataFrame:
-    """Return (image_url, fetched_at) for the URLs whose current copy has content."""
+    """Return (image_url, fetched_at, fetch_id) for the URLs whose current copy has content."""
     copies = successful(fetches).select("url", *COPY_ORDER, F.col("content").isNotNull().alias("has_content"))
     current = last_per_key(copies, ["url"], COPY_ORDER).where("has_content")
-    return current.select(F.col("url").alias("image_url"), "fetched_at")
+    return current.select(F.col("url").alias("image_url"), *COPY_ORDER)
 
 
 def unique_names(images: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -53,13 +54,24 @@ def unique_names(images: DataFrame, stored: DataFrame, order: Sequence[str]) ->
     ranked = number_rows(both, ["family", "is_stored"], ["suffix", *order], "rank")
 
     free_below = F.when(F.col("is_stored"), F.col("suffix") - F.col("rank") + 1).otherwise(F.col("rank") - 1)
-    merged_order = [free_below, F.desc("is_stored"), "rank"]
+    merged_order = [free_below, ~F.col("is_stored"), "rank"]
     counted = running_totals(ranked, ["family"], merged_order, F.col("is_stored").cast("long"))
     suffix = F.col("rank") - 1 + F.col("running_total")
     name = F.concat(stem, F.when(suffix > 0, F.format_string("_(%d).", suffix)).otherwise("."), "format")
     return counted.where(~F.col("is_stored")).select(*images.columns, name.alias("name"))
 
 
+def digest_names(images: DataFrame, stored: DataFrame, place: Sequence[str]) -> DataFrame:
+    """Add a `name` from the digest of the columns that tell images apart: DIGEST-1.png. Nothing is shuffled.
+
+    The number is above that of every such name in `stored`, so none of those is ever taken.
+    """
+    number = F.regexp_extract("path", _DIGEST_PATH, 1).try_cast("long")
+    series = (stored.agg(F.max(number)).first()[0] or 0) + 1
+    digest = F.substring(F.sha2(F.to_json(F.struct(*place)), 256), 1, 32)
+    return images.withColumn("name", F.concat(digest, F.lit(f"-{series}."), "format"))
+
+
 def new_assets(images: DataFrame, stored: DataFrame) -> DataFrame:
     """Drop the images whose site and name are stored already."""
     return drop_listed(images.select("*", file_path()), stored, ["path"]).drop("path")
@@ -80,7 +92,7 @@ def numbered_images(seeds: DataFrame, fetches: DataFrame, page_pattern: str, ima
     """Follow the seed pages' menus to numbered pages, and name each page's first matching image by its number.
 
     A pattern is part of a link, with `{number}` for the digits. Returns (site, name, page_url, image_url,
-    fetch_id) where both the page and the image are stored.
+    fetch_id) where the page is stored and the image has bytes.
     """
     page_form, image_form = _number_form(page_pattern), _number_form(image_pattern)
     markers = tuple(max(pattern.split(NUMBER), key=len) for pattern in (page_pattern, image_pattern))
@@ -89,9 +101,8 @@ def numbered_images(seeds: DataFrame, fetches: DataFrame, page_pattern: str, ima
         return F.filter(LINKS.name, lambda link: (link.tag == tag) & link.raw_value.rlike(form))
 
     pages = materialize(
-        current_pages(fetches, [replace(LINKS, markers=markers)]).select(
+        current_parts(fetches, [replace(LINKS, markers=markers)]).select(
             "url",
-            "fetch_id",
             matching("option", page_form)["target"].alias("menu"),
             F.get(matching("img", image_form), 0).alias("image"),
         )
@@ -103,7 +114,7 @@ def numbered_images(seeds: DataFrame, fetches: DataFrame, page_pattern: str, ima
         F.col("url").alias("page_url"),
         F.col("image.target").alias("image_url"),
     )
-    return lookup_join(images, pages.select(F.col("url").alias("image_url"), "fetch_id"), ["image_url"])
+    return lookup_join(images, downloads(fetches).drop("fetched_at"), ["image_url"])
 
 
 def _number_form(pattern: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfwork.functions import page_parts
 from shelfwork.functions.logic import any_of
 from shelfwork.operators.joins import drop_listed
-from shelfwork.operators.pages import PagePart, current_pages
+from shelfwork.operators.pages import PagePart, current_parts
 
 _RESULTS = PagePart("results", page_parts.search_results, "array<string>", (page_parts.SEARCH_RESULT,))
 
@@ -53,11 +53,11 @@ def until_first_empty_page(pages: DataFrame) -> DataFrame:
 
 
 def search_hits(terms: DataFrame, fetches: DataFrame, farm: WikiFarm = DEFAULT_FARM) -> DataFrame:
-    """Return (term, seq, url) for each wiki that the stored result pages of the distinct terms link to."""
-    stored = current_pages(fetches.where(F.col("url").startswith(farm.search_url)), [_RESULTS])
+    """Return (term, seq, url) once for each wiki that a stored result page of the distinct terms links to."""
+    stored = current_parts(fetches.where(F.col("url").startswith(farm.search_url)), [_RESULTS])
     pages = search_pages(terms, farm).join(stored, "url")
     pages = pages.select("term", "seq", F.filter(_RESULTS.name, farm.is_wiki_root).alias("hits"))
-    return until_first_empty_page(pages).select("term", "seq", F.explode("hits").alias("url"))
+    return until_first_empty_page(pages).select("term", "seq", F.explode(F.array_distinct("hits")).alias("url"))
 
 
 def next_search_pages(terms: DataFrame, hits: DataFrame, farm: WikiFarm = DEFAULT_FARM) -> DataFrame:

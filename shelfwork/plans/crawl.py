@@ -27,13 +27,11 @@ def expand_seeds(spark: SparkSession, data_dir: str, *, farm: WikiFarm = DEFAULT
     return seeds.toDF("kind", "seed", "seq", "url")
 
 
-def fetch_queue(
-    spark: SparkSession, data_dir: str, *, max_attempts: int = 10, farm: WikiFarm = DEFAULT_FARM
-) -> DataFrame:
+def fetch_queue(spark: SparkSession, data_dir: str, *, farm: WikiFarm = DEFAULT_FARM) -> DataFrame:
     """List the URLs worth fetching next: start pages never tried, and URLs whose last failure may pass.
 
-    A search advances one page at a time and ends at its first page without a hit. A URL is given up after
-    `max_attempts`.
+    A search advances one page at a time and ends at its first page without a hit. No URL is given up;
+    `attempts` lets the caller decide.
     """
     terms = read_crawl_list(spark, data_dir, "search_terms", column="term")
     starts = (
@@ -44,8 +42,7 @@ def fetch_queue(
     )
     mentions = read_table(spark, data_dir, "web_fetches").unionByName(starts, allowMissingColumns=True)
     may_pass = F.col("last_status").isNull() | F.col("last_status").isin(*PASSING_FAILURES)
-    worth_trying = ~F.col("found") & may_pass & (F.col("attempts") < max_attempts)
-    return pages.fetch_history(mentions).where(worth_trying).drop("found")
+    return pages.fetch_history(mentions).where(~F.col("found") & may_pass).drop("found")
 
 
 def live_crawl(

@@ -12,22 +12,33 @@ from pyspark.sql import functions as F
 
 from shelfwork.operators import assets
 from shelfwork.operators.dedupe import first_per_key
-from shelfwork.operators.sites import DEFAULT_FARM, WikiFarm, pending_sites
-from shelfwork.operators.wiki import WikiWalk, wiki_pages
+from shelfwork.operators.joins import drop_listed, flag_listed, lookup_join
+from shelfwork.operators.pages import current_pages
+from shelfwork.operators.sites import DEFAULT_FARM, WikiFarm, merge_known_sites, pending_sites, search_hits
+from shelfwork.operators.wiki import WALK_PARTS, WikiWalk
 from shelfwork.sources.image_store import NUMBERED_MANIFEST, ImageStore
+from shelfwork.sources.stored import REPLACE, StoredTable, by_hash
 from shelfwork.sources.tables import given_or_listed, read_crawl_list, read_table
+from shelfwork.sources.text_files import url_list
 from shelfwork.sources.workspace import materialize, new_folder
 
 # How the sprite sites name their numbered pages and those pages' main images.
 SPRITE_PAGE, SPRITE_IMAGE = "/dex-bw/{number}.shtml", "/blackwhite/sprite/{number}.png"
 
+SITE_BUCKETS = 4
+
 _PLACE = ["site_url", "page_url", "pos"]
 
 
 def wiki_image_manifest(
-    spark: SparkSession, data_dir: str, *, waves: int = 1, farm: WikiFarm = DEFAULT_FARM, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    buckets: int = SITE_BUCKETS,
+    farm: WikiFarm = DEFAULT_FARM,
+    output: str | None = None,
 ) -> DataFrame:
-    """Harvest the known wikis that are not done yet, and return the store's manifest."""
+    """Harvest the known wikis that are not done yet, in `buckets` that finish one by one; return the manifest."""
     store = ImageStore(spark, output or new_folder(spark, "wiki-images"))
     harvest_wikis(
         store,
@@ -35,12 +46,42 @@ def wiki_image_manifest(
         known_sites=read_crawl_list(spark, data_dir, "known_sites"),
         done_sites=read_crawl_list(spark, data_dir, "done_sites"),
         stored_files=read_crawl_list(spark, data_dir, "stored_files", column="path"),
-        waves=waves,
+        buckets=buckets,
         farm=farm,
     )
     return store.manifest()
 
 
+def wiki_search_and_harvest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    terms: Sequence[str] | None = None,
+    buckets: int = SITE_BUCKETS,
+    farm: WikiFarm = DEFAULT_FARM,
+    output: str | None = None,
+) -> DataFrame:
+    """Find wikis by search terms, save them with the known ones, harvest all that are not done, and report on each."""
+    store = ImageStore(spark, output or new_folder(spark, "wiki-images"))
+    fetches, saved = read_table(spark, data_dir, "web_fetches"), url_list(spark, f"{store.folder}/sites")
+    known, done = (read_crawl_list(spark, data_dir, name) for name in ("known_sites", "done_sites"))
+    found = search_hits(given_or_listed(spark, data_dir, terms, "search_terms", "term"), fetches, farm)
+    sites = materialize(merge_known_sites(known, found.select("url").union(saved.read())))
+    saved.replace(sites.select("url"))
+    if not (unrecorded := drop_listed(done, store.ledger.read(), ["url"])).isEmpty():
+        store.ledger.append(unrecorded)
+
+    stored_files = read_crawl_list(spark, data_dir, "stored_files", column="path")
+    harvest_wikis(store, fetches, sites, done, stored_files, buckets, farm)
+    totals = store.manifest().groupBy(F.col("site_url").alias("url")).agg(
+        F.count_distinct("page_url").alias("page_count"),
+        F.count("*").alias("image_count"),
+        F.sum("size_bytes").alias("total_bytes"),
+    )
+    report = flag_listed(sites, done, ["url"], "was_done").join(totals, "url", "left")
+    return report.withColumnRenamed("url", "site_url").fillna(0)
+
+
 def primary_images(
     spark: SparkSession,
     data_dir: str,
@@ -67,8 +108,8 @@ def index_image_manifest(
     store = ImageStore(spark, output or new_folder(spark, "numbered-images"), NUMBERED_MANIFEST)
     images = primary_images(spark, data_dir, seeds=seeds, page_pattern=page_pattern, image_pattern=image_pattern)
     stored = read_crawl_list(spark, data_dir, "stored_files", column="path").union(store.paths())
-    new = assets.with_content(assets.new_assets(images, stored), read_table(spark, data_dir, "web_fetches"))
-    store.add(first_per_key(new, ["site", "name"], ["page_url"]))
+    winners = first_per_key(assets.new_assets(images, stored), ["site", "name"], ["page_url"])
+    store.add(assets.with_content(winners, read_table(spark, data_dir, "web_fetches")))
     return store.manifest()
 
 
@@ -78,44 +119,53 @@ def harvest_wikis(
     known_sites: DataFrame,
     done_sites: DataFrame,
     stored_files: DataFrame,
-    waves: int = 1,
+    buckets: int = SITE_BUCKETS,
     farm: WikiFarm = DEFAULT_FARM,
 ) -> None:
-    """Store the images of the pending sites, and only then enter those sites in the ledger.
+    """Store the images of the pending sites bucket by bucket, entering each bucket's sites in the ledger after it.
 
-    `done_sites` and `stored_files` record work done outside this store, which is not repeated either.
-    The sites are dealt into `waves` that finish one by one: a stop then loses the writes of one wave only,
-    at the price of one scan of the log's image bytes per wave.
+    `done_sites` and `stored_files` record work done outside this store, which is not repeated either. The log is
+    parsed once and its bytes are staged once, both in the store's folder. While the log and the sites stay the same,
+    a restart builds on these and repeats at most one bucket; more buckets cost no further scan.
     """
-    pending = materialize(pending_sites(known_sites, done_sites.union(store.ledger.read())))
-    if pending.isEmpty():
+    bucket_of_site = by_hash("site_url", buckets)
+    pending = pending_sites(known_sites, done_sites.union(store.ledger.read())).toDF("site_url")
+    pending = materialize(pending.withColumn("bucket", F.expr(bucket_of_site)))
+    unfinished = sorted(row.bucket for row in pending.select("bucket").distinct().collect())
+    if not unfinished:
         return
-    pages = wiki_pages(fetches)
-    for sites in pending.randomSplit([1.0] * waves, seed=0) if waves > 1 else [pending]:
-        store_site_images(store, WikiWalk(sites, pages), fetches, stored_files, farm)
-        store.ledger.append(sites)
 
+    staged = StoredTable(fetches.sparkSession, f"{store.folder}/staged", partition_by=bucket_of_site)
+    log_state = "_".join(map(str, fetches.agg(F.count("*"), F.bit_xor(F.xxhash64("fetch_id"))).first()))
+    if not _is_from(staged, log_state) or not pending.subtract(staged.read_part("sites", pending.schema)).isEmpty():
+        pages = StoredTable(fetches.sparkSession, f"{store.folder}/parsed_pages")
+        if not _is_from(pages, log_state):
+            pages.replace(current_pages(fetches, WALK_PARTS), log_state)
+        with staged.change(REPLACE, log_state) as change:
+            walk = WikiWalk(change.write(pending, "sites").select(F.col("site_url").alias("url")), pages.read())
+            wanted = _unstored_images(store, walk, stored_files, farm)
+            store.skipped_urls.append(_skipped(walk, wanted, change.write(assets.with_content(wanted, fetches))))
 
-def store_site_images(
-    store: ImageStore, walk: WikiWalk, fetches: DataFrame, stored_files: DataFrame, farm: WikiFarm = DEFAULT_FARM
-) -> None:
-    """Store those images of the walk's sites that an interrupted harvest has not stored already."""
-    copies = walk.pages.select(F.col("url").alias("image_url"), "fetch_id", "fetched_at")
-    images = (
-        walk.images.dropna(subset="format")
-        .join(store.manifest(), _PLACE, "left_anti")
-        .join(copies, "image_url")
-        .withColumn("site", farm.site_name(F.col("site_url")))
+    for bucket in unfinished:
+        store.add(staged.read({bucket}), label=f"{staged.latest().number}.{bucket}")
+        store.ledger.append(pending.where(F.col("bucket") == bucket).select("site_url"))
+
+
+def _is_from(table: StoredTable, log_state: str) -> bool:
+    return table.exists() and table.latest().label == log_state
+
+
+def _unstored_images(store: ImageStore, walk: WikiWalk, stored_files: DataFrame, farm: WikiFarm) -> DataFrame:
+    """Name those fetched images of the walk's sites that an interrupted harvest has not stored already."""
+    images = walk.images.dropna(subset="format").join(store.manifest(), _PLACE, "left_anti")
+    fetched = lookup_join(images, walk.pages.select(F.col("url").alias("image_url"), "fetch_id"), ["image_url"])
+    return assets.digest_names(fetched.withColumn("site", farm.site_name(F.col("site_url"))), stored_files, _PLACE)
+
+
+def _skipped(walk: WikiWalk, wanted: DataFrame, staged: DataFrame) -> DataFrame:
+    unusable, empty = walk.articles.where(F.col("problem") != "missing"), wanted.join(staged, _PLACE, "left_anti")
+    return (
+        walk.missing_urls.withColumn("reason", F.lit("missing"))
+        .union(unusable.select("site_url", F.lit("content"), "url", "problem"))
+        .union(empty.select("site_url", F.lit("image"), "image_url", F.lit("no_content")))
     )
-    named = assets.unique_names(images, stored_files.union(store.paths()), _PLACE)
-
-    def skipped(added: DataFrame) -> DataFrame:
-        unusable = walk.articles.where(F.col("problem") != "missing")
-        empty = named.join(added, _PLACE, "left_anti")
-        return (
-            walk.missing_urls.withColumn("reason", F.lit("missing"))
-            .union(unusable.select("site_url", F.lit("content"), "url", "problem"))
-            .union(empty.select("site_url", F.lit("image"), "image_url", F.lit("no_content")))
-        )
-
-    store.add(assets.with_content(named, fetches), skipped)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,20 +21,22 @@ class ImageStore:
     """Images, a manifest of them, what was skipped on the way, and a ledger of the finished sites."""
 
     def __init__(self, spark: SparkSession, folder: str, manifest_schema: str = WIKI_MANIFEST) -> None:
+        self.folder = folder
         self.manifest_schema = StructType.fromDDL(manifest_schema)
         self.images = StoredTable(spark, f"{folder}/images", f"{manifest_schema}, content binary")
+        self.skipped_urls = StoredTable(spark, f"{folder}/skipped", SKIPPED_SCHEMA)
         self.ledger = url_list(spark, f"{folder}/done_sites")
 
-    def add(self, images: DataFrame, skipped: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Store the images and their manifest together or not at all.
+    def add(self, images: DataFrame, label: str | None = None) -> None:
+        """Store the images and their manifest together or not at all; under a `label`, only once.
 
-        `skipped` is given the manifest of the added images, and lists what was left out.
+        Each file is sorted by site and name, so that a reader of one site skips the others' bytes.
         """
-        with self.images.change(APPEND) as change:
-            stored = change.write(images.select(*self.manifest_schema.names, "content"))
-            manifest = change.write(stored.drop("content"), "manifest")
-            if skipped:
-                change.write(skipped(manifest), "skipped")
+        if label and any(change.label == label for change in self.images.changes()):
+            return
+        with self.images.change(APPEND, label) as change:
+            ordered = images.select(*self.manifest_schema.names, "content").sortWithinPartitions("site", "name")
+            change.write(change.write(ordered).drop("content"), "manifest")
 
     def manifest(self) -> DataFrame:
         """Describe every stored image, without opening the files that hold the bytes."""
@@ -48,4 +48,4 @@ class ImageStore:
 
     def skipped(self) -> DataFrame:
         """List the URLs that harvests could not use, with the reason."""
-        return self.images.read_part("skipped", SKIPPED_SCHEMA).distinct()
+        return self.skipped_urls.read().distinct()

@@ -143,8 +143,11 @@ class Crawl:
         return self.copies[url][2] if url in self.copies else None
 
     def _usable(self, url):
+        return url in self.copies and self._allowed(url)
+
+    def _allowed(self, url):
         host = f".{urlsplit(url or '').hostname}"
-        return url in self.copies and any(host.endswith(f".{name.lower()}") for name in self.lists["allowed_domains"])
+        return any(host.endswith(f".{name.lower()}") for name in self.lists["allowed_domains"])
 
     def extract_links(self):
         names = {"a": "href", "img": "src", "option": "value"}
@@ -167,7 +170,7 @@ class Crawl:
                 hits = [root for root in roots if not re.search("www|community-search|anime-database", root)]
                 if not hits:
                     break
-                yield from ((term, number, hit) for hit in hits)
+                yield from ((term, number, hit) for hit in set(hits))
 
     def site_discovery(self):
         known = self.lists["known_sites"]
@@ -183,7 +186,7 @@ class Crawl:
             statuses.setdefault(url, []).append(status)
         for url, seen in statuses.items():
             last = seen[-1] if seen else None
-            if 200 not in seen and len(seen) < 10 and last in (None, 408, 429, 500, 502, 503, 504):
+            if 200 not in seen and last in (None, 408, 429, 500, 502, 503, 504):
                 yield url, len(seen), last
 
     def _indexes(self, site):
@@ -267,6 +270,13 @@ class Crawl:
             for image in self._downloaded(self._reach(self._starts(site))[1]):
                 yield site, site[len("https://") : -len(".wiki.example/")], *image, len(self._content(image[2]))
 
+    def wiki_search_and_harvest(self):
+        for site, is_new in self.site_discovery():
+            was_done = site in self.lists["done_sites"]
+            images = [] if was_done else self._downloaded(self._reach(self._starts(site))[1])
+            size = sum(len(self._content(image[2])) for image in images)
+            yield site, is_new, was_done, len({image[0] for image in images}), len(images), size
+
     def wiki_site_report(self):
         for site in self.lists["known_sites"]:
             articles = [self._article(page) for page in self._reach(self._starts(site))[1]]
@@ -295,13 +305,13 @@ class Crawl:
         for page in sorted(set(self._index_links())):
             sources = (image.get("src") or "" for image in self._page(page).below("img"))
             match = next(filter(None, (re.search(r"/blackwhite/sprite/([0-9]+\.png)", src) for src in sources)), None)
-            if match and (url := target(page, match.string)) in fetch_ids:
+            if match and self._content(url := target(page, match.string)) is not None:
                 yield urlsplit(page).hostname, match[1], page, url, fetch_ids[url]
 
     def index_image_manifest(self):
         chosen = {}
         for site, name, page, url, _ in self.primary_images():
-            if self._content(url) is not None and f"{site}/{name}" not in self.lists["stored_files"]:
+            if f"{site}/{name}" not in self.lists["stored_files"]:
                 chosen.setdefault((site, name), (site, name, page, url, len(self._content(url))))
         return chosen.values()
 
@@ -332,6 +342,24 @@ class Crawl:
                     chain.append(url)
                     url = nth(self._roles(url)[f"{kind}_next"], 1)
 
+    def listing_crawl_report(self):
+        last_status, chains = {fetch[1]: fetch[3] for fetch in self.log}, defaultdict(list)
+        for kind, seed, url, _ in self.follow_pagination():
+            chains[kind, seed].append(url)
+        for kind, marker in {"vehicle": "vehicle-title1-app-root", "property": "ia_address"}.items():
+            for seed in self.lists[f"{kind}_starts"]:
+                chain, start = chains[kind, seed], nth(self._roles(seed)["property_menu"], 1)
+                stop = nth(self._roles(chain[-1])[f"{kind}_next"], 1) if chain else seed if kind == "vehicle" else start
+                reasons = {"no_link": stop is None, "off_site": not self._allowed(stop), "loop": stop in chain}
+                reason = next((name for name, applies in reasons.items() if applies), "missing")
+                if kind == "property" and seed not in self.copies:
+                    stop, reason = seed, "missing"
+                urls = {url for page in chain for url in self._roles(page)[f"{kind}_detail"] if self._allowed(url)}
+                urls = {url for url in urls if kind == "vehicle" or "marketeval" not in url}
+                statuses = [last_status.get(url) for url in urls - self.copies.keys()]
+                blank = sum(not self._page(url).below(id=marker) for url in urls & self.copies.keys())
+                yield kind, seed, len(chain), stop, reason, len(urls), len(statuses), statuses.count(504), blank
+
     def _details(self, kind):
         pages = {row[2] for row in self.follow_pagination() if row[0] == kind}
         return {url for page in pages for url in self._roles(page)[f"{kind}_detail"] if self._usable(url)}
@@ -369,6 +397,16 @@ class Crawl:
         urls = (url for url in self.copies if "marketeval" not in url and self._page(url).below(id="ia_address"))
         return [row for url in urls for row in property_rows(url, self._page(url))]
 
+    def property_changes(self):
+        last_visit = {}
+        for fetch_id, url, at, status, html, _ in self.log:
+            found = property_rows(url, parsed(html)) if status == 200 and "marketeval" not in url else []
+            if new := {label: value for _, _, label, value, error in found if label is not None and not error}:
+                old, last_visit[url] = last_visit.get(url, new), new
+                for label in (label for label in old | new if old.get(label) != new.get(label)):
+                    change = "added" if label not in old else "removed" if label not in new else "changed"
+                    yield fetch_id, url, at, label, change, old.get(label), new.get(label)
+
     def property_detail_table(self):
         properties = defaultdict(dict)
         for url, address, label, value, error in self.property_records():

@@ -125,6 +125,7 @@ _LOG = [
     fetch("https://signin.example/own", home("Not allowed")),
     fetch(f"{HOMES}/list", home_list("/1", "/marketeval/1", "/2?MarketEval", "//signin.example/own", following="l2")),
     fetch(f"{HOMES}/l2", home_list("/3", "/4", "/1", "/gone", following="l3")),
+    fetch(f"{HOMES}/1", home("1 Way", ("Price:", "$2,000"), ("Pool:", "Yes"))),
     fetch(f"{HOMES}/1", home("\r\n\t1 Way, Town <small>Map</small>x", ("Price:", "$1, 000"), ("Bathrooms:", "2.5"))),
     fetch(f"{HOMES}/2?MarketEval", home("2 Way", ("a:", "1"), ("b:", "2"), ("a", ""), ("Type", "3"))),
     fetch(f"{HOMES}/3", home("", ("Square<br> Feet", "9"))),

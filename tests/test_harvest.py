@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwork.operators import assets
 from shelfwork.plans import harvest, listings
 from shelfwork.sources.image_store import NUMBERED_MANIFEST, ImageStore
 from shelfwork.sources.stored import StoredTable
@@ -25,7 +26,7 @@ def test_a_stopped_wiki_harvest_loses_and_repeats_nothing(spark, odd_dir, tmp_pa
         harvest.harvest_wikis(store, fetched_so_far, known.where(F.col("url") == ONE), done, stored_files)
     assert store.manifest().count() == 3 and store.ledger.read().isEmpty()
 
-    harvest.harvest_wikis(store, fetches, known, done, stored_files, waves=2)
+    harvest.harvest_wikis(store, fetches, known, done, stored_files, buckets=2)
     files = sorted(tmp_path.rglob("*"))
     harvest.harvest_wikis(store, fetches, known, done, stored_files)
     assert sorted(tmp_path.rglob("*")) == files
@@ -47,6 +48,27 @@ def test_a_stopped_wiki_harvest_loses_and_repeats_nothing(spark, odd_dir, tmp_pa
     )
 
 
+def test_by_default_a_restart_parses_nothing_and_keeps_finished_buckets(spark, sample_dir, tmp_path, monkeypatch):
+    store, add = ImageStore(spark, str(tmp_path)), ImageStore.add
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(ImageStore, "add", lambda *given, label: stop() if store.ledger.exists() else add(*given, label))
+        harvest.wiki_image_manifest(spark, sample_dir, output=str(tmp_path))
+    assert 0 < store.ledger.read().count() < len(crawl_of(sample_dir).pending)
+
+    monkeypatch.setattr(harvest, "current_pages", stop)
+    monkeypatch.setattr(assets, "with_content", stop)
+    manifest = harvest.wiki_image_manifest(spark, sample_dir, output=str(tmp_path))
+    assert_rows(manifest.drop("name"), crawl_of(sample_dir).wiki_image_manifest())
+    assert_rows(store.ledger.read(), zip(crawl_of(sample_dir).pending))
+
+
+def test_digest_names_avoid_the_names_of_an_earlier_harvest(spark):
+    image = spark.sql("SELECT 'one' AS site, 'png' AS format, 1 AS pos")
+    first = assets.digest_names(image, spark.sql("SELECT 'one/x.png' AS path"), ["pos"])
+    second = assets.digest_names(image, first.select(assets.file_path()), ["pos"])
+    assert second.first().name == first.first().name.replace("-1.png", "-2.png") != first.first().name
+
+
 def test_a_second_numbered_harvest_stores_nothing(spark, odd_dir, tmp_path):
     harvest.index_image_manifest(spark, odd_dir, output=str(tmp_path))
     harvest.index_image_manifest(spark, odd_dir, output=str(tmp_path))

@@ -1,10 +1,12 @@
 """The jobs that read markup agree with a page-by-page crawl."""
 
+from datetime import datetime
+
 import pytest
 
 from shelfwork.plans import crawl, harvest, listings, wiki
-from tests.brute_force_crawl import crawl_of
-from tests.support import assert_rows
+from tests.brute_force_crawl import crawl_of, search_url
+from tests.support import assert_rows, write_tables
 
 JOBS = [
     crawl.extract_links,
@@ -12,8 +14,11 @@ JOBS = [
     crawl.search_hits,
     harvest.index_image_manifest,
     harvest.primary_images,
+    harvest.wiki_search_and_harvest,
     listings.follow_pagination,
+    listings.listing_crawl_report,
     listings.listing_links,
+    listings.property_changes,
     listings.property_detail_table,
     listings.property_inventory,
     listings.property_records,
@@ -55,3 +60,38 @@ def test_site_discovery_agrees_with_brute_force(spark, data_dir, tmp_path):
     expected = crawl_of(data_dir)
     (tmp_path / "sites.txt").write_text("\n\n".join(expected.lists["known_sites"]))
     assert_rows(crawl.site_discovery(spark, data_dir, saved_sites=str(tmp_path)), expected.site_discovery())
+
+
+def log_of(folder, fetches, **lists):
+    """Write (url, status, html, content) as fetches of one instant, and one line per crawl list. All is made up."""
+    log = [(number, url, datetime(2024, 12, 1), *answer) for number, (url, *answer) in enumerate(fetches)]
+    return write_tables(folder, web_fetches=log, crawl_lists=list(lists.items()))
+
+
+def test_a_url_stays_queued_however_often_it_failed(spark, tmp_path):
+    assert_rows(crawl.fetch_queue(spark, log_of(tmp_path, [("u", 503, None, None)] * 12)), [("u", 12, 503)])
+
+
+def test_a_wiki_that_a_result_page_shows_twice_is_one_hit(spark, tmp_path):
+    site = "https://one.wiki.example/"
+    page = search_url("cats", 1), 200, f'<a class="result-link" href="{site}"></a>' * 2, None
+    assert_rows(crawl.search_hits(spark, log_of(tmp_path, [page], search_terms="cats")), [("cats", 1, site)])
+
+
+def test_an_image_without_bytes_is_no_primary_image(spark, tmp_path):
+    fetches = [("http://s/", 200, "<option value=/dex-bw/1.shtml><option value=/dex-bw/2.shtml>", None)]
+    for number, content in ((1, None), (2, b"")):
+        fetches.append((f"http://s/dex-bw/{number}.shtml", 200, f"<img src=/blackwhite/sprite/{number}.png>", None))
+        fetches.append((f"http://s/blackwhite/sprite/{number}.png", 200, None, content))
+    images = harvest.primary_images(spark, log_of(tmp_path, fetches, sprite_starts="http://s/"))
+    assert_rows(images.select("name"), [("2.png",)])
+
+
+def test_a_property_is_compared_with_its_last_sound_visit(spark, tmp_path):
+    def visit(**details):
+        items = (f"<div id=PropDetailItem><div>{name}:</div><div>{text}</div></div>" for name, text in details.items())
+        return "u", 200, "<div id=ia_address><h1>1 Main</h1></div>" + "".join(items), None
+
+    visits = [visit(Price=9, Pool="yes"), visit(Price=9, Pool="yes"), visit(Price=""), visit(), visit(Price=8, Lot=1)]
+    expected = [(4, "Price", "changed", "9", "8"), (4, "Pool", "removed", "yes", None), (4, "Lot", "added", None, "1")]
+    assert_rows(listings.property_changes(spark, log_of(tmp_path, visits)).drop("url", "fetched_at"), expected)
