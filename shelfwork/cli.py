@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
@@ -27,6 +28,7 @@ from shelfwork.plans import (
     priority,
     review_reports,
     tags,
+    warehouse,
     wiki,
 )
 from shelfwork.session import build_session
@@ -43,6 +45,7 @@ _JOB_MODULES = (
     estimates,
     adhoc,
     loading,
+    warehouse,
     crawl,
     wiki,
     harvest,
@@ -133,6 +136,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default
 
 
 def _reader(kind: type) -> Callable[[str], object]:
+    if dataclasses.is_dataclass(kind):
+        return lambda text: kind(**json.loads(text))
     return {date: date.fromisoformat, Decimal: as_share}.get(kind, kind)
 
 

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.text import blank_to_null
 
-_CSV_FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-
 
 def split_plain(line: Column, delimiter: str) -> Column:
     """Split at every delimiter; quotes are ordinary characters."""
@@ -23,11 +21,16 @@ def split_plain(line: Column, delimiter: str) -> Column:
     return F.split(line, re.escape(delimiter), -1)
 
 
-def split_csv(line: Column) -> Column:
-    """Split a comma-separated line with double-quote quoting; null if its quoting is broken."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CSV_FIELD})"))
-    well_quoted = line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")
-    return F.when(~line.contains('"'), split_plain(line, ",")).when(well_quoted, F.transform(fields, _unquote))
+def split_csv(line: Column, delimiter: str = ",", quote: str = '"') -> Column:
+    """Split a line whose fields may be quoted, with a doubled quote for a quote; null if its quoting is broken."""
+    if len(delimiter) != 1 or len(quote) != 1 or delimiter == quote:
+        raise ValueError("with quoting, the delimiter and the quote are two different single characters")
+    gap, mark = (f"\\x{{{ord(character):x}}}" for character in (delimiter, quote))
+    field = f"(?>{mark}[^{mark}]*+(?:{mark}{mark}[^{mark}]*+)*+{mark}|[^{mark}{gap}]*+)"
+    fields = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(f"{gap}({field})"))
+    unquoted = F.transform(fields, lambda text: _unquote(text, quote))
+    well_quoted = line.rlike(rf"\A{field}(?:{gap}{field})*+\z")
+    return F.when(~line.contains(quote), split_plain(line, delimiter)).when(well_quoted, unquoted)
 
 
 def field_at(fields: Column, index: Column | int) -> Column:
@@ -40,6 +43,6 @@ def field_named(fields: Column, names: Column, name: str) -> Column:
     return field_at(fields, (F.array_position(names, name) - 1).cast("int"))
 
 
-def _unquote(field: Column) -> Column:
+def _unquote(field: Column, quote: str) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(field.startswith(quote), F.replace(inner, F.lit(quote * 2), F.lit(quote))).otherwise(field)

@@ -56,7 +56,7 @@ def update_where(table: DataFrame, condition: Column, assignments: Mapping[str,
     """Assign new values in the rows where the condition is true; all assignments see the old row."""
     return table.withColumns(
         {
-            name: F.when(condition, value.cast(table.schema[name].dataType)).otherwise(F.col(name))
+            name: F.when(condition, value.cast(table.select(name).schema[0].dataType)).otherwise(F.col(name))
             for name, value in assignments.items()
         }
     )

@@ -22,21 +22,21 @@ def select_query(
     """Filter, project or aggregate, sort and limit a table. All parts are Spark SQL expressions.
 
     Every predicate is a unit and all must hold, so an OR stays inside its own predicate. No `columns` means
-    all; with `group_by` they are the aggregates that follow the keys. `having` and `order_by` may use output
-    names. A sort key may end in ASC or DESC, and nulls sort last. A limit of 0 gives no rows; None gives all.
+    all; with `group_by` they follow those keys that they do not name themselves. `having` and `order_by` may use
+    output names. A sort key may end in ASC or DESC, and nulls sort last. A limit of 0 gives no rows; None gives all.
     """
     table = table.where(all_of(map(F.expr, where)))
     if group_by:
-        result = table.groupBy(*map(F.expr, group_by)).agg(F.count("*").alias("_rows"), *map(F.expr, columns))
+        result = _grouped(table, group_by, columns)
     else:
         result = table.selectExpr(*(columns or ["*"]))
-    result = result.where(all_of(map(F.expr, having))).drop("_rows")
+    result = result.where(all_of(map(F.expr, having)))
     if order_by:
         result = result.orderBy(*map(_sort_key, order_by))
     return result if limit is None else result.limit(limit)
 
 
-def run_statements(
+def plan_selects(
     spark: SparkSession, statements: Iterable[str], parameters: Mapping[str, object] | None = None
 ) -> dict[str, DataFrame]:
     """Plan SELECT statements and key the lazy results by their text, so that repeats collapse.
@@ -46,6 +46,13 @@ def run_statements(
     return {text: spark.sql(text, args=dict(parameters or {})) for text in dict.fromkeys(statements)}
 
 
+def _grouped(table: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    result = table.groupBy(*map(F.expr, keys)).agg(F.count("*").alias("_unwanted"), *map(F.expr, columns))
+    names, selected = result.columns, {name.lower() for name in result.columns[len(keys) :]}
+    names[: len(keys)] = ["_unwanted" if name.lower() in selected else name for name in names[: len(keys)]]
+    return result.toDF(*names).drop("_unwanted")
+
+
 def _sort_key(text: str) -> Column:
     expression, _, direction = text.strip().rpartition(" ")
     if direction.upper() == "DESC":

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import DataType, NullType, StringType, StructField, StructType
 
-from shelfwork.functions.text import snake_case, snake_case_name
+from shelfwork.functions.logic import any_of
+from shelfwork.functions.text import parse_as, snake_case, snake_case_name
 from shelfwork.operators import records
 from shelfwork.operators.records import BAD_VALUE, RAGGED
 
@@ -49,14 +52,18 @@ def accepted_records(lines: DataFrame, verdicts: DataFrame, schema: StructType)
 
 
 def conform_frame(batch: DataFrame, schema: StructType, renames: Mapping[str, str] | None = None) -> DataFrame:
-    """Give a DataFrame the table's columns and types, with nulls in those it lacks."""
-    names = _table_names(batch.columns, schema, renames or {})
-    return batch.toDF(*names).select(
-        *(
-            (F.col(column.name) if column.name in names else F.lit(None)).cast(column.dataType).alias(column.name)
-            for column in schema
-        )
-    )
+    """Give a DataFrame the table's columns and types, with nulls in those it lacks.
+
+    Where types differ the batch is scanned, and refused if a value would not survive. Text is read as in files.
+    """
+    batch = batch.toDF(*_table_names(batch.columns, schema, renames or {}))
+    retyped = [given for given in batch.schema if given.dataType not in (schema[given.name].dataType, NullType())]
+    converted = {given.name: _exactly_as(given, schema[given.name].dataType) for given in retyped}
+    lost = any_of(F.col(name).isNotNull() & value.isNull() for name, value in converted.items())
+    if converted and (bad := batch.where(lost).first()):
+        raise RefusedBatchError(f"{BAD_VALUE}: {bad.asDict()} does not fit {schema.simpleString()}")
+    values = dict.fromkeys(schema.names, F.lit(None)) | {name: F.col(name) for name in batch.columns} | converted
+    return batch.select(*(values[column.name].cast(column.dataType).alias(column.name) for column in schema))
 
 
 def conform_literals(
@@ -68,8 +75,21 @@ def conform_literals(
         rows = [rows]
     if ragged := [number for number, row in enumerate(rows, start=1) if len(row) != len(names)]:
         raise RefusedBatchError(f"{RAGGED}: rows {ragged} do not have {len(names)} values")
-    batch = spark.createDataFrame([tuple(row) for row in rows], StructType([schema[name] for name in names]))
-    return conform_frame(batch, schema)
+    # The values keep their own types here, so that they meet the same test as a DataFrame's.
+    try:
+        given = pa.table({name: [row[place] for row in rows] for place, name in enumerate(names)})
+    except (pa.ArrowException, OverflowError) as error:
+        raise RefusedBatchError(f"{BAD_VALUE}: {error}") from error
+    own_types = from_arrow_schema(given.schema, prefer_timestamp_ntz=True)
+    return conform_frame(spark.createDataFrame([tuple(row) for row in rows], own_types), schema)
+
+
+def _exactly_as(given: StructField, data_type: DataType) -> Column:
+    """Convert a column; a value becomes null unless converting it back gives the same again."""
+    value = F.col(given.name)
+    if isinstance(given.dataType, StringType):
+        return parse_as(value, data_type)
+    return F.when(value.try_cast(data_type).try_cast(given.dataType) == value, value.try_cast(data_type))
 
 
 def _snake_case_headers(lines: DataFrame) -> DataFrame:
@@ -77,7 +97,7 @@ def _snake_case_headers(lines: DataFrame) -> DataFrame:
 
 
 def _table_names(columns: Sequence[str], schema: StructType, renames: Mapping[str, str]) -> list[str]:
-    names = [renames.get(name, snake_case_name(name)) for name in columns]
+    names = [renames.get(name, name if name in schema.names else snake_case_name(name)) for name in columns]
     if unknown := [name for name in names if name not in schema.names]:
         raise RefusedBatchError(f"{UNKNOWN_COLUMN}: {unknown} are not among {schema.names}")
     if len(set(names)) < len(names):

@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwork.operators.query import run_statements, select_query
-from shelfwork.sources.tables import read_table, register_views
+from shelfwork.operators.query import plan_selects, select_query
+from shelfwork.sources.tables import read_any_table, table_views
 
 _MONTHLY_MARKETPLACE_SALES = """
     WITH monthly AS (
@@ -43,21 +43,28 @@ def sql_query(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Run a Spark SQL SELECT with `:name` parameters over the tables, and the stored ones in `warehouse`."""
-    register_views(spark, data_dir, [statement], warehouse)
-    return run_statements(spark, [statement], parameters)[statement]
+    return sql_results(spark, data_dir, [statement], warehouse, parameters)[statement]
 
 
-def sql_results(spark: SparkSession, data_dir: str, statements: Sequence[str]) -> dict[str, DataFrame]:
+def sql_results(
+    spark: SparkSession,
+    data_dir: str,
+    statements: Sequence[str],
+    warehouse: str | None = None,
+    parameters: Mapping[str, object] | None = None,
+) -> dict[str, DataFrame]:
     """Run several SELECTs of any shapes over the tables and return the results keyed by text."""
-    register_views(spark, data_dir, statements)
-    return run_statements(spark, statements)
+    with table_views(spark, data_dir, statements, warehouse):
+        return plan_selects(spark, statements, parameters)
 
 
-def sql_batch(spark: SparkSession, data_dir: str, *, statements: Sequence[str]) -> DataFrame:
+def sql_batch(
+    spark: SparkSession, data_dir: str, *, statements: Sequence[str], warehouse: str | None = None
+) -> DataFrame:
     """Run several SELECTs and stack their results, each under the number at which its text first appears."""
     numbered = (
         result.select(F.lit(statements.index(text) + 1).alias("statement_no"), "*")
-        for text, result in sql_results(spark, data_dir, statements).items()
+        for text, result in sql_results(spark, data_dir, statements, warehouse).items()
     )
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), numbered)
 
@@ -73,9 +80,11 @@ def select(
     having: Sequence[str] = (),
     order_by: Sequence[str] = (),
     limit: int | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """Filter, project, group, sort and limit one table. Every part is optional; all predicates must hold."""
-    return select_query(read_table(spark, data_dir, table), columns, where, group_by, having, order_by, limit)
+    """Filter, project, group, sort and limit one table, which may be stored in `warehouse`. Every part is optional."""
+    rows = read_any_table(spark, data_dir, table, warehouse)
+    return select_query(rows, columns, where, group_by, having, order_by, limit)
 
 
 def monthly_marketplace_sales(spark: SparkSession, data_dir: str, *, since: date = date(2024, 4, 1)) -> DataFrame:

@@ -1,21 +1,20 @@
 """Loading and maintaining stored copies of the weekly facts and the catalog.
 
 `output` is the folder of the stored table; without it, a job works on a new table in shared working
-storage. The jobs that change a warehouse table start their copy from it the first time they run.
+storage. The jobs that change a warehouse table start their copy from it the first time they run, and rewrite
+only the partitions that a change touches.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwork.functions.delimited import split_plain
-from shelfwork.functions.logic import before
 from shelfwork.functions.money import combined_sales, total
 from shelfwork.functions.text import like_ignoring_case
 from shelfwork.operators import merge, records, uploads
@@ -25,9 +24,9 @@ from shelfwork.operators.review import DEFAULT_RULES, PICK_KEY
 from shelfwork.sources import loads
 from shelfwork.sources.jdbc import Database
 from shelfwork.sources.loads import DEFAULT_OPTIONS, FileLoader, LoadOptions
-from shelfwork.sources.stored import APPEND, REPLACE, Change, StoredTable, named_table
+from shelfwork.sources.stored import APPEND, PATCH, Change, StoredTable, by_hash, by_week, named_table
 from shelfwork.sources.tables import read_feed, read_table
-from shelfwork.sources.workspace import new_folder
+from shelfwork.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +34,8 @@ FACT_COLUMNS = "asin string, tld string, week_beginning date, sales_1p decimal(1
 FACT_KEY = ("asin", "tld", "week_beginning")
 ARRIVAL_ORDER = ("arrived_at", "file_name", "line_no")
 PARTNER_FILES = LoadOptions(delimiter="|", header_lines=2, check_column_count=False)
-FINANCE_TYPES = {"sales_1p": "decimal(20,4)", "sales_3p": "decimal(20,4)"}
+FACT_PARTITIONS = by_week("week_beginning")
+CATALOG_PARTITIONS = by_hash("catalog_key")
 
 
 def bulk_load_csv(
@@ -76,8 +76,8 @@ def insert_keep_existing(
     output: str | None = None,
 ) -> DataFrame:
     """Add the staged facts whose keys are new, leaving stored rows as they are, and return the table."""
-    table = _stored_copy(read_table(spark, data_dir, "weekly_facts").drop("loaded_at"), output)
-    table.append(merge.rows_to_insert(table.read(), _staged_facts(spark, data_dir), keys, order))
+    table, batch, weeks = _facts_and_batch(spark, data_dir, keys, output)
+    table.append(merge.rows_to_insert(table.read(weeks), batch, keys, order))
     return table.read()
 
 
@@ -90,8 +90,10 @@ def upsert_overwrite(
     output: str | None = None,
 ) -> DataFrame:
     """Merge the staged new and restated facts, the last record of a key winning, and return the table."""
-    table = _stored_copy(read_table(spark, data_dir, "weekly_facts").drop("loaded_at"), output)
-    return table.replace(merge.upsert(table.read(), _staged_facts(spark, data_dir), keys, order))
+    table, batch, weeks = _facts_and_batch(spark, data_dir, keys, output)
+    with table.change(PATCH, partitions=weeks) as change:
+        change.write(merge.upsert(table.read(weeks), batch, keys, order))
+    return table.read()
 
 
 def conform_to_table(spark: SparkSession, data_dir: str, *, table: str = "catalog_entries") -> DataFrame:
@@ -101,36 +103,48 @@ def conform_to_table(spark: SparkSession, data_dir: str, *, table: str = "catalo
 
 def insert_rows(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Append the uploads that fit to the catalog, without looking at keys, and return the table."""
-    table = _stored_copy(read_table(spark, data_dir, "catalog_entries"), output)
+    table = _stored_copy(read_table(spark, data_dir, "catalog_entries"), output, CATALOG_PARTITIONS)
+    verdicts, batch = _checked_uploads(spark, data_dir, table.schema)
     with table.change(APPEND) as change:
-        change.write(_accepted_uploads(spark, data_dir, table.schema, change).select(*table.schema.names))
+        _write_with_verdicts(change, batch.select(*table.schema.names), verdicts)
     return table.read()
 
 
 def upsert_supplied_columns(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge the uploads that fit into the catalog, each changing only the columns it names; return the table."""
-    table = _stored_copy(read_table(spark, data_dir, "catalog_entries"), output)
-    with table.change(REPLACE) as change:
-        batch = _accepted_uploads(spark, data_dir, table.schema, change)
-        change.write(merge.upsert(table.read(), batch, ["catalog_key"], ARRIVAL_ORDER, supplied="names"))
+    table = _stored_copy(read_table(spark, data_dir, "catalog_entries"), output, CATALOG_PARTITIONS)
+    verdicts, batch = _checked_uploads(spark, data_dir, table.schema)
+    batch = materialize(batch)
+    touched = table.partitions_of(batch)
+    with table.change(PATCH, partitions=touched) as change:
+        merged = merge.upsert(table.read(touched), batch, ["catalog_key"], ARRIVAL_ORDER, supplied="names")
+        _write_with_verdicts(change, merged, verdicts)
     return table.read()
 
 
 def rewrite_table(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Rebuild the working catalog: mark handed-out items as assigned, then remove what is out of business."""
-    catalog = read_table(spark, data_dir, "catalog_entries")
-    table = StoredTable(spark, output or new_folder(spark, "working-catalog"), catalog.schema)
+    catalog, history = (read_table(spark, data_dir, name) for name in ("catalog_entries", "pick_history"))
+    table = StoredTable(spark, output or new_folder(spark, "working-catalog"), partition_by=by_hash("client_id"))
     table.drop()
     loads.write_table(table, catalog, mode="fail")
 
-    flagged = flag_listed(table.read(), read_table(spark, data_dir, "pick_history"), PICK_KEY, "handed_out")
-    assigned = F.col("handed_out") & like_ignoring_case(F.col("status"), DEFAULT_RULES.unreviewed)
-    table.replace(merge.update_where(flagged, assigned, {"status": F.lit("Assigned")}).drop("handed_out"))
+    def assign(rows: DataFrame) -> DataFrame:
+        flagged = flag_listed(rows, history, PICK_KEY, "handed_out")
+        assigned = F.col("handed_out") & like_ignoring_case(F.col("status"), DEFAULT_RULES.unreviewed)
+        return merge.update_where(flagged, assigned, {"status": F.lit("Assigned")}).drop("handed_out")
+
+    table.rewrite(history, assign)
 
-    deleted = read_table(spark, data_dir, "client_accounts").where(F.col("deleted_at").isNotNull())
-    flagged = flag_listed(table.read(), deleted.withColumnRenamed("id", "client_id"), ["client_id"], "client_gone")
-    obsolete = F.col("client_gone") | (F.col("status") == "Discontinued")
-    return table.replace(merge.delete_where(flagged, obsolete).drop("client_gone"))
+    accounts, discontinued = read_table(spark, data_dir, "client_accounts"), F.col("status") == "Discontinued"
+    deleted = accounts.where(F.col("deleted_at").isNotNull()).select(F.col("id").alias("client_id"))
+
+    def remove(rows: DataFrame) -> DataFrame:
+        flagged = flag_listed(rows, deleted, ["client_id"], "client_gone")
+        return merge.delete_where(flagged, F.col("client_gone") | discontinued).drop("client_gone")
+
+    table.rewrite(deleted.union(table.read().where(discontinued).select("client_id")), remove)
+    return table.read()
 
 
 def write_table(
@@ -153,34 +167,6 @@ def write_table(
     return target.read()
 
 
-def publish_facts(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    warehouse: str | None = None,
-    name: str = "published_facts",
-    trial_marketplace: str = "de",
-    backfill_before: date = date(2024, 7, 1),
-    types: Mapping[str, str] = FINANCE_TYPES,
-) -> DataFrame:
-    """Publish the weekly facts with other column types as a new named table, in stages, and return it.
-
-    One marketplace goes first and claims the name, the backfill replaces that trial, and the newer facts
-    are appended. A last attempt to create the table confirms that the name is now refused.
-    """
-    facts = read_table(spark, data_dir, "weekly_facts")
-    table = named_table(spark, warehouse or new_folder(spark, "warehouse"), name)
-    backfill = before("loaded_at", backfill_before)
-    loads.write_table(table, facts.where(F.col("tld") == trial_marketplace), "fail", types)
-    loads.write_table(table, facts.where(backfill), "replace", types)
-    loads.write_table(table, facts.where(~backfill), "append", types)
-    try:
-        loads.write_table(table, facts, "fail", types)
-    except loads.TableExistsError as refusal:
-        log.info("Published, and protected from a second creation: %s", refusal)
-    return table.read()
-
-
 def scan_jdbc(
     spark: SparkSession, data_dir: str, *, database: Database | None = None, table: str = "catalog_entries"
 ) -> DataFrame:
@@ -199,25 +185,35 @@ def scan_jdbc(
 
 def fact_loader(spark: SparkSession, output: str | None) -> FileLoader:
     """Open the table of weekly facts that are loaded from files."""
-    return FileLoader(StoredTable(spark, output or new_folder(spark, "loaded-facts")), StructType.fromDDL(FACT_COLUMNS))
+    return FileLoader(StoredTable(spark, output or new_folder(spark, "loaded-facts"), FACT_COLUMNS))
 
 
-def _stored_copy(original: DataFrame, output: str | None) -> StoredTable:
+def _stored_copy(original: DataFrame, output: str | None, partition_by: str) -> StoredTable:
     spark = original.sparkSession
-    table = StoredTable(spark, output or new_folder(spark, "table"), original.schema)
+    table = StoredTable(spark, output or new_folder(spark, "table"), original.schema, partition_by=partition_by)
     if not table.exists():
         table.replace(original)
     return table
 
 
-def _staged_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _facts_and_batch(
+    spark: SparkSession, data_dir: str, keys: Sequence[str], output: str | None
+) -> tuple[StoredTable, DataFrame, set[int] | None]:
+    """Return the stored facts, the staged ones, and the weeks in which those can collide: all, for a key without it."""
+    table = _stored_copy(read_table(spark, data_dir, "weekly_facts").drop("loaded_at"), output, FACT_PARTITIONS)
     lines, fields = read_feed(spark, data_dir, "facts"), split_plain(F.col("line"), ",")
-    return records.accepted(records.records_by_position(lines, StructType.fromDDL(FACT_COLUMNS), fields))
+    batch = materialize(records.accepted(records.records_by_position(lines, table.schema, fields)))
+    return table, batch, table.partitions_of(batch) if "week_beginning" in keys else None
 
 
-def _accepted_uploads(spark: SparkSession, data_dir: str, schema: StructType, change: Change) -> DataFrame:
-    """Check the uploads, keep every file's verdict with the change, and return the accepted records."""
+def _checked_uploads(spark: SparkSession, data_dir: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """Return every upload's verdict, and the records of the accepted ones."""
     lines = read_feed(spark, data_dir, "uploads")
-    verdicts = change.write(uploads.check_files(lines, schema), "verdicts")
+    verdicts = materialize(uploads.check_files(lines, schema))
+    return verdicts, uploads.accepted_records(lines, verdicts, schema)
+
+
+def _write_with_verdicts(change: Change, rows: DataFrame, verdicts: DataFrame) -> None:
+    change.write(rows)
+    change.write(verdicts, "verdicts")
     log.info("The verdict on each upload, with the reason for any refusal, is in %s/verdicts", change.path)
-    return uploads.accepted_records(lines, verdicts, schema)

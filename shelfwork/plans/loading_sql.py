@@ -108,8 +108,4 @@ WORKING_CATALOG = f"""
     WHERE deleted_at IS NULL AND status IS DISTINCT FROM 'Discontinued'
 """
 
-PUBLISHED_FACTS = """
-    SELECT * REPLACE (sales_1p::DECIMAL(20, 4) AS sales_1p, sales_3p::DECIMAL(20, 4) AS sales_3p) FROM weekly_facts
-"""
-
 CLIENT_CATALOG_ROWS = "SELECT * FROM catalog_entries WHERE client_id IS NOT NULL"

@@ -7,13 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
-from shelfwork.functions.delimited import split_plain
+from shelfwork.functions.delimited import split_csv, split_plain
 from shelfwork.functions.money import total_or_zero
 from shelfwork.operators import records, uploads
-from shelfwork.sources.stored import APPEND, ROWS, StoredTable
-from shelfwork.sources.text_files import read_lines
+from shelfwork.sources.stored import APPEND, StoredTable
+from shelfwork.sources.text_files import list_files, read_lines
 from shelfwork.sources.workspace import no_rows
 
 WRITE_MODES = ("append", "replace", "fail")
@@ -22,6 +22,8 @@ REPORT_SCHEMA = (
     "first_error_line bigint, control_total decimal(28,2), run_no int"
 )
 
+_ORIGIN = "_origin"
+
 
 class LoadError(ValueError):
     """A file has a bad line, and the load was told not to continue past one."""
@@ -35,10 +37,12 @@ class TableExistsError(FileExistsError):
 class LoadOptions:
     """How files are read. Without the column-count check, absent fields are null and extra ones are ignored.
 
-    `force` loads a file even if one of that name was loaded before.
+    Without a `quote` character, quotes are ordinary text. `force` loads a file even if one of that name was
+    loaded before.
     """
 
     delimiter: str = ","
+    quote: str | None = None
     header_lines: int = 1
     check_column_count: bool = True
     continue_on_error: bool = True
@@ -49,53 +53,64 @@ DEFAULT_OPTIONS = LoadOptions()
 
 
 class FileLoader:
-    """Loads delimited files into a stored table, whose rows keep the file and line they came from.
+    """Loads delimited files into any stored table, by that table's own columns and types.
 
     A load's rows, rejected lines and report are one change of the table. The report is also the record of
     loaded files, so a load that stops halfway leaves neither rows nor record and is simply done again.
     """
 
-    def __init__(self, table: StoredTable, columns: StructType) -> None:
+    def __init__(self, table: StoredTable) -> None:
         self.table = table
-        self.columns = columns
+        self.columns = table.read().schema
 
     def load(self, source: str, options: LoadOptions = DEFAULT_OPTIONS, run_no: int | None = None) -> DataFrame:
-        """Load a file or folder and report on each file. `run_no` defaults to the number of this load."""
-        spark = self.table.spark
-        lines = read_lines(spark, source, skip_files=None if options.force else self.reports())
-        if lines.isEmpty():
+        """Load a file or folder and report on each file. `run_no` defaults to the number of this change."""
+        spark, done = self.table.spark, None if options.force else self.reports()
+        files = list_files(spark, source)
+        files = files if done is None else files.join(done, "file_name", "left_anti")
+        if files.isEmpty():
             return no_rows(spark, REPORT_SCHEMA)
-        fields = split_plain(F.col("line"), options.delimiter)
-        parsed = records.records_by_position(
-            lines, self.columns, fields, options.header_lines, options.check_column_count
-        )
+        parsed = self._parse(read_lines(spark, source, skip_files=done), options)
         with self.table.change(APPEND) as change:
-            rejected = change.write(records.rejected(parsed), "rejected")
+            change.schema = self.columns
+            loaded, rejected = change.write_either(parsed, F.col(f"{_ORIGIN}.problem").isNotNull(), "rejected")
+            rejected = rejected.select(f"{_ORIGIN}.*")
             if not options.continue_on_error and (bad := rejected.orderBy("file_name", "line_no").first()):
                 raise LoadError(f"{bad.file_name}, line {bad.line_no}: {bad.problem}; nothing was loaded")
-            report = self._report(lines, change.write(records.accepted(parsed)), rejected)
+            report = self._report(files, loaded, rejected)
             return change.write(report.withColumn("run_no", F.lit(run_no or change.number)), "report")
 
     def rows(self) -> DataFrame:
-        """Return all loaded rows."""
-        origin = StructType().add("file_name", "string").add("line_no", "long")
-        return self.table.read_part(ROWS, StructType([*origin, *self.columns]))
+        """Return the table's rows after the file_name and line_no that they were loaded from, if they were."""
+        stored = StoredTable(self.table.spark, self.table.folder, self._with_origin()).read()
+        return stored.select(f"{_ORIGIN}.file_name", f"{_ORIGIN}.line_no", "*").drop(_ORIGIN)
 
     def rejected_lines(self) -> DataFrame:
         """Return the lines that all loads refused, with the reason."""
-        return self.table.read_part("rejected", records.REJECTED_SCHEMA)
+        return self.table.read_part("rejected", self._with_origin()).select(f"{_ORIGIN}.*")
 
     def reports(self) -> DataFrame:
         """Return the reports of all loads. `control_total` adds up the decimal columns of a file's loaded rows."""
         return self.table.read_part("report", REPORT_SCHEMA)
 
-    def _report(self, lines: DataFrame, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
+    def _with_origin(self) -> StructType:
+        return StructType(list(self.columns)).add(_ORIGIN, StructType.fromDDL(records.REJECTED_SCHEMA))
+
+    def _parse(self, lines: DataFrame, options: LoadOptions) -> DataFrame:
+        """Columns go by number while they are typed, since a table's own may be called `line` or `file_name`."""
+        line, quote = F.col("line"), options.quote
+        fields = split_csv(line, options.delimiter, quote) if quote else split_plain(line, options.delimiter)
+        numbered = StructType([StructField(f"column{n}", column.dataType) for n, column in enumerate(self.columns)])
+        typed = records.records_by_position(lines, numbered, fields, options.header_lines, options.check_column_count)
+        origin = F.struct("file_name", "line_no", F.when(F.col("problem").isNotNull(), line).alias("line"), "problem")
+        return typed.select(*numbered.names, origin).toDF(*self.columns.names, _ORIGIN)
+
+    def _report(self, files: DataFrame, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
         decimals = [column.name for column in self.columns if isinstance(column.dataType, DecimalType)]
         amount = sum((F.coalesce(name, F.lit(0)) for name in decimals), F.lit(0))
         outcomes = (
-            lines.where(F.col("line_no") == 1)
-            .select("file_name")
-            .unionByName(loaded.select("file_name", amount.alias("amount")), allowMissingColumns=True)
+            files.select("file_name")
+            .unionByName(loaded.select(f"{_ORIGIN}.file_name", amount.alias("amount")), allowMissingColumns=True)
             .unionByName(rejected.select("file_name", F.col("line_no").alias("bad_line")), allowMissingColumns=True)
         )
         good, bad = F.count("amount"), F.count("bad_line")

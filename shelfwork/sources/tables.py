@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwork.sources import folders
-from shelfwork.sources.stored import named_table
+from shelfwork.sources.stored import named_table, table_names
 
 SCHEMAS = {
     # One row per client. Here and below, tld is a marketplace code and asin an item id.
@@ -62,17 +62,30 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def register_views(spark: SparkSession, data_dir: str, statements: Sequence[str], warehouse: str | None = None) -> None:
-    """Register a temporary view for each table that the SQL texts name; the others need not exist.
+def read_any_table(spark: SparkSession, data_dir: str | None, name: str, warehouse: str | None = None) -> DataFrame:
+    """Read the latest state of a table stored in the folder `warehouse`, or else a table of the data folder."""
+    if warehouse and ((stored := named_table(spark, warehouse, name)).exists() or name not in SCHEMAS or not data_dir):
+        return stored.read()
+    return read_table(spark, data_dir, name)
 
-    `warehouse` is a folder of further, stored tables, which take precedence.
+
+@contextmanager
+def table_views(
+    spark: SparkSession, data_dir: str | None, texts: Sequence[str], warehouse: str | None = None
+) -> Iterator[None]:
+    """Provide a view of each table that the SQL texts name, as `read_any_table` finds it; others need not exist.
+
+    The views end with the block, so no later query meets a stale one. DataFrames planned inside stay valid.
     """
-    words = set(re.findall(r"\w+", " ".join(statements).lower()))
-    for name in words & SCHEMAS.keys():
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
-    for name in folders.list_names(spark, warehouse) if warehouse else ():
-        if name.lower() in words:
-            named_table(spark, warehouse, name).read().createOrReplaceTempView(name)
+    available = {*(SCHEMAS if data_dir else ()), *(table_names(spark, warehouse) if warehouse else ())}
+    names = available & set(re.findall(r"\w+", " ".join(texts).lower()))
+    try:
+        for name in names:
+            read_any_table(spark, data_dir, name, warehouse).createOrReplaceTempView(name)
+        yield
+    finally:
+        for name in names:
+            spark.catalog.dropTempView(name)
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

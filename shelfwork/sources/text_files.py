@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from itertools import takewhile
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,18 @@ from shelfwork.sources.workspace import materialize, no_rows
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 _URL_SCHEMA = "url string"
+_FILE_SYSTEM = r"\A[^/]*:(?://[^/]*)?/"
+_GLOB_CHARACTER = r"[\\*?\[\]{}]"
+
+
+def list_files(spark: SparkSession, source: str) -> DataFrame:
+    """Return (path, file_name) for a file or the files below a folder, empty ones too.
+
+    A file is named by its path within the folder. This is the listing that Spark holds to plan any scan.
+    """
+    uris = pa.table({"uri": pa.array(spark.read.text(source, recursiveFileLookup=True).inputFiles(), pa.string())})
+    name = _file_name(spark, source, F.col("uri"))
+    return spark.createDataFrame(uris).select(_unescape(F.col("uri")).alias("path"), name.alias("file_name"))
 
 
 def read_lines(spark: SparkSession, source: str, skip_files: DataFrame | None = None) -> DataFrame:
@@ -42,7 +56,7 @@ def read_lines(spark: SparkSession, source: str, skip_files: DataFrame | None =
     splits = (
         lines.groupBy("path", "offset")
         .agg(F.min("sequence").alias("first"), F.count("*").alias("size"))
-        .withColumn("file_name", _file_name(F.col("path")))
+        .withColumn("file_name", _file_name(spark, source, F.col("path")))
         .withColumn("shift", F.coalesce(F.sum("size").over(earlier), F.lit(0)) - F.col("first") + 1)
     )
     splits = materialize(splits.select("path", "offset", "file_name", "shift"))
@@ -65,18 +79,17 @@ def url_list(spark: SparkSession, folder: str) -> StoredTable:
 
 
 def _other_paths(spark: SparkSession, source: str, skip_files: DataFrame) -> list[str]:
-    """List the files still to be read. This is a subset of the listing that Spark holds to plan any scan."""
-    listing = spark.read.load(source, format="binaryFile", recursiveFileLookup=True)
-    named = listing.select("path", _file_name(F.col("_metadata.file_path")).alias("file_name"))
-    wanted = named.join(skip_files, "file_name", "left_anti").select("path")
-    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", row.path) for row in wanted.collect()]
-
-
-def _file_name(uri: Column) -> Column:
-    """Name a file by its `file_name=` folder if it is a piece, else by itself."""
-    path = _unescape(uri)
-    piece_of = F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+\z", 1)
-    return F.when(piece_of != "", _unescape(piece_of)).otherwise(F.substring_index(path, "/", -1))
+    wanted = list_files(spark, source).join(skip_files, "file_name", "left_anti")
+    return [re.sub(_GLOB_CHARACTER, r"\\\g<0>", row.path) for row in wanted.collect()]
+
+
+def _file_name(spark: SparkSession, source: str, uri: Column) -> Column:
+    """Name a file by its path below `source`, or below its part without wildcards. A piece takes its folder's name."""
+    steps = filter(None, re.sub(_FILE_SYSTEM, "", folders.qualified(spark, source)).split("/"))
+    depth = len(list(takewhile(lambda step: not re.search(_GLOB_CHARACTER, step), steps)))
+    path = _unescape(F.regexp_replace(uri, f"{_FILE_SYSTEM}(?:[^/]+/){{0,{depth}}}", ""))
+    above, piece_of = (F.regexp_extract(path, r"(?s)\A(.*/|)file_name=([^/]+)/[^/]+\z", group) for group in (1, 2))
+    return F.when(piece_of != "", F.concat(above, _unescape(piece_of))).otherwise(path)
 
 
 def _unescape(text: Column) -> Column:

@@ -1,7 +1,7 @@
 """Loads, inserts and merges: their options, their refusals, and what a stop leaves behind."""
 
 import random
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +46,28 @@ def test_a_load_reports_on_each_file_and_keeps_rejected_lines(spark, feed, tmp_p
     assert_rows(loader.rows(), [("mixed.csv", 2, "A", "com", date(2024, 1, 7), 1.5, None)] * 2)
 
 
+def test_files_are_told_apart_by_their_folder_and_empty_ones_are_reported(spark, tmp_path):
+    def load(name, text):
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(text)
+        options = LoadOptions(force=False)
+        report = loading.bulk_load_csv(spark, f"{tmp_path}/in", options=options, output=f"{tmp_path}/table")
+        return report.select("file_name", "status", "rows_loaded")
+
+    assert_rows(load("empty.csv", ""), [("empty.csv", "LOADED", 0)])
+    for name in ("d1/facts.csv", "d2/facts.csv"):
+        assert_rows(load(name, "header\nA,com,,,\n"), [(name, "LOADED", 1)])
+
+
+def test_an_upsert_of_one_week_leaves_the_other_weeks_files_alone(spark, tmp_path):
+    arrival = datetime(2024, 2, 1)
+    facts = [("A", "de", date(2024, 1, day), None, None, arrival) for day in (7, 14, 21)]
+    staged = [("f.csv", 2, "facts", arrival, "A,de,2024-01-14,5,")]
+    table = loading.upsert_overwrite(spark, write_tables(tmp_path, weekly_facts=facts, staged_lines=staged))
+    assert sorted("000001-replace" in path for path in table.inputFiles()) == [False, True, True]
+    assert_rows(table.selectExpr("day(week_beginning)", "sales_1p"), [(7, None), (14, 5), (21, None)])
+
+
 def test_without_continuing_a_bad_line_loads_nothing(spark, feed, tmp_path):
     with pytest.raises(LoadError, match="mixed.csv, line 4"):
         loading.bulk_load_csv(spark, str(feed), options=LoadOptions(continue_on_error=False), output=f"{tmp_path}/t")
@@ -104,6 +126,8 @@ def test_frames_and_literals_are_inserted_by_snake_cased_name(spark, tmp_path):
         "unknown_column": (["ItemID"], [1]),
         "repeated_column": (["Note", "note"], ["a", "b"]),
         "ragged": (["Note"], [[]]),
+        "bad_value.*1.9": spark.sql("SELECT explode(array(2.0, 1.9)) AS ItemId"),
+        "bad_value.*one": (["ItemId"], ["one"]),
     }
     for reason, batch in refusals.items():
         with pytest.raises(RefusedBatchError, match=reason):
