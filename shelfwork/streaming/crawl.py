@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwork.functions.urls import host
 from shelfwork.operators.dedupe import last_per_key
-from shelfwork.operators.pages import COPY_ORDER, LINKS, SUCCESS, current_pages, extract_parts, numbered
-from shelfwork.operators.vehicles import VEHICLE, vehicle_records, with_vehicle_fields
-from shelfwork.streaming.runs import append_rows, maintain_table, read_arrivals
-
-GATEWAY_TIMEOUT = 504
+from shelfwork.operators.joins import drop_listed
+from shelfwork.operators.merge import rows_to_insert
+from shelfwork.operators.pages import (
+    COPY_ORDER,
+    GATEWAY_TIMEOUT,
+    LINKS,
+    SUCCESS,
+    current_pages,
+    extract_parts,
+    numbered,
+)
+from shelfwork.operators.vehicles import RECORD_SCHEMA, VEHICLE, vehicle_records, with_vehicle_fields
+from shelfwork.sources.stored import StoredTable, by_hash, by_week
+from shelfwork.sources.workspace import materialize
+from shelfwork.streaming.runs import append_rows, for_each_batch, has_batch, maintain_table, merge_batch, read_arrivals
+
+# A crawl works through few sites at a time, so tables of URLs are partitioned by scheme and host.
+_BY_SITE = by_hash("substring_index(url, '/', 3)")
 
 
 def resume_extraction(spark: SparkSession, *, source: str, output: str) -> DataFrame:
@@ -25,32 +35,41 @@ def resume_extraction(spark: SparkSession, *, source: str, output: str) -> DataF
 
 
 def stream_dedupe_urls(spark: SparkSession, *, source: str, output: str) -> DataFrame:
-    """Pass on each requested URL once. The seen URLs are never forgotten, so use one `output` per crawl."""
+    """Pass on each requested URL once. The stored output is also the memory of seen URLs, so use one per crawl."""
+    passed = StoredTable(spark, f"{output}/table", "url string, fetch_id bigint", partition_by=_BY_SITE)
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Streaming deduplication shuffles every row, so a hot URL is first reduced within each Arrow batch."""
-        for batch in batches:
-            firsts = pa.table(batch).group_by("url", use_threads=False).aggregate([("fetch_id", "min")])
-            yield from firsts.select(["url", "fetch_id_min"]).rename_columns(batch.schema.names).to_batches()
+    def pass_on(requests: DataFrame, number: int) -> None:
+        if not has_batch(passed, number):
+            seen = passed.read(passed.partitions_of(requests))
+            passed.append(rows_to_insert(seen, requests, ["url"], ["fetch_id"]), label=str(number))
 
-    requests = read_arrivals(spark, source, "web_fetches").select("url", "fetch_id")
-    return append_rows(requests.mapInArrow(thin_out, requests.schema).dropDuplicates(["url"]), output)
+    for_each_batch(read_arrivals(spark, source, "web_fetches").select("url", "fetch_id"), output, pass_on)
+    return passed.read()
 
 
 def stream_vehicle_records(spark: SparkSession, *, source: str, output: str) -> DataFrame:
     """Keep a table of vehicle records in step with the latest successful fetch of each URL.
 
-    Other pages are remembered too, without fields: such a page removes its URL's record, and keeps an older
-    vehicle page that arrives later from bringing it back.
+    A second table, `latest_copies`, remembers when every URL was last fetched. A page without a vehicle removes
+    its URL's record, and that table keeps an older vehicle page that arrives later from bringing it back.
     """
+    fetches = read_arrivals(spark, source, "web_fetches")
+    copy_schema = fetches.select("url", *COPY_ORDER).schema
+    records = StoredTable(spark, f"{output}/table", RECORD_SCHEMA, partition_by=_BY_SITE)
+    copies = StoredTable(spark, f"{output}/latest_copies", copy_schema, partition_by=_BY_SITE)
 
-    def latest(pages: DataFrame) -> DataFrame:
-        return last_per_key(pages, ["url"], COPY_ORDER)
-
-    def summarize(fetches: DataFrame) -> DataFrame:
-        return with_vehicle_fields(current_pages(fetches, [VEHICLE]))
+    def store(batch: DataFrame, number: int) -> None:
+        """The records go first, so that a replay after a stop between the two tables finds the same pages newer."""
+        known = copies.read(copies.partitions_of(batch)).select("url", F.struct(*COPY_ORDER).alias("known"))
+        pages = current_pages(batch, [VEHICLE]).join(known, "url", "left")
+        newer = materialize(pages.where(F.col("known").isNull() | (F.col("known") < F.struct(*COPY_ORDER))))
+        if not has_batch(records, number):
+            fresh = vehicle_records(with_vehicle_fields(newer))
+            records.rewrite(newer, lambda stored: drop_listed(stored, newer, ["url"]).unionByName(fresh), str(number))
+        merge_batch(copies, newer.to(copy_schema), number, lambda rows: last_per_key(rows, ["url"], COPY_ORDER))
 
-    return vehicle_records(maintain_table(read_arrivals(spark, source, "web_fetches"), output, summarize, latest))
+    for_each_batch(fetches, output, store)
+    return records.read()
 
 
 def stream_fetch_errors(spark: SparkSession, *, source: str, output: str) -> DataFrame:
@@ -74,4 +93,5 @@ def stream_fetch_errors(spark: SparkSession, *, source: str, output: str) -> Dat
             )
         )
 
-    return maintain_table(read_arrivals(spark, source, "web_fetches"), output, summarize, per_hour)
+    arrivals = read_arrivals(spark, source, "web_fetches")
+    return maintain_table(arrivals, output, summarize, per_hour, by_week("date(hour_start)"))

@@ -13,12 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwork.sources.stored import StoredTable
 from shelfwork.sources.tables import SCHEMAS
-from shelfwork.sources.workspace import no_rows
+from shelfwork.sources.workspace import materialize, no_rows
 
 Transform = Callable[[DataFrame], DataFrame]
 
 MAX_BYTES_PER_BATCH = 256 * 1024**3
-BATCHES_PER_REWRITE = 16
 
 
 def read_arrivals(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -32,44 +31,39 @@ def append_rows(stream: DataFrame, output: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{output}/rows")
 
 
-def maintain_table(stream: DataFrame, output: str, summarize: Transform, combine: Transform) -> DataFrame:
-    """Merge each new batch into a `MergingTable`, and return that table.
+def maintain_table(
+    stream: DataFrame, output: str, summarize: Transform, combine: Transform, partition_by: str
+) -> DataFrame:
+    """Merge each new batch into the stored table `table` under `output`, and return that table.
 
     `summarize` turns a batch into table rows. It runs as a batch query, so it may aggregate before it joins,
-    and adaptive execution can split its hot keys; a streaming join could do neither.
+    and adaptive execution can split its hot keys; a streaming join could do neither. `combine` reduces new and
+    stored rows to one per key. Only the partitions that a batch touches are rewritten, so `partition_by` has to
+    follow from the key.
     """
     spark = stream.sparkSession
     schema = summarize(no_rows(spark, stream.schema)).schema
-    table = MergingTable(StoredTable(spark, f"{output}/table", schema), combine)
-    _catch_up(stream.writeStream.foreachBatch(lambda batch, number: table.merge(summarize(batch), number)), output)
+    table = StoredTable(spark, f"{output}/table", schema, partition_by=partition_by)
+    for_each_batch(stream, output, lambda batch, number: merge_batch(table, summarize(batch), number, combine))
     return table.read()
 
 
-class MergingTable:
-    """A stored table whose rows can be merged in any order, such as totals or latest versions.
+def merge_batch(table: StoredTable, rows: DataFrame, number: int, combine: Transform) -> None:
+    """Combine a batch's rows with the partitions that they touch, unless the table has that batch."""
+    if not has_batch(table, number):
+        rows = materialize(rows)
+        table.rewrite(rows, lambda stored: combine(stored.unionByName(rows)), label=str(number))
+
+
+def has_batch(table: StoredTable, number: int) -> bool:
+    """Tell whether a batch is being replayed after a stop. Changes are labelled with their batch's number."""
+    latest = table.latest()
+    return latest is not None and int(latest.label) >= number
 
-    `combine` reduces any mix of such rows to one per key. A batch is normally just added to the table and
-    combined on reading, so its cost follows its own size; every so often the table is rewritten combined.
-    """
 
-    def __init__(self, stored: StoredTable, combine: Transform, batches_per_rewrite: int = BATCHES_PER_REWRITE) -> None:
-        self.stored = stored
-        self.combine = combine
-        self.batches_per_rewrite = batches_per_rewrite
-
-    def merge(self, rows: DataFrame, batch_number: int) -> None:
-        """Merge one batch. The table records its number, so a batch replayed after a stop is not counted twice."""
-        changes = self.stored.changes()
-        if changes and int(changes[-1].label) >= batch_number:
-            return
-        if len(changes) < self.batches_per_rewrite:
-            self.stored.append(rows, label=str(batch_number))
-        else:
-            self.stored.replace(self.combine(rows.unionByName(self.stored.read())), label=str(batch_number))
-
-    def read(self) -> DataFrame:
-        """Return one row per key."""
-        return self.combine(self.stored.read())
+def for_each_batch(stream: DataFrame, output: str, store: Callable[[DataFrame, int], None]) -> None:
+    """Call `store` with every unfinished batch and its number."""
+    _catch_up(stream.writeStream.foreachBatch(store), output)
 
 
 def _catch_up(writer: DataStreamWriter, output: str) -> None:

@@ -14,9 +14,10 @@ from shelfwork.functions.money import total_or_zero
 from shelfwork.operators import review
 from shelfwork.operators.dedupe import last_per_key
 from shelfwork.operators.tags import compare_labels, item_tag_sets, merged_fact_totals
-from shelfwork.plans.loading import FACT_KEY
+from shelfwork.plans.loading import FACT_KEY, FACT_PARTITIONS
 from shelfwork.plans.priority import active_clients
 from shelfwork.plans.tags import YEAR_COMPARISON
+from shelfwork.sources.stored import by_hash
 from shelfwork.sources.tables import read_table
 from shelfwork.streaming.runs import maintain_table, read_arrivals
 
@@ -36,7 +37,8 @@ def stream_review_totals(spark: SparkSession, data_dir: str, *, source: str, out
         sold = review.catalog_sales(unreviewed, sales).where(F.col("sale_count") > 0)
         return per_client(sold.withColumnRenamed("sales", "total_sales"))
 
-    return maintain_table(read_arrivals(spark, source, "entry_sales"), output, summarize, per_client)
+    arrivals = read_arrivals(spark, source, "entry_sales")
+    return maintain_table(arrivals, output, summarize, per_client, by_hash("client_id"))
 
 
 def stream_fact_upsert(spark: SparkSession, *, source: str, output: str) -> DataFrame:
@@ -45,7 +47,7 @@ def stream_fact_upsert(spark: SparkSession, *, source: str, output: str) -> Data
     def latest(facts: DataFrame) -> DataFrame:
         return last_per_key(facts.dropna(subset=FACT_KEY), FACT_KEY, ["loaded_at", "sales_1p", "sales_3p"])
 
-    return maintain_table(read_arrivals(spark, source, "weekly_facts"), output, latest, latest)
+    return maintain_table(read_arrivals(spark, source, "weekly_facts"), output, latest, latest, FACT_PARTITIONS)
 
 
 def stream_tag_comparison(
@@ -58,4 +60,5 @@ def stream_tag_comparison(
         output,
         summarize=lambda facts: compare_labels(facts, labels),
         combine=lambda totals: totals.groupBy("tld", "tags", "week_beginning").agg(*merged_fact_totals()),
+        partition_by=FACT_PARTITIONS,
     )

@@ -6,9 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwork.operators import joins, pages
-from shelfwork.plans import loading, loading_sql, priority, tags, wiki
+from shelfwork.operators.running import running_totals
+from shelfwork.plans import harvest, loading, loading_sql, priority, tags, wiki
+from shelfwork.sources.image_store import ImageStore
+from shelfwork.sources.stored import Change, StoredTable
 from shelfwork.sources.tables import read_crawl_list, read_table
-from tests.support import assert_matches_sql, executed_plan, rows, settings
+from shelfwork.streaming.crawl import stream_dedupe_urls
+from tests.odd_tables import TABLES
+from tests.support import assert_matches_sql, executed_plan, rows, settings, write_rows
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_SKEW_LIMITS = {
@@ -56,7 +61,41 @@ def test_a_log_with_enough_splits_is_parsed_once_and_its_markup_never_shuffled(s
     with settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
         plan = executed_plan(wiki.article_images(spark, sample_dir))
     _, below_parsing = plan.split("ArrowEvalPython")
-    assert "Exchange" not in below_parsing and "content" not in below_parsing
+    assert "ShuffleQueryStage" not in below_parsing and "content" not in below_parsing
+    assert "Filter array_contains(wanted" in below_parsing and "LeftAnti" in below_parsing
+    assert "Aggregate" not in plan
+
+
+def test_running_totals_shuffle_their_rows_once_and_split_a_hot_group(spark):
+    hot = spark.range(8000).select(F.lit("hot").alias("name"), "id")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals = running_totals(hot, ["name"], ["id"], F.col("id"), slices=40)
+        row_path, carried_path = executed_plan(totals).split("BroadcastExchange")
+        assert row_path.count("Exchange") == 1 and "partial_count" in carried_path
+        assert max(rows(totals.where("position > 0").select(F.spark_partition_id())).values()) < 3000
+
+
+def test_image_bytes_are_attached_after_the_last_shuffle(spark, odd_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ImageStore, "add", lambda store, images: plans.append(executed_plan(images)))
+    harvest.index_image_manifest(spark, odd_dir)
+    assert "content" in plans[0] and "ShuffleQueryStage" not in plans[0]
+
+
+def test_a_load_parses_its_lines_in_a_single_write(spark, tmp_path, monkeypatch):
+    plans, save = [], Change._save
+    monkeypatch.setattr(Change, "_save", lambda *given: (plans.append(executed_plan(given[1])), save(*given)))
+    (tmp_path / "facts.csv").write_text("header\nA,com,,,\nragged\n")
+    loading.bulk_load_csv(spark, str(tmp_path))
+    assert "".join(plans).count("split(line") == 1
+
+
+def test_urls_are_deduplicated_without_python_or_a_state_store(spark, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(StoredTable, "append", lambda table, urls, label: plans.append(executed_plan(urls)))
+    write_rows(f"{tmp_path}/in/log.parquet", "web_fetches", TABLES["web_fetches"])
+    stream_dedupe_urls(spark, source=f"{tmp_path}/in", output=f"{tmp_path}/out")
+    assert not re.search("Arrow|Python", plans[0]) and not list(tmp_path.rglob("state"))
 
 
 def test_a_csv_line_is_split_once(spark, sample_dir):

@@ -1,17 +1,17 @@
 """Streams end with the batch answer, however their input is split, ordered and interrupted."""
 
+from datetime import date, datetime
+from decimal import Decimal
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from shelfwork.sources.stored import StoredTable
 from shelfwork.streaming import crawl, crawl_sql, sales, sales_sql
-from shelfwork.streaming.runs import MergingTable
 from tests.brute_force_crawl import crawl_of
 from tests.odd_tables import TABLES
-from tests.support import assert_matches_sql, assert_rows, stop, write_rows
+from tests.support import assert_matches_sql, assert_rows, rows, stop, write_rows
 
 
 def deliver(job, folder, table, newest_first=False):
@@ -20,6 +20,8 @@ def deliver(job, folder, table, newest_first=False):
     for number, values in enumerate(deliveries[::-1] if newest_first else deliveries):
         write_rows(f"{folder}/in/{number}.parquet", table, values)
         result = job(source=f"{folder}/in", output=f"{folder}/out")
+        if job.func is not crawl.resume_extraction:
+            assert rows(StoredTable(result.sparkSession, f"{folder}/out/table").read()) == rows(result)
     return result
 
 
@@ -64,18 +66,20 @@ def test_a_url_passes_with_its_first_delivery_only(spark, tmp_path):
 
 
 def test_a_batch_that_was_merged_just_before_a_stop_counts_once(spark, odd_dir, tmp_path, monkeypatch):
-    job, merge = partial(crawl.stream_fetch_errors, spark), MergingTable.merge
+    job, rewrite = partial(crawl.stream_fetch_errors, spark), StoredTable.rewrite
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(MergingTable, "merge", lambda *arguments: stop(merge(*arguments)))
+        patch.setattr(StoredTable, "rewrite", lambda *arguments, label: stop(rewrite(*arguments, label)))
         deliver(job, tmp_path, "web_fetches")
     assert StoredTable(spark, f"{tmp_path}/out/table").exists()
     assert_matches_sql(deliver(job, tmp_path, "web_fetches"), crawl_sql.FETCH_ERRORS, odd_dir)
 
 
-def test_a_merging_table_is_rewritten_before_its_batches_pile_up(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path), "id bigint, n bigint")
-    table = MergingTable(stored, lambda counts: counts.groupBy("id").agg(F.sum("n").alias("n")), batches_per_rewrite=2)
-    for number in (0, 1, 2, 2, 3):
-        table.merge(spark.range(2).withColumn("n", F.col("id") + 1), number)
-        assert len(stored.changes()) <= 2
-    assert_rows(table.read(), [(0, 4), (1, 8)])
+def test_a_delivery_for_one_week_leaves_the_other_weeks_files_alone(spark, tmp_path):
+    files = []
+    for number, days in enumerate([(7, 14, 21), (14,)]):
+        facts = [("A", "de", date(2024, 1, day), Decimal(number), None, datetime(2024, 2, 1 + number)) for day in days]
+        write_rows(f"{tmp_path}/in/{number}.parquet", "weekly_facts", facts)
+        table = sales.stream_fact_upsert(spark, source=f"{tmp_path}/in", output=f"{tmp_path}/out")
+        files.append(set(table.inputFiles()))
+    assert len(files[0] & files[1]) == 2
+    assert_rows(table.selectExpr("day(week_beginning)", "sales_1p"), [(7, 0), (14, 1), (21, 0)])
