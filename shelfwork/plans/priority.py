@@ -6,7 +6,8 @@ later date. Without `output`, a job writes to a new folder in shared working sto
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
 from functools import partial, reduce
@@ -61,14 +62,20 @@ def priority_items(
     run_date: date = RUN_DATE,
     share: Decimal = DEFAULT_SHARE,
     exclude: Sequence[int] | None = None,
+    batch_files: str | None = None,
+    loaded_before: date | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Pick each active client's top share of unreviewed sales and its own items, and export the batch.
 
-    The candidates are saved as the date's extract. Running a date again replaces its extract and batch.
+    The candidates, optionally of the sales `loaded_before` a date, are saved as the run date's extract. Running
+    that date again reuses the extract, so late sales change nothing, and replaces the batch. The items in a folder
+    of old CSV `batch_files` are history too; what cannot be read there is stored under `history_problems`.
     """
     scope = review.scope_clients(active_clients(spark, data_dir), exclude=_clients(spark, exclude))
-    return _run_review(spark, data_dir, scope, run_date, share, output)
+    compute = partial(_candidates, spark, data_dir, review.require_clients(scope), loaded_before)
+    archive = _archive(spark, output, _scope_name("active", exclude) if exclude else None)
+    return _run_review(archive, data_dir, compute, run_date, share, batch_files)
 
 
 def priority_items_scoped(
@@ -80,17 +87,21 @@ def priority_items_scoped(
     marketplace: str = "com",
     run_date: date = RUN_DATE,
     share: Decimal = DEFAULT_SHARE,
+    batch_files: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Run the review for chosen clients, whatever the roster says about them.
 
-    `only` defaults to all accounts of `marketplace`, and `exclude` to the internal accounts.
+    `only` defaults to all accounts of `marketplace`, and `exclude` to the internal accounts. Each choice of
+    clients has its own extract and batch per date.
     """
     accounts = read_table(spark, data_dir, "client_accounts").withColumnRenamed("id", "client_id")
     chosen = accounts.where(F.col("tld") == marketplace) if only is None else _clients(spark, only)
     excluded = accounts.where(F.col("internal_client") == 1) if exclude is None else _clients(spark, exclude)
     scope = review.scope_clients(chosen.select("client_id"), exclude=excluded)
-    return _run_review(spark, data_dir, scope, run_date, share, output)
+    compute = partial(_candidates, spark, data_dir, review.require_clients(scope))
+    name = _scope_name(marketplace if only is None else only, "internal" if exclude is None else exclude)
+    return _run_review(_archive(spark, output, name), data_dir, compute, run_date, share, batch_files)
 
 
 def priority_items_from_extract(
@@ -102,18 +113,20 @@ def priority_items_from_extract(
     exclude: Sequence[int] | None = None,
     run_date: date = RUN_DATE,
     share: Decimal = DEFAULT_SHARE,
+    batch_files: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Pick from a saved, possibly hand-edited CSV or Parquet extract instead of the catalog and its sales.
 
     Whoever edited the extract has chosen its clients and statuses, so the roster does not apply.
     """
-    archive = _archive(spark, output)
+    is_scoped = only is not None or exclude is not None
+    archive = _archive(spark, output, _scope_name(only or "extract", exclude or ()) if is_scoped else None)
     candidates, unusable = read_extract(spark, extract)
-    if only is not None or exclude is not None:
+    if is_scoped:
         scoped = review.scope_clients(candidates, _clients(spark, only), _clients(spark, exclude))
         candidates = review.require_clients(scoped)
-    picks = review.pick_items(candidates, _history(spark, data_dir, archive, run_date), share)
+    picks = review.pick_items(candidates, _history(spark, data_dir, archive, run_date, batch_files), share)
     archive.unusable_lines.on(run_date).replace(unusable)
     return archive.export(picks, run_date, share)
 
@@ -139,19 +152,17 @@ def priority_monthly_runs(
 
 
 def snapshot_or_compute(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    loaded_before: date | None = None,
+    output: str | None = None,
 ) -> DataFrame:
-    """Ask for a date's extract as of that date and again as of today, to show that late sales leave it alone.
-
-    `call_no` tells the two answers apart, and `reused` whether each came from the saved extract.
-    """
-    archive = _archive(spark, output)
-    answers = []
-    for call_no, loaded_before in enumerate((run_date, None), start=1):
-        compute = partial(review_candidates, spark, data_dir, loaded_before=loaded_before)
-        extract, reused = archive.extract_or_compute(run_date, compute)
-        answers.append(extract.select(F.lit(call_no).alias("call_no"), "*", F.lit(reused).alias("reused")))
-    return reduce(DataFrame.unionByName, answers)
+    """Return a date's saved extract, computing and saving it first if there is none; `reused` tells which."""
+    compute = partial(review_candidates, spark, data_dir, loaded_before=loaded_before)
+    extract, reused = _archive(spark, output).extract_or_compute(run_date, compute)
+    return extract.withColumn("reused", F.lit(reused))
 
 
 def union_history(spark: SparkSession, data_dir: str, *, batch_files: str, output: str | None = None) -> DataFrame:
@@ -200,14 +211,17 @@ def scan_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_review(
-    spark: SparkSession, data_dir: str, scope: DataFrame, run_date: date, share: Decimal, output: str | None
+    archive: ReviewArchive,
+    data_dir: str,
+    compute: Callable[[], DataFrame],
+    run_date: date,
+    share: Decimal,
+    batch_files: str | None,
 ) -> DataFrame:
     share = as_share(share)
-    candidates = _candidates(spark, data_dir, review.require_clients(scope))
-    archive = _archive(spark, output)
-    extract = archive.extracts.on(run_date).replace(candidates)
-    picks = review.pick_items(extract, _history(spark, data_dir, archive, run_date), share)
-    return archive.export(picks, run_date, share)
+    extract, _ = archive.extract_or_compute(run_date, compute)
+    history = _history(archive.spark, data_dir, archive, run_date, batch_files)
+    return archive.export(review.pick_items(extract, history, share), run_date, share)
 
 
 def _candidates(spark: SparkSession, data_dir: str, scope: DataFrame, loaded_before: date | None = None) -> DataFrame:
@@ -217,12 +231,25 @@ def _candidates(spark: SparkSession, data_dir: str, scope: DataFrame, loaded_bef
     return review.review_candidates(read_table(spark, data_dir, "catalog_entries"), sales, scope)
 
 
-def _history(spark: SparkSession, data_dir: str, archive: ReviewArchive, run_date: date) -> DataFrame:
-    return review.union_history([read_table(spark, data_dir, "pick_history"), *archive.batches_before(run_date)])
+def _history(
+    spark: SparkSession, data_dir: str, archive: ReviewArchive, run_date: date, batch_files: str | None = None
+) -> DataFrame:
+    batches = [read_table(spark, data_dir, "pick_history"), *archive.batches_before(run_date)]
+    if batch_files:
+        picks, problems = read_batch_files(spark, batch_files)
+        archive.history_problems.on(run_date).replace(problems)
+        batches.append(picks)
+    return review.union_history(batches)
+
+
+def _archive(spark: SparkSession, output: str | None, scope: str | None = None) -> ReviewArchive:
+    return ReviewArchive(spark, output or new_folder(spark, "review"), scope)
 
 
-def _archive(spark: SparkSession, output: str | None) -> ReviewArchive:
-    return ReviewArchive(spark, output or new_folder(spark, "review"))
+def _scope_name(chosen: str | Sequence[int], excluded: str | Sequence[int]) -> str:
+    """Name a choice of clients, each side given as ids or as the name of a rule."""
+    sides = [side if isinstance(side, str) else sorted(set(side)) for side in (chosen, excluded)]
+    return hashlib.sha256(repr(sides).encode()).hexdigest()[:16]
 
 
 def _clients(spark: SparkSession, ids: Sequence[int] | None) -> DataFrame | None:

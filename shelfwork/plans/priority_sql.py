@@ -81,11 +81,6 @@ PRIORITY_MONTHLY_RUNS = f"""
     UNION ALL SELECT DATE '2025-02-01', * FROM february
 """
 
-SNAPSHOT_OR_COMPUTE = f"""
-    WITH saved AS ({candidates(loaded_before="2025-01-06")})
-    SELECT 1 AS call_no, *, false AS reused FROM saved UNION ALL SELECT 2, *, true FROM saved
-"""
-
 RANK_CLIENTS = f"""
     SELECT client_id, sum(total_sales)::DECIMAL(28, 2) AS potential_sales, count(*) AS item_count,
            row_number() OVER (

@@ -16,6 +16,7 @@ from shelfwork.functions.logic import all_of
 from shelfwork.functions.money import TOTAL, as_share
 from shelfwork.operators import records
 from shelfwork.operators.review import CANDIDATE_COLUMNS, PICK_KEY
+from shelfwork.sources import folders
 from shelfwork.sources.stored import REPLACE, DatedTables, StoredTable
 from shelfwork.sources.tables import SCHEMAS
 from shelfwork.sources.text_files import read_lines
@@ -74,12 +75,19 @@ def read_batch_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
 
 
 class ReviewArchive:
-    """The folder that review runs share, with one extract and one exported batch per run date."""
+    """The folder that review runs share, with one extract and one exported batch per run date.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.extracts = DatedTables(spark, f"{folder}/extracts", EXTRACT_SCHEMA)
-        self.batches = DatedTables(spark, f"{folder}/batches", BATCH_SCHEMA)
-        self.unusable_lines = DatedTables(spark, f"{folder}/unusable_lines", records.REJECTED_SCHEMA)
+    Runs for chosen clients keep theirs apart, under the name of their `scope`, and never replace a full run's.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, scope: str | None = None) -> None:
+        self.spark = spark
+        self.folder = folder
+        own = f"{folder}/scopes/{scope}" if scope else folder
+        self.extracts = DatedTables(spark, f"{own}/extracts", EXTRACT_SCHEMA)
+        self.batches = DatedTables(spark, f"{own}/batches", BATCH_SCHEMA)
+        self.unusable_lines = DatedTables(spark, f"{own}/unusable_lines", records.REJECTED_SCHEMA)
+        self.history_problems = DatedTables(spark, f"{own}/history_problems", records.REJECTED_SCHEMA)
 
     def extract_or_compute(self, run_date: date, compute: Callable[[], DataFrame]) -> tuple[DataFrame, bool]:
         """Return the date's extract and whether it was already there. A half-written one is computed again."""
@@ -89,7 +97,7 @@ class ReviewArchive:
         try:
             extract.verify()
         except Exception as error:
-            raise CorruptExtractError(f"the extract in {extract.folder} cannot be read") from error
+            raise CorruptExtractError(f"the extract in {extract.folder} is incomplete or damaged") from error
         return extract.read(), True
 
     def export(self, picks: DataFrame, run_date: date, share: Decimal) -> DataFrame:
@@ -110,8 +118,10 @@ class ReviewArchive:
         return self.batches.on(run_date).read_part("picks", PICKS_SCHEMA)
 
     def batches_before(self, run_date: date) -> list[DataFrame]:
-        """Return the batches that are history on this date. Its own batch is not, so reruns pick the same."""
-        return [table.read() for table in self.batches.before(run_date)]
+        """Return all scopes' batches that are history on this date. Its own are not, so reruns pick the same."""
+        scopes = [None, *folders.list_names(self.spark, f"{self.folder}/scopes")]
+        archives = (ReviewArchive(self.spark, self.folder, scope) for scope in scopes)
+        return [table.read() for archive in archives for table in archive.batches.before(run_date)]
 
 
 class Worklist:

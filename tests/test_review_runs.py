@@ -1,6 +1,7 @@
 """What review runs store, and how they behave when they are repeated or stopped."""
 
 import logging
+import shutil
 from datetime import date
 from decimal import Decimal
 
@@ -12,7 +13,7 @@ from shelfwork.sources.review_files import EXTRACT_SCHEMA, CorruptExtractError,
 from shelfwork.sources.stored import REPLACE, StoredTable
 from shelfwork.sources.tables import read_table
 from tests.odd_tables import sale
-from tests.support import Stop, assert_rows, rows, stop, write_tables
+from tests.support import Stop, assert_rows, rows, stop, write_rows, write_tables
 
 DAY, NEXT_DAY = date(2025, 3, 3), date(2025, 3, 4)
 
@@ -44,6 +45,33 @@ def test_a_rerun_replaces_its_batch_and_a_later_run_excludes_it(spark, shop, tmp
     assert_rows(priority.priority_items(spark, shop, run_date=NEXT_DAY, output=output).select("asin"), ["b", "c"])
 
 
+def test_a_rerun_ignores_late_sales_and_scoped_runs_but_heeds_old_batch_files(spark, shop, tmp_path):
+    run = {"run_date": DAY, "output": f"{tmp_path}/archive"}
+    archive, tables = ReviewArchive(spark, run["output"]), shutil.copytree(shop, tmp_path / "tables")
+    first = rows(priority.priority_items(spark, shop, **run))
+    write_rows(tables / "entry_sales.parquet", "entry_sales", [sale(3, "1000"), sale(0, "900")])
+
+    assert_rows(priority.priority_items_scoped(spark, str(tables), only=[1], **run).select("asin"), ["d"])
+    assert rows(archive.picks(DAY)) == first == rows(priority.priority_items(spark, str(tables), **run))
+    assert len(archive.batches_before(NEXT_DAY)) == 2
+
+    (tmp_path / "old").mkdir()
+    (tmp_path / "old/good.csv").write_text("asin,client_id\na,1\n")
+    (tmp_path / "old/keyless.csv").write_text("asin\nb\n")
+    assert_rows(priority.priority_items(spark, shop, batch_files=f"{tmp_path}/old", **run).select("asin"), ["b", "c"])
+    assert_rows(archive.history_problems.on(DAY).read(), [("keyless.csv", 1, "asin", "no_key_column")])
+
+
+def test_an_extract_that_lost_a_file_fails(spark, shop, tmp_path):
+    run = {"run_date": DAY, "output": str(tmp_path)}
+    extract = spark.createDataFrame([(number, "", "", None) for number in range(100)], EXTRACT_SCHEMA)
+    ReviewArchive(spark, str(tmp_path)).extract_or_compute(DAY, lambda: extract.repartition(4))
+    assert priority.snapshot_or_compute(spark, shop, **run).where("reused").count() == 100
+    next(tmp_path.rglob("*.parquet")).unlink()
+    with pytest.raises(CorruptExtractError):
+        priority.snapshot_or_compute(spark, shop, **run)
+
+
 def test_lists_that_leave_no_client_fail_before_anything_is_written(spark, shop, tmp_path):
     with pytest.raises(EmptyScopeError):
         priority.priority_items_scoped(spark, shop, only=[1], exclude=[1], output=str(tmp_path))
