@@ -48,6 +48,11 @@ def tag_comparison(
     return tagging.compare_labels(facts, labels).drop("tld")
 
 
+def tag_comparison_per_tag(spark: SparkSession, data_dir: str, *, request: TagRequest = YEAR_COMPARISON) -> DataFrame:
+    """Compare weekly sales between the request's single tags; a fact counts under each of its item's tags."""
+    return tag_comparison(spark, data_dir, request=request, per_tag=True).withColumnRenamed("tags", "tag")
+
+
 def weekly_slice(
     spark: SparkSession,
     data_dir: str,

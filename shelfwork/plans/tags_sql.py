@@ -30,6 +30,14 @@ TAG_COMPARISON = f"""
     GROUP BY tags, week_beginning
 """
 
+TAG_COMPARISON_PER_TAG = f"""
+    SELECT tag, week_beginning, {FACT_TOTALS}
+    FROM weekly_facts JOIN (SELECT DISTINCT asin, tld, tag FROM item_tags) USING (asin, tld)
+    WHERE tld = 'com' AND tag IN ('organic', 'bundle', 'premium')
+      AND week_beginning BETWEEN '2024-01-07' AND '2024-12-29'
+    GROUP BY tag, week_beginning
+"""
+
 WEEKLY_SLICE = """
     SELECT * FROM weekly_facts
     WHERE tld = 'com' AND week_beginning BETWEEN '2024-07-07' AND '2024-09-29'

@@ -39,7 +39,6 @@ STATEMENTS = {
     loading.conform_to_table: loading_sql.CONFORM_TO_TABLE,
     loading.insert_keep_existing: loading_sql.INSERT_KEEP_EXISTING,
     loading.insert_rows: loading_sql.INSERT_ROWS,
-    loading.publish_facts: loading_sql.PUBLISHED_FACTS,
     loading.rewrite_table: loading_sql.WORKING_CATALOG,
     loading.scan_jdbc: loading_sql.CLIENT_CATALOG_ROWS,
     loading.upsert_overwrite: loading_sql.UPSERT_OVERWRITE,
@@ -54,7 +53,6 @@ STATEMENTS = {
     priority.rank_clients: priority_sql.RANK_CLIENTS,
     priority.review_candidates: priority_sql.REVIEW_CANDIDATES,
     priority.scan_records: priority_sql.SCAN_RECORDS,
-    priority.snapshot_or_compute: priority_sql.SNAPSHOT_OR_COMPUTE,
     review_reports.fallback_review_items: review_reports_sql.FALLBACK_REVIEW_ITEMS,
     review_reports.picks_by_tag: review_reports_sql.PICKS_BY_TAG,
     review_reports.review_backlog: review_reports_sql.REVIEW_BACKLOG,
@@ -67,6 +65,7 @@ STATEMENTS = {
     tags.item_tag_sets: tags_sql.ITEM_TAG_SETS,
     tags.items_with_all_tags: tags_sql.ITEMS_WITH_ALL_TAGS,
     tags.tag_comparison: tags_sql.TAG_COMPARISON,
+    tags.tag_comparison_per_tag: tags_sql.TAG_COMPARISON_PER_TAG,
     tags.tag_sales_by_week: tags_sql.TAG_SALES_BY_WEEK,
     tags.tag_vocabulary: tags_sql.TAG_VOCABULARY,
     tags.validate_requests: tags_sql.VALIDATE_REQUESTS,
