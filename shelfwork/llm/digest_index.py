@@ -79,4 +79,5 @@ class DigestIndex:
 
         decided = groups.repartition(self.buckets, DIGEST).join(self.read().hint("merge"), DIGEST)
         kept = (F.col("row_no") == F.col("best.row_no")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
-        return lookup_join(rows, decided, [DIGEST]).select("doc_id", "keep_id", "group_size", kept.alias("kept"), DIGEST)
+        verdicts = lookup_join(rows, decided, [DIGEST]).withColumn("kept", kept)
+        return verdicts.select("doc_id", "keep_id", "group_size", "kept", DIGEST)

@@ -77,8 +77,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     def crc32(pieces: pa.Array) -> pa.Array:
         return pa.array([zlib.crc32(ids.astype("<u4")) for ids in pieces.to_numpy(zero_copy_only=False)], pa.int64())
 
-    pieces = token_pieces(_documents(spark, data_dir))
-    return pack_pieces(pieces.select("doc_id", "start", "length", crc32("ids").alias("ids_crc32"), "doc_tokens"), WINDOW)
+    pieces = token_pieces(_documents(spark, data_dir)).withColumn("ids_crc32", crc32("ids"))
+    return pack_pieces(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"), WINDOW)
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def pack_pieces(pieces: DataFrame, window: int, seed: int = 0) -> DataFrame:
     equal length are dealt in a seeded order that does not depend on partitioning. No pieces give no sequences.
     """
     # The pieces are stored before use, which also freezes their numbers.
-    stored = materialize_as_table(pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("id")))
+    stored = materialize_as_table(pieces.select(F.struct("*"), F.monotonically_increasing_id()).toDF("row", "id"))
     draw = F.xxhash64(F.lit(seed), "row.doc_id", "row.start").alias("draw")
     narrow = stored.select("id", F.col("row.length").cast("long").alias("length"), draw)
 

@@ -15,6 +15,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from shelfwork.functions.logic import count_not_above
 from shelfwork.llm.corpus import uniform, unwrap, whole_text
 from shelfwork.sources.workspace import materialize_as_table
 
@@ -117,14 +118,7 @@ def _places(ranges: Sequence[Row], count: int, shards: int) -> list[tuple[int, i
 
 
 def _range_of(splitters: Sequence[Point]) -> Column:
-    """Count the splitters at or below `point`, by binary search."""
-    table = _constant(splitters, "key bigint, tie bigint")
-    strides = F.array(*(F.lit(2**bit) for bit in range(len(splitters).bit_length(), -1, -1)))
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(table, passed + stride - 1) <= F.col("point"), passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    return count_not_above(_constant(splitters, "key bigint, tie bigint"), len(splitters), F.col("point"))
 
 
 def _constant(values: Sequence[tuple], fields: str) -> Column:

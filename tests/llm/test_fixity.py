@@ -4,6 +4,7 @@ import gzip
 import io
 import shutil
 from datetime import datetime
+from itertools import groupby
 
 import pytest
 from hypothesis import given, settings
@@ -34,7 +35,8 @@ def test_every_page_can_be_read_back_at_its_offset(spark, archived):
     markup = {page_id: (html or "").encode() for page_id, _, html in PAGES}
     assert len(index) == len(PAGES)
     for file, offset, length, page_id in index:
-        header, _, block = gzip.decompress((folder / file).read_bytes()[offset : offset + length]).partition(b"\r\n\r\n")
+        record = gzip.decompress((folder / file).read_bytes()[offset : offset + length])
+        header, _, block = record.partition(b"\r\n\r\n")
         assert block == markup[page_id] + b"\r\n\r\n" and header.endswith(b"Content-Length: %d" % (len(block) - 4))
         assert header.startswith(b"WARC/1.1\r\n") and b"\r\nX:" not in header
     assert_rows(tree.records.select("file", "offset", "length"), [record[:3] for record in index])
@@ -45,7 +47,7 @@ def test_every_page_can_be_read_back_at_its_offset(spark, archived):
 def test_the_audit_names_exactly_the_damaged_records(spark, archived, tmp_path):
     folder, index, tree = archived
     replica = shutil.copytree(folder, tmp_path / "replica")
-    first, second, third = ([record for record in index if record.file == name] for name in sorted({r.file for r in index}))
+    first, second, third = (list(records) for _, records in groupby(index, key=lambda record: record.file))
     content = bytearray((replica / first[0].file).read_bytes())
     content[first[3].offset + 200] ^= 1
     content[first[50].offset + 4] ^= 1

@@ -62,7 +62,8 @@ def test_classes_and_links_equal_brute_force(spark, small_blocks):
 
 def test_one_row_of_each_class_stays(spark, small_blocks):
     firsts = {min(members, key=lambda row: (row[0] is not None, row[0])) for _, members, _ in brute_force(corpus())}
-    assert_rows(join.drop_near_duplicates(frame(spark, corpus())), [(*row, *["mine"] * len(CLASHING)) for row in firsts])
+    kept = join.drop_near_duplicates(frame(spark, corpus()))
+    assert_rows(kept, [(*row, *["mine"] * len(CLASHING)) for row in firsts])
 
 
 def test_no_documents(spark):

@@ -27,6 +27,10 @@ def plain_pieces(values, window, name=TOKENIZER):
             yield doc_id, start, len(ids), tuple(ids[start : start + window])
 
 
+def contents(pieces):
+    return Counter((piece.doc_id, piece.start, piece.doc_tokens, tuple(piece.ids)) for piece in pieces)
+
+
 def sequence_lengths(pieces):
     filled = defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
@@ -50,7 +54,7 @@ def test_odd_rows_round_trip_through_sequences(spark):
     pieces = cut_documents(frame(spark, values), tokenizer_file(TOKENIZER), END_ID, 300, by_word=True)
     packed = pack_pieces(pieces.withColumns({name: F.lit("mine") for name in ("id", "row", "offset")}), 300)
     placed = packed.collect()
-    assert Counter((p.doc_id, p.start, p.doc_tokens, tuple(p.ids)) for p in placed) == Counter(plain_pieces(values, 300))
+    assert contents(placed) == Counter(plain_pieces(values, 300))
     assert max(sequence_lengths(placed)) <= 300 and placed[0].id == placed[0].row == "mine"
 
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed, 300, -1).collect()}
@@ -60,8 +64,7 @@ def test_odd_rows_round_trip_through_sequences(spark):
 
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(spark):
     pieces = cut_documents(frame(spark, ODD_ROWS), tokenizer_file("byte_bpe_50k.json"), END_ID, 5000).collect()
-    expected = plain_pieces(ODD_ROWS, 5000, "byte_bpe_50k.json")
-    assert Counter((p.doc_id, p.start, p.doc_tokens, tuple(p.ids)) for p in pieces) == Counter(expected)
+    assert contents(pieces) == Counter(plain_pieces(ODD_ROWS, 5000, "byte_bpe_50k.json"))
 
 
 def test_no_pieces_and_pieces_that_cannot_fit(spark):

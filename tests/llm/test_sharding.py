@@ -27,7 +27,7 @@ def test_the_manifest_needs_no_python(spark, sample_dir):
 
 
 def test_a_hot_key_is_subdivided_and_shards_are_ranges(spark):
-    rows = spark.range(30_000).withColumn("name", F.when(F.col("id") % 3 == 0, 5000).otherwise(F.floor(F.col("id") / 3)))
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 5000, id div 3) AS name")
     placed = range_shards(rows, 12, F.col("name"), F.col("id"), F.col("id") % 100 + 1).collect()
     assert_even_and_gapless(placed, 12)
     ordered = sorted(placed, key=lambda row: (row.shard, row.slot))
