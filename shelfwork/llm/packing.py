@@ -1,7 +1,7 @@
 """Packing pieces of documents into training sequences with little padding.
 
 Spark counts the pieces' lengths, `packing_plan` turns that histogram into a plan of bounded size, and every piece
-finds its sequence from its own rank. Token ids move only once, to meet their place.
+finds its sequence from its own rank. Token ids move at most once, to meet their place.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.llm.corpus import unwrap
 from shelfwork.llm.packing_plan import plan_packing
+from shelfwork.operators.joins import broadcast_if_small
 from shelfwork.operators.running import number_rows
 from shelfwork.sources.workspace import materialize_as_table
 
@@ -41,8 +42,8 @@ def pack_pieces(pieces: DataFrame, window: int, seed: int = 0) -> DataFrame:
 
     ranked = number_rows(narrow, [], ["length", "draw", "id"], "rank").withColumn("sequence_id", sequence_of("rank"))
     filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("rank")))
-    places = ranked.select("id", "sequence_id", (filled - F.col("length")).alias("offset"))
-    return unwrap(stored.join(places, "id"), pieces, "sequence_id", "offset")
+    places = materialize_as_table(ranked.select("id", "sequence_id", (filled - F.col("length")).alias("offset")))
+    return unwrap(stored.join(broadcast_if_small(places), "id"), pieces, "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, window: int, padding_id: int) -> DataFrame:
