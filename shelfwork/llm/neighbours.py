@@ -88,16 +88,17 @@ def nearest_neighbours(
     if k < 1:
         raise ValueError("k is at least 1")
     usable = _usable(queries, len(index.rotation)).groupBy(F.col("vec_id").alias("query_id"))
-    asked = materialize_as_table(usable.agg(F.max("embedding").alias("embedding")))
+    home = _nearest_lists(index.centroids, F.lit(1))
+    asked = materialize_as_table(usable.agg(F.max("embedding").alias("embedding")).withColumn("home", home))
     probe = partial(_probe, index, max(math.ceil(asked.count() / BATCH_QUERIES), 1), k, significance)
 
     unbounded = asked.withColumn("radius", F.lit(math.inf))
-    first = materialize_as_table(_best(probe(unbounded, _nearest_lists(index.centroids, F.lit(1))), k))
+    first = materialize_as_table(_best(probe(unbounded, F.col("home")), k))
     radii = first.where(F.col("rank") == k).select("query_id", (2 - 2 * F.col("score")).alias("radius"))
 
     lists, enough = len(index.centroids), int(np.searchsorted(index.reach, recall)) + 1
     wanted = F.when(F.col("radius") < math.inf, enough if recall < 1 else lists).otherwise(lists)
-    further = F.slice(_nearest_lists(index.centroids, wanted), 2, lists)
+    further = F.array_except(_nearest_lists(index.centroids, wanted), "home")
     others = probe(asked.join(radii, "query_id", "left").fillna({"radius": math.inf}), further)
     return _best(first.drop("rank").unionByName(others), k)
 
