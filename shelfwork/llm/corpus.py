@@ -30,9 +30,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the declared columns of a corpus table."""
+    """Read the declared columns of a corpus table. One whose splits would leave most cores idle is dealt over all."""
     columns = [field.split()[0] for field in SCHEMAS[name].split(", ")]
-    return spark.read.parquet(table_path(data_dir, name)).select(*columns)
+    table, cores = spark.read.parquet(table_path(data_dir, name)).select(columns), spark.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() > cores / 2 else table.repartition(cores, columns[0])
 
 
 def whole_text() -> Column:
