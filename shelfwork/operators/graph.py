@@ -3,7 +3,7 @@
 Edges are sorted by site and URL and cut into blocks of bounded size, so a huge site, or a node with very many
 edges, simply has more blocks. In each step, every block that was offered something spreads it as far as its own
 edges lead, and what improves at a node of other blocks is offered to those. The number of steps is thus how often
-a way changes blocks, not how long it is, and a step shuffles only the blocks that take part in it.
+a way changes blocks, not how long it is, and only the blocks that were offered something take part in one.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from shelfwork.functions import graph_blocks
 from shelfwork.functions.graph_blocks import adjacency, shortest_ways, united_sets
 from shelfwork.functions.logic import all_of
 from shelfwork.functions.urls import host
-from shelfwork.operators.joins import lookup_join
+from shelfwork.operators.joins import broadcast_if_small, lookup_join
 from shelfwork.sources.workspace import materialize, materialize_as_table
 
 BLOCK_EDGES = 50_000
@@ -41,9 +41,9 @@ def reachable(starts: DataFrame, edges: DataFrame, block_edges: int = BLOCK_EDGE
 
     The depth is the fewest steps, 0 for a start.
     """
-    seeds = materialize(starts.select("origin", "node", F.lit(0).alias("value")).dropna())
+    seeds = starts.select("origin", "node", F.lit(0).alias("value")).dropna()
     found = _spread(seeds, edges.select("src", "dst").dropna(), shortest_ways, block_edges)
-    return found.select(*seeds.columns).union(seeds).groupBy("origin", "node").agg(F.min("value").alias("depth"))
+    return found.groupBy("origin", "node").agg(F.min("value").alias("depth"))
 
 
 def count_leaves(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
@@ -63,7 +63,7 @@ def count_leaves(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
 
     # An edge to itself gives every source a block in which all that reaches it comes together.
     upwards = edges.where("NOT to_leaf").select("dst", "src").union(edges.select("src", "src").distinct())
-    found = _spread(seeds, upwards.toDF("src", "dst"), united_sets, block_edges)
+    found = _spread(seeds, upwards.toDF("src", "dst"), united_sets, block_edges).dropna(subset="block")
     sets = found.groupBy("node", "origin").agg(F.min("cost").alias("cost"), F.count("value.own").alias("returned"))
     leaves = F.sum(F.when(F.col("origin").startswith("true"), -F.col("cost")).otherwise(0))
     return sets.groupBy("node").agg(leaves.alias("leaves"), (F.sum("returned") > 0).alias("on_cycle"))
@@ -81,30 +81,34 @@ def _in_blocks(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
 def _spread(seeds: DataFrame, edges: DataFrame, settle: Callable, block_edges: int) -> DataFrame:
     """Spread (origin, node, value) along the edges with a function of `graph_blocks`, until no cost falls any more.
 
-    Returns all that any block found in any step. Each step is stored, so a lost executor costs at most that step.
+    Returns all that any block found in any step, and without a block the seeds that have no edges. Each step is
+    stored, so a lost executor costs at most that step.
     """
     edges = _in_blocks(edges, ["src", "dst"], block_edges)
     homes = edges.select(F.col("src").alias("node"), "block").distinct()
     spans = edges.groupBy(F.col("src").alias("dst")).agg(F.min("block").alias("first"), F.max("block").alias("last"))
     is_exit = (F.col("first") != F.col("block")) | (F.col("last") != F.col("block"))
-    edges = materialize(lookup_join(edges, spans, ["dst"], "left").select("block", "src", "dst", is_exit.alias("exit")))
+    edges = lookup_join(edges, spans, ["dst"], "left").select("block", "src", "dst", is_exit.alias("exit"))
 
-    offers = news = materialize(lookup_join(seeds, homes, ["node"]))
+    seeds = materialize(lookup_join(seeds, homes, ["node"], "left"))
+    offers = seeds.dropna(subset="block")
     found = latest = materialize_as_table(_settle_blocks(offers, edges, settle))
     earlier, steps = found.limit(0), 0
     same_place = all_of(F.col(f"new.{name}") == F.col(f"old.{name}") for name in ("origin", "node", "block"))
     no_better = same_place & (F.col("new.cost") >= F.col("old.cost"))
     while not latest.where("exit").isEmpty():
+        edges = edges if steps else materialize(edges)
         improved = latest.where("exit").alias("new").join(earlier.where("exit").alias("old"), no_better, "left_anti")
         sent = lookup_join(improved.withColumnRenamed("block", "sender"), homes, ["node"]).where("sender != block")
-        news = materialize_as_table(sent.select(*news.columns))
+        news = materialize_as_table(sent.select(*offers.columns))
         offers, earlier, steps = offers.union(news), found, steps + 1
         if steps % _STEPS_PER_MERGE == 0:
             offers, earlier = materialize_as_table(offers), materialize_as_table(earlier)
         active = lookup_join(offers, news.select("block", "origin").distinct(), ["block", "origin"], "left_semi")
-        latest = materialize_as_table(_settle_blocks(active, edges, settle))
+        busy = edges.join(broadcast_if_small(news.select("block").distinct()), "block", "left_semi")
+        latest = materialize_as_table(_settle_blocks(active, busy, settle))
         found = earlier.union(latest)
-    return found
+    return found.unionByName(seeds.where(F.col("block").isNull()), allowMissingColumns=True)
 
 
 def _settle_blocks(offers: DataFrame, edges: DataFrame, settle: Callable) -> DataFrame:
