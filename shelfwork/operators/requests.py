@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.text import parse_date
 from shelfwork.operators.clients import MARKETPLACES
-from shelfwork.operators.joins import drop_listed, lookup_join
+from shelfwork.operators.joins import broadcast_if_small, drop_listed, lookup_join
 from shelfwork.operators.tags import ITEM, distinct_tags, facts_between, item_weeks, merged_fact_totals
+from shelfwork.sources.workspace import materialize
 
 _FIRST_UNIX_DAY = (date.min - date(1970, 1, 1)).days
 
@@ -101,10 +102,10 @@ def answer(requests: DataFrame, item_tags: DataFrame, facts: DataFrame) -> DataF
         parse_date(F.col("wb"), padded=False).alias("last_date"),
         ((F.coalesce("weeks", F.lit(1)).cast("long") - 1) * 7).alias("days_back"),
     )
-    requested = requests.withColumn("tag", F.explode("tags")).drop("tags")
+    # A hot tag multiplies by its requests, so its items should stay spread over all tasks instead of meeting by tag.
+    requested = broadcast_if_small(materialize(requests.withColumn("tag", F.explode("tags")).drop("tags")))
     qualifying = (
-        distinct_tags(item_tags)
-        .join(requested, ["tld", "tag"])
+        lookup_join(distinct_tags(item_tags), requested, ["tld", "tag"])
         .groupBy("request_id", "tags_needed", "last_date", "days_back", *ITEM)
         .count()
         .where(F.col("count") >= F.col("tags_needed"))
