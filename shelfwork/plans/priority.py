@@ -72,10 +72,10 @@ def priority_items(
     that date again reuses the extract, so late sales change nothing, and replaces the batch. The items in a folder
     of old CSV `batch_files` are history too; what cannot be read there is stored under `history_problems`.
     """
-    scope = review.scope_clients(active_clients(spark, data_dir), exclude=_clients(spark, exclude))
-    compute = partial(_candidates, spark, data_dir, review.require_clients(scope), loaded_before)
-    archive = _archive(spark, output, _scope_name("active", exclude) if exclude else None)
-    return _run_review(archive, data_dir, compute, run_date, share, batch_files)
+    excluded = _clients(spark, exclude)
+    review.require_clients(review.scope_clients(active_clients(spark, data_dir), exclude=excluded))
+    compute = partial(review_candidates, spark, data_dir, loaded_before=loaded_before)
+    return _run_review(_archive(spark, output), data_dir, compute, run_date, share, batch_files, excluded)
 
 
 def priority_items_scoped(
@@ -217,11 +217,13 @@ def _run_review(
     run_date: date,
     share: Decimal,
     batch_files: str | None,
+    excluded: DataFrame | None = None,
 ) -> DataFrame:
     share = as_share(share)
     extract, _ = archive.extract_or_compute(run_date, compute)
     history = _history(archive.spark, data_dir, archive, run_date, batch_files)
-    return archive.export(review.pick_items(extract, history, share), run_date, share)
+    picks = review.pick_items(review.scope_clients(extract, exclude=excluded), history, share)
+    return archive.export(picks, run_date, share)
 
 
 def _candidates(spark: SparkSession, data_dir: str, scope: DataFrame, loaded_before: date | None = None) -> DataFrame:

@@ -110,7 +110,7 @@ class ReviewArchive:
             stored = change.write(picks, "picks")
             labels = {"batch_date": F.lit(run_date), "batch_label": F.lit(label)}
             batch = change.write(stored.drop("total_sales").withColumns(labels))
-        log.info("Exported %d items as %r for %s", batch.count(), label, run_date)
+        log.info("Exported %d items as %r for %s to %s", batch.count(), label, run_date, change.path)
         return stored
 
     def picks(self, run_date: date) -> DataFrame:
