@@ -10,7 +10,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from decimal import Decimal
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -59,12 +59,12 @@ _JOB_MODULES = (
 )
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and show or save its result."""
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    """Run one job of the modules, and show or save its result."""
+    options = vars(build_parser(modules).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfwork").setLevel(logging.INFO)
-    job = jobs()[options["job"]]
+    job = jobs(modules)[options["job"]]
     result = job(build_session(options["master"]), **_job_arguments(job, options))
     if options["save"]:
         result.write.parquet(options["save"])
@@ -72,11 +72,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(options["show"], truncate=60)
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
     """Find the public functions that take a session first and return a DataFrame."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -85,7 +85,7 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """Build the parser. A parameter that is a dataclass becomes one option per field."""
     parser = argparse.ArgumentParser(
         prog="shelfwork",
@@ -94,7 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
         fromfile_prefix_chars="@",
     )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter, kind in _parameters(job):
