@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Sequence
+from datetime import date, datetime, time
 from itertools import cycle
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.llm.corpus import read_corpus_table, whole_text
 from shelfwork.llm.digest_index import DigestIndex
+from shelfwork.llm.fixity import MerkleTree, audit
 from shelfwork.llm.jaccard_join import jaccard_join
 from shelfwork.llm.kneser_ney import score_texts, train_model
 from shelfwork.llm.language import fit_languages, identify_language
@@ -21,6 +23,7 @@ from shelfwork.llm.neighbours import build_index, nearest_neighbours
 from shelfwork.llm.packing import pack_pieces
 from shelfwork.llm.sharding import shard_documents
 from shelfwork.llm.tokenization import cut_documents, tokenizer_file
+from shelfwork.llm.warc import write_warc
 from shelfwork.sources.workspace import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -45,6 +48,16 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.withColumn("n_dropped", F.size("dropped_lines"))
 
 
+def archive_pages(spark: SparkSession, data_dir: str, *, output: str, captured_on: date) -> DataFrame:
+    """Write every page to WARC files in a new folder, and list where each record lies."""
+    return write_warc(read_corpus_table(spark, data_dir, "pages"), output, datetime.combine(captured_on, time()))
+
+
+def audit_replica(spark: SparkSession, trusted: str, replica: str) -> DataFrame:
+    """List the records in which one folder of WARC files differs from a trusted one."""
+    return audit(MerkleTree.build(spark, trusted), MerkleTree.build(spark, replica))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words a mix of the corpus's own size takes of each document."""
     return mix_sources(_documents(spark, data_dir), Mix(rotating_weights)).drop("key", "spans")

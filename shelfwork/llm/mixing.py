@@ -3,7 +3,7 @@
 Each source's documents are laid end to end in a seeded order, as a ring cut into blocks. The mix's blocks are
 apportioned to the sources by the Sainte-Laguë method, shard after shard, so every shard has whole-block quotas
 that mirror the weights and rounding errors do not add up. A source then fills its quotas with consecutive blocks
-from a seeded first one, going round again if it is repeated. At most two of its documents are cut.
+from a seeded first one, for several laps if it is repeated. At most two of its documents are cut.
 """
 
 from __future__ import annotations

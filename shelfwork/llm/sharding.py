@@ -2,7 +2,7 @@
 
 Records are ordered by (key, tie). Sampled quantiles cut that order into many more ranges than shards. The ranges
 are measured exactly, overfull ones are sampled and cut again, and consecutive ranges are joined into shards.
-Everything is a DataFrame expression; the driver sees only samples and range totals, which grow with the number
+Everything is a DataFrame expression; only samples and range totals are collected, which grow with the number
 of shards and not with the data.
 """
 

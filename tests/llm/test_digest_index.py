@@ -2,17 +2,19 @@
 
 import duckdb
 
+from shelfwork import cli
+from shelfwork.llm import jobs
 from shelfwork.llm.digest_index import DigestIndex, text_digest
-from shelfwork.llm.jobs import exact_duplicates
 from shelfwork.llm.jobs_sql import EXACT_DUPLICATES
 from tests.llm.corpora import ODD_ROWS, document, frame
 from tests.support import assert_rows, executed_plan
 
 
-def test_the_job_agrees_with_sql(spark, sample_dir):
+def test_the_job_agrees_with_sql_when_run_from_the_command_line(spark, sample_dir, tmp_path):
+    cli.main(["exact_duplicates", sample_dir, "--index", f"{tmp_path}/index", "--save", f"{tmp_path}/found"], [jobs])
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
-        assert_rows(exact_duplicates(spark, sample_dir), connection.execute(EXACT_DUPLICATES).fetchall())
+        assert_rows(spark.read.parquet(f"{tmp_path}/found"), connection.execute(EXACT_DUPLICATES).fetchall())
 
 
 def test_odd_rows(spark, tmp_path):

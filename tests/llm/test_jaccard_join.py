@@ -7,7 +7,8 @@ import pytest
 
 from shelfwork.llm import jaccard_join as join
 from shelfwork.llm.components import connected_components
-from shelfwork.llm.corpus import small_table
+from shelfwork.llm.corpus import read_corpus_table, small_table
+from shelfwork.llm.jobs import similar_documents
 from shelfwork.llm.lsh_forest import Forest, shingle_sets
 from tests.llm.corpora import CLASHING, ODD_ROWS, document, frame, prose, words_of
 from tests.support import assert_rows, settings
@@ -35,9 +36,14 @@ def corpus():
     return [*(document(number, text) for number, text in enumerate(texts)), *ODD_ROWS]
 
 
+def are_similar(own, other):
+    sizes_allow = 5 * min(len(own), len(other)) >= 4 * max(len(own), len(other))
+    return sizes_allow and 9 * len(own & other) >= 4 * (len(own) + len(other))
+
+
 def brute_force(values):
     sets = [shingles(row[1]) for row in values]
-    near = [{n for n, other in enumerate(sets) if 9 * len(own & other) >= 4 * (len(own) + len(other))} for own in sets]
+    near = [{number for number, other in enumerate(sets) if are_similar(own, other)} for own in sets]
     for row, linked in zip(values, near):
         members = set(linked)
         while (grown := set().union(*(near[member] for member in members))) != members:
@@ -52,12 +58,20 @@ def small_blocks(spark, monkeypatch):
         yield
 
 
-def test_classes_and_links_equal_brute_force(spark, small_blocks):
-    expected = [
+def classes_and_links(values):
+    return [
         (row[0], min((member[0] for member in members if member[0] is not None), default=None), len(members), links)
-        for row, members, links in brute_force(corpus())
+        for row, members, links in brute_force(values)
     ]
-    assert_rows(join.jaccard_join(frame(spark, corpus())), expected)
+
+
+def test_classes_and_links_equal_brute_force(spark, small_blocks):
+    assert_rows(join.jaccard_join(frame(spark, corpus())), classes_and_links(corpus()))
+
+
+def test_no_link_of_the_generated_documents_is_lost(spark, sample_dir):
+    documents = read_corpus_table(spark, sample_dir, "documents").collect()
+    assert_rows(similar_documents(spark, sample_dir), classes_and_links(documents))
 
 
 def test_one_row_of_each_class_stays(spark, small_blocks):
