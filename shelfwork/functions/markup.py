@@ -143,7 +143,8 @@ class _Tree:
         self.depths: dict[str, list[int]] = defaultdict(list)
         # For the page and each open cell, the formatting tags that something else ended, innermost first.
         self.interrupted: list[dict[str, dict[str, str]]] = [{}]
-        self.texts: dict[tuple[Element, str], list[str]] = defaultdict(list)
+        # Text that continues a node, as after a stray end tag, is joined to it only at the end.
+        self.continued: dict[tuple[Element, str], list[str]] = defaultdict(list)
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in self.frame:
@@ -171,28 +172,36 @@ class _Tree:
             self._close({tag}, ())
 
     def add_text(self, text: str) -> None:
-        is_content = self.open[-1].tag not in _TABLE_FRAME or bool(text.strip(WHITE_SPACE))
-        if self.interrupted[-1] and is_content:
+        parent = self.open[-1]
+        place = len(parent)
+        if text.strip(WHITE_SPACE) if parent.tag in _TABLE_FRAME else self.interrupted[-1]:
             self._resume_formatting()
-        parent, place = self._insertion_point(is_content)
-        holder = (parent[place - 1], "tail") if place else (parent, "text")
-        self.texts[holder].append(_TEXT_ENTITY.sub(_decode_entity, text) if "&" in text else text)
+            parent, place = self._insertion_point()
+        holder, side = (parent[place - 1], "tail") if place else (parent, "text")
+        text = _TEXT_ENTITY.sub(_decode_entity, text) if "&" in text else text
+        if getattr(holder, side):
+            self.continued[holder, side].append(text)
+        else:
+            setattr(holder, side, text)
 
     def finish(self) -> Element:
-        for (element, side), pieces in self.texts.items():
-            setattr(element, side, "".join(pieces))
+        for (holder, side), pieces in self.continued.items():
+            setattr(holder, side, getattr(holder, side) + "".join(pieces))
         return self.root
 
-    def _insertion_point(self, is_content: bool) -> tuple[Element, int]:
+    def _insertion_point(self) -> tuple[Element, int]:
         """Content that stands in a table but in none of its cells goes before the table."""
-        if is_content and self.open[-1].tag in _TABLE_FRAME and self.depths["table"]:
+        if self.open[-1].tag in _TABLE_FRAME and self.depths["table"]:
             parent = self.open[self.depths["table"][-1] - 1]
             return parent, len(parent) - 1
         return self.open[-1], len(self.open[-1])
 
     def _insert(self, tag: str, attributes: dict[str, str]) -> None:
-        parent, place = self._insertion_point(tag not in _TABLE_CONTENT)
-        parent.insert(place, element := Element(tag, attributes))
+        if self.depths["table"] and tag not in _TABLE_CONTENT:
+            parent, place = self._insertion_point()
+            parent.insert(place, element := Element(tag, attributes))
+        else:
+            element = SubElement(self.open[-1], tag, attributes)
         if tag not in _VOID:
             self.depths[tag].append(len(self.open))
             self.open.append(Element(tag) if tag == "template" else element)
