@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +23,23 @@ def bounded(batches: Iterable[pa.RecordBatch], text_bytes: int = TEXT_BYTES, row
             yield batch.slice(start, stop - start)
 
 
+def releasing(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a task end with `release_memory`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release_memory()
+
+    return run
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would otherwise stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def even_runs(sizes: np.ndarray, most: int, rows: int) -> Iterator[tuple[int, int]]:
     """Cut items into consecutive (start, stop) runs of at most `rows` items and `most` in size, or a single item."""
     bounds, start = offsets_of(sizes), 0

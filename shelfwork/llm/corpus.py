@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfwork.llm.batches import releasing
 from shelfwork.operators.joins import broadcast_if_small
 from shelfwork.sources.tables import table_path
 from shelfwork.sources.workspace import materialize_as_table
@@ -75,7 +76,7 @@ def map_texts(documents: DataFrame, keep: Sequence[str], added: str, task: Calla
     """
     wrapped = documents.select(F.struct(*(f"`{name}`" for name in keep)).alias("row"), "text")
     fields = StructType.fromDDL(added)
-    mapped = wrapped.mapInArrow(task, StructType([wrapped.schema["row"], *fields]))
+    mapped = wrapped.mapInArrow(releasing(task), StructType([wrapped.schema["row"], *fields]))
     return unwrap(mapped, wrapped.select("row.*"), *fields.names)
 
 

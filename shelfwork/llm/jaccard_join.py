@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.llm.batches import combine_hashes, owners, run_starts
+from shelfwork.llm.batches import combine_hashes, owners, release_memory, run_starts
 from shelfwork.llm.components import connected_components
 from shelfwork.llm.corpus import attach
 from shelfwork.llm.lsh_forest import Forest, candidate_edges, shingle_sets, sign_documents
@@ -24,6 +24,7 @@ BLOCK_TEXTS = 800
 BLOCK_SHINGLES = 400_000
 
 _COLUMNS_AT_ONCE = 2048
+_LARGE_TILE_BYTES = 256 * 1024
 
 
 def jaccard_join(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -129,9 +130,9 @@ def _verify(tiles: DataFrame, forest: Forest) -> DataFrame:
 
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
-        shingles, offsets = shingle_sets(tile["text"].combine_chunks(), forest.words)
-        sizes, common = np.diff(offsets), shared_shingles(shingles, offsets)
-        linked = common / (sizes[:, None] + sizes - common) >= forest.threshold
+        linked = _similarities(tile["text"].combine_chunks(), forest.words) >= forest.threshold
+        if tile.nbytes > _LARGE_TILE_BYTES:
+            release_memory()
         linked &= tile["block"].to_numpy()[:, None] == tile["partner"].to_numpy()
         np.fill_diagonal(linked, False)
         found = {"links": linked @ tile["copies"].to_numpy(), "leader": tile["node"].take(_leaders(linked))}
@@ -142,6 +143,12 @@ def _verify(tiles: DataFrame, forest: Forest) -> DataFrame:
     return materialize_as_table(placed.groupBy("component", "low", "high").applyInArrow(compare, schema))
 
 
+def _similarities(texts: pa.Array, width: int) -> np.ndarray:
+    shingles, offsets = shingle_sets(texts, width)
+    sizes, common = np.diff(offsets), shared_shingles(shingles, offsets)
+    return common / (sizes[:, None] + sizes - common)
+
+
 def _leaders(linked: np.ndarray) -> np.ndarray:
     """Label each row of a symmetric matrix of links with the first row of its connected group."""
     leaders = np.full(len(linked), -1)

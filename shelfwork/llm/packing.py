@@ -7,12 +7,12 @@ finds its sequence from its own rank. Token ids move at most once, to meet their
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwork.functions.logic import count_not_above
 from shelfwork.llm.corpus import unwrap
-from shelfwork.llm.packing_plan import plan_packing
+from shelfwork.llm.packing_plan import PackingPlan, plan_packing
 from shelfwork.operators.joins import broadcast_if_small
 from shelfwork.operators.running import number_rows
 from shelfwork.sources.workspace import materialize_as_table
@@ -34,13 +34,9 @@ def pack_pieces(pieces: DataFrame, window: int, seed: int = 0) -> DataFrame:
         if length is None:
             raise ValueError(f"{count} pieces do not have from 1 to {window} tokens")
         histogram[length] = count
-    plan = plan_packing(histogram)
 
-    @F.arrow_udf("bigint")
-    def sequence_of(ranks: pa.Array) -> pa.Array:
-        return pa.array(plan.sequence_of(ranks.to_numpy() - 1))
-
-    ranked = number_rows(narrow, [], ["length", "draw", "id"], "rank").withColumn("sequence_id", sequence_of("rank"))
+    ranked = number_rows(narrow, [], ["length", "draw", "id"], "rank")
+    ranked = _with_sequences(ranked, F.col("rank") - 1, plan_packing(histogram))
     filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("rank")))
     places = materialize_as_table(ranked.select("id", "sequence_id", (filled - F.col("length")).alias("offset")))
     return unwrap(stored.join(broadcast_if_small(places), "id"), pieces, "sequence_id", "offset")
@@ -52,3 +48,14 @@ def assemble_sequences(packed: DataFrame, window: int, padding_id: int) -> DataF
     gathered = packed.groupBy("sequence_id").agg(parts).withColumn("ids", F.flatten("parts.ids"))
     padded = F.concat("ids", F.array_repeat(F.lit(padding_id), window - F.size("ids")))
     return gathered.select("sequence_id", padded.alias("ids"), F.col("parts.offset").alias("offsets"))
+
+
+def _with_sequences(pieces: DataFrame, number: Column, plan: PackingPlan) -> DataFrame:
+    first_piece, first_sequence, per_sequence = (
+        F.from_json(F.lit(str(values.tolist())), "array<bigint>")
+        for values in (plan.first_piece, plan.first_sequence, plan.per_sequence)
+    )
+    run = F.col("run")
+    sequence = first_sequence[run] + F.call_function("div", number - first_piece[run], per_sequence[run])
+    located = pieces.withColumn("run", count_not_above(first_piece, len(plan.first_piece), number) - 1)
+    return located.withColumn("sequence_id", sequence)

@@ -29,11 +29,6 @@ class PackingPlan:
     per_sequence: np.ndarray
     solved_sequences: int
 
-    def sequence_of(self, pieces: np.ndarray) -> np.ndarray:
-        """Return the sequence of each piece number."""
-        run = np.searchsorted(self.first_piece, pieces, side="right") - 1
-        return self.first_sequence[run] + (pieces - self.first_piece[run]) // self.per_sequence[run]
-
 
 def plan_packing(histogram: np.ndarray, grid: int = 256, depth: int = 4) -> PackingPlan:
     """Plan for `histogram[n]` pieces of length n, from 1 to the window, which is the histogram's last index.

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfwork.llm.batches import Words, binary_column, bounded, offsets_of, owners
+from shelfwork.llm.batches import Words, bounded, offsets_of, owners, releasing
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids array<int>"
-CACHED_WORDS = 400_000
+CACHE_BYTES = 10 * 1024**2
 
 _WORDS_PER_CALL = 256
 
@@ -46,7 +46,7 @@ def cut_documents(documents: DataFrame, tokenizer: str, end_id: int, window: int
             ids, offsets = encoder.by_word(batch["text"]) if by_word else encoder.by_text(batch["text"])
             yield _pieces(batch["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, window)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing(cut), PIECES)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, tokens: np.ndarray, window: int) -> pa.RecordBatch:
@@ -66,31 +66,35 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cache: dict[bytes, bytes] = {}
+        # The words met so far, sorted by hash. Arrays take a fifth of the memory that a dictionary would.
+        self.hashes, self.ids = np.zeros(0, np.uint64), pa.array([], pa.large_list(pa.int32()))
 
     def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        strings = ((text or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist())
-        ids = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in strings]
+        ids = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in _strings(texts)]
         return np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(np.array([len(part) for part in ids]))
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts)
-        spellings = words.spellings()
-        encoded = [self.cache.get(word) for word in spellings]
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, self._encode_words([spellings[place] for place in missing])):
-            encoded[place] = ids
-            if len(self.cache) < CACHED_WORDS and len(ids) <= 64:
-                self.cache[spellings[place]] = ids
-        laid_out = pa.array(encoded, pa.large_binary()).take(words.codes)
-        ends = offsets_of(pc.binary_length(laid_out).to_numpy()) // 4
-        return np.frombuffer(laid_out.buffers()[2] or b"", np.int32, ends[-1]), ends[words.offsets]
-
-    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
+        wanted = words.hashes()
+        new = self.hashes.searchsorted(wanted) == self.hashes.searchsorted(wanted, side="right")
+        hashes = np.append(self.hashes, wanted[new])
+        ids = pa.concat_arrays([self.ids, self._encode_words(_strings(words.distinct.filter(new)))])
+        order = hashes.argsort(kind="stable")
+        if ids.nbytes <= CACHE_BYTES:
+            self.hashes, self.ids = hashes[order], ids.take(order)
+        laid_out = ids.take(order[hashes.searchsorted(wanted, sorter=order)][words.codes])
+        return laid_out.flatten().to_numpy(), offsets_of(pc.list_value_length(laid_out).to_numpy())[words.offsets]
+
+    def _encode_words(self, words: Sequence[str]) -> pa.Array:
         ids, lengths = [], []
         for first in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode(errors="replace") for word in words[first : first + _WORDS_PER_CALL]]
+            some = words[first : first + _WORDS_PER_CALL]
             encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += encoding.ids
             lengths += np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).tolist()
-        return binary_column(np.array(ids, np.int32), offsets_of(lengths)).to_numpy(zero_copy_only=False).tolist()
+        return pa.LargeListArray.from_arrays(offsets_of(lengths), np.array(ids, np.int32))
+
+
+def _strings(texts: pa.Array) -> list[str]:
+    encoded = texts.fill_null("").cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return [text.decode(errors="replace") for text in encoded]

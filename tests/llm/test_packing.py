@@ -50,7 +50,8 @@ def test_the_corpus_is_packed_whole_with_little_padding(spark, sample_dir):
 
 
 def test_odd_rows_round_trip_through_sequences(spark):
-    values = [*ODD_ROWS, *(document(n, prose(n, n)) for n in range(60)), document(99, "it's ́a\u0085b ΑΣ  ")]
+    awkward = "It's \u0301a\u0085b ΑΣ J\u030c Größe, x., Ab. <|ENDOFTEXT|>  "
+    values = [*ODD_ROWS, *(document(n, prose(n, n)) for n in range(60)), document(99, awkward)]
     pieces = cut_documents(frame(spark, values), tokenizer_file(TOKENIZER), END_ID, 300, by_word=True)
     packed = pack_pieces(pieces.withColumns({name: F.lit("mine") for name in ("id", "row", "offset")}), 300)
     placed = packed.collect()
@@ -78,7 +79,9 @@ def test_no_pieces_and_pieces_that_cannot_fit(spark):
 def test_a_plan_places_every_piece_within_the_window(counts, grid, depth):
     histogram = np.array([0, *counts])
     lengths = np.repeat(np.arange(len(histogram)), histogram)
-    filled = np.bincount(plan_packing(histogram, grid, depth).sequence_of(np.arange(len(lengths))), lengths)
+    plan, pieces = plan_packing(histogram, grid, depth), np.arange(len(lengths))
+    run = np.searchsorted(plan.first_piece, pieces, side="right") - 1
+    filled = np.bincount(plan.first_sequence[run] + (pieces - plan.first_piece[run]) // plan.per_sequence[run], lengths)
     assert ((filled > 0) & (filled <= len(counts))).all()
 
 
