@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfwork.llm.batches import Words, bounded, offsets_of, owners, releasing
+from shelfwork.llm.batches import Words, binary_column, bounded, offsets_of, owners, releasing
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids array<int>"
-CACHE_BYTES = 10 * 1024**2
+CACHE_BYTES = 16 * 1024**2
 
 _WORDS_PER_CALL = 256
+# No word holds white space, so this can stand between words as a token of its own.
+_WORD_END = "\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -32,17 +34,20 @@ def cut_documents(documents: DataFrame, tokenizer: str, end_id: int, window: int
 
     Returns (doc_id, start, length, doc_tokens, ids). A null or empty text is the end id alone, and null or repeated
     ids and rows pass through. The file `tokenizer` is read where the job is submitted. Set `by_word` for tokenizers
-    that drop white space: each different word is then encoded once, which gives the same ids several times faster.
+    that drop white space, ignore case and keep punctuation apart from letters: each different word is then encoded
+    once per worker, which gives the same ids many times faster.
     """
     if window < 1:
         raise ValueError("a window holds at least one token")
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
+    # A worker keeps a broadcast value from task to task, and so keeps the encoder that it adds to this one.
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer).read_text(encoding="utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = None
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"], by_word)
+        encoder = shared.value["encoder"]
         for batch in bounded(batches, text_bytes=2 * 1024**2):
-            encoder = encoder or _Encoder(definition.value)
             ids, offsets = encoder.by_word(batch["text"]) if by_word else encoder.by_text(batch["text"])
             yield _pieces(batch["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, window)
 
@@ -62,12 +67,14 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, tokens: np.ndarray, window: int)
 class _Encoder:
     """Encodes texts to one flat array of ids and the offsets of the texts in it."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, by_word: bool) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        # The words met so far, sorted by hash. Arrays take a fifth of the memory that a dictionary would.
-        self.hashes, self.ids = np.zeros(0, np.uint64), pa.array([], pa.large_list(pa.int32()))
+        if by_word:
+            self.tokenizer.add_special_tokens([_WORD_END])
+        # The sorted hashes of the words met so far, and where each one's ids are. A dictionary would be far larger.
+        self.hashes, self.places, self.ids = np.zeros(0, np.uint64), np.zeros(0, int), pa.array([], pa.large_binary())
 
     def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in _strings(texts)]
@@ -75,24 +82,45 @@ class _Encoder:
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts)
-        wanted = words.hashes()
-        new = self.hashes.searchsorted(wanted) == self.hashes.searchsorted(wanted, side="right")
-        hashes = np.append(self.hashes, wanted[new])
-        ids = pa.concat_arrays([self.ids, self._encode_words(_strings(words.distinct.filter(new)))])
-        order = hashes.argsort(kind="stable")
-        if ids.nbytes <= CACHE_BYTES:
-            self.hashes, self.ids = hashes[order], ids.take(order)
-        laid_out = ids.take(order[hashes.searchsorted(wanted, sorter=order)][words.codes])
-        return laid_out.flatten().to_numpy(), offsets_of(pc.list_value_length(laid_out).to_numpy())[words.offsets]
+        parts = Words.of(_commoner_spellings(words.distinct))
+        ids, offsets = _joined(self._look_up(parts), parts)
+        return _joined(binary_column(ids, offsets).cast(pa.large_binary()), words)
+
+    def _look_up(self, words: Words) -> pa.Array:
+        """Return each distinct word's ids as bytes. New words are encoded, and remembered while there is room."""
+        wanted, firsts, inverse = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        slots = self.hashes.searchsorted(wanted)
+        new = slots == self.hashes.searchsorted(wanted, side="right")
+        encoded = self._encode_words(_strings(words.distinct.take(firsts[new])))
+        both = pa.concat_arrays([encoded, self.ids.take(self.places[slots[~new]])])
+        if self.ids.nbytes + encoded.nbytes <= CACHE_BYTES:
+            self.hashes = np.insert(self.hashes, slots[new], wanted[new])
+            self.places = np.insert(self.places, slots[new], len(self.ids) + np.arange(len(encoded)))
+            self.ids = pa.concat_arrays([self.ids, encoded])
+        return both.take(np.where(new, new.cumsum(), len(encoded) + (~new).cumsum())[inverse] - 1)
 
     def _encode_words(self, words: Sequence[str]) -> pa.Array:
-        ids, lengths = [], []
+        """Encode many words per call and without offsets, which is much faster. A special token marks their ends."""
+        ids = []
         for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths += np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).tolist()
-        return pa.LargeListArray.from_arrays(offsets_of(lengths), np.array(ids, np.int32))
+            text = _WORD_END.join([*words[first : first + _WORDS_PER_CALL], ""])
+            ids += self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        ids = np.array(ids, np.int32)
+        ends = np.flatnonzero(ids == self.tokenizer.token_to_id(_WORD_END))
+        return binary_column(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))).cast(pa.large_binary())
+
+
+def _joined(encoded: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Lay the distinct words' ids out in the order of the texts."""
+    laid_out = encoded.take(words.codes)
+    ends = offsets_of(pc.binary_length(laid_out).to_numpy()) // 4
+    return np.frombuffer(laid_out.buffers()[2] or b"", np.int32, ends[-1]), ends[words.offsets]
+
+
+def _commoner_spellings(words: pa.Array) -> pa.Array:
+    """Write `Word,` as `word ,`, which has the same ids. Anything but plain letters is left to the tokenizer."""
+    apart = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ",", " ,"), ".", " .")
+    return pc.if_else(pc.match_substring_regex(words, "^[A-Za-zß-öø-ÿ]+[.,]?$"), apart, words)
 
 
 def _strings(texts: pa.Array) -> list[str]:
