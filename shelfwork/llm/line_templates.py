@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwork.llm.corpus import attach, document_key
-from shelfwork.operators.joins import lookup_join
+from shelfwork.operators.joins import broadcast_if_small, lookup_join
 from shelfwork.sources.workspace import materialize_as_table
 
 WILDCARD = "<*>"
@@ -29,7 +29,8 @@ class TemplateTree:
     """How lines are parsed.
 
     A template *recurs* if `min_documents` documents have it. A line is generalised only if `similarity` of its
-    tokens after the `leading_tokens` are constant; otherwise its template is the masked line itself.
+    tokens after the `leading_tokens` are constant; otherwise its template is the masked line itself. The larger
+    the corpus, the more unrelated lines share a leaf and have to be split; a further leading token undoes that.
     """
 
     min_documents: int = 5
@@ -52,8 +53,7 @@ def drop_template_lines(
     both doc_id and text. A null doc_id is an id like any other, and the smallest.
     """
     lines = materialize_as_table(_parsed_lines(documents, tree))
-    generalised = materialize_as_table(_generalised_shapes(documents, lines, tree))
-    templated = lookup_join(lines, generalised, ["shape"], "left").select(
+    templated = _look_up(lines, _generalised_shapes(documents, lines, tree), "shape", "left").select(
         "key", "line_no", F.coalesce("template", "shape").alias("template")
     )
     recurring = (
@@ -63,7 +63,7 @@ def drop_template_lines(
         .agg(F.count("*").alias("documents"), F.min("key").alias("first_key"))
         .where(F.col("documents") >= tree.min_documents)
     )
-    dropped = lookup_join(templated, recurring, ["template"])
+    dropped = _look_up(templated, recurring, "template", "inner")
     if keep_first:
         dropped = dropped.where(F.col("key") != F.col("first_key"))
     numbers = dropped.groupBy("key").agg(F.sort_array(F.collect_set("line_no")).alias("dropped_lines"))
@@ -93,7 +93,7 @@ def _generalised_shapes(documents: DataFrame, lines: DataFrame, tree: TemplateTr
     constants = _frequent(witnesses.select("document", F.explode("fields").alias("field")), "field", tree)
     fields = witnesses.where("is_first").select("shape", F.size("fields").alias("width"), _each("fields"))
     patterns = materialize_as_table(
-        lookup_join(fields, constants, ["field"], "left_semi")
+        _look_up(fields, constants.select("field"), "field", "left_semi")
         .groupBy("shape", "width")
         .agg(F.collect_list("field").alias("constants"), F.bit_xor("field").alias("template"))
         .where(F.size("constants") / F.col("width") >= tree.similarity)
@@ -124,7 +124,7 @@ def _witnesses(documents: DataFrame, lines: DataFrame, tree: TemplateTree) -> Da
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("lines"), (F.min("shape") < F.max("shape")).alias("varied"))
     shared = leaves.where(F.col("varied") & (F.col("lines") >= tree.min_documents))
     wanted = (
-        lookup_join(lines, shared, ["leaf"], "left_semi")
+        _look_up(lines, shared.select("leaf"), "leaf", "left_semi")
         .groupBy("leaf", "shape", "key")
         .agg(F.min("line_no").alias("line_no"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("shape").orderBy("key")))
@@ -141,6 +141,11 @@ def _witnesses(documents: DataFrame, lines: DataFrame, tree: TemplateTree) -> Da
     return texts.select("document", "shape", (F.col("rank") == 1).alias("is_first"), fields.alias("fields"))
 
 
+def _look_up(rows: DataFrame, found: DataFrame, name: str, how: str) -> DataFrame:
+    """Join all lines or fields to the few that stand out. Those are measured first, which often saves the shuffle."""
+    return lookup_join(rows, broadcast_if_small(materialize_as_table(found)), [name], how)
+
+
 def _each(fields: str) -> Column:
     return F.explode(fields).alias("field")
 
