@@ -9,6 +9,7 @@ of shards and not with the data.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 from itertools import groupby
 
@@ -84,19 +85,24 @@ def _even_ranges(points: DataFrame, goal: float, largest: int) -> tuple[list[Poi
 
 
 def _quantiles(located: DataFrame, goal: float, one_key: set[int], draw: int) -> set[Point]:
-    """Sample points in proportion to size, and put a splitter wherever a range's estimated size passes `goal`."""
+    """Sample points in proportion to size, and put a splitter wherever a range's estimated size passes `goal`.
+
+    Only the ranges of `one_key` are cut inside a key. Elsewhere a heavy key gets a range of its own.
+    """
     step = goal / SAMPLES_PER_RANGE
     drawn = located.where(uniform("point", F.lit(draw)) * step < F.col("size"))
     sample = drawn.groupBy("range", "point").agg(F.sum(F.greatest("size", F.lit(step)))).collect()
     splitters = set()
     for number, members in groupby(sorted(sample), key=lambda member: member.range):
-        filled = 0.0
+        weights, filled = Counter(), 0.0
         for _, point, weight in members:
+            weights[_splitter(point, number in one_key)] += weight
+        for (key, tie), weight in weights.items():
             if filled + weight > goal:
-                splitters.add(_splitter(point, number in one_key))
+                splitters.add((key, tie))
                 filled = 0.0
-            if weight > goal and number not in one_key and point.key < -_LOWEST - 1:
-                splitters.add((point.key + 1, _LOWEST))
+            if weight > goal and number not in one_key and key < -_LOWEST - 1:
+                splitters.add((key + 1, _LOWEST))
             filled += weight
     return splitters
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from shelfwork.llm.jobs import SHARDS, shard_manifest
 from shelfwork.llm.sharding import range_shards, shard_documents
 from tests.llm.corpora import ODD_ROWS, document, frame, prose
-from tests.support import assert_rows, executed_plan
+from tests.support import assert_rows, count_jobs, executed_plan
 
 
 def assert_even_and_gapless(rows, shards):
@@ -36,6 +36,11 @@ def test_a_hot_key_is_subdivided_and_shards_are_ranges(spark):
     assert [name for name, shards in split.items() if shards > 1] == [5000]
 
 
+def test_groups_of_many_small_copies_are_isolated_in_few_passes(spark):
+    rows = spark.range(60_000).selectExpr("id", "xxhash64(if(id % 4 = 0, id % 80, id)) AS name")
+    assert count_jobs(spark, lambda: range_shards(rows, 4, F.col("name"), F.col("id"), F.lit(1))) < 30
+
+
 def test_odd_rows_keep_their_columns_and_copies_stay_together(spark):
     values = [*ODD_ROWS, *(document(n, prose(n % 100, 300)) for n in range(300))]
     placed = shard_documents(frame(spark, values), 5).collect()
