@@ -5,6 +5,7 @@ follows from the hash of its whole key, so a frequent word burdens no shard more
 
 A shard is one Arrow file. Its hashes are sorted; the top 16 bits of each are implied by a directory and the next
 32 are stored, so a lookup among a million entries mistakes an absent key for a present one once in 2**28 tries.
+Nearly all entries have one of a few rows of values, so each entry stores only the number of its row.
 """
 
 from __future__ import annotations
@@ -117,7 +118,9 @@ class HashTable:
     def write_shard(self, shard: int, hashes: np.ndarray, values: Sequence[np.ndarray]) -> None:
         """Store sorted hashes with their values. Writing a shard again replaces it with the same content."""
         buckets, remainders = _split(hashes)
-        arrays = [narrow(offsets_of(np.bincount(buckets, minlength=2**16))), remainders, *values]
+        directory = narrow(offsets_of(np.bincount(buckets, minlength=2**16)))
+        _, examples, row_numbers = np.unique(combine_hashes(values), return_index=True, return_inverse=True)
+        arrays = [directory, remainders, narrow(row_numbers), *(value[examples] for value in values)]
         counts = values[0]
         summary = [*((counts == n).sum() for n in (1, 2, 3, 4)), np.count_nonzero(counts), counts.sum(dtype=np.uint64)]
         columns = {str(n): pa.LargeListArray.from_arrays([0, len(array)], array) for n, array in enumerate(arrays)}
@@ -142,10 +145,11 @@ class MappedTable:
         order = shards.argsort(kind="stable")
         found = np.zeros((self.table.width, len(hashes)), np.uint64)
         for members in np.split(order, run_starts(shards[order]))[1:]:
-            directory, remainders, *values = self._arrays(int(shards[members[0]]))
+            directory, remainders, row_numbers, *values = self._arrays(int(shards[members[0]]))
             present, positions = _search(directory, remainders, hashes[members])
+            hits, rows = members[present], row_numbers[positions].astype(np.intp)
             for column, value in zip(found, values):
-                column[members[present]] = value[positions]
+                column[hits] = value[rows]
         return [narrow(column)[places] for column in found]
 
     def _arrays(self, shard: int) -> list[np.ndarray]:
