@@ -29,6 +29,8 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the declared columns of a corpus table. One whose splits would leave most cores idle is dealt over all."""
@@ -76,10 +78,20 @@ def map_texts(documents: DataFrame, keep: Sequence[str], added: str, task: Calla
     """
     wrapped = documents.select(F.struct(*(f"`{name}`" for name in keep)).alias("row"), "text")
     fields = StructType.fromDDL(added)
-    mapped = wrapped.mapInArrow(releasing(task), StructType([wrapped.schema["row"], *fields]))
+    mapped = map_batches(wrapped, task, StructType([wrapped.schema["row"], *fields]))
     return unwrap(mapped, wrapped.select("row.*"), *fields.names)
 
 
+def map_batches(texts: DataFrame, task: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:
+    """Like `mapInArrow`, in little memory. This lowers the session's limit on Arrow batches, unless that was set.
+
+    Texts fill Spark's default of 64 MB, and an executor holds several copies of each batch outside its heap.
+    """
+    if texts.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        texts.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return texts.mapInArrow(releasing(task), schema)
+
+
 def small_table(spark: SparkSession, values: Sequence[tuple], schema: str) -> DataFrame:
     """Make a DataFrame of a few rows that Spark can read without starting Python workers."""
     fields = StructType.fromDDL(schema)

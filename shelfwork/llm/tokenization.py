@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfwork.llm.batches import Words, binary_column, bounded, offsets_of, owners, releasing
+from shelfwork.llm.batches import Words, binary_column, bounded, offsets_of, owners
+from shelfwork.llm.corpus import map_batches
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids array<int>"
 CACHE_BYTES = 16 * 1024**2
@@ -47,11 +48,11 @@ def cut_documents(documents: DataFrame, tokenizer: str, end_id: int, window: int
         if "encoder" not in shared.value:
             shared.value["encoder"] = _Encoder(shared.value["definition"], by_word)
         encoder = shared.value["encoder"]
-        for batch in bounded(batches, text_bytes=2 * 1024**2):
+        for batch in bounded(batches, text_bytes=1024**2):
             ids, offsets = encoder.by_word(batch["text"]) if by_word else encoder.by_text(batch["text"])
             yield _pieces(batch["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, window)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing(cut), PIECES)
+    return map_batches(documents.select(F.col("doc_id").cast("long"), "text"), cut, PIECES)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, tokens: np.ndarray, window: int) -> pa.RecordBatch:
