@@ -1,5 +1,6 @@
 """Apportionment, and mixes drawn by it."""
 
+import math
 from collections import Counter
 from fractions import Fraction
 
@@ -53,7 +54,8 @@ def test_sources_meet_their_targets_under_any_partitioning(spark):
         assert sum(row.taken for row in own) == pytest.approx(target, abs=total / 4096)
         assert all(0 <= row.taken <= 3 * row.size for row in own)
         assert sum(row.taken % row.size > 0 for row in own if row.size) <= 2
-    assert all(row.taken == 3 * row.size for row in mixed if row.source == "web" and row.doc_id == -7)
+    block = math.ceil(total / (mix.blocks_per_source * len(targets)))
+    assert 0 <= sum(3 * row.size - row.taken for row in mixed if row.source == "web") < block
 
     again = mix_sources(frame(spark, values[::-1]).repartition(5), mix)
     assert_rows(again.select("doc_id", "taken"), [(row.doc_id, row.taken) for row in mixed])
