@@ -25,12 +25,11 @@ def select_query(
     all; with `group_by` they follow those keys that they do not name themselves. `having` and `order_by` may use
     output names. A sort key may end in ASC or DESC, and nulls sort last. A limit of 0 gives no rows; None gives all.
     """
-    table = table.where(all_of(map(F.expr, where)))
+    table, wanted = table.where(all_of(map(F.expr, where))), all_of(map(F.expr, having))
     if group_by:
-        result = _grouped(table, group_by, columns)
+        result = _grouped(table, group_by, columns, wanted)
     else:
-        result = table.selectExpr(*(columns or ["*"]))
-    result = result.where(all_of(map(F.expr, having)))
+        result = table.selectExpr(*(columns or ["*"])).where(wanted)
     if order_by:
         result = result.orderBy(*map(_sort_key, order_by))
     return result if limit is None else result.limit(limit)
@@ -46,11 +45,11 @@ def plan_selects(
     return {text: spark.sql(text, args=dict(parameters or {})) for text in dict.fromkeys(statements)}
 
 
-def _grouped(table: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def _grouped(table: DataFrame, keys: Sequence[str], columns: Sequence[str], having: Column) -> DataFrame:
     result = table.groupBy(*map(F.expr, keys)).agg(F.count("*").alias("_unwanted"), *map(F.expr, columns))
     names, selected = result.columns, {name.lower() for name in result.columns[len(keys) :]}
     names[: len(keys)] = ["_unwanted" if name.lower() in selected else name for name in names[: len(keys)]]
-    return result.toDF(*names).drop("_unwanted")
+    return result.where(having).toDF(*names).drop("_unwanted")
 
 
 def _sort_key(text: str) -> Column:
