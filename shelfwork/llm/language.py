@@ -52,10 +52,11 @@ def fit_languages(
     tenth and a half of that mean. More than `MAX_LANGUAGES` labels are refused.
     """
     labelled = documents.select("text", "lang").dropna()
-    sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    counted = labelled.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text"))
+    sizes = counted.limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"a model has at most {MAX_LANGUAGES} languages")
-    idf = _inverse_frequencies(labelled, sum(size for _, size in sizes))
+    idf = _inverse_frequencies(labelled, sum(rows for _, rows, _ in sizes))
 
     def cluster(sample: pa.Table) -> pa.Table:
         vectors = matrix_of(sample.sort_by("draw")["vector"], np.float32)
@@ -139,16 +140,19 @@ def _inverse_frequencies(labelled: DataFrame, total: int) -> np.ndarray:
 
 
 def _sample_vectors(labelled: DataFrame, sizes: Sequence[tuple], idf: np.ndarray, bound: int, seed: int) -> DataFrame:
-    """Return (lang, draw, vector) of at most `bound` different texts per language."""
+    """Return (lang, draw, vector) of at most `bound` different texts per language.
+
+    Copies are drawn together or not at all, so the rate follows a language's different texts, not its rows.
+    """
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, counts, letters in _counted(batches):
             vectors = binary_column(_weighted(counts, idf))
             yield pa.record_batch({"row": batch["row"], "vector": vectors}).filter(letters > 0)
 
-    rates = small_table(labelled.sparkSession, sizes, "lang string, size bigint")
+    rates = small_table(labelled.sparkSession, sizes, "lang string, rows bigint, texts bigint")
     drawn = labelled.join(F.broadcast(rates), "lang").withColumn("draw", uniform(F.lit(seed), "text"))
-    thinned = drawn.where(F.col("draw") * F.col("size") < 2 * bound).distinct()
+    thinned = drawn.where(F.col("draw") * F.col("texts") < 2 * bound).distinct()
     ranked = thinned.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     return map_texts(ranked.where(F.col("rank") <= bound), ["lang", "draw"], "vector binary", vectorise)
 

@@ -37,6 +37,12 @@ def test_foreign_and_odd_texts_despite_wrong_labels(spark):
     assert {verdicts[n] for n in (-1, -2, -3, -4)} == {("und", True)}
 
 
+def test_a_language_of_many_copies_is_learned_like_any_other(spark):
+    training = [document(n, prose(n, 40)) for n in range(20)]
+    training += [document(n, prose("much copied", 40, "fr"), "fr") for n in range(100, 2100)]
+    assert set(fit_languages(frame(spark, training), sample_per_language=10).languages) == {"en", "fr"}
+
+
 def test_a_model_of_no_documents_determines_nothing(spark):
     model = fit_languages(frame(spark, []))
     assert_rows(identify_language(frame(spark, []), model), [])
