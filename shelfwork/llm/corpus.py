@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from shelfwork.llm.batches import releasing
 from shelfwork.operators.joins import broadcast_if_small
+from shelfwork.sources import folders
 from shelfwork.sources.tables import table_path
 from shelfwork.sources.workspace import materialize_as_table
 
@@ -30,13 +31,17 @@ SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+# By default Spark cuts no file into smaller splits than this.
+_SPLIT_BYTES = 4 * 1024**2
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the declared columns of a corpus table. One whose splits would leave most cores idle is dealt over all."""
     columns = [field.split()[0] for field in SCHEMAS[name].split(", ")]
-    table, cores = spark.read.parquet(table_path(data_dir, name)).select(columns), spark.sparkContext.defaultParallelism
-    return table if table.rdd.getNumPartitions() > cores / 2 else table.repartition(cores, columns[0])
+    path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
+    table, stored = spark.read.parquet(path).select(columns), folders.usage(spark, path)
+    splits = max(stored["files"], stored["bytes"] / _SPLIT_BYTES)
+    return table if splits > cores / 2 else table.repartition(cores, columns[0])
 
 
 def whole_text() -> Column:
