@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.llm.batches import binary_column, bounded, matrix_of, offsets_of, owners
 from shelfwork.llm.clustering import spherical_kmeans, unit_rows
-from shelfwork.llm.corpus import map_texts, small_table, uniform
+from shelfwork.llm.corpus import map_batches, map_texts, small_table, uniform
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -133,7 +133,7 @@ def _inverse_frequencies(labelled: DataFrame, total: int) -> np.ndarray:
         texts = sum(((counts > 0).sum(axis=0) for _, counts, _ in _counted(batches)), np.zeros(FEATURES, np.int64))
         yield pa.record_batch({"slot": np.flatnonzero(texts), "texts": texts[texts > 0]})
 
-    partial = labelled.select("text").mapInArrow(count_texts, "slot bigint, texts bigint")
+    partial = map_batches(labelled.select("text"), count_texts, "slot bigint, texts bigint")
     found = partial.groupBy("slot").agg(F.sum("texts").alias("texts")).toArrow()
     frequencies = np.bincount(found["slot"].to_numpy(), found["texts"].to_numpy(), FEATURES)
     return (1 + np.log((1 + total) / (1 + frequencies))).astype(np.float32)
