@@ -90,30 +90,69 @@ def _parsed_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
 def _generalised_shapes(documents: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Return (shape, template) for the lines that have, or else resemble, a recurring template of a shared leaf."""
     witnesses = materialize_as_table(_witnesses(documents, lines, tree))
-    constants = _frequent(witnesses.select("document", F.explode("fields").alias("field")), "field", tree)
-    fields = witnesses.where("is_first").select("shape", F.size("fields").alias("width"), _each("fields"))
+    holders = witnesses.select("shape", "document")
+    patterns = materialize_as_table(_patterns(witnesses, lines, tree))
+    forms = materialize_as_table(_recurring_forms(patterns.withColumn("template", F.col("form")), holders, tree))
+    settled = lookup_join(patterns, forms.select("form", "template"), ["form"]).select("shape", "template")
+    return settled.unionByName(_resembling(patterns.join(settled, "shape", "left_anti"), forms))
+
+
+def _patterns(witnesses: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Return the shapes that have the `needed` number of `constants`, their hash `form`, and a count of `documents`."""
+    constants = _frequent(witnesses.select("document", _each("fields")), "field", tree)
+    fields = witnesses.where("is_first").select("leaf", "shape", F.size("fields").alias("width"), _each("fields"))
+    nearly = F.floor(F.col("width") * tree.similarity).cast("int")
+    needed = F.when(nearly / F.col("width") >= tree.similarity, nearly).otherwise(nearly + 1)
     patterns = materialize_as_table(
         _look_up(fields, constants.select("field"), "field", "left_semi")
-        .groupBy("shape", "width")
-        .agg(F.collect_list("field").alias("constants"), F.bit_xor("field").alias("template"))
-        .where(F.size("constants") / F.col("width") >= tree.similarity)
+        .groupBy("leaf", "shape", needed.alias("needed"))
+        .agg(F.collect_list("field").alias("constants"), F.bit_xor("field").alias("form"))
+        .where(F.size("constants") >= F.col("needed"))
     )
-    recurring = _frequent(witnesses.select("shape", "document").join(patterns, "shape"), "template", tree)
-    patterns = materialize_as_table(lookup_join(patterns, recurring, ["template"], "left"))
-    settled, rare = patterns.where("documents IS NOT NULL"), patterns.where("documents IS NULL")
-
-    # Each constant speaks for one template only, so lines are never paired with all templates of their leaf.
-    best = F.max_by("template", F.struct("documents", "template")).alias("template")
-    votes = settled.select("template", "documents", _each("constants")).groupBy("field").agg(best)
-    matched = (
-        lookup_join(rare.select("shape", "width", _each("constants")), votes, ["field"])
-        .groupBy("shape", "width", "template")
-        .count()
-        .where(F.col("count") / F.col("width") >= tree.similarity)
-        .groupBy("shape")
-        .agg(F.max_by("template", F.struct("count", "template")).alias("template"))
+    own_lines = lookup_join(lines, broadcast_if_small(patterns.select("shape")), ["shape"], "left_semi")
+    return patterns.join(own_lines.groupBy("shape").agg(F.count_distinct("key").alias("documents")), "shape")
+
+
+def _recurring_forms(members: DataFrame, holders: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Return (form, template, constants, documents) for each set of constants that recurs as a whole."""
+    recurring = _frequent(holders.join(members.select("shape", "form"), "shape"), "form", tree)
+    return (
+        lookup_join(members, recurring.select("form"), ["form"], "left_semi")
+        .groupBy("form", "template")
+        .agg(F.first("constants").alias("constants"), F.sum("documents").alias("documents"))
     )
-    return settled.select("shape", "template").unionByName(matched)
+
+
+def _resembling(rare: DataFrame, forms: DataFrame) -> DataFrame:
+    """Return (shape, template) for every shape that shares its `needed` constants with some form of a template.
+
+    Each constant first votes for its commonest form, which places most shapes without pairing. The others are
+    compared with all forms that hold one of their rarest constants: so many that a form without any cannot match.
+    """
+    index = forms.select("form", "template", "documents", _each("constants"))
+    commonest = F.max(F.struct("documents", "form", "template")).alias("vote")
+    votes = index.groupBy("field").agg(commonest, F.count("*").alias("forms"))
+    fields = lookup_join(rare.select("shape", "needed", _each("constants")), votes, ["field"])
+    tally = fields.groupBy("shape", "needed", "vote.form", "vote.template").agg(F.count("*").alias("overlap"))
+    voted = materialize_as_table(_closest(tally))
+
+    probes = (
+        fields.join(voted, "shape", "left_anti")
+        .groupBy("shape", "needed")
+        .agg(F.sort_array(F.collect_list(F.struct("forms", "field")))["field"].alias("shared"))
+        .withColumn("spare", F.size("shared") - F.col("needed"))
+        .select("shape", _each(F.slice("shared", 1, F.greatest(F.col("spare") + 1, F.lit(0)))))
+    )
+    pairs = lookup_join(probes, index.select("field", "form"), ["field"]).select("shape", "form").distinct()
+    offered = forms.select("form", "template", F.col("constants").alias("offered"))
+    compared = lookup_join(pairs.join(rare.select("shape", "needed", "constants"), "shape"), offered, ["form"])
+    overlap = F.size(F.array_intersect("constants", "offered"))
+    return voted.unionByName(_closest(compared.withColumn("overlap", overlap)))
+
+
+def _closest(pairs: DataFrame) -> DataFrame:
+    best = F.max_by("template", F.struct("overlap", "template")).alias("template")
+    return pairs.where(F.col("overlap") >= F.col("needed")).groupBy("shape").agg(best)
 
 
 def _witnesses(documents: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -138,7 +177,7 @@ def _witnesses(documents: DataFrame, lines: DataFrame, tree: TemplateTree) -> Da
     tokens = F.slice(F.split(masked(F.col("line")), " "), tree.leading_tokens + 1, F.octet_length("line"))
     fields = F.transform(tokens, lambda token, position: F.xxhash64("leaf", position, token))
     texts = split.select("document", F.inline(with_text))
-    return texts.select("document", "shape", (F.col("rank") == 1).alias("is_first"), fields.alias("fields"))
+    return texts.select("document", "leaf", "shape", (F.col("rank") == 1).alias("is_first"), fields.alias("fields"))
 
 
 def _look_up(rows: DataFrame, found: DataFrame, name: str, how: str) -> DataFrame:
@@ -146,7 +185,7 @@ def _look_up(rows: DataFrame, found: DataFrame, name: str, how: str) -> DataFram
     return lookup_join(rows, broadcast_if_small(materialize_as_table(found)), [name], how)
 
 
-def _each(fields: str) -> Column:
+def _each(fields: Column | str) -> Column:
     return F.explode(fields).alias("field")
 
 

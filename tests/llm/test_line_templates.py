@@ -11,6 +11,11 @@ NAMES = "ann bob cyd dee eve fay".split()
 PASSAGE = prose("passage", 60)
 
 
+def surviving(spark, texts, **options):
+    documents = frame(spark, [document(number, text) for number, text in enumerate(texts)])
+    return [row.text for row in drop_template_lines(documents, **options).where("text != ''").sort("doc_id").collect()]
+
+
 def test_recurring_templates_go_and_everything_else_stays(spark):
     cases = []
     for number, name in enumerate(NAMES):
@@ -43,6 +48,17 @@ def test_the_first_document_can_keep_a_template_also_without_broadcasts(spark, m
         assert_rows(cleaned.select("doc_id", "text"), [(1, f"Page 1 of 3\n{PASSAGE}"), (2, ""), (3, "")])
 
 
+def test_variants_find_either_of_two_templates_in_a_leaf(spark):
+    series = "This article is part of our series"
+    texts = [f"{series} about modern art in Spain"] * 50
+    texts += [f"{series} on {word} cooking at home" for word in [*NAMES, "gus", "hal"]]
+    texts += [f"{series} about modern art in Italy", f"{series} on slow cooking at work"]
+    texts += ["This article was part of our list about modern art from Italy"]
+    texts += ["This article was part of our list on slow cooking at work"]
+    unlike = f"{series} about slow walks at night".replace("is part", "was part")
+    assert surviving(spark, [*texts, unlike]) == [unlike]
+
+
 def test_no_documents_and_senseless_settings(spark):
     assert_rows(drop_template_lines(frame(spark, [])), [])
     with pytest.raises(ValueError, match="min_documents"):
