@@ -2,9 +2,10 @@
 
 Lines are parsed like log messages, in a tree of fixed depth (He et al., "Drain", 2017). Tokens with a digit are
 masked first. The first level of the tree is the token count, the next ones are the leading tokens. In a leaf, a
-token is *constant* if enough documents have it in that position, and any other is a variable field. A line whose
-own template is rare joins a recurring one that it resembles. Counting replaces the paper's line-by-line merging,
-so the result does not depend on the order of the lines.
+token is *constant* if enough documents have it in that position. In a large corpus names and places are too, so a
+line's template is told by its *core*, its commonest constants alone: where lines agree on a core, the positions in
+which they differ are variable fields. A line whose own template is rare joins a recurring one that it resembles.
+Counting replaces the paper's line-by-line merging, so the result does not depend on the order of the lines.
 
 Everything is a DataFrame expression. Lines travel as hashes; only those that share a leaf with different lines
 are ever split into tokens.
@@ -13,12 +14,13 @@ are ever split into tokens.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwork.llm.corpus import attach, document_key
-from shelfwork.operators.joins import broadcast_if_small, lookup_join
+from shelfwork.operators.joins import broadcast_if_small, keep_listed, lookup_join
 from shelfwork.sources.workspace import materialize_as_table
 
 WILDCARD = "<*>"
@@ -91,10 +93,11 @@ def _generalised_shapes(documents: DataFrame, lines: DataFrame, tree: TemplateTr
     """Return (shape, template) for the lines that have, or else resemble, a recurring template of a shared leaf."""
     witnesses = materialize_as_table(_witnesses(documents, lines, tree))
     holders = witnesses.select("shape", "document")
-    patterns = materialize_as_table(_patterns(witnesses, lines, tree))
-    forms = materialize_as_table(_recurring_forms(patterns.withColumn("template", F.col("form")), holders, tree))
-    settled = lookup_join(patterns, forms.select("form", "template"), ["form"]).select("shape", "template")
-    return settled.unionByName(_resembling(patterns.join(settled, "shape", "left_anti"), forms))
+    patterns = materialize_as_table(_ranked(_patterns(witnesses, lines, tree), F.col("leaf")))
+    settled = _settled(patterns, holders, tree)
+    members = patterns.join(settled, "shape")
+    forms = _usual_forms(members).unionByName(_recurring_forms(members, holders, tree))
+    return settled.unionByName(_resembling(patterns.join(settled, "shape", "left_anti"), materialize_as_table(forms)))
 
 
 def _patterns(witnesses: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -106,13 +109,60 @@ def _patterns(witnesses: DataFrame, lines: DataFrame, tree: TemplateTree) -> Dat
     patterns = materialize_as_table(
         _look_up(fields, constants.select("field"), "field", "left_semi")
         .groupBy("leaf", "shape", needed.alias("needed"))
-        .agg(F.collect_list("field").alias("constants"), F.bit_xor("field").alias("form"))
+        .agg(F.sort_array(F.collect_list("field")).alias("constants"), F.bit_xor("field").alias("form"))
         .where(F.size("constants") >= F.col("needed"))
     )
     own_lines = lookup_join(lines, broadcast_if_small(patterns.select("shape")), ["shape"], "left_semi")
     return patterns.join(own_lines.groupBy("shape").agg(F.count_distinct("key").alias("documents")), "shape")
 
 
+def _ranked(patterns: DataFrame, group: Column) -> DataFrame:
+    """Order each shape's constants by their documents within its group, commonest first. Ties keep their order."""
+    others = patterns.drop("constants").columns
+    fields = patterns.select(*others, group.alias("group"), F.posexplode("constants").alias("place", "field"))
+    counts = fields.groupBy("field", "group").agg((-F.sum("documents")).alias("rarity"))
+    ordered = F.sort_array(F.collect_list(F.struct("rarity", "place", "field")))["field"]
+    return lookup_join(fields, counts, ["field", "group"]).groupBy(*others).agg(ordered.alias("constants"))
+
+
+def _settled(patterns: DataFrame, holders: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Return (shape, template) for the shapes whose core, their `needed` commonest constants, recurs.
+
+    Values that several templates share can outnumber the wording of one. A second core is therefore ranked among
+    the shapes with the same rarest constant, and a leaf is counted again without its settled shapes until no more do.
+    """
+    core = F.xxhash64(F.sort_array(F.slice("constants", 1, F.col("needed")))).alias("template")
+    found = []
+    while True:
+        both = patterns.unionByName(_ranked(patterns, F.element_at("constants", -1)))
+        cores = materialize_as_table(both.select("leaf", "shape", "documents", core).distinct())
+        recurring = _frequent(holders.join(cores, "shape"), "template", tree).select("template")
+        sizes = cores.groupBy("template").agg(F.sum("documents").alias("size")).join(recurring, "template")
+        largest = F.max_by("template", F.struct("size", "template")).alias("template")
+        chosen = materialize_as_table(lookup_join(cores, sizes, ["template"]).groupBy("leaf", "shape").agg(largest))
+        # A core stops recurring if too many of its shapes prefer their other one.
+        upheld = _frequent(holders.join(chosen, "shape"), "template", tree)
+        settled = materialize_as_table(keep_listed(chosen, upheld, ["template"]))
+        found.append(settled.drop("leaf"))
+        rest = materialize_as_table(keep_listed(patterns.join(settled, "shape", "left_anti"), settled, ["leaf"]))
+        if rest.groupBy("leaf").agg(F.sum("documents").alias("size")).where(f"size >= {tree.min_documents}").isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        patterns = materialize_as_table(_ranked(rest.withColumn("constants", F.sort_array("constants")), F.col("leaf")))
+
+
+def _usual_forms(members: DataFrame) -> DataFrame:
+    """Return each template's usual form: the constants of over half its documents. Its other positions vary."""
+    sizes = members.groupBy("template").agg(F.sum("documents").alias("documents"))
+    fields = members.select("template", "documents", _each("constants"))
+    return (
+        lookup_join(fields.groupBy("template", "field").agg(F.sum("documents").alias("holding")), sizes, ["template"])
+        .where(2 * F.col("holding") > F.col("documents"))
+        .groupBy("template", "documents")
+        .agg(F.collect_list("field").alias("constants"))
+        .withColumn("form", F.col("template"))
+    )
+
+
 def _recurring_forms(members: DataFrame, holders: DataFrame, tree: TemplateTree) -> DataFrame:
     """Return (form, template, constants, documents) for each set of constants that recurs as a whole."""
     recurring = _frequent(holders.join(members.select("shape", "form"), "shape"), "form", tree)

@@ -1,5 +1,8 @@
 """Boilerplate removal. The boilerplate is made up for the tests."""
 
+import random
+from itertools import product
+
 import pytest
 
 from shelfwork.llm.line_templates import TemplateTree, drop_template_lines
@@ -11,6 +14,11 @@ NAMES = "ann bob cyd dee eve fay".split()
 PASSAGE = prose("passage", 60)
 
 
+def bylines(count, ending, names=100):
+    dice, pool = random.Random(ending), ["".join(letters) for letters in product("ABCDEFGHIJ", "aeiouyklmn")][:names]
+    return [f"Posted by {dice.choice(pool)} {dice.choice(pool)} {ending}" for _ in range(count)]
+
+
 def surviving(spark, texts, **options):
     documents = frame(spark, [document(number, text) for number, text in enumerate(texts)])
     return [row.text for row in drop_template_lines(documents, **options).where("text != ''").sort("doc_id").collect()]
@@ -59,6 +67,18 @@ def test_variants_find_either_of_two_templates_in_a_leaf(spark):
     assert surviving(spark, [*texts, unlike]) == [unlike]
 
 
+@pytest.mark.parametrize("count", [50, 2_000, 20_000])
+def test_a_template_with_two_fields_is_one_template_at_every_size(spark, count):
+    texts = bylines(count, "in the general forum")
+    assert surviving(spark, texts, keep_first=True) == texts[:1]
+
+
+def test_small_templates_are_found_although_their_values_outnumber_them(spark):
+    groups = [bylines(2_000, "in the general forum", names=20)]
+    groups += [bylines(12, f"via-{name} the {name} {name}-blog", names=20) for name in NAMES]
+    assert surviving(spark, sum(groups, []), keep_first=True) == [texts[0] for texts in groups]
+
+
 def test_no_documents_and_senseless_settings(spark):
     assert_rows(drop_template_lines(frame(spark, [])), [])
     with pytest.raises(ValueError, match="min_documents"):
