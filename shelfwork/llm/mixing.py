@@ -38,6 +38,8 @@ class Mix:
     `weights` maps sources to weights, or makes that mapping from the sources found (by code point, null last);
     a source without a weight gives nothing. The mix has `share` times the corpus's words, no document more than
     `max_repeats` times, in `shards` shards. A source of average weight gets about `blocks_per_source` blocks.
+    Blocks shrink, down to one word, until the smallest target holds one for each shard. A source at its cap is taken
+    in full; what exceeds its whole blocks goes to the last shard.
     """
 
     weights: Weights
@@ -106,13 +108,14 @@ def source_plans(sizes: Mapping[Source, int], mix: Mix) -> list[tuple]:
     caps = [Fraction(mix.max_repeats * sizes[source]) for source in sources]
     targets = capped_shares(Fraction(mix.share) * sum(sizes.values()), weights, caps)
 
-    block = max(1, math.ceil(sum(targets) / (mix.blocks_per_source * max(len(sources), 1))))
+    usual = math.ceil(sum(targets) / (mix.blocks_per_source * max(len(sources), 1)))
+    block = max(1, min([usual, *(target // mix.shards for target in targets if target)]))
     blocks = round(sum(targets) / block)
     so_far = [sainte_lague(targets, blocks * (shard + 1) // mix.shards) for shard in range(mix.shards)]
     plans = []
     for source, target, cap, shard_ends in zip(sources, targets, caps, zip(*so_far)):
         first_block = random.Random(f"{mix.seed} {source!r}").randrange(max(sizes[source] // block, 1))
-        words = min(shard_ends[-1] * block, int(cap))
+        words = int(cap if target == cap else min(shard_ends[-1] * block, cap))
         plans.append((source, float(target), block, first_block * block, words, list(shard_ends)))
     return plans
 
@@ -123,7 +126,8 @@ def _spans(mix: Mix) -> Column:
     def in_lap(lap: Column) -> Column:
         begin = lap * F.col("group_total") + F.col("running_total") - F.col("size") - F.col("first_word")
         first, end = F.greatest(begin, F.lit(0)), F.least(begin + F.col("size"), F.col("words"))
-        shard = F.size(F.filter("shard_ends", lambda blocks: blocks * F.col("block_words") <= first))
+        ended = F.size(F.filter("shard_ends", lambda blocks: blocks * F.col("block_words") <= first))
+        shard = F.least(ended, F.lit(mix.shards - 1))
         return F.struct((first - begin).alias("start"), (end - first).alias("words"), shard.alias("shard"))
 
     laps = F.sequence(F.lit(0), F.lit(mix.max_repeats))

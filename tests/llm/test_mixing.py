@@ -1,6 +1,5 @@
 """Apportionment, and mixes drawn by it."""
 
-import math
 from collections import Counter
 from fractions import Fraction
 
@@ -38,6 +37,23 @@ def test_every_shard_mirrors_the_weights():
         source_plans({"a": 1}, Mix({"a": -1}))
 
 
+@pytest.mark.parametrize("tiny", [1, 7, 9_001])
+def test_a_tiny_source_beside_a_huge_one_meets_its_target(tiny):
+    sizes = {"huge": 5_000_000_000, "tiny": tiny}
+    _, target, _, _, words, _ = source_plans(sizes, Mix({"huge": 1, "tiny": 1}))[1]
+    assert words == target == 3 * tiny
+    _, target, _, _, words, _ = source_plans(sizes, Mix(sizes))[1]
+    assert target == tiny and words == pytest.approx(tiny, rel=1 / 32)
+
+
+def test_a_capped_source_is_taken_beyond_its_last_whole_block(spark):
+    strays = [document(-number, "word", source="stray") for number in range(1, 12)]
+    mix = Mix({"hot": 1, "stray": 1}, shards=4, blocks_per_source=4)
+    mixed = mix_sources(frame(spark, [*CORPUS, *strays]), mix).where("source = 'stray'").collect()
+    assert [row.taken for row in mixed] == [3] * len(strays)
+    assert {span.shard for row in mixed for span in row.spans} == set(range(mix.shards))
+
+
 def test_sources_meet_their_targets_under_any_partitioning(spark):
     values, mix = [*CORPUS, *ODD_ROWS], Mix(rotating_weights)
     mixed = mix_sources(frame(spark, values), mix).collect()
@@ -54,8 +70,7 @@ def test_sources_meet_their_targets_under_any_partitioning(spark):
         assert sum(row.taken for row in own) == pytest.approx(target, abs=total / 4096)
         assert all(0 <= row.taken <= 3 * row.size for row in own)
         assert sum(row.taken % row.size > 0 for row in own if row.size) <= 2
-    block = math.ceil(total / (mix.blocks_per_source * len(targets)))
-    assert 0 <= sum(3 * row.size - row.taken for row in mixed if row.source == "web") < block
+    assert all(row.taken == 3 * row.size for row in mixed if row.source in ("é", "web"))
 
     again = mix_sources(frame(spark, values[::-1]).repartition(5), mix)
     assert_rows(again.select("doc_id", "taken"), [(row.doc_id, row.taken) for row in mixed])
