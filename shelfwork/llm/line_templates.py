@@ -30,14 +30,17 @@ WILDCARD = "<*>"
 class TemplateTree:
     """How lines are parsed.
 
-    A template *recurs* if `min_documents` documents have it. A line is generalised only if `similarity` of its
-    tokens after the `leading_tokens` are constant; otherwise its template is the masked line itself. The larger
-    the corpus, the more unrelated lines share a leaf and have to be split; a further leading token undoes that.
+    A template *recurs* if `min_documents` documents have it. A masked line of over `long_line` tokens is not repeated
+    by chance, and recurs from two documents on. A line is generalised only if `similarity` of its tokens after the
+    `leading_tokens` are constant, which takes `min_documents` at any length; otherwise its template is the masked line
+    itself. The larger the corpus, the more unrelated lines share a leaf and have to be split; a further leading token
+    undoes that.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
     similarity: float = 0.6
+    long_line: int = 50
 
     def __post_init__(self) -> None:
         if self.min_documents < 2 or self.leading_tokens < 1 or not 0 < self.similarity <= 1:
@@ -56,14 +59,15 @@ def drop_template_lines(
     """
     lines = materialize_as_table(_parsed_lines(documents, tree))
     templated = _look_up(lines, _generalised_shapes(documents, lines, tree), "shape", "left").select(
-        "key", "line_no", F.coalesce("template", "shape").alias("template")
+        "key", "line_no", "is_long", F.coalesce("template", "shape").alias("template")
     )
     recurring = (
-        templated.select("template", "key")
+        templated.select("template", "is_long", "key")
         .distinct()
-        .groupBy("template")
+        .groupBy("template", "is_long")
         .agg(F.count("*").alias("documents"), F.min("key").alias("first_key"))
-        .where(F.col("documents") >= tree.min_documents)
+        .where(F.col("documents") >= F.when(F.col("is_long"), 2).otherwise(tree.min_documents))
+        .drop("is_long")
     )
     dropped = _look_up(templated, recurring, "template", "inner")
     if keep_first:
@@ -86,7 +90,8 @@ def _parsed_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     lines = keyed.select("key", F.posexplode(F.transform(F.split("text", "\n"), masked)).alias("line_no", "line"))
     gaps = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
     leaf = F.xxhash64(gaps, F.substring_index("line", " ", tree.leading_tokens))
-    return lines.where("line != ''").select("key", "line_no", leaf.alias("leaf"), F.xxhash64("line").alias("shape"))
+    shape, is_long = F.xxhash64("line").alias("shape"), (gaps >= tree.long_line).alias("is_long")
+    return lines.where("line != ''").select("key", "line_no", leaf.alias("leaf"), shape, is_long)
 
 
 def _generalised_shapes(documents: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:

@@ -79,6 +79,11 @@ def test_small_templates_are_found_although_their_values_outnumber_them(spark):
     assert surviving(spark, sum(groups, []), keep_first=True) == [texts[0] for texts in groups]
 
 
+def test_a_long_line_recurs_from_two_documents_on(spark):
+    staying = [*[prose("short", 50)] * 4, "\n".join([prose("alone", 80)] * 2)]
+    assert surviving(spark, [*[prose("long", 51)] * 2, *staying]) == staying
+
+
 def test_no_documents_and_senseless_settings(spark):
     assert_rows(drop_template_lines(frame(spark, [])), [])
     with pytest.raises(ValueError, match="min_documents"):
