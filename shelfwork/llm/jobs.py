@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Sequence
 from datetime import date, datetime, time
@@ -11,6 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwork.llm.byte_pairs import decode_ids, encode_texts
+from shelfwork.llm.collocations import mine_collocations
+from shelfwork.llm.conversation_trie import Trie, build_trie, with_end_digests
 from shelfwork.llm.corpus import read_corpus_table, whole_text
 from shelfwork.llm.digest_index import DigestIndex
 from shelfwork.llm.fixity import MerkleTree, audit
@@ -27,6 +31,7 @@ from shelfwork.llm.warc import write_warc
 from shelfwork.sources.workspace import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 WINDOW = 4096
 SHARDS = 24
@@ -42,6 +47,12 @@ def token_pieces(documents: DataFrame) -> DataFrame:
     return cut_documents(documents, tokenizer_file(TOKENIZER), END_ID, WINDOW, by_word=True)
 
 
+def trie_report(trie: Trie) -> DataFrame:
+    """Describe each node of a trie, with a digest in place of the conversations that end there. A byte is a token."""
+    nodes = with_end_digests(trie.nodes(), trie.ends())
+    return nodes.drop("node", "reference").withColumnRenamed("saved_bytes", "saved_tokens")
+
+
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every document's text without its recurring lines, and which lines those were."""
     cleaned = drop_template_lines(_documents(spark, data_dir).select("doc_id", "text"))
@@ -112,6 +123,35 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(_documents(spark, data_dir))
 
 
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with the byte-level tokenizer and decode it again; return digests of the ids and text."""
+
+    @F.arrow_udf("string")
+    def sha256(texts: pa.Array) -> pa.Array:
+        lists = texts.to_numpy(zero_copy_only=False)
+        return pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in lists], pa.string())
+
+    tokenizer = tokenizer_file(BYTE_TOKENIZER)
+    return decode_ids(encode_texts(_documents(spark, data_dir), tokenizer), tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        sha256("ids").alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2,000 best phrases. a counts a phrase, l and r its worst cut's sides, and n all words."""
+    names = {"occurrences": "a", "first_part": "l", "last_part": "r", "lang_words": "n"}
+    phrases = mine_collocations(_documents(spark, data_dir)).withColumnsRenamed(names)
+    return phrases.select("lang", "rank", "phrase", *names.values(), "score")
+
+
+def shared_beginnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every different beginning of the conversations, with how many share it and what that saves."""
+    return trie_report(build_trie(read_corpus_table(spark, data_dir, "conversations")))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
