@@ -31,7 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove recurring lines from all documents but their first, and drop the documents that this empties.
 
-    Null and blank texts lose nothing and pass, and repeated rows are treated alike.
+    Null and blank texts lose nothing and pass. Copies and repeated rows stay copies, for the next stage to find.
     """
     cleaned = drop_template_lines(docs.select(*DOCUMENT_COLUMNS), keep_first=True)
     return _recounted(cleaned.where((F.size("dropped_lines") == 0) | F.col("text").rlike(WORD)))

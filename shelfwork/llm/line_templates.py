@@ -1,46 +1,46 @@
 """Removing boilerplate lines, also where they differ in a date, a name or a counter.
 
-Lines are parsed like log messages, in a tree of fixed depth (He et al., "Drain", 2017). Tokens with a digit are
-masked first. The first level of the tree is the token count, the next ones are the leading tokens. In a leaf, a
-token is *constant* if enough documents have it in that position. In a large corpus names and places are too, so a
-line's template is told by its *core*, its commonest constants alone: where lines agree on a core, the positions in
-which they differ are variable fields. A line whose own template is rare joins a recurring one that it resembles.
-Counting replaces the paper's line-by-line merging, so the result does not depend on the order of the lines.
-
-Everything is a DataFrame expression. Lines travel as hashes; only those that share a leaf with different lines
-are ever split into tokens.
+Lines are parsed like log messages, in a tree of fixed depth (He et al., "Drain", 2017), but by counting, so that the
+order of the lines does not matter. Equal texts count as one, and so do a text's equal lines.
+
+1. In a line with a letter, every run of digits is masked. The token count and the leading tokens choose its *leaf*.
+2. Its further tokens with a letter are its *fields*. One is *constant* if enough lines of the leaf have it there.
+3. In a large corpus names are constant too, so a line's template is told by its *core*, its commonest constants.
+   Cores that enough lines have are settled. The other lines are then counted once more among themselves, because the
+   values of a large template can outnumber the wording of a small one.
+4. A line that is still left joins the template whose usual constants it shares most of, if those are enough for a
+   core. Any other line is its own template.
+
+Everything is a DataFrame expression, in a fixed number of passes. Lines travel as hashes; only one example of each
+line that shares a crowded leaf with different lines is ever split into tokens.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.llm.corpus import attach, document_key
-from shelfwork.operators.joins import broadcast_if_small, keep_listed, lookup_join
+from shelfwork.operators.joins import broadcast_if_small, lookup_join
 from shelfwork.sources.workspace import materialize_as_table
 
-WILDCARD = "<*>"
+_LETTER = r"\p{L}"
 
 
 @dataclass(frozen=True)
 class TemplateTree:
     """How lines are parsed.
 
-    A template *recurs* if `min_documents` documents have it. A masked line of over `long_line` tokens is not repeated
-    by chance, and recurs from two documents on. A line is generalised only if `similarity` of its tokens after the
-    `leading_tokens` are constant, which takes `min_documents` at any length; otherwise its template is the masked line
-    itself. The larger the corpus, the more unrelated lines share a leaf and have to be split; a further leading token
-    undoes that.
+    A template *recurs* if `min_documents` different texts have it, and as many lines make a constant or settle a core.
+    A core is `similarity` of a line's fields. The larger the corpus, the more unrelated lines share a leaf and have to
+    be split; one more of the `leading_tokens` undoes that.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
     similarity: float = 0.6
-    long_line: int = 50
 
     def __post_init__(self) -> None:
         if self.min_documents < 2 or self.leading_tokens < 1 or not 0 < self.similarity <= 1:
@@ -52,36 +52,33 @@ def drop_template_lines(
 ) -> DataFrame:
     """Remove the lines with a recurring template from `text`, and list their numbers (from 0) in `dropped_lines`.
 
-    With `keep_first`, the document with the smallest doc_id keeps each template, so a text that was copied often
-    survives once. Lines end at a line feed. Every row is returned: a null text stays null, blank lines stay, and
-    a text that loses all lines becomes empty. Repeats inside one document count once, and so do rows that repeat
-    both doc_id and text. A null doc_id is an id like any other, and the smallest.
+    Copies of a text, repeated rows among them, make nothing recur and lose the same lines, so they remain copies.
+    With `keep_first`, the text with the smallest doc_id, null first, keeps each template. Lines end at a line feed,
+    and one without a letter recurs only verbatim. Every row is returned: a null text stays null, blank lines stay,
+    and a text that loses all lines becomes empty. No rows give no rows. Only a column named dropped_lines is replaced.
+    A very long text costs its task a few times its size.
     """
     lines = materialize_as_table(_parsed_lines(documents, tree))
-    templated = _look_up(lines, _generalised_shapes(documents, lines, tree), "shape", "left").select(
-        "key", "line_no", "is_long", F.coalesce("template", "shape").alias("template")
-    )
-    recurring = (
-        templated.select("template", "is_long", "key")
-        .distinct()
-        .groupBy("template", "is_long")
-        .agg(F.count("*").alias("documents"), F.min("key").alias("first_key"))
-        .where(F.col("documents") >= F.when(F.col("is_long"), 2).otherwise(tree.min_documents))
-        .drop("is_long")
-    )
-    dropped = _look_up(templated, recurring, "template", "inner")
+    leaves = lines.groupBy("leaf").agg(F.count("*").alias("lines"), (F.min("shape") < F.max("shape")).alias("varied"))
+    crowded = leaves.where(F.col("lines") >= tree.min_documents).drop("lines")
+    lines = materialize_as_table(_look_up(lines, crowded, "leaf"))
+
+    general = _templates(_patterns(documents, lines.where("varied"), tree), tree)
+    templated = _look_up(lines, general, "shape", "left").withColumn("template", F.coalesce("template", "shape"))
+    holders = templated.groupBy("template", "key.text_hash").agg(F.min("key").alias("key"))
+    recurring = holders.groupBy("template").agg(F.count("*").alias("texts"), F.min("key")["text_hash"].alias("first"))
+    dropped = _look_up(templated, recurring.where(F.col("texts") >= tree.min_documents), "template")
     if keep_first:
-        dropped = dropped.where(F.col("key") != F.col("first_key"))
+        dropped = dropped.where(F.col("key.text_hash") != F.col("first"))
     numbers = dropped.groupBy("key").agg(F.sort_array(F.collect_set("line_no")).alias("dropped_lines"))
     return _without_lines(attach(documents, numbers))
 
 
 def masked(line: Column) -> Column:
-    """Return a line's tokens joined by single spaces, with a wildcard for each token that holds a digit."""
+    """Return a line's tokens joined by single spaces. If it has a letter, each run of digits becomes one 0."""
     spaced = F.when(line.rlike(r"[\x09-\x0D]") | line.contains("  "), F.regexp_replace(line, r"\s+", " "))
     tokens = F.trim(spaced.otherwise(line))
-    numbers_hidden = F.regexp_replace(tokens, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", WILDCARD)
-    return F.when(line.rlike("[0-9]"), numbers_hidden).otherwise(tokens)
+    return F.when(line.rlike("[0-9]") & line.rlike(_LETTER), F.regexp_replace(tokens, "[0-9]+", "0")).otherwise(tokens)
 
 
 def _parsed_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -90,165 +87,76 @@ def _parsed_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     lines = keyed.select("key", F.posexplode(F.transform(F.split("text", "\n"), masked)).alias("line_no", "line"))
     gaps = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
     leaf = F.xxhash64(gaps, F.substring_index("line", " ", tree.leading_tokens))
-    shape, is_long = F.xxhash64("line").alias("shape"), (gaps >= tree.long_line).alias("is_long")
-    return lines.where("line != ''").select("key", "line_no", leaf.alias("leaf"), shape, is_long)
-
-
-def _generalised_shapes(documents: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Return (shape, template) for the lines that have, or else resemble, a recurring template of a shared leaf."""
-    witnesses = materialize_as_table(_witnesses(documents, lines, tree))
-    holders = witnesses.select("shape", "document")
-    patterns = materialize_as_table(_ranked(_patterns(witnesses, lines, tree), F.col("leaf")))
-    settled = _settled(patterns, holders, tree)
-    members = patterns.join(settled, "shape")
-    forms = _usual_forms(members).unionByName(_recurring_forms(members, holders, tree))
-    return settled.unionByName(_resembling(patterns.join(settled, "shape", "left_anti"), materialize_as_table(forms)))
-
-
-def _patterns(witnesses: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Return the shapes that have the `needed` number of `constants`, their hash `form`, and a count of `documents`."""
-    constants = _frequent(witnesses.select("document", _each("fields")), "field", tree)
-    fields = witnesses.where("is_first").select("leaf", "shape", F.size("fields").alias("width"), _each("fields"))
-    nearly = F.floor(F.col("width") * tree.similarity).cast("int")
-    needed = F.when(nearly / F.col("width") >= tree.similarity, nearly).otherwise(nearly + 1)
-    patterns = materialize_as_table(
-        _look_up(fields, constants.select("field"), "field", "left_semi")
-        .groupBy("leaf", "shape", needed.alias("needed"))
-        .agg(F.sort_array(F.collect_list("field")).alias("constants"), F.bit_xor("field").alias("form"))
-        .where(F.size("constants") >= F.col("needed"))
-    )
-    own_lines = lookup_join(lines, broadcast_if_small(patterns.select("shape")), ["shape"], "left_semi")
-    return patterns.join(own_lines.groupBy("shape").agg(F.count_distinct("key").alias("documents")), "shape")
-
-
-def _ranked(patterns: DataFrame, group: Column) -> DataFrame:
-    """Order each shape's constants by their documents within its group, commonest first. Ties keep their order."""
-    others = patterns.drop("constants").columns
-    fields = patterns.select(*others, group.alias("group"), F.posexplode("constants").alias("place", "field"))
-    counts = fields.groupBy("field", "group").agg((-F.sum("documents")).alias("rarity"))
-    ordered = F.sort_array(F.collect_list(F.struct("rarity", "place", "field")))["field"]
-    return lookup_join(fields, counts, ["field", "group"]).groupBy(*others).agg(ordered.alias("constants"))
-
-
-def _settled(patterns: DataFrame, holders: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Return (shape, template) for the shapes whose core, their `needed` commonest constants, recurs.
-
-    Values that several templates share can outnumber the wording of one. A second core is therefore ranked among
-    the shapes with the same rarest constant, and a leaf is counted again without its settled shapes until no more do.
-    """
-    core = F.xxhash64(F.sort_array(F.slice("constants", 1, F.col("needed")))).alias("template")
-    found = []
-    while True:
-        both = patterns.unionByName(_ranked(patterns, F.element_at("constants", -1)))
-        cores = materialize_as_table(both.select("leaf", "shape", "documents", core).distinct())
-        recurring = _frequent(holders.join(cores, "shape"), "template", tree).select("template")
-        sizes = cores.groupBy("template").agg(F.sum("documents").alias("size")).join(recurring, "template")
-        largest = F.max_by("template", F.struct("size", "template")).alias("template")
-        chosen = materialize_as_table(lookup_join(cores, sizes, ["template"]).groupBy("leaf", "shape").agg(largest))
-        # A core stops recurring if too many of its shapes prefer their other one.
-        upheld = _frequent(holders.join(chosen, "shape"), "template", tree)
-        settled = materialize_as_table(keep_listed(chosen, upheld, ["template"]))
-        found.append(settled.drop("leaf"))
-        rest = materialize_as_table(keep_listed(patterns.join(settled, "shape", "left_anti"), settled, ["leaf"]))
-        if rest.groupBy("leaf").agg(F.sum("documents").alias("size")).where(f"size >= {tree.min_documents}").isEmpty():
-            return reduce(DataFrame.unionByName, found)
-        patterns = materialize_as_table(_ranked(rest.withColumn("constants", F.sort_array("constants")), F.col("leaf")))
+    return lines.where("line != ''").select("key", "line_no", leaf.alias("leaf"), F.xxhash64("line").alias("shape"))
+
+
+def _patterns(documents: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Return (shape, texts, needed, fields) for each shape. A field is the hash of leaf, position and token."""
+    in_texts = lines.groupBy("leaf", "shape", "key.text_hash").agg(F.min(F.struct("key", "line_no")).alias("example"))
+    shapes = in_texts.groupBy("leaf", "shape").agg(F.count("*").alias("texts"), F.min("example").alias("example"))
+    wanted = F.collect_list(F.struct("leaf", "shape", "texts", "example.line_no")).alias("wanted")
+    found = attach(documents.select("doc_id", "text"), shapes.groupBy("example.key").agg(wanted))
+    split = found.where("wanted IS NOT NULL").select(F.split("text", "\n").alias("lines"), "wanted")
+    with_text = F.transform("wanted", lambda line: line.withField("line", F.col("lines")[line["line_no"]]))
+    examples = split.select(F.inline(with_text)).distinct()
+
+    def field(token: Column, position: Column) -> Column:
+        return F.when((position >= tree.leading_tokens) & token.rlike(_LETTER), F.xxhash64("leaf", position, token))
+
+    fields = F.array_compact(F.transform(F.split(masked(F.col("line")), " "), field))
+    needed = F.ceil(F.size("fields") * F.lit(tree.similarity).cast("decimal(7,6)")).cast("int")
+    return materialize_as_table(examples.select("shape", "texts", fields.alias("fields"))).withColumn("needed", needed)
+
+
+def _templates(patterns: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Return (shape, template) for the shapes that settle, or else resemble, a template."""
+    patterns = _constants_ranked(patterns, tree)
+    settled = _settled(patterns, tree)
+    settled = settled.union(_settled(_constants_ranked(patterns.join(settled, "shape", "left_anti"), tree), tree))
+    forms = materialize_as_table(_usual_forms(patterns.join(settled, "shape")))
+    return settled.drop("size").union(_resembling(patterns.join(settled, "shape", "left_anti"), forms))
+
+
+def _constants_ranked(patterns: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Cut `fields` down to the constants, commonest first, ties in their order; drop the shapes that have too few."""
+    fields = patterns.select("shape", "texts", "needed", F.posexplode("fields").alias("place", "field"))
+    constants = fields.groupBy("field").agg(F.sum("texts").alias("lines")).where(F.col("lines") >= tree.min_documents)
+    ranked = F.sort_array(F.collect_list(F.struct(-F.col("lines"), "place", "field")))["field"].alias("fields")
+    shapes = _look_up(fields, constants, "field").groupBy("shape", "texts", "needed").agg(ranked)
+    return materialize_as_table(shapes.where(F.size("fields") >= F.col("needed")))
+
+
+def _settled(patterns: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Return (shape, template, size) for the shapes whose core is that of `size` lines, if those are enough."""
+    cores = patterns.withColumn("template", F.xxhash64(F.sort_array(F.slice("fields", 1, F.col("needed")))))
+    sizes = cores.groupBy("template").agg(F.sum("texts").alias("size")).where(F.col("size") >= tree.min_documents)
+    return materialize_as_table(lookup_join(cores.select("shape", "template"), sizes, ["template"]))
 
 
 def _usual_forms(members: DataFrame) -> DataFrame:
-    """Return each template's usual form: the constants of over half its documents. Its other positions vary."""
-    sizes = members.groupBy("template").agg(F.sum("documents").alias("documents"))
-    fields = members.select("template", "documents", _each("constants"))
-    return (
-        lookup_join(fields.groupBy("template", "field").agg(F.sum("documents").alias("holding")), sizes, ["template"])
-        .where(2 * F.col("holding") > F.col("documents"))
-        .groupBy("template", "documents")
-        .agg(F.collect_list("field").alias("constants"))
-        .withColumn("form", F.col("template"))
-    )
-
-
-def _recurring_forms(members: DataFrame, holders: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Return (form, template, constants, documents) for each set of constants that recurs as a whole."""
-    recurring = _frequent(holders.join(members.select("shape", "form"), "shape"), "form", tree)
-    return (
-        lookup_join(members, recurring.select("form"), ["form"], "left_semi")
-        .groupBy("form", "template")
-        .agg(F.first("constants").alias("constants"), F.sum("documents").alias("documents"))
-    )
+    """Return (template, size, form): the constants of over half a template's lines. Its other positions vary."""
+    fields = members.select("template", "size", "texts", F.explode("fields").alias("field"))
+    held = fields.groupBy("template", "size", "field").agg(F.sum("texts").alias("lines")).where("2 * lines > size")
+    return held.groupBy("template", "size").agg(F.collect_list("field").alias("form"))
 
 
 def _resembling(rare: DataFrame, forms: DataFrame) -> DataFrame:
-    """Return (shape, template) for every shape that shares its `needed` constants with some form of a template.
+    """Return (shape, template) by the largest overlap of at least `needed` constants; ties go to the larger template.
 
-    Each constant first votes for its commonest form, which places most shapes without pairing. The others are
-    compared with all forms that hold one of their rarest constants: so many that a form without any cannot match.
+    A form without any of a shape's constants from the `needed`th on, its rarest, cannot share enough and is not met.
     """
-    index = forms.select("form", "template", "documents", _each("constants"))
-    commonest = F.max(F.struct("documents", "form", "template")).alias("vote")
-    votes = index.groupBy("field").agg(commonest, F.count("*").alias("forms"))
-    fields = lookup_join(rare.select("shape", "needed", _each("constants")), votes, ["field"])
-    tally = fields.groupBy("shape", "needed", "vote.form", "vote.template").agg(F.count("*").alias("overlap"))
-    voted = materialize_as_table(_closest(tally))
-
-    probes = (
-        fields.join(voted, "shape", "left_anti")
-        .groupBy("shape", "needed")
-        .agg(F.sort_array(F.collect_list(F.struct("forms", "field")))["field"].alias("shared"))
-        .withColumn("spare", F.size("shared") - F.col("needed"))
-        .select("shape", _each(F.slice("shared", 1, F.greatest(F.col("spare") + 1, F.lit(0)))))
-    )
-    pairs = lookup_join(probes, index.select("field", "form"), ["field"]).select("shape", "form").distinct()
-    offered = forms.select("form", "template", F.col("constants").alias("offered"))
-    compared = lookup_join(pairs.join(rare.select("shape", "needed", "constants"), "shape"), offered, ["form"])
-    overlap = F.size(F.array_intersect("constants", "offered"))
-    return voted.unionByName(_closest(compared.withColumn("overlap", overlap)))
-
-
-def _closest(pairs: DataFrame) -> DataFrame:
-    best = F.max_by("template", F.struct("overlap", "template")).alias("template")
-    return pairs.where(F.col("overlap") >= F.col("needed")).groupBy("shape").agg(best)
-
-
-def _witnesses(documents: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Split the lines of shared leaves into `fields`, the hashes of leaf, position and token.
-
-    Each shape is taken from its first `min_documents` documents, which decides exactly whether a count reaches that.
-    """
-    leaves = lines.groupBy("leaf").agg(F.count("*").alias("lines"), (F.min("shape") < F.max("shape")).alias("varied"))
-    shared = leaves.where(F.col("varied") & (F.col("lines") >= tree.min_documents))
-    wanted = (
-        _look_up(lines, shared.select("leaf"), "leaf", "left_semi")
-        .groupBy("leaf", "shape", "key")
-        .agg(F.min("line_no").alias("line_no"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("shape").orderBy("key")))
-        .where(F.col("rank") <= tree.min_documents)
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("leaf", "shape", "line_no", "rank")).alias("wanted"))
-    )
-    found = attach(documents.select("doc_id", "text"), wanted).where("wanted IS NOT NULL")
-    split = found.select(F.xxhash64(document_key()).alias("document"), F.split("text", "\n").alias("lines"), "wanted")
-    with_text = F.transform("wanted", lambda line: line.withField("line", F.col("lines")[line["line_no"]]))
-    tokens = F.slice(F.split(masked(F.col("line")), " "), tree.leading_tokens + 1, F.octet_length("line"))
-    fields = F.transform(tokens, lambda token, position: F.xxhash64("leaf", position, token))
-    texts = split.select("document", F.inline(with_text))
-    return texts.select("document", "leaf", "shape", (F.col("rank") == 1).alias("is_first"), fields.alias("fields"))
+    probes = rare.select("shape", F.explode(F.slice("fields", F.col("needed"), F.size("fields"))).alias("field"))
+    met = lookup_join(probes, forms.select("template", F.explode("form").alias("field")), ["field"])
+    compared = lookup_join(met.drop("field").distinct().join(rare, "shape"), forms, ["template"])
+    close = compared.withColumn("overlap", F.size(F.array_intersect("fields", "form"))).where("overlap >= needed")
+    return close.groupBy("shape").agg(F.max_by("template", F.struct("overlap", "size", "template")))
 
 
-def _look_up(rows: DataFrame, found: DataFrame, name: str, how: str) -> DataFrame:
+def _look_up(rows: DataFrame, found: DataFrame, name: str, how: str = "inner") -> DataFrame:
     """Join all lines or fields to the few that stand out. Those are measured first, which often saves the shuffle."""
     return lookup_join(rows, broadcast_if_small(materialize_as_table(found)), [name], how)
 
 
-def _each(fields: Column | str) -> Column:
-    return F.explode(fields).alias("field")
-
-
-def _frequent(rows: DataFrame, name: str, tree: TemplateTree) -> DataFrame:
-    counts = rows.groupBy(name).agg(F.count_distinct("document").alias("documents"))
-    return counts.where(F.col("documents") >= tree.min_documents)
-
-
 def _without_lines(documents: DataFrame) -> DataFrame:
     """Rebuild only the texts that lose lines, in time linear in their length."""
 

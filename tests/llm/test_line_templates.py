@@ -1,10 +1,13 @@
 """Boilerplate removal. The boilerplate is made up for the tests."""
 
 import random
+import re
+from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
 
+from shelfwork.llm.corpus import WORD, read_corpus_table
 from shelfwork.llm.line_templates import TemplateTree, drop_template_lines
 from shelfwork.operators import joins
 from tests.llm.corpora import CLASHING, ODD_ROWS, document, frame, prose
@@ -24,6 +27,62 @@ def surviving(spark, texts, **options):
     return [row.text for row in drop_template_lines(documents, **options).where("text != ''").sort("doc_id").collect()]
 
 
+def tokens_of(line):
+    return tuple(re.findall(WORD, re.sub("[0-9]+", "0", line) if any(map(str.isalpha, line)) else line))
+
+
+def recurring_lines(texts):
+    """Parse all different texts one by one, and return the tokens of the lines whose template five of them have."""
+    holders, settled, forms = defaultdict(set), {}, defaultdict(list)
+    for text in set(texts):
+        for line in filter(None, map(tokens_of, text.split("\n"))):
+            holders[line].add(text)
+    fields = {
+        line: [(len(line), line[:2], *field) for field in enumerate(line[2:]) if any(map(str.isalpha, field[1]))]
+        for line in holders
+    }
+    needed = {line: -(-3 * len(own) // 5) for line, own in fields.items()}
+
+    def lines_with(values):
+        return Counter(value for line, own in values.items() for value in own * len(holders[line]))
+
+    def settle(fields):
+        counts = lines_with(fields)
+        ranked = {line: sorted((f for f in own if counts[f] >= 5), key=lambda f: -counts[f]) for line, own in fields.items()}
+        cores = {line: [frozenset(own[: needed[line]])] for line, own in ranked.items() if len(own) >= needed[line] > 0}
+        sizes = lines_with(cores)
+        settled.update({line: core for line, (core,) in cores.items() if sizes[core] >= 5})
+        return {line: ranked[line] for line in cores}
+
+    constants = settle(fields)
+    settle({line: own for line, own in constants.items() if line not in settled})
+    for core in set(settled.values()):
+        counts = lines_with({line: constants[line] for line in settled if settled[line] == core})
+        size = counts[min(core)]
+        forms[min(core)[:2]].append(({field for field, count in counts.items() if 2 * count > size}, size, core))
+    for line in constants.keys() - settled.keys():
+        overlaps = [(len(form & {*constants[line]}), size, core) for form, size, core in forms[len(line), line[:2]]]
+        if overlaps and max(overlaps)[0] >= needed[line]:
+            settled[line] = max(overlaps)[2]
+    seen = Counter(template for template, _ in {(settled.get(l, l), text) for l in holders for text in holders[l]})
+    return {line for line in holders if seen[settled.get(line, line)] >= 5}
+
+
+def test_dropped_lines_equal_those_of_a_plain_parser(spark, sample_dir):
+    dice, values = random.Random(0), read_corpus_table(spark, sample_dir, "documents").collect()
+    forms = [f"Filed under {prose(number, 6 + number % 3)} no. 7".split() for number in range(14)]
+
+    def variant():
+        words = dice.choices(forms, [1 / (1 + number) ** 1.5 for number in range(14)])[0]
+        return " ".join(word if dice.random() < 0.8 else dice.choice([*NAMES, "12", "x9"]) for word in words)
+
+    values += [*ODD_ROWS, *(document(5000 + n, "\n".join(variant() for _ in range(n % 3 + 1))) for n in range(200))]
+    recurring = recurring_lines(row[1] or "" for row in values)
+    lines = [(row[0], enumerate(map(tokens_of, (row[1] or "").split("\n")))) for row in values]
+    expected = [(doc_id, number) for doc_id, own in lines for number, line in own if line in recurring]
+    assert_rows(drop_template_lines(frame(spark, values)).selectExpr("doc_id", "explode(dropped_lines)"), expected)
+
+
 def test_recurring_templates_go_and_everything_else_stays(spark):
     cases = []
     for number, name in enumerate(NAMES):
@@ -58,7 +117,7 @@ def test_the_first_document_can_keep_a_template_also_without_broadcasts(spark, m
 
 def test_variants_find_either_of_two_templates_in_a_leaf(spark):
     series = "This article is part of our series"
-    texts = [f"{series} about modern art in Spain"] * 50
+    texts = [f"{series} about modern art in Spain{' ' * number}" for number in range(50)]
     texts += [f"{series} on {word} cooking at home" for word in [*NAMES, "gus", "hal"]]
     texts += [f"{series} about modern art in Italy", f"{series} on slow cooking at work"]
     texts += ["This article was part of our list about modern art from Italy"]
@@ -70,18 +129,21 @@ def test_variants_find_either_of_two_templates_in_a_leaf(spark):
 @pytest.mark.parametrize("count", [50, 2_000, 20_000])
 def test_a_template_with_two_fields_is_one_template_at_every_size(spark, count):
     texts = bylines(count, "in the general forum")
-    assert surviving(spark, texts, keep_first=True) == texts[:1]
+    assert surviving(spark, texts, keep_first=True) == texts[:1] * texts.count(texts[0])
 
 
 def test_small_templates_are_found_although_their_values_outnumber_them(spark):
     groups = [bylines(2_000, "in the general forum", names=20)]
     groups += [bylines(12, f"via-{name} the {name} {name}-blog", names=20) for name in NAMES]
-    assert surviving(spark, sum(groups, []), keep_first=True) == [texts[0] for texts in groups]
+    firsts_and_their_copies = [text for texts in groups for text in texts if text == texts[0]]
+    assert surviving(spark, sum(groups, []), keep_first=True) == firsts_and_their_copies
 
 
-def test_a_long_line_recurs_from_two_documents_on(spark):
-    staying = [*[prose("short", 50)] * 4, "\n".join([prose("alone", 80)] * 2)]
-    assert surviving(spark, [*[prose("long", 51)] * 2, *staying]) == staying
+def test_unrelated_lines_with_numbers_and_the_lines_of_copies_stay(spark):
+    unspaced = ["今天有3个人来了", "这本书卖25元", "会議は10時に始まる", "他住在7号楼", "駅まで5分です", "明天是第2天"]
+    figures = [f"{n} {n + 11} {3 * n}.5 {7 * n} {name}" for n, name in enumerate(["", ""] * 3 + NAMES)]
+    copies = [f"{PASSAGE}\nA short line"] * 9 + [f"{prose('long', 80)}\n{prose(n, 9)}" for n in range(4)]
+    assert surviving(spark, [*unspaced, *figures, *copies]) == [*unspaced, *figures, *copies]
 
 
 def test_no_documents_and_senseless_settings(spark):

@@ -24,13 +24,22 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
         return {row.doc_id for row in rows if (row.doc_id or 0) > 0}
 
     assert ids(known) == {*range(1, 60), 101, *range(200, 208)} and all(row.text and row.lang for row in known)
-    assert ids(cleaned) == {*range(1, 60), 101, 200} and [row.doc_id for row in cleaned if "Visitor" in row.text] == [0]
+    assert ids(cleaned) == ids(known) and [row.doc_id for row in cleaned if "Visitor" in row.text] == [0]
     assert ids(unique) == {*range(1, 60), 200} and len({row.text for row in unique}) == len(unique)
     assert Counter(row.doc_id for row in mixed)[4] >= 3 and all(row.n_chars == len(row.text) for row in mixed)
     assert abs(sum(len(words_of(row.text)) for row in mixed) - sum(len(words_of(row.text)) for row in unique)) < 20
     assert Counter(piece.doc_id for piece in packed if piece.start == 0) == Counter(row.doc_id for row in mixed)
 
 
+def test_copies_of_texts_with_long_and_short_lines_do_not_survive_as_fragments(spark, tmp_path):
+    texts = ["\n".join(prose(10 * n + line, 70 if line % 2 else 12) for line in range(6)) for n in range(10)]
+    copies = [text.replace(" ", " edited ", n % 2) for n, text in enumerate(texts) for _ in range(n)]
+    docs, stages = frame(spark, [document(*row) for row in enumerate(texts + copies)]), dict(corpus_pipeline.STAGES)
+    for name in ("line_dedup", "near_duplicates"):
+        docs = materialize_as_table(stages[name](spark, docs, str(tmp_path)))
+    assert_rows(docs.select("doc_id", "text"), enumerate(texts))
+
+
 def test_later_stages_take_odd_rows_that_the_first_would_have_dropped(spark, tmp_path):
     odd, stages = frame(spark, ODD_ROWS), dict(corpus_pipeline.STAGES)
     assert all(words_of(row.text) for row in stages["mixing"](spark, odd, str(tmp_path)).collect())
