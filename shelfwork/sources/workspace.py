@@ -8,6 +8,7 @@ import shutil
 import tempfile
 import uuid
 from urllib.parse import urlsplit
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared checkpoint folder and cut their lineage."""
@@ -30,7 +33,18 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    step = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _STEP_FOLDERS[step] = folder
+    return step
+
+
+def next_step(step: DataFrame, rows: DataFrame) -> DataFrame:
+    """Store a loop's next rows, and then free the `step` before, if `materialize_as_table` returned just that."""
+    stored, spark = materialize_as_table(rows), rows.sparkSession
+    if folder := _STEP_FOLDERS.pop(step, None):
+        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+    return stored
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwork.plans import crawl
+from shelfwork.sources import folders
 from shelfwork.sources.stored import Change, StoredTable, by_week
 from shelfwork.sources.text_files import read_lines, read_url_list
-from shelfwork.sources.workspace import new_folder
+from shelfwork.sources.workspace import new_folder, next_step
 from tests.support import Stop, assert_rows, rows, settings
 
 
@@ -124,3 +125,12 @@ def test_the_checkpoint_folder_is_chosen_once(master, setting):
     session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting})
     assert new_folder(session, "test") != new_folder(session, "test")
     assert len(chosen) == 2 and chosen[1].startswith(setting or tempfile.gettempdir())
+
+
+def test_a_loop_frees_its_own_steps_and_nothing_else(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given = spark.read.parquet(f"{tmp_path}/given")
+    first = next_step(given, given.where("id > 0"))
+    files = first.inputFiles()
+    assert_rows(next_step(first, first.where("id > 1")), [(2,)])
+    assert given.count() == 3 and not any(folders.exists(spark, path) for path in files)
