@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from html.entities import html5
+from itertools import pairwise
 from xml.etree.ElementTree import Element
 
 import pyarrow as pa
@@ -21,13 +22,17 @@ from pyspark.sql.types import StructType
 from shelfwork.functions import markup, page_parts
 from shelfwork.functions.logic import any_of, computed_once
 from shelfwork.functions.urls import host, parent_domains
+from shelfwork.operators.bloom import drop_keys, keep_keys
 from shelfwork.operators.dedupe import last_per_key
-from shelfwork.operators.joins import broadcast_if_small, flag_listed, is_small, keep_listed, measure
+from shelfwork.operators.joins import flag_listed, is_small, keep_listed, measure
 from shelfwork.sources.workspace import materialize
 
 SUCCESS, GATEWAY_TIMEOUT = 200, 504
 COPY_ORDER = ("fetched_at", "fetch_id")
 
+_ID_BYTES = 16
+_ID_RANGES, _ID_STRETCHES, _IDS_PER_ROW_GROUP = 32, 4096, 100_000
+
 # The helpers travel with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(markup)
 cloudpickle.register_pickle_by_value(page_parts)
@@ -75,10 +80,25 @@ def current_copies(fetches: DataFrame) -> DataFrame:
 
 
 def current_bodies(fetches: DataFrame) -> DataFrame:
-    """Return the whole rows of the current copies. While few copies are outdated, no body is shuffled."""
+    """Return the whole rows of the current copies. They stay where they are scanned, however many are outdated."""
     return _without_outdated(successful(fetches), fetches)
 
 
+def listed_fetches(fetches: DataFrame, listed: DataFrame) -> DataFrame:
+    """Keep the fetches whose id is in the materialized rows `listed`, without shuffling their bodies.
+
+    Ids grow with arrival, and a crawl works through few sites at a time. A few ranges that cover the ids therefore
+    go to the scan, which skips the row groups between them.
+    """
+    ids, fetch_id = listed.select("fetch_id").dropna(), F.col("fetch_id")
+    first, last, count = ids.agg(F.min(fetch_id), F.max(fetch_id), F.count("*")).first()
+    ranges = [(first, last)] if count else []
+    if count and last - first > _IDS_PER_ROW_GROUP:
+        stretches = ids.groupBy(F.expr(f"fetch_id div {(last - first) // _ID_STRETCHES}"))
+        ranges = _widest_apart(sorted(row[1:] for row in stretches.agg(F.min(fetch_id), F.max(fetch_id)).collect()))
+    return keep_keys(fetches.where(any_of(fetch_id.between(*ends) for ends in ranges)), ids, count * _ID_BYTES)
+
+
 def extract_parts(fetches: DataFrame, parts: Sequence[PagePart]) -> DataFrame:
     """Return url, fetched_at, fetch_id and the parts for every successful fetch that may hold one of them."""
     return _parsed(_worth_parsing(fetches, parts), parts)
@@ -152,8 +172,15 @@ def _mentions_any(markers: Sequence[str]) -> Column:
 
 
 def _without_outdated(rows: DataFrame, fetches: DataFrame) -> DataFrame:
-    outdated = successful(fetches).select("fetch_id").join(current_copies(fetches), "fetch_id", "left_anti")
-    return rows.join(broadcast_if_small(materialize(outdated)), "fetch_id", "left_anti")
+    current = current_copies(fetches).select("fetch_id")
+    return drop_keys(rows, successful(fetches).select("fetch_id").join(current, "fetch_id", "left_anti"), current)
+
+
+def _widest_apart(ranges: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Merge ascending ranges across all but their widest gaps."""
+    by_gap = sorted(range(1, len(ranges)), key=lambda place: ranges[place - 1][1] - ranges[place][0])
+    cuts = [0, *sorted(by_gap[: _ID_RANGES - 1]), len(ranges)]
+    return [(ranges[start][0], ranges[stop - 1][1]) for start, stop in pairwise(cuts)]
 
 
 def _worth_parsing(fetches: DataFrame, parts: Sequence[PagePart]) -> DataFrame:

@@ -9,6 +9,7 @@ from shelfwork.operators import pages, sites, wiki
 from shelfwork.operators.properties import without_valuations
 from shelfwork.operators.sites import DEFAULT_FARM, WikiFarm
 from shelfwork.sources import folders
+from shelfwork.sources.page_snapshot import PageSnapshot, buckets_for
 from shelfwork.sources.stored import StoredTable
 from shelfwork.sources.tables import read_crawl_list, read_table, table_path
 from shelfwork.sources.text_files import read_url_list, url_list
@@ -89,11 +90,7 @@ def pending_sites(spark: SparkSession, known_sites: str, done_sites: str) -> Dat
 
 def lookup_pages(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Save one body per URL as a snapshot, and report on every fetched or start URL whether it has one."""
-    fetches = read_table(spark, data_dir, "web_fetches")
-    # The size is stored with each body, so that the report need not read the bodies back.
-    size = F.coalesce(F.octet_length("content"), F.octet_length("html")).cast("long")
-    bodies = pages.current_bodies(fetches).withColumn("body_bytes", size)
-    snapshot = StoredTable(spark, output or new_folder(spark, "snapshot")).replace(bodies)
+    fetches, snapshot = read_table(spark, data_dir, "web_fetches"), _take_snapshot(spark, data_dir, output).read()
     mentions = (
         fetches.select("url", F.col("fetch_id").alias("attempt"))
         .unionByName(snapshot.select("url", "fetch_id", "body_bytes"), allowMissingColumns=True)
@@ -107,6 +104,19 @@ def lookup_pages(spark: SparkSession, data_dir: str, *, output: str | None = Non
     )
 
 
+def stored_pages(spark: SparkSession, snapshot: str, urls: str) -> DataFrame:
+    """Look up the URLs of a text file or folder in a snapshot that `lookup_pages` saved, and return their bodies."""
+    return PageSnapshot(spark, snapshot).look_up(read_url_list(spark, urls))
+
+
+def start_pages(spark: SparkSession, data_dir: str, *, snapshot: str | None = None) -> DataFrame:
+    """Return the stored markup of every start URL and wiki index, from a saved `snapshot` or else a new one."""
+    indexes = wiki.index_pages(read_crawl_list(spark, data_dir, "known_sites")).select("url")
+    stored = PageSnapshot(spark, snapshot) if snapshot else _take_snapshot(spark, data_dir, None)
+    found = stored.look_up(indexes.union(read_crawl_list(spark, data_dir, *START_LISTS)))
+    return found.select("url", "found", "fetch_id", "html")
+
+
 def filter_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fetches on the allowed domains and their subdomains, leaving out valuation pages."""
     fetches = without_valuations(read_table(spark, data_dir, "web_fetches")).select("fetch_id", "url")
@@ -116,3 +126,10 @@ def filter_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every link, image source and menu value of the stored pages, with its place and absolute URL."""
     return pages.extract_links(read_table(spark, data_dir, "web_fetches"))
+
+
+def _take_snapshot(spark: SparkSession, data_dir: str, output: str | None) -> PageSnapshot:
+    snapshot = PageSnapshot(spark, output or new_folder(spark, "snapshot"))
+    log_bytes = folders.usage(spark, table_path(data_dir, "web_fetches"))["bytes"]
+    snapshot.replace(read_table(spark, data_dir, "web_fetches"), buckets_for(log_bytes))
+    return snapshot

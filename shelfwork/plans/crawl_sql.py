@@ -37,3 +37,15 @@ LOOKUP_PAGES = """
     LEFT JOIN copies USING (url)
     LEFT JOIN (SELECT url, count(*) AS attempts FROM web_fetches GROUP BY url) USING (url)
 """
+
+START_PAGES = f"""
+    WITH wanted AS (
+        SELECT url FROM ({EXPAND_SEEDS}) WHERE kind = 'index'
+        UNION
+        SELECT line FROM crawl_lists
+        WHERE list_name IN ('sprite_starts', 'vehicle_starts', 'property_starts') AND line <> ''
+    )
+    SELECT url, fetch_id IS NOT NULL AS found, fetch_id, html
+    FROM wanted LEFT JOIN (FROM web_fetches WHERE http_status = 200) USING (url)
+    QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1
+"""

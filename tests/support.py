@@ -1,5 +1,7 @@
 """Building small tables and comparing results."""
 
+import csv
+import io
 import uuid
 from collections import Counter
 from contextlib import contextmanager
@@ -51,6 +53,19 @@ def sql_rows(data_dir, sql):
         return connection.execute(sql).fetchall()
 
 
+def csv_rows(texts, headers):
+    """Read named texts with the csv module as (name, record number, the cells under `headers`, error)."""
+    for name, text in texts.items():
+        # A last line is added, which is no record of its own if a quote was left open.
+        *records, last = filter(None, csv.reader(io.StringIO(f"{text}\n\0", newline="")))
+        for number, fields in enumerate(records[1:], start=1):
+            error = "ragged" if len(fields) != len(records[0]) else None
+            cells = {} if error else dict(zip(records[0][::-1], fields[::-1]))
+            yield name, number, *(cells.get(header) or None for header in headers), error
+        if records and last != ["\0"]:
+            yield name, len(records), *[None] * len(headers), "open_quote"
+
+
 def rows(frame):
     """Return a result as a multiset of tuples."""
     return Counter(tuple(row) for row in frame.collect())
@@ -78,6 +93,21 @@ def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(frame, column):
+    """Run a query and count the rows that crossed an exchange with a column."""
+
+    def below(node):
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return below(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        carries = name == "Exchange" and column in node.schema().fieldNames()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def count_jobs(spark, work):
     """Run `work` and return how many Spark jobs it started."""
     context, group = spark.sparkContext, uuid.uuid4().hex
