@@ -1,17 +1,23 @@
-"""What a task does with one block of a link graph, for one origin.
+"""What a task does with one block of a link graph.
 
-Each function takes the block's edges, the (node, value) offers made to it, and its *exits*: the nodes that other
-blocks have edges of. It yields (node, cost, value) for all nodes reached. More offers never raise a cost.
+A block's *exits* are the nodes that other blocks have edges of, and its *entries* the nodes at which ways begin or
+come in. The functions that spread take the (node, value) offers of one origin, and yield (node, cost, value) for all
+nodes reached. More offers never raise a cost.
 """
 
 from __future__ import annotations
 
 import heapq
 import zlib
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable, Iterator, Mapping
 
-Graph = dict[str, list[str]]
+Graph = dict[str, dict[str, int]]
+
+MEMBER, POINTER, VISIT, OPEN_VISIT = "member", "pointer", "visit", "open visit"
+
+_SEARCHES_PER_BLOCK = 32
+_SEGMENTS_PER_START = 16
 
 
 def adjacency(edges: Iterable[tuple]) -> dict[str, list]:
@@ -22,16 +28,66 @@ def adjacency(edges: Iterable[tuple]) -> dict[str, list]:
     return graph
 
 
+def weighted_graph(edges: Iterable[tuple[str, str, int]]) -> Graph:
+    """Map each source to its targets and the length of the shortest edge to each."""
+    graph = defaultdict(dict)
+    for source, target, length in edges:
+        graph[source][target] = min(length, graph[source].get(target, length))
+    return graph
+
+
+def depth_first_places(graph: Mapping[int, list[int]]) -> Iterator[tuple[int, int, int]]:
+    """Yield (node, component, place) of an undirected graph, so that nodes at near places are mostly connected."""
+    seen = set()
+    for root in graph:
+        yield from ((node, root, place) for place, node in enumerate(_post_order(graph, [root], seen)))
+
+
+def contracted_chains(following: Mapping[str, str], entries: Mapping[str, bool], exits: Collection[str]) -> Iterator:
+    """Cut chains at their entries and where they merge, and yield (kind, src, dst, steps); `entries` flags the starts.
+
+    A segment's head leads to each `MEMBER`, and by a `POINTER` to the next head. A start's first heads are its
+    `VISIT`s, or `OPEN_VISIT`s if its chain goes on beyond them.
+    """
+    heads = entries.keys() | {node for node, ways in Counter(following.values()).items() if ways > 1}
+    pointers = {}
+    for head in heads & following.keys():
+        node, steps = head, 0
+        while not steps or (node in following and node not in heads):
+            yield MEMBER, head, node, steps
+            node, steps = following[node], steps + 1
+        pointers[head] = node, steps
+        yield POINTER, head, node, steps
+
+    for start in filter(entries.get, entries):
+        head, depths = start, {start: 0}
+        while head in pointers and pointers[head][0] not in depths and len(depths) < _SEGMENTS_PER_START:
+            onward, steps = pointers[head]
+            head, depths[onward] = onward, depths[head] + steps
+        kind = OPEN_VISIT if head in exits or len(depths) == _SEGMENTS_PER_START else VISIT
+        yield from ((kind, start, *visit) for visit in depths.items())
+
+
+def shortcuts(graph: Graph, entries: set[str], exits: set[str]) -> list[tuple[str, str, int]]:
+    """Return edges that keep all distances from entries to exits: the shortest ways between the two kinds of node.
+
+    Where those would be more than the block's own edges, or too costly to find, the own edges serve instead.
+    """
+    own = [(source, *edge) for source, targets in graph.items() for edge in targets.items()]
+    found, effort, borders = [], 0, entries | exits
+    for entry in entries:
+        for node, depth in _nearest_first(graph, graph[entry].items(), borders):
+            effort += 1 if node in borders else 1 + len(graph[node])
+            if node in borders and node != entry:
+                found.append((entry, node, depth))
+        if len(found) > len(own) or effort > 2 * _SEARCHES_PER_BLOCK * len(own):
+            return own
+    return found
+
+
 def shortest_ways(graph: Graph, offers: Iterable[tuple[str, int]], exits: Collection[str]) -> Iterator[tuple]:
     """Spread depths: a node's value and cost are its fewest steps."""
-    queue, settled = sorted((depth, node) for node, depth in offers), set()
-    while queue:
-        depth, node = heapq.heappop(queue)
-        if node not in settled:
-            settled.add(node)
-            yield node, depth, depth
-            for target in graph[node]:
-                heapq.heappush(queue, (depth + 1, target))
+    return ((node, depth, depth) for node, depth in _nearest_first(graph, offers, ()))
 
 
 def united_sets(graph: Graph, offers: Iterable[tuple[str, dict]], exits: Collection[str]) -> Iterator[tuple]:
@@ -61,7 +117,18 @@ def united_sets(graph: Graph, offers: Iterable[tuple[str, dict]], exits: Collect
             yield node, -united.bit_count(), {"packed": packed, "own": own[node] if holds_own else None}
 
 
-def _post_order(graph: Graph, roots: list[str], seen: set[str]) -> list[str]:
+def _nearest_first(graph: Graph, offers: Iterable[tuple[str, int]], ends: Collection[str]) -> Iterator[tuple]:
+    queue, settled = sorted((depth, node) for node, depth in offers), set()
+    while queue:
+        depth, node = heapq.heappop(queue)
+        if node not in settled:
+            settled.add(node)
+            yield node, depth
+            for target, length in () if node in ends else graph[node].items():
+                heapq.heappush(queue, (depth + length, target))
+
+
+def _post_order(graph: Mapping, roots: list, seen: set) -> list:
     finished = []
     stack = [(None, iter(roots))]
     while stack:

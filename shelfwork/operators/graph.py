@@ -1,49 +1,45 @@
 """Walking link graphs to any depth, despite cycles. Nodes are URLs; `edges` has the columns src and dst.
 
-Edges are sorted by site and URL and cut into blocks of bounded size, so a huge site, or a node with very many
-edges, simply has more blocks. In each step, every block that was offered something spreads it as far as its own
-edges lead, and what improves at a node of other blocks is offered to those. The number of steps is thus how often
-a way changes blocks, not how long it is, and only the blocks that were offered something take part in one.
+Edges are cut into blocks of bounded size along their links. For distances, each block is reduced to shortcuts between
+its borders, and the shortcuts are cut into blocks in turn, until one block holds a region's. The distances found there
+are handed down level by level, so a deep graph takes rounds logarithmic in its size.
+
+Where shortcuts save nothing, as in a wide and shallow graph, values are *spread*: every block that was offered
+something takes it as far as its own edges lead, and what improves at a node of other blocks is offered to those.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from itertools import compress
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfwork.functions import graph_blocks
-from shelfwork.functions.graph_blocks import adjacency, shortest_ways, united_sets
+from shelfwork.functions.graph_blocks import adjacency, shortcuts, shortest_ways, united_sets, weighted_graph
 from shelfwork.functions.logic import all_of
-from shelfwork.functions.urls import host
-from shelfwork.operators.joins import broadcast_if_small, lookup_join
-from shelfwork.sources.workspace import materialize, materialize_as_table
-
-BLOCK_EDGES = 50_000
+from shelfwork.operators.joins import broadcast_if_small, flag_listed, keep_listed, lookup_join
+from shelfwork.operators.link_blocks import BLOCK_EDGES, Blocks, in_blocks, site_of
+from shelfwork.sources.workspace import materialize_as_table
 
 _ORIGINS_PER_TASK = 16
 _TARGETS_PER_SET = 16_384
 _STEPS_PER_MERGE = 8
+# A further level is built only while shortcuts leave at most this share of the edges.
+_WORTH_A_LEVEL = 0.85
 _SET = "struct<members array<int>, own int, packed binary>"
 
-# The helpers travel with each task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(graph_blocks)
-
 
 def reachable(starts: DataFrame, edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Return (origin, node, depth) for all nodes that each origin's (origin, node) starts lead to.
 
     The depth is the fewest steps, 0 for a start.
     """
-    seeds = starts.select("origin", "node", F.lit(0).alias("value")).dropna()
-    found = _spread(seeds, edges.select("src", "dst").dropna(), shortest_ways, block_edges)
-    return found.groupBy("origin", "node").agg(F.min("value").alias("depth"))
+    seeds = materialize_as_table(starts.select("origin", "node", F.lit(0).alias("value")).dropna())
+    return _distances(seeds, Blocks.by_links(edges, block_edges)).withColumnRenamed("value", "depth")
 
 
 def count_leaves(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
@@ -54,8 +50,13 @@ def count_leaves(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     never paired with each other, and it is on a cycle if its own bit comes back to it.
     """
     targets = edges.groupBy("dst", "to_leaf").agg(F.min("src").alias("src"))
-    targets = _in_blocks(targets, ["to_leaf", "src", "dst"], min(block_edges, _TARGETS_PER_SET))
-    targets = targets.select("dst", "to_leaf", F.concat_ws(" ", "to_leaf", "block").alias("origin"), "place")
+    batch = min(block_edges, _TARGETS_PER_SET)
+    targets = in_blocks(targets, site_of("src"), ["to_leaf", "src", "dst"], batch).select(
+        "dst",
+        "to_leaf",
+        F.concat_ws(" ", "to_leaf", "block").alias("origin"),
+        (F.col("number") % batch).cast("int").alias("place"),
+    )
     listed = lookup_join(edges, targets, ["dst", "to_leaf"]).groupBy("origin", F.col("src").alias("node"))
     own = targets.where("NOT to_leaf").select("origin", F.col("dst").alias("node"), F.col("place").alias("own"))
     seeds = listed.agg(F.collect_set("place").alias("members")).unionByName(own, allowMissingColumns=True)
@@ -63,41 +64,61 @@ def count_leaves(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
 
     # An edge to itself gives every source a block in which all that reaches it comes together.
     upwards = edges.where("NOT to_leaf").select("dst", "src").union(edges.select("src", "src").distinct())
-    found = _spread(seeds, upwards.toDF("src", "dst"), united_sets, block_edges).dropna(subset="block")
+    blocks = Blocks.by_links(upwards.toDF("src", "dst"), block_edges)
+    found = _spread(materialize_as_table(seeds), blocks, united_sets)
     sets = found.groupBy("node", "origin").agg(F.min("cost").alias("cost"), F.count("value.own").alias("returned"))
     leaves = F.sum(F.when(F.col("origin").startswith("true"), -F.col("cost")).otherwise(0))
     return sets.groupBy("node").agg(leaves.alias("leaves"), (F.sum("returned") > 0).alias("on_cycle"))
 
 
-def _in_blocks(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
-    """Cut each site of `src` into runs of at most `size` sorted rows; add the `block` and the `place` in it."""
-    ordered = rows.withColumn("site", F.coalesce(host(F.col("src")), F.lit(""))).orderBy("site", *order)
-    # The numbers depend on sampled ranges, so they are frozen before they are read twice.
-    numbered = materialize(ordered.withColumn("number", F.monotonically_increasing_id()))
-    block, place = F.concat_ws(" ", "site", F.expr(f"number div {size}")), (F.col("number") % size).cast("int")
-    return numbered.select(*rows.columns, block.alias("block"), place.alias("place"))
+def _distances(seeds: DataFrame, blocks: Blocks) -> DataFrame:
+    """Return (origin, node, value) for all that the seeds reach: first at the blocks' borders, then inside them."""
+    if not blocks.are_closed:
+        passable = keep_listed(blocks.edges, blocks.edges.where("exit"), ["block"])
+        ways = materialize_as_table(_shortcuts(passable, seeds))
+        above = Blocks.cut(ways, F.col("region"), ["number", "src", "dst"], blocks.size)
+        if ways.count() <= _WORTH_A_LEVEL * passable.count():
+            seeds = _distances(seeds, above)
+        else:
+            seeds = _nearest(seeds, _spread(seeds, above, shortest_ways))
+    inside = _settle_blocks(lookup_join(seeds, blocks.homes(), ["node"]), blocks.edges, shortest_ways)
+    return _nearest(seeds, inside)
+
+
+def _nearest(seeds: DataFrame, found: DataFrame) -> DataFrame:
+    ways = seeds.unionByName(found.select(*seeds.columns))
+    return materialize_as_table(ways.groupBy("origin", "node").agg(F.min("value").alias("value")))
+
+
+def _shortcuts(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Reduce each block to its shortcuts. They keep their source's `number`, and so their place along the links."""
+    schema = StructType([edges.schema[name] for name in ("region", "number", "src", "dst", "length")]).toNullable()
+    row_type = pa.struct(list(to_arrow_schema(schema)))
+
+    def run(block: pa.Table) -> pa.Table:
+        links = block.to_pydict()
+        graph = weighted_graph(zip(links["src"], links["dst"], links["length"]))
+        numbers = dict(sorted(zip(links["src"], links["number"])))
+        entries, exits = set(compress(links["src"], links["entry"])), set(compress(links["dst"], links["exit"]))
+        rows = [(links["region"][0], numbers[way[0]], *way) for way in shortcuts(graph, entries, exits)]
+        return pa.Table.from_struct_array(pa.array(rows, row_type))
+
+    entered = edges.where("exit").select(F.col("dst").alias("src")).union(seeds.select("node"))
+    return flag_listed(edges, entered, ["src"], "entry").groupBy("block").applyInArrow(run, schema)
 
 
-def _spread(seeds: DataFrame, edges: DataFrame, settle: Callable, block_edges: int) -> DataFrame:
+def _spread(seeds: DataFrame, blocks: Blocks, settle: Callable) -> DataFrame:
     """Spread (origin, node, value) along the edges with a function of `graph_blocks`, until no cost falls any more.
 
-    Returns all that any block found in any step, and without a block the seeds that have no edges. Each step is
-    stored, so a lost executor costs at most that step.
+    Returns all that any block found in any step. Each step is stored, so a lost executor costs at most that step.
     """
-    edges = _in_blocks(edges, ["src", "dst"], block_edges)
-    homes = edges.select(F.col("src").alias("node"), "block").distinct()
-    spans = edges.groupBy(F.col("src").alias("dst")).agg(F.min("block").alias("first"), F.max("block").alias("last"))
-    is_exit = (F.col("first") != F.col("block")) | (F.col("last") != F.col("block"))
-    edges = lookup_join(edges, spans, ["dst"], "left").select("block", "src", "dst", is_exit.alias("exit"))
-
-    seeds = materialize(lookup_join(seeds, homes, ["node"], "left"))
-    offers = seeds.dropna(subset="block")
+    edges, homes = blocks.edges, blocks.homes()
+    offers = lookup_join(seeds, homes, ["node"])
     found = latest = materialize_as_table(_settle_blocks(offers, edges, settle))
     earlier, steps = found.limit(0), 0
     same_place = all_of(F.col(f"new.{name}") == F.col(f"old.{name}") for name in ("origin", "node", "block"))
     no_better = same_place & (F.col("new.cost") >= F.col("old.cost"))
     while not latest.where("exit").isEmpty():
-        edges = edges if steps else materialize(edges)
         improved = latest.where("exit").alias("new").join(earlier.where("exit").alias("old"), no_better, "left_anti")
         sent = lookup_join(improved.withColumnRenamed("block", "sender"), homes, ["node"]).where("sender != block")
         news = materialize_as_table(sent.select(*offers.columns))
@@ -108,7 +129,7 @@ def _spread(seeds: DataFrame, edges: DataFrame, settle: Callable, block_edges: i
         busy = edges.join(broadcast_if_small(news.select("block").distinct()), "block", "left_semi")
         latest = materialize_as_table(_settle_blocks(active, busy, settle))
         found = earlier.union(latest)
-    return found.unionByName(seeds.where(F.col("block").isNull()), allowMissingColumns=True)
+    return found
 
 
 def _settle_blocks(offers: DataFrame, edges: DataFrame, settle: Callable) -> DataFrame:
@@ -118,8 +139,9 @@ def _settle_blocks(offers: DataFrame, edges: DataFrame, settle: Callable) -> Dat
     row_type = pa.struct(list(to_arrow_schema(schema)))
 
     def run(group: pa.Table) -> pa.Table:
-        links = group.filter(group["origin"].is_null()).select(["src", "dst", "exit"]).to_pydict()
-        graph, exits = adjacency(zip(links["src"], links["dst"])), set(compress(links["dst"], links["exit"]))
+        links = group.filter(group["origin"].is_null()).select(["src", "dst", "length", "exit"]).to_pydict()
+        graph = weighted_graph(zip(links["src"], links["dst"], links["length"]))
+        exits = set(compress(links["dst"], links["exit"]))
         made = group.filter(group["origin"].is_valid()).select(["origin", "node", "value"]).to_pydict()
         by_origin, block = adjacency(zip(made["origin"], zip(made["node"], made["value"]))), group["block"][0].as_py()
         rows = [
@@ -130,7 +152,8 @@ def _settle_blocks(offers: DataFrame, edges: DataFrame, settle: Callable) -> Dat
         return pa.Table.from_struct_array(pa.array(rows, row_type))
 
     tasks = offers.groupBy("block").agg(F.ceil(F.count_distinct("origin") / _ORIGINS_PER_TASK).alias("tasks"))
-    dealt = lookup_join(offers.unionByName(edges, allowMissingColumns=True), tasks, ["block"])
+    both = offers.unionByName(edges.drop("region", "number"), allowMissingColumns=True)
+    dealt = lookup_join(both, tasks, ["block"])
     every_task = F.when(F.col("origin").isNull(), F.sequence(F.lit(0), F.col("tasks") - 1))
     task = F.explode(every_task.otherwise(F.array(F.pmod(F.xxhash64("origin"), "tasks"))))
     return dealt.withColumn("task", task).groupBy("block", "task").applyInArrow(run, schema)

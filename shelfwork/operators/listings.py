@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions import page_parts
-from shelfwork.operators.graph import reachable
+from shelfwork.operators.chains import follow_chains
 from shelfwork.operators.joins import flag_listed, lookup_join
 from shelfwork.operators.pages import GATEWAY_TIMEOUT, PagePart, keep_allowed, numbered
 from shelfwork.sources.workspace import materialize
@@ -37,7 +37,7 @@ class ListingWalk:
     def follow(cls, starts: DataFrame, pages: DataFrame, part: PagePart) -> ListingWalk:
         """Walk from each (seed_url, url). Only `pages` have links, so a chain stops where it leaves them."""
         edges = pages.select(F.col("url").alias("src"), F.get(f"{part.name}.next", 0).alias("dst"))
-        return cls(pages, part, reachable(starts.toDF("origin", "node"), edges).toDF("seed_url", "url", "depth"))
+        return cls(pages, part, follow_chains(starts.toDF("origin", "node"), edges).toDF("seed_url", "url", "depth"))
 
     def listing_pages(self) -> DataFrame:
         """Return (seed_url, page_url, depth) for the pages of each chain."""

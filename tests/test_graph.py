@@ -1,10 +1,17 @@
 """Graph walks give the same answer however the sites are cut into blocks."""
 
 import random
+from collections import defaultdict
+from itertools import pairwise
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 
-from shelfwork.operators.graph import BLOCK_EDGES, count_leaves, reachable
+from shelfwork.operators import chains, graph, link_blocks
+from shelfwork.operators.chains import follow_chains
+from shelfwork.operators.graph import count_leaves, reachable
+from shelfwork.operators.link_blocks import BLOCK_EDGES
 from tests.support import assert_rows, count_jobs
 
 LIMITS = pytest.mark.parametrize("block_edges", [12, BLOCK_EDGES], ids=["cut sites", "whole sites"])
@@ -28,12 +35,31 @@ def tangle():
 
 
 def distances(edges, starts):
-    found = dict.fromkeys(starts, 0)
-    for depth in range(len(edges)):
-        found = {dst: depth + 1 for src, dst in edges if found.get(src) == depth} | found
+    found, queue, targets = dict.fromkeys(starts, 0), list(starts), defaultdict(list)
+    for src, dst in edges:
+        targets[src].append(dst)
+    for node in queue:
+        for target in (target for target in targets[node] if target not in found):
+            found[target] = found[node] + 1
+            queue.append(target)
     return found
 
 
+def opaque_urls(count):
+    return [url("deep", f"{number:x}") for number in random.Random(count).sample(range(2**40), count)]
+
+
+def assert_walk(spark, walk, edges, starts, block_edges):
+    given = [(("origin", "node"), enumerate(starts)), (("src", "dst"), edges)]
+    frames = [spark.createDataFrame(pa.table([[*map(str, own)] for own in zip(*rows)], names)) for names, rows in given]
+    expected = [(str(n), *way) for n, start in enumerate(starts) for way in distances(edges, [start]).items()]
+    assert_rows(walk(*frames, block_edges), expected)
+
+
+def counted(module, name):
+    return patch.object(module, name, wraps=getattr(module, name))
+
+
 @LIMITS
 def test_reachable_finds_the_shortest_ways(spark, block_edges):
     detour = [(url("long", step), url("long", step + 1)) for step in range(5)]
@@ -54,14 +80,48 @@ def test_reachable_finds_the_shortest_ways(spark, block_edges):
 
 
 @LIMITS
-def test_chains_end_at_their_last_page_or_where_they_loop(spark, block_edges):
+@pytest.mark.parametrize("walk", [reachable, follow_chains])
+def test_chains_end_at_their_last_page_or_where_they_loop(spark, walk, block_edges):
     edges = [(url("loop", page), url("loop", page + 1)) for page in range(70)] + [(url("loop", 70), url("loop", 38))]
     edges += [(url("feeder", 0), url("loop", 69)), (url("self", 0), url("self", 0)), (url("end", 0), url("end", 1))]
     starts = [(site, url(site, 0)) for site in ("loop", "feeder", "self", "end", "alone")]
-    found = reachable(spark.createDataFrame(starts, STARTS), spark.createDataFrame(edges, EDGES), block_edges)
+    found = walk(spark.createDataFrame(starts, STARTS), spark.createDataFrame(edges, EDGES), block_edges)
     assert_rows(found, [(origin, *way) for origin, node in starts for way in distances(edges, [node]).items()])
 
 
+def test_a_chain_of_ten_thousand_opaque_urls_over_a_hundred_blocks_takes_few_rounds(spark):
+    pages = opaque_urls(10_050)
+    main, feeder = pages[:10_000], pages[10_000:]
+    edges = [*pairwise([*main, main[7_000]]), *pairwise([*feeder, main[9_000]])]
+    with counted(chains, "next_step") as rounds:
+        assert_walk(spark, follow_chains, edges, [main[0], main[0], feeder[0], main[-1]], block_edges=100)
+    assert rounds.call_count <= 15
+
+
+def test_chains_that_merge_very_often_within_one_block(spark):
+    dice, pages = random.Random(5), opaque_urls(300)
+    edges = [(page, pages[(number + dice.randint(1, 4)) % 290]) for number, page in enumerate(pages)]
+    assert_walk(spark, follow_chains, edges, pages[::7], BLOCK_EDGES)
+
+
+def test_a_graph_six_hundred_deep_with_shuffled_names_over_thirty_blocks_takes_few_rounds(spark):
+    dice, names = random.Random(2), opaque_urls(1800)
+    layers = [names[start : start + 3] for start in range(0, 1800, 3)]
+    edges = [(src, dst) for upper, lower in pairwise(layers) for src in upper for dst in dice.sample(lower, 2)]
+    edges += [(layers[depth][0], layers[depth - 5][1]) for depth in range(5, 600, 100)]
+    with counted(link_blocks, "_places") as labels, counted(graph, "_shortcuts") as ups:
+        with counted(graph, "_settle_blocks") as downs:
+            assert_walk(spark, reachable, edges, [names[0], names[900]], block_edges=len(edges) // 30)
+    assert labels.call_count + ups.call_count + downs.call_count <= 20
+
+
+def test_a_wide_graph_with_a_hub_and_a_long_tail(spark):
+    dice, names = random.Random(4), opaque_urls(260)
+    wide, tail = names[:200], names[199:]
+    edges = [*((src, dice.choice(wide)) for src in wide * 4), *((wide[0], dst) for dst in wide[:150]), *pairwise(tail)]
+    assert_walk(spark, reachable, edges, [wide[1], tail[30]], block_edges=100)
+
+
 @LIMITS
 def test_leaves_count_once_below_each_node(spark, block_edges):
     dice, inner = random.Random(3), tangle()
