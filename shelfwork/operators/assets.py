@@ -1,4 +1,4 @@
-"""Choosing, naming and fetching images. A list of stored files has one column, path, written `site/name`."""
+"""Choosing, naming and measuring images. A list of stored files has one column, path, written `site/name`."""
 
 from __future__ import annotations
 
@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.urls import host
 from shelfwork.operators.dedupe import last_per_key
-from shelfwork.operators.joins import drop_listed, is_small, lookup_join, measure, salted_join
+from shelfwork.operators.joins import drop_listed, lookup_join
 from shelfwork.operators.pages import COPY_ORDER, LINKS, current_parts, successful
 from shelfwork.operators.running import number_rows, running_totals
 from shelfwork.sources.workspace import materialize
 
 NUMBER = "{number}"
 
-_COPIES_PER_SALT = 1000
 _DIGEST_PATH = r"/[0-9a-f]{32}-([0-9]+)\.[a-z]+\z"
 _STEM_FORMAT = "yyyyMMdd-HHmmss"
 _TIMED_PATH = r"(?s)\A(.*/[0-9]{8}-[0-9]{6})(?:_\(([1-9][0-9]{0,17})\))?(\.[a-z]+)\z"
@@ -77,15 +76,16 @@ def new_assets(images: DataFrame, stored: DataFrame) -> DataFrame:
     return drop_listed(images.select("*", file_path()), stored, ["path"]).drop("path")
 
 
-def with_content(images: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Add `content` and `size_bytes` by `fetch_id`, dropping empty answers. For few images no bytes are shuffled."""
-    images = materialize(images)
-    bodies = fetches.where(F.col("content").isNotNull()).select("fetch_id", "content")
-    if is_small(measure(images)):
-        joined = F.broadcast(images).join(bodies, "fetch_id")
-    else:
-        joined = salted_join(images, bodies, "fetch_id", _COPIES_PER_SALT)
-    return joined.withColumn("size_bytes", F.octet_length("content").cast("long"))
+def content_digest() -> Column:
+    """Return the SHA-256, in hex, under which a fetch's `content` is stored."""
+    return F.sha2("content", 256).alias("digest")
+
+
+def measure_bodies(fetches: DataFrame) -> DataFrame:
+    """Return url, fetched_at, fetch_id, the `page_bytes` of the markup, and the content's `size_bytes` and `digest`."""
+    page_bytes, size_bytes = (F.octet_length(body).cast("long") for body in ("html", "content"))
+    sizes = page_bytes.alias("page_bytes"), size_bytes.alias("size_bytes")
+    return fetches.select("url", *COPY_ORDER, *sizes, content_digest())
 
 
 def numbered_images(seeds: DataFrame, fetches: DataFrame, page_pattern: str, image_pattern: str) -> DataFrame:

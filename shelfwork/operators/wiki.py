@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,6 +71,21 @@ def article_images(pages: DataFrame, *keep: str) -> DataFrame:
     return images.select(*keep, F.col("url").alias("page_url"), "pos", "image_url", file_format)
 
 
+def article_problem() -> Column:
+    """Say why a content page can show no image, or null if it can. Needs `ARTICLE`."""
+    return (
+        F.when(F.col("fetch_id").isNull(), "missing")
+        .when(F.col(ARTICLE.name).isNull(), "untitled")
+        .when(F.col(f"{ARTICLE.name}.sources").isNull(), "blockless")
+        .alias("problem")
+    )
+
+
+def is_list_page() -> Column:
+    """Tell whether a `url` is that of a category index or a category."""
+    return F.col("url").contains(INDEX_PATH) | F.col("url").contains(CATEGORY_PREFIX)
+
+
 def wiki_pages(fetches: DataFrame) -> DataFrame:
     """Parse the log once for everything that a `WikiWalk` can ask about."""
     return materialize(current_pages(fetches, WALK_PARTS))
@@ -78,8 +93,7 @@ def wiki_pages(fetches: DataFrame) -> DataFrame:
 
 def category_pages(fetches: DataFrame) -> DataFrame:
     """Parse only indexes and categories, which is enough for a walk's `categories` and `content_pages`."""
-    lists = fetches.where(F.col("url").contains(INDEX_PATH) | F.col("url").contains(CATEGORY_PREFIX))
-    return materialize(current_parts(lists, [INDEX, MEMBERS]))
+    return materialize(current_parts(fetches.where(is_list_page()), [INDEX, MEMBERS]))
 
 
 class WikiWalk:
@@ -96,6 +110,12 @@ class WikiWalk:
         reached = reachable(starts, self._members("category").toDF("src", "dst"))
         return reached.withColumn("depth", F.col("depth") + 1).toDF("site_url", "category_url", "depth")
 
+    @cached_property
+    def list_pages(self) -> DataFrame:
+        """(site_url, kind, url) of the indexes and reached categories, stored or not."""
+        indexes = index_pages(self.sites).select("site_url", F.lit("index").alias("kind"), "url")
+        return indexes.union(self.categories.select("site_url", F.lit("category"), "category_url"))
+
     @cached_property
     def content_pages(self) -> DataFrame:
         """(site_url, page_url, depth) of the reached content pages, stored or not."""
@@ -105,13 +125,8 @@ class WikiWalk:
     @cached_property
     def articles(self) -> DataFrame:
         """(site_url, url, article, problem) of the content pages; the problem says why one can show no image."""
-        problem = (
-            F.when(F.col("fetch_id").isNull(), "missing")
-            .when(F.col(ARTICLE.name).isNull(), "untitled")
-            .when(F.col(f"{ARTICLE.name}.sources").isNull(), "blockless")
-        )
         wanted = self.content_pages.withColumnRenamed("page_url", "url").join(self.pages, "url", "left")
-        return materialize(wanted.select("site_url", "url", ARTICLE.name, problem.alias("problem")))
+        return materialize(wanted.select("site_url", "url", ARTICLE.name, article_problem()))
 
     @cached_property
     def images(self) -> DataFrame:
@@ -121,14 +136,9 @@ class WikiWalk:
     @cached_property
     def missing_urls(self) -> DataFrame:
         """The distinct (site_url, kind, url) that a harvest of these sites looks up and the log has no copy of."""
-        needs = {
-            "index": index_pages(self.sites).select("site_url", "url"),
-            "category": self.categories.select("site_url", "category_url"),
-            "content": self.articles.select("site_url", "url"),
-            "image": self.images.select("site_url", "image_url"),
-        }
-        needed = reduce(DataFrame.union, (urls.withColumn("kind", F.lit(kind)) for kind, urls in needs.items()))
-        return lookup_join(needed.select("site_url", "kind", "url").distinct(), self.pages, ["url"], "left_anti")
+        needed = self.list_pages.union(self.articles.select("site_url", F.lit("content"), "url"))
+        needed = needed.union(self.images.select("site_url", F.lit("image"), "image_url"))
+        return lookup_join(needed.distinct(), self.pages, ["url"], "left_anti")
 
     def _members(self, kind: str) -> DataFrame:
         return category_members(self.pages).where(F.col("kind") == kind).drop("kind")

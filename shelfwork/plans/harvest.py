@@ -5,40 +5,42 @@ A harvest can be stopped at any point and run again on the same `output`; no ima
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwork.operators import assets
-from shelfwork.operators.dedupe import first_per_key
-from shelfwork.operators.joins import drop_listed, flag_listed, lookup_join
-from shelfwork.operators.pages import current_pages
+from shelfwork.operators import assets, wiki
+from shelfwork.operators.dedupe import first_per_key, last_per_key
+from shelfwork.operators.joins import drop_listed, flag_listed, keep_listed, lookup_join
+from shelfwork.operators.link_blocks import site_of
+from shelfwork.operators.pages import COPY_ORDER, listed_fetches, successful
 from shelfwork.operators.sites import DEFAULT_FARM, WikiFarm, merge_known_sites, pending_sites, search_hits
-from shelfwork.operators.wiki import WALK_PARTS, WikiWalk
+from shelfwork.operators.wiki import WikiWalk
+from shelfwork.operators.work_units import DEFAULT_BOUND, WorkBound, even_shares, pack_units
 from shelfwork.sources.image_store import NUMBERED_MANIFEST, ImageStore
-from shelfwork.sources.stored import REPLACE, StoredTable, by_hash
+from shelfwork.sources.measured_log import MeasuredLog
 from shelfwork.sources.tables import given_or_listed, read_crawl_list, read_table
 from shelfwork.sources.text_files import url_list
-from shelfwork.sources.workspace import materialize, new_folder
+from shelfwork.sources.workspace import materialize, materialize_as_table, new_folder
 
 # How the sprite sites name their numbered pages and those pages' main images.
 SPRITE_PAGE, SPRITE_IMAGE = "/dex-bw/{number}.shtml", "/blackwhite/sprite/{number}.png"
 
-SITE_BUCKETS = 4
-
 _PLACE = ["site_url", "page_url", "pos"]
+_PAGE_SCHEMA = "site_url string, kind string, url string"
 
 
 def wiki_image_manifest(
     spark: SparkSession,
     data_dir: str,
     *,
-    buckets: int = SITE_BUCKETS,
+    bound: WorkBound = DEFAULT_BOUND,
     farm: WikiFarm = DEFAULT_FARM,
     output: str | None = None,
 ) -> DataFrame:
-    """Harvest the known wikis that are not done yet, in `buckets` that finish one by one; return the manifest."""
+    """Harvest the known wikis that are not done yet, in units that finish one by one; return the manifest."""
     store = ImageStore(spark, output or new_folder(spark, "wiki-images"))
     harvest_wikis(
         store,
@@ -46,7 +48,7 @@ def wiki_image_manifest(
         known_sites=read_crawl_list(spark, data_dir, "known_sites"),
         done_sites=read_crawl_list(spark, data_dir, "done_sites"),
         stored_files=read_crawl_list(spark, data_dir, "stored_files", column="path"),
-        buckets=buckets,
+        bound=bound,
         farm=farm,
     )
     return store.manifest()
@@ -57,11 +59,14 @@ def wiki_search_and_harvest(
     data_dir: str,
     *,
     terms: Sequence[str] | None = None,
-    buckets: int = SITE_BUCKETS,
+    bound: WorkBound = DEFAULT_BOUND,
     farm: WikiFarm = DEFAULT_FARM,
     output: str | None = None,
 ) -> DataFrame:
-    """Find wikis by search terms, save them with the known ones, harvest all that are not done, and report on each."""
+    """Find wikis by search terms, save them with the known ones, harvest all that are not done, and report on each.
+
+    The first site is a unit of its own, so that even a short run records progress, and shows a fault, early.
+    """
     store = ImageStore(spark, output or new_folder(spark, "wiki-images"))
     fetches, saved = read_table(spark, data_dir, "web_fetches"), url_list(spark, f"{store.folder}/sites")
     known, done = (read_crawl_list(spark, data_dir, name) for name in ("known_sites", "done_sites"))
@@ -72,7 +77,7 @@ def wiki_search_and_harvest(
         store.ledger.append(unrecorded)
 
     stored_files = read_crawl_list(spark, data_dir, "stored_files", column="path")
-    harvest_wikis(store, fetches, sites, done, stored_files, buckets, farm)
+    harvest_wikis(store, fetches, sites, done, stored_files, bound, farm, pilot=True)
     totals = store.manifest().groupBy(F.col("site_url").alias("url")).agg(
         F.count_distinct("page_url").alias("page_count"),
         F.count("*").alias("image_count"),
@@ -108,64 +113,132 @@ def index_image_manifest(
     store = ImageStore(spark, output or new_folder(spark, "numbered-images"), NUMBERED_MANIFEST)
     images = primary_images(spark, data_dir, seeds=seeds, page_pattern=page_pattern, image_pattern=image_pattern)
     stored = read_crawl_list(spark, data_dir, "stored_files", column="path").union(store.paths())
-    winners = first_per_key(assets.new_assets(images, stored), ["site", "name"], ["page_url"])
-    store.add(assets.with_content(winners, read_table(spark, data_dir, "web_fetches")))
+    winners = materialize(first_per_key(assets.new_assets(images, stored), ["site", "name"], ["page_url"]))
+    fetches = read_table(spark, data_dir, "web_fetches")
+    measured = assets.measure_bodies(listed_fetches(fetches, winners))
+    store.add(materialize(lookup_join(winners, measured, ["fetch_id"])), fetches)
     return store.manifest()
 
 
+def harvest_progress(spark: SparkSession, store: str) -> DataFrame:
+    """Report per begun wiki of an image store how many runs began it, which finished it, and what is stored of it."""
+    images = ImageStore(spark, store)
+    runs = images.begun.read().groupBy("site_url").agg(
+        F.count_distinct("run_no").cast("int").alias("times_begun"), F.max("run_no").alias("last_run")
+    )
+    totals = images.manifest().groupBy("site_url")
+    totals = totals.agg(F.count("*").alias("image_count"), F.sum("size_bytes").alias("total_bytes"))
+    # No run begins a site that is in the ledger, so the last to begin it has put it there.
+    report = flag_listed(runs, images.ledger.read().toDF("site_url"), ["site_url"], "is_done")
+    report = report.select("site_url", "times_begun", F.when(F.col("is_done"), F.col("last_run")).alias("finished_run"))
+    return report.join(totals, "site_url", "left").fillna(0, ["image_count", "total_bytes"])
+
+
+def image_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each different image among the current copies, with the URLs that serve it and what one copy saves."""
+    measured = assets.measure_bodies(successful(read_table(spark, data_dir, "web_fetches")))
+    return last_per_key(measured, ["url"], COPY_ORDER).dropna(subset="digest").groupBy("digest", "size_bytes").agg(
+        F.count("*").alias("url_count"),
+        F.min("url").alias("first_url"),
+        ((F.count("*") - 1) * F.col("size_bytes")).alias("saved_bytes"),
+    )
+
+
 def harvest_wikis(
     store: ImageStore,
     fetches: DataFrame,
     known_sites: DataFrame,
     done_sites: DataFrame,
     stored_files: DataFrame,
-    buckets: int = SITE_BUCKETS,
+    bound: WorkBound = DEFAULT_BOUND,
     farm: WikiFarm = DEFAULT_FARM,
+    pilot: bool = False,
 ) -> None:
-    """Store the images of the pending sites bucket by bucket, entering each bucket's sites in the ledger after it.
+    """Harvest the pending sites unit by unit: record them as begun, walk them, store their images, enter them as done.
 
-    `done_sites` and `stored_files` record work done outside this store, which is not repeated either. The log is
-    parsed once and its bytes are staged once, both in the store's folder. While the log and the sites stay the same,
-    a restart builds on these and repeats at most one bucket; more buckets cost no further scan.
+    Units are packed by the measured bytes of their sites' pages, and each reads only its own, so a stop at any stage
+    repeats one unit. The articles of a site that exceeds the `bound` are committed in shares, and only its categories
+    are walked again. With `pilot`, the first site goes alone. `done_sites` and `stored_files` record work done
+    outside this store, which is not repeated either.
     """
-    bucket_of_site = by_hash("site_url", buckets)
-    pending = pending_sites(known_sites, done_sites.union(store.ledger.read())).toDF("site_url")
-    pending = materialize(pending.withColumn("bucket", F.expr(bucket_of_site)))
-    unfinished = sorted(row.bucket for row in pending.select("bucket").distinct().collect())
-    if not unfinished:
+    pending = materialize(pending_sites(known_sites, done_sites.union(store.ledger.read())))
+    if pending.isEmpty():
         return
-
-    staged = StoredTable(fetches.sparkSession, f"{store.folder}/staged", partition_by=bucket_of_site)
-    log_state = "_".join(map(str, fetches.agg(F.count("*"), F.bit_xor(F.xxhash64("fetch_id"))).first()))
-    if not _is_from(staged, log_state) or not pending.subtract(staged.read_part("sites", pending.schema)).isEmpty():
-        pages = StoredTable(fetches.sparkSession, f"{store.folder}/parsed_pages")
-        if not _is_from(pages, log_state):
-            pages.replace(current_pages(fetches, WALK_PARTS), log_state)
-        with staged.change(REPLACE, log_state) as change:
-            walk = WikiWalk(change.write(pending, "sites").select(F.col("site_url").alias("url")), pages.read())
-            wanted = _unstored_images(store, walk, stored_files, farm)
-            store.skipped_urls.append(_skipped(walk, wanted, change.write(assets.with_content(wanted, fetches))))
-
-    for bucket in unfinished:
-        store.add(staged.read({bucket}), label=f"{staged.latest().number}.{bucket}")
-        store.ledger.append(pending.where(F.col("bucket") == bucket).select("site_url"))
-
-
-def _is_from(table: StoredTable, log_state: str) -> bool:
-    return table.exists() and table.latest().label == log_state
-
-
-def _unstored_images(store: ImageStore, walk: WikiWalk, stored_files: DataFrame, farm: WikiFarm) -> DataFrame:
-    """Name those fetched images of the walk's sites that an interrupted harvest has not stored already."""
-    images = walk.images.dropna(subset="format").join(store.manifest(), _PLACE, "left_anti")
-    fetched = lookup_join(images, walk.pages.select(F.col("url").alias("image_url"), "fetch_id"), ["image_url"])
-    return assets.digest_names(fetched.withColumn("site", farm.site_name(F.col("site_url"))), stored_files, _PLACE)
-
-
-def _skipped(walk: WikiWalk, wanted: DataFrame, staged: DataFrame) -> DataFrame:
-    unusable, empty = walk.articles.where(F.col("problem") != "missing"), wanted.join(staged, _PLACE, "left_anti")
-    return (
-        walk.missing_urls.withColumn("reason", F.lit("missing"))
-        .union(unusable.select("site_url", F.lit("content"), "url", "problem"))
-        .union(empty.select("site_url", F.lit("image"), "image_url", F.lit("no_content")))
-    )
+    log = MeasuredLog(fetches, f"{store.folder}/measured_fetches", bound.unit_fetches)
+    last_run = int(latest.label) if (latest := store.begun.latest()) else 0
+    left = store.manifest().select(*_PLACE), store.entries.read_part("pages", _PAGE_SCHEMA)
+    if last_run:
+        left = [materialize_as_table(keep_listed(rows, pending.toDF("site_url"), ["site_url"])) for rows in left]
+    harvest = _Harvest(store, log, stored_files, bound.unit_bytes, farm, *left)
+    for sites in _units(pending, log, bound, pilot):
+        store.begun.append(sites.selectExpr("url AS site_url", f"{last_run + 1} AS run_no"), label=str(last_run + 1))
+        harvest.store_images(_walk(sites, log))
+        store.ledger.append(sites.select("url"))
+
+
+def _units(pending: DataFrame, log: MeasuredLog, bound: WorkBound, pilot: bool) -> Iterator[DataFrame]:
+    if pilot:
+        first = pending.agg(F.min("url")).first()[0]
+        yield pending.where(F.col("url") == first)
+        pending = pending.where(F.col("url") != first)
+    hosts = log.copies.groupBy("host").agg(F.sum("page_bytes").alias("bytes"))
+    sized = pending.join(hosts, site_of("url") == F.col("host"), "left").select("url", "bytes").fillna(0)
+    yield from pack_units(materialize_as_table(sized), bound)
+
+
+def _walk(sites: DataFrame, log: MeasuredLog) -> WikiWalk:
+    """Walk the categories on the sites' own hosts, and again with those of each further host that they lead to."""
+    parts = wiki.INDEX, wiki.MEMBERS
+
+    def lists_beside(urls: DataFrame) -> DataFrame:
+        return keep_listed(log.copies.where(wiki.is_list_page()), urls.select(site_of("url").alias("host")), ["host"])
+
+    read = materialize_as_table(lists_beside(wiki.index_pages(sites)))
+    walk = WikiWalk(sites, materialize_as_table(log.parse(read, parts)))
+    while not (more := materialize(lists_beside(walk.list_pages).join(read, "url", "left_anti"))).isEmpty():
+        read = materialize_as_table(read.unionByName(more))
+        walk = WikiWalk(sites, materialize_as_table(walk.pages.union(log.parse(more, parts))))
+    return walk
+
+
+@dataclass(frozen=True)
+class _Harvest:
+    """One run. `left_images` and `left_pages` are what stopped runs have finished of the pending sites."""
+
+    store: ImageStore
+    log: MeasuredLog
+    stored_files: DataFrame
+    commit_bytes: int
+    farm: WikiFarm
+    left_images: DataFrame
+    left_pages: DataFrame
+
+    def store_images(self, walk: WikiWalk) -> None:
+        """Read the articles that a walk has reached, and store what they show."""
+        content = walk.content_pages.select("site_url", F.lit("content").alias("kind"), F.col("page_url").alias("url"))
+        unread = walk.list_pages.union(content).join(self.left_pages, content.columns, "left_anti")
+        shares = even_shares(materialize_as_table(self.log.look_up(unread)), "url", "page_bytes", self.commit_bytes)
+        for pages in shares:
+            images, skipped = self._read(pages)
+            progress = {"pages": pages.select(*content.columns)} if len(shares) > 1 else {}
+            self.store.add(images, self.log.fetches, self.commit_bytes, skipped=skipped, **progress)
+
+    def _read(self, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Return the named images of looked-up pages that are not stored yet, and all that had to be skipped."""
+        content = pages.where(F.col("kind") == "content")
+        parsed = self.log.parse(content, [wiki.ARTICLE]).select("url", wiki.ARTICLE.name)
+        articles = lookup_join(content, parsed, ["url"], "left")
+        articles = materialize_as_table(articles.select("site_url", "url", wiki.ARTICLE.name, wiki.article_problem()))
+        shown = wiki.article_images(articles, "site_url").join(self.left_images, _PLACE, "left_anti")
+        shown = materialize_as_table(self.log.look_up(shown.withColumn("url", F.col("image_url"))))
+
+        missing = F.when(F.col("fetch_id").isNull(), "missing")
+        unusable = missing.when(F.col("format").isNotNull() & F.col("digest").isNull(), "no_content")
+        skipped = (
+            pages.where(F.col("kind") != "content")
+            .select("site_url", "kind", "url", missing.alias("reason"))
+            .union(articles.select("site_url", F.lit("content"), "url", "problem"))
+            .union(shown.select("site_url", F.lit("image"), "url", unusable))
+        )
+        images = shown.dropna(subset=["format", "digest"]).withColumn("site", self.farm.site_name(F.col("site_url")))
+        return assets.digest_names(images, self.stored_files, _PLACE), skipped.dropna(subset="reason")

@@ -1,13 +1,22 @@
-"""Where harvested images are kept: as rows by site and name, since billions of small files would not scale."""
+"""Where harvested images are kept: as rows, since billions of small files would not scale.
+
+Bytes are stored once, under their SHA-256, however many pages, URLs and sites show them. Sites and names exist only
+in the manifest, which names a digest only after its bytes are safe.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-from shelfwork.operators.assets import file_path
+from shelfwork.operators.assets import content_digest, file_path
+from shelfwork.operators.bloom import keep_keys
+from shelfwork.operators.joins import salted_join
+from shelfwork.operators.pages import listed_fetches
+from shelfwork.operators.work_units import UNIT_BYTES, even_shares
 from shelfwork.sources.stored import APPEND, StoredTable
 from shelfwork.sources.text_files import url_list
+from shelfwork.sources.workspace import materialize
 
 WIKI_MANIFEST = (
     "site_url string, site string, page_url string, pos int, image_url string, format string, name string, "
@@ -16,31 +25,41 @@ WIKI_MANIFEST = (
 NUMBERED_MANIFEST = "site string, name string, page_url string, image_url string, size_bytes bigint"
 SKIPPED_SCHEMA = "site_url string, kind string, url string, reason string"
 
+_COPIES_PER_SALT = 1000
+
 
 class ImageStore:
-    """Images, a manifest of them, what was skipped on the way, and a ledger of the finished sites."""
+    """Images, a manifest of them, what was skipped on the way, the sites begun, and a ledger of the finished ones."""
 
     def __init__(self, spark: SparkSession, folder: str, manifest_schema: str = WIKI_MANIFEST) -> None:
         self.folder = folder
-        self.manifest_schema = StructType.fromDDL(manifest_schema)
-        self.images = StoredTable(spark, f"{folder}/images", f"{manifest_schema}, content binary")
-        self.skipped_urls = StoredTable(spark, f"{folder}/skipped", SKIPPED_SCHEMA)
+        self.blobs = StoredTable(spark, f"{folder}/blobs", "digest string, content binary")
+        self.entries = StoredTable(spark, f"{folder}/manifest", f"{manifest_schema}, digest string")
+        self.begun = StoredTable(spark, f"{folder}/begun_sites", "site_url string, run_no int")
         self.ledger = url_list(spark, f"{folder}/done_sites")
 
-    def add(self, images: DataFrame, label: str | None = None) -> None:
-        """Store the images and their manifest together or not at all; under a `label`, only once.
+    def add(self, images: DataFrame, fetches: DataFrame, commit_bytes: int = UNIT_BYTES, **notes: DataFrame) -> None:
+        """Store materialized manifest rows with a digest, copying unknown bytes from the fetch that `fetch_id` names.
 
-        Each file is sorted by site and name, so that a reader of one site skips the others' bytes.
+        The bytes go in commits of about `commit_bytes`, and after a stop only the missing ones are copied. The rows
+        then appear together with their `notes`, such as what was `skipped`.
         """
-        if label and any(change.label == label for change in self.images.changes()):
-            return
-        with self.images.change(APPEND, label) as change:
-            ordered = images.select(*self.manifest_schema.names, "content").sortWithinPartitions("site", "name")
-            change.write(change.write(ordered).drop("content"), "manifest")
+        blobs = images.groupBy("digest").agg(F.min("fetch_id").alias("fetch_id"), F.min("size_bytes").alias("bytes"))
+        unknown = materialize(self._unknown(blobs))
+        for share in even_shares(unknown, "digest", "bytes", commit_bytes):
+            self.blobs.append(listed_fetches(fetches, share).select(content_digest(), "content"))
+        with self.entries.change(APPEND) as change:
+            change.write(images.select(*self.entries.schema.names).sortWithinPartitions("site", "name"))
+            for part, rows in notes.items():
+                change.write(rows, part)
 
     def manifest(self) -> DataFrame:
         """Describe every stored image, without opening the files that hold the bytes."""
-        return self.images.read_part("manifest", self.manifest_schema)
+        return self.entries.read().drop("digest")
+
+    def images(self, where: str = "true") -> DataFrame:
+        """Return the manifest's rows that meet a condition, such as on site and name, each with its `content`."""
+        return salted_join(self.entries.read().where(where), self.blobs.read(), "digest", _COPIES_PER_SALT)
 
     def paths(self) -> DataFrame:
         """List the stored images as `site/name`."""
@@ -48,4 +67,10 @@ class ImageStore:
 
     def skipped(self) -> DataFrame:
         """List the URLs that harvests could not use, with the reason."""
-        return self.skipped_urls.read().distinct()
+        return self.entries.read_part("skipped", SKIPPED_SCHEMA).distinct()
+
+    def _unknown(self, blobs: DataFrame) -> DataFrame:
+        if not self.blobs.exists():
+            return blobs
+        blobs = materialize(blobs)
+        return blobs.join(keep_keys(self.blobs.read().select("digest"), blobs.select("digest")), "digest", "left_anti")

@@ -1,39 +1,47 @@
 """What the harvests and inventories store, and how they resume."""
 
+import random
 from datetime import date
+from itertools import count
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwork.operators import assets
+from shelfwork.operators.pages import listed_fetches
+from shelfwork.operators.work_units import ONE_SITE, WorkBound, pack_units
 from shelfwork.plans import harvest, listings
+from shelfwork.sources import image_store
 from shelfwork.sources.image_store import NUMBERED_MANIFEST, ImageStore
+from shelfwork.sources.measured_log import MeasuredLog
 from shelfwork.sources.stored import StoredTable
 from shelfwork.sources.tables import read_crawl_list, read_table
 from tests.brute_force_crawl import crawl_of
-from tests.odd_pages import CARS, CDN, EMPTY, HOMES, INDEX, ONE, TWO
-from tests.support import Stop, assert_rows, stop
+from tests.odd_pages import CARS, CDN, EMPTY, HOMES, INDEX, ONE, TWO, article, category, fetch, index
+from tests.support import Stop, assert_rows, stop, write_tables
 
 
-def test_a_stopped_wiki_harvest_loses_and_repeats_nothing(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_stopped_wiki_harvest_loses_and_repeats_nothing(spark, odd_dir, tmp_path):
     store, fetches = ImageStore(spark, str(tmp_path)), read_table(spark, odd_dir, "web_fetches")
     known, done = (read_crawl_list(spark, odd_dir, name) for name in ("known_sites", "done_sites"))
     stored_files = read_crawl_list(spark, odd_dir, "stored_files", column="path")
 
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(store.ledger, "append", stop)
+    with patch.object(store.ledger, "append", stop), pytest.raises(Stop):
         fetched_so_far = fetches.where(~F.col("url").contains("b.JPG"))
         harvest.harvest_wikis(store, fetched_so_far, known.where(F.col("url") == ONE), done, stored_files)
     assert store.manifest().count() == 3 and store.ledger.read().isEmpty()
 
-    harvest.harvest_wikis(store, fetches, known, done, stored_files, buckets=2)
+    harvest.harvest_wikis(store, fetches, known, done, stored_files, WorkBound(unit_sites=2))
     files = sorted(tmp_path.rglob("*"))
     harvest.harvest_wikis(store, fetches, known, done, stored_files)
     assert sorted(tmp_path.rglob("*")) == files
 
     assert_rows(store.manifest().drop("name"), crawl_of(odd_dir).wiki_image_manifest())
     assert_rows(store.ledger.read(), [(ONE,), (TWO,), (EMPTY,)])
-    assert {bytes(row.content) for row in store.images.read().collect()} == {b"\x00\xff", b""}
+    assert sorted(bytes(row.content) for row in store.blobs.read().collect()) == [b"", b"\x00\xff"]
+    progress = harvest.harvest_progress(spark, str(tmp_path)).select("site_url", "times_begun", "finished_run")
+    assert_rows(progress, [(ONE, 2, 2), (TWO, 1, 2), (EMPTY, 1, 2)])
     assert_rows(
         store.skipped().where(F.col("site_url") == TWO).drop("site_url"),
         [
@@ -48,18 +56,80 @@ def test_a_stopped_wiki_harvest_loses_and_repeats_nothing(spark, odd_dir, tmp_pa
     )
 
 
-def test_by_default_a_restart_parses_nothing_and_keeps_finished_buckets(spark, sample_dir, tmp_path, monkeypatch):
-    store, add = ImageStore(spark, str(tmp_path)), ImageStore.add
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(ImageStore, "add", lambda *given, label: stop() if store.ledger.exists() else add(*given, label))
-        harvest.wiki_image_manifest(spark, sample_dir, output=str(tmp_path))
-    assert 0 < store.ledger.read().count() < len(crawl_of(sample_dir).pending)
+def wiki_of(site, images):
+    """Make up a wiki with one article for each list of image numbers."""
+    pages = [f"{site}wiki/Page{number}" for number in range(len(images))]
+    return [
+        fetch(f"{site}{INDEX}character", index("/wiki/Category:Characters")),
+        fetch(f"{site}wiki/Category:Characters", category(*pages)),
+        *(fetch(page, article(*(f"{CDN}/{number}.png" for number in shown))) for page, shown in zip(pages, images)),
+    ]
 
-    monkeypatch.setattr(harvest, "current_pages", stop)
-    monkeypatch.setattr(assets, "with_content", stop)
-    manifest = harvest.wiki_image_manifest(spark, sample_dir, output=str(tmp_path))
-    assert_rows(manifest.drop("name"), crawl_of(sample_dir).wiki_image_manifest())
-    assert_rows(store.ledger.read(), zip(crawl_of(sample_dir).pending))
+
+def crawl_with(folder, wikis, contents):
+    log = [page for site, images in wikis.items() for page in wiki_of(site, images)]
+    log += [fetch(f"{CDN}/{number}.png", content=content) for number, content in enumerate(contents)]
+    sites = [("known_sites", site) for site in wikis]
+    return write_tables(folder / "data", web_fetches=[(n, *row) for n, row in enumerate(log)], crawl_lists=sites)
+
+
+def stopping(module, name, after):
+    """Let a function work `after` times, and then stop the job."""
+    work, calls = getattr(module, name), count()
+    return patch.object(module, name, lambda *given, **named: (work if next(calls) < after else stop)(*given, **named))
+
+
+def test_an_image_on_a_thousand_pages_two_urls_and_two_sites_is_written_once(spark, tmp_path):
+    banner = random.Random(0).randbytes(50_000)
+    data_dir = crawl_with(tmp_path, {ONE: [[0]] * 1000, TWO: [[1, 2]]}, [banner, banner, b"other"])
+    manifest = harvest.wiki_image_manifest(spark, data_dir, bound=ONE_SITE, output=f"{tmp_path}/store")
+    assert_rows(manifest.drop("name"), crawl_of(data_dir).wiki_image_manifest())
+
+    assert sum(path.read_bytes().count(banner[1000:1100]) for path in (tmp_path / "store").rglob("part-*")) == 1
+    images = ImageStore(spark, f"{tmp_path}/store").images("site = 'two'")
+    assert [bytes(row.content) for row in images.sort("pos").collect()] == [banner, b"other"]
+
+
+def test_a_stop_during_a_walk_repeats_one_unit_and_measures_nothing_again(spark, tmp_path):
+    data_dir = crawl_with(tmp_path, {ONE: [[0]] * 5, TWO: [[1]] * 5}, [b"a", b"b"])
+    bound, store = WorkBound(unit_bytes=2000, unit_fetches=6), f"{tmp_path}/store"
+    with stopping(harvest, "WikiWalk", after=1), pytest.raises(Stop):
+        harvest.wiki_image_manifest(spark, data_dir, bound=bound, output=store)
+    measured = StoredTable(spark, f"{store}/measured_fetches")
+    assert len(measured.changes()) == 3
+
+    with patch.object(MeasuredLog, "parse", autospec=True, side_effect=MeasuredLog.parse) as parse:
+        harvest.wiki_image_manifest(spark, data_dir, bound=bound, output=store)
+    parsed = {copy.host for call in parse.call_args_list for copy in call.args[1].collect()}
+    assert parsed == {"two.wiki.example"} and len(measured.changes()) == 3
+    assert_rows(harvest.harvest_progress(spark, store), [(ONE, 1, 1, 5, 5), (TWO, 2, 2, 5, 5)])
+
+
+def test_a_site_above_the_bound_is_read_and_copied_in_shares_that_a_restart_keeps(spark, tmp_path):
+    contents = [bytes([number]) * 500 for number in range(40)]
+    data_dir = crawl_with(tmp_path, {ONE: [[number] for number in range(40)]}, contents)
+    bound, store = WorkBound(unit_bytes=6000), ImageStore(spark, f"{tmp_path}/store")
+
+    def copy_until_inside_the_second_share(*given):
+        return stop() if 0 < store.manifest().count() < store.blobs.read().count() else listed_fetches(*given)
+
+    with patch.object(image_store, "listed_fetches", copy_until_inside_the_second_share), pytest.raises(Stop):
+        harvest.wiki_image_manifest(spark, data_dir, bound=bound, output=store.folder)
+    left = 40 - store.manifest().count()
+
+    with patch.object(MeasuredLog, "parse", autospec=True, side_effect=MeasuredLog.parse) as parse:
+        manifest = harvest.wiki_image_manifest(spark, data_dir, output=store.folder)
+    assert parse.call_args.args[1].count() == left
+    assert_rows(manifest.drop("name"), crawl_of(data_dir).wiki_image_manifest())
+    assert sorted(bytes(row.content) for row in store.blobs.read().collect()) == contents
+
+
+def test_units_keep_their_bound_unless_they_are_one_site(spark):
+    sizes = [0, 0, 0, 0, 0, 30, 45, 20, 500, 10, 51, 50, 50, 5]
+    sites = spark.range(1).select(F.posexplode(F.lit(sizes)).alias("url", "bytes"))
+    units = [sorted(unit.collect()) for unit in pack_units(sites, WorkBound(unit_bytes=100, unit_sites=4))]
+    assert [site.bytes for unit in units for site in unit] == sizes and len(units) < 11
+    assert all(len(unit) == 1 or (len(unit) <= 4 and sum(site.bytes for site in unit) <= 100) for unit in units)
 
 
 def test_digest_names_avoid_the_names_of_an_earlier_harvest(spark):
@@ -72,7 +142,7 @@ def test_digest_names_avoid_the_names_of_an_earlier_harvest(spark):
 def test_a_second_numbered_harvest_stores_nothing(spark, odd_dir, tmp_path):
     harvest.index_image_manifest(spark, odd_dir, output=str(tmp_path))
     harvest.index_image_manifest(spark, odd_dir, output=str(tmp_path))
-    images = ImageStore(spark, str(tmp_path), NUMBERED_MANIFEST).images.read()
+    images = ImageStore(spark, str(tmp_path), NUMBERED_MANIFEST).images()
     assert [(row.name, bytes(row.content)) for row in images.collect()] == [("1000.png", b"sprite")]
     with pytest.raises(ValueError, match="number"):
         harvest.index_image_manifest(spark, odd_dir, image_pattern="/sprite.png")

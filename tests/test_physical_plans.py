@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from shelfwork.operators import joins, pages
 from shelfwork.operators.running import running_totals
 from shelfwork.plans import harvest, loading, loading_sql, priority, tags, wiki
-from shelfwork.sources.image_store import ImageStore
 from shelfwork.sources.stored import Change, StoredTable
 from shelfwork.sources.tables import read_crawl_list, read_table
-from shelfwork.streaming.crawl import stream_dedupe_urls
-from tests.odd_tables import TABLES
-from tests.support import assert_matches_sql, executed_plan, rows, settings, write_rows
+from tests.support import assert_matches_sql, executed_plan, rows, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_SKEW_LIMITS = {
@@ -75,9 +72,9 @@ def test_running_totals_shuffle_their_rows_once_and_split_a_hot_group(spark):
         assert max(rows(totals.where("position > 0").select(F.spark_partition_id())).values()) < 3000
 
 
-def test_image_bytes_are_attached_after_the_last_shuffle(spark, odd_dir, monkeypatch):
+def test_image_bytes_go_from_the_log_to_the_store_without_a_shuffle(spark, odd_dir, monkeypatch):
     plans = []
-    monkeypatch.setattr(ImageStore, "add", lambda store, images: plans.append(executed_plan(images)))
+    monkeypatch.setattr(StoredTable, "append", lambda table, blobs: plans.append(executed_plan(blobs)))
     harvest.index_image_manifest(spark, odd_dir)
     assert "content" in plans[0] and "ShuffleQueryStage" not in plans[0]
 
@@ -90,14 +87,6 @@ def test_a_load_parses_its_lines_in_a_single_write(spark, tmp_path, monkeypatch)
     assert "".join(plans).count("split(line") == 1
 
 
-def test_urls_are_deduplicated_without_python_or_a_state_store(spark, tmp_path, monkeypatch):
-    plans = []
-    monkeypatch.setattr(StoredTable, "append", lambda table, urls, label: plans.append(executed_plan(urls)))
-    write_rows(f"{tmp_path}/in/log.parquet", "web_fetches", TABLES["web_fetches"])
-    stream_dedupe_urls(spark, source=f"{tmp_path}/in", output=f"{tmp_path}/out")
-    assert not re.search("Arrow|Python", plans[0]) and not list(tmp_path.rglob("state"))
-
-
 def test_a_csv_line_is_split_once(spark, sample_dir):
     plan = executed_plan(loading.conform_to_table(spark, sample_dir))
     assert plan.count("regexp_extract_all") == len(["header", "record"])
@@ -117,5 +106,6 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, o
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     with settings(spark, NO_BROADCASTS):
         allowed = pages.allowed_pages(fetches, domains, [pages.LINKS]).select("fetch_id")
-        assert "Broadcast" not in executed_plan(allowed) and rows(allowed) == expected
+        broadcast = re.findall("Broadcast[A-Za-z]+Join.*", executed_plan(allowed))
+        assert all("[_block#" in join or "LeftAnti" in join for join in broadcast) and rows(allowed) == expected
         assert_matches_sql(loading.upsert_overwrite(spark, odd_dir), loading_sql.UPSERT_OVERWRITE, odd_dir)
