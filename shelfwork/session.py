@@ -24,3 +24,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def private_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Copy a session with its settings, views and functions. What is then changed in the copy stays there."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings or {}))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shelfwork.functions.urls import host
 from shelfwork.operators.dedupe import last_per_key
 from shelfwork.operators.joins import drop_listed
-from shelfwork.operators.merge import rows_to_insert
 from shelfwork.operators.pages import (
     COPY_ORDER,
     GATEWAY_TIMEOUT,
@@ -21,7 +20,16 @@ from shelfwork.operators.pages import (
 from shelfwork.operators.vehicles import RECORD_SCHEMA, VEHICLE, vehicle_records, with_vehicle_fields
 from shelfwork.sources.stored import StoredTable, by_hash, by_week
 from shelfwork.sources.workspace import materialize
-from shelfwork.streaming.runs import append_rows, for_each_batch, has_batch, maintain_table, merge_batch, read_arrivals
+from shelfwork.streaming.runs import (
+    append_rows,
+    first_arrivals,
+    for_each_batch,
+    has_batch,
+    keyed_state_session,
+    maintain_table,
+    merge_batch,
+    read_arrivals,
+)
 
 # A crawl works through few sites at a time, so tables of URLs are partitioned by scheme and host.
 _BY_SITE = by_hash("substring_index(url, '/', 3)")
@@ -34,16 +42,23 @@ def resume_extraction(spark: SparkSession, *, source: str, output: str) -> DataF
     return append_rows(links.select("fetch_id", "pos", F.col("url").alias("page_url"), "target"), output)
 
 
-def stream_dedupe_urls(spark: SparkSession, *, source: str, output: str) -> DataFrame:
-    """Pass on each requested URL once. The stored output is also the memory of seen URLs, so use one per crawl."""
-    passed = StoredTable(spark, f"{output}/table", "url string, fetch_id bigint", partition_by=_BY_SITE)
+def stream_dedupe_urls(spark: SparkSession, *, source: str, output: str, poll_seconds: int | None = None) -> DataFrame:
+    """Pass on each requested URL once. The seen URLs are kept with the progress in `output`, so use one per crawl.
 
-    def pass_on(requests: DataFrame, number: int) -> None:
-        if not has_batch(passed, number):
-            seen = passed.read(passed.partitions_of(requests))
-            passed.append(rows_to_insert(seen, requests, ["url"], ["fetch_id"]), label=str(number))
+    A batch looks up only its own URLs. Every start first copies the state to the executors, so for frequent small
+    deliveries keep the job running with `poll_seconds`.
+    """
+    passed = StoredTable(spark, f"{output}/table", "url string, fetch_id bigint")
 
-    for_each_batch(read_arrivals(spark, source, "web_fetches").select("url", "fetch_id"), output, pass_on)
+    def pass_on(requests: DataFrame, number: int) -> None:
+        if has_batch(passed, number):
+            # The state of a replayed batch advances only if the batch is read.
+            requests.write.format("noop").mode("append").save()
+        else:
+            passed.append(requests, label=str(number))
+
+    arrivals = read_arrivals(keyed_state_session(spark, poll_seconds is not None), source, "web_fetches")
+    for_each_batch(first_arrivals(arrivals, "url", "fetch_id"), output, pass_on, poll_seconds)
     return passed.read()
 
 

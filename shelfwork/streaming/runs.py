@@ -9,8 +9,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfwork.session import private_session
 from shelfwork.sources.stored import StoredTable
 from shelfwork.sources.tables import SCHEMAS
 from shelfwork.sources.workspace import materialize, no_rows
@@ -18,6 +20,9 @@ from shelfwork.sources.workspace import materialize, no_rows
 Transform = Callable[[DataFrame], DataFrame]
 
 MAX_BYTES_PER_BATCH = 256 * 1024**3
+STATE_MEMORY_MB = 512
+
+_STATE = "spark.sql.streaming.stateStore"
 
 
 def read_arrivals(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -25,6 +30,34 @@ def read_arrivals(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(source)
 
 
+def keyed_state_session(spark: SparkSession, keeps_running: bool) -> SparkSession:
+    """Copy the session for a stream whose state lies in RocksDB, in bounded memory outside the heap.
+
+    A batch adds only its changes to the checkpoint. A run that ends when it has caught up would not live to see the
+    periodic snapshots, so it takes them as they fall due and then frees its stores.
+    """
+    settings = {
+        "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "rocksdb.changelogCheckpointing.enabled": "true",
+        "rocksdb.trackTotalNumberOfRows": "false",
+        "rocksdb.boundedMemoryUsage": "true",
+        "rocksdb.maxMemoryUsageMB": spark.conf.get(f"{_STATE}.rocksdb.maxMemoryUsageMB", str(STATE_MEMORY_MB)),
+        "unloadOnCommit": str(not keeps_running).lower(),
+    }
+    return private_session(spark, {f"{_STATE}.{name}": value for name, value in settings.items()})
+
+
+def first_arrivals(stream: DataFrame, key: str, value: str) -> DataFrame:
+    """Pass on each key with its smallest value, in the batch that first has it. Needs the output mode `update`.
+
+    `dropDuplicates` would send every row of a hot key to one task, whereas an aggregate reduces them before the
+    shuffle. A key is new if it has only ever been seen at one batch's time, which a replay of that batch keeps.
+    """
+    timed = stream.select(key, value, F.current_timestamp().alias("seen_at")).groupBy(key)
+    seen = timed.agg(F.min(value).alias(value), (F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+    return seen.where("is_new").drop("is_new")
+
+
 def append_rows(stream: DataFrame, output: str) -> DataFrame:
     """Append the stream's new rows to files, each exactly once, and return all rows written so far."""
     _catch_up(stream.writeStream.format("parquet").option("path", f"{output}/rows"), output)
@@ -61,13 +94,19 @@ def has_batch(table: StoredTable, number: int) -> bool:
     return latest is not None and int(latest.label) >= number
 
 
-def for_each_batch(stream: DataFrame, output: str, store: Callable[[DataFrame, int], None]) -> None:
-    """Call `store` with every unfinished batch and its number."""
-    _catch_up(stream.writeStream.foreachBatch(store), output)
+def for_each_batch(
+    stream: DataFrame, output: str, store: Callable[[DataFrame, int], None], poll_seconds: int | None = None
+) -> None:
+    """Call `store` with every unfinished batch's new or changed rows and its number.
+
+    With `poll_seconds`, go on looking for files that often until the query is stopped.
+    """
+    _catch_up(stream.writeStream.outputMode("update").foreachBatch(store), output, poll_seconds)
 
 
-def _catch_up(writer: DataStreamWriter, output: str) -> None:
-    query = writer.option("checkpointLocation", f"{output}/progress").trigger(availableNow=True).start()
+def _catch_up(writer: DataStreamWriter, output: str, poll_seconds: int | None = None) -> None:
+    trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
+    query = writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

@@ -11,7 +11,7 @@ from shelfwork.sources.stored import StoredTable
 from shelfwork.streaming import crawl, crawl_sql, sales, sales_sql
 from tests.brute_force_crawl import crawl_of
 from tests.odd_tables import TABLES
-from tests.support import assert_matches_sql, assert_rows, rows, stop, write_rows
+from tests.support import assert_matches_sql, assert_rows, rows, settings, stop, write_rows
 
 
 def deliver(job, folder, table, newest_first=False):
@@ -65,6 +65,41 @@ def test_a_url_passes_with_its_first_delivery_only(spark, tmp_path):
         assert fetch_id in (first or second)
 
 
+def request(folder, delivery):
+    """Deliver made-up requests for 30 URLs, of which the delivery before had 10."""
+    urls = range(20 * delivery, 20 * delivery + 30)
+    log = [(1000 * delivery + n, f"https://a.example/{n}", datetime(2024, 12, 1), None, None, None) for n in urls]
+    write_rows(f"{folder}/in/.{delivery}", "web_fetches", log)
+    (folder / "in" / f".{delivery}").rename(folder / "in" / f"{delivery}.parquet")
+
+
+def first_requests(deliveries):
+    return [(f"https://a.example/{n}", 1000 * max((n - 10) // 20, 0) + n) for n in range(20 * deliveries + 10)]
+
+
+def test_the_fiftieth_delivery_costs_what_the_first_does(spark, tmp_path, monkeypatch):
+    append, plans, job = StoredTable.append, [], partial(crawl.stream_dedupe_urls, spark, source=f"{tmp_path}/in")
+
+    def deliver_next(table, requests, label):
+        append(table, requests, label)
+        plans.append(requests._jdf.queryExecution().toRdd().toDebugString())
+        request(tmp_path, int(label) + 1) if len(plans) < 50 else stop()
+
+    request(tmp_path, 0)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}), monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "append", deliver_next)
+        with pytest.raises(StreamingQueryException):
+            job(output=f"{tmp_path}/out", poll_seconds=0)
+    changes = {int(path.stem): path.stat().st_size for path in tmp_path.rglob("[0-9]*.changelog")}
+    assert changes[50] < 1.5 * changes[1]
+    assert plans[49].count("FileScanRDD") == 1 and "StateStoreRDD" in plans[49] and "Python" not in plans[49]
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+    # The last batch was stored but not finished, and is replayed before the next one.
+    request(tmp_path, 50)
+    assert_rows(job(output=f"{tmp_path}/out"), first_requests(51))
+
+
 def test_a_batch_that_was_merged_just_before_a_stop_counts_once(spark, odd_dir, tmp_path, monkeypatch):
     job, rewrite = partial(crawl.stream_fetch_errors, spark), StoredTable.rewrite
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
