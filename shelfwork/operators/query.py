@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import string
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,14 +36,20 @@ def select_query(
     return result if limit is None else result.limit(limit)
 
 
-def plan_selects(
-    spark: SparkSession, statements: Iterable[str], parameters: Mapping[str, object] | None = None
-) -> dict[str, DataFrame]:
-    """Plan SELECT statements and key the lazy results by their text, so that repeats collapse.
+def plan_select(
+    spark: SparkSession, text: str, tables: Mapping[str, DataFrame], parameters: Mapping[str, object] | None = None
+) -> DataFrame:
+    """Plan a SELECT in which names stand for `tables`, and `:name` markers for parameters, bound as values.
 
-    Parameters are bound to `:name` markers as values; they never become part of the text.
+    The names are common table expressions around the text. They hide the session's views in this query alone, so
+    calls disturb neither those nor each other. As a subquery the text can only read: a command is a syntax error.
     """
-    return {text: spark.sql(text, args=dict(parameters or {})) for text in dict.fromkeys(statements)}
+    frames = {f"table{number}": table for number, table in enumerate(tables.values())}
+    bindings = ", ".join(f"`{name}` AS (TABLE {{{frame}}})" for name, frame in zip(tables, frames))
+    query = f"SELECT * FROM (\n{text.rstrip(string.whitespace + ';')}\n)"
+    if frames:
+        query = f"WITH {bindings} " + query.replace("{", "{{").replace("}", "}}")
+    return spark.sql(query, args=dict(parameters or {}), **frames)
 
 
 def _grouped(table: DataFrame, keys: Sequence[str], columns: Sequence[str], having: Column) -> DataFrame:

@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwork.operators.query import plan_selects, select_query
-from shelfwork.sources.tables import read_any_table, table_views
+from shelfwork.operators.query import plan_select, select_query
+from shelfwork.sources.tables import mentioned_tables, read_any_table
 
 _MONTHLY_MARKETPLACE_SALES = """
     WITH monthly AS (
@@ -54,8 +54,8 @@ def sql_results(
     parameters: Mapping[str, object] | None = None,
 ) -> dict[str, DataFrame]:
     """Run several SELECTs of any shapes over the tables and return the results keyed by text."""
-    with table_views(spark, data_dir, statements, warehouse):
-        return plan_selects(spark, statements, parameters)
+    tables = mentioned_tables(spark, data_dir, statements, warehouse)
+    return {text: plan_select(spark, text, tables, parameters) for text in dict.fromkeys(statements)}
 
 
 def sql_batch(

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwork.operators import merge
+from shelfwork.operators.query import plan_select
+from shelfwork.session import private_session
 from shelfwork.sources import loads
 from shelfwork.sources.loads import DEFAULT_OPTIONS, FileLoader, LoadOptions
 from shelfwork.sources.stored import named_table, table_names
-from shelfwork.sources.tables import table_views
+from shelfwork.sources.tables import mentioned_tables
 from shelfwork.sources.workspace import no_rows
 
 ACTIONS = ("create", "update", "delete", "drop")
@@ -88,8 +90,11 @@ def run_statements(
     """
     for statement in statements:
         texts = [statement.query or "", statement.where, *statement.assignments.values()]
-        with table_views(spark, data_dir, texts, warehouse):
-            _run(spark, warehouse, statement)
+        # Subqueries in expressions find tables only as views, which therefore get a session of their own.
+        session = private_session(spark)
+        for name, table in mentioned_tables(session, data_dir, texts, warehouse).items():
+            table.createOrReplaceTempView(name)
+        _run(session, warehouse, statement)
     return list_tables(spark, warehouse)
 
 
@@ -105,7 +110,6 @@ def _run(spark: SparkSession, warehouse: str, statement: Statement) -> None:
     if statement.action == "drop":
         table.drop()
     elif statement.action == "create":
-        # As a subquery the text can only read; a bare command would run against the session's own catalog.
-        loads.write_table(table, spark.sql(f"SELECT * FROM ({statement.query}\n)"), mode="fail")
+        loads.write_table(table, plan_select(spark, statement.query, {}), mode="fail")
     else:
         table.rewrite(table.read().alias(statement.table).where(condition), edit)

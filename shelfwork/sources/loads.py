@@ -48,6 +48,12 @@ class LoadOptions:
     continue_on_error: bool = True
     force: bool = True
 
+    def typed(self, lines: DataFrame, schema: StructType) -> DataFrame:
+        """Split numbered lines in this format, and type them as `records_by_position` does."""
+        line = F.col("line")
+        fields = split_csv(line, self.delimiter, self.quote) if self.quote else split_plain(line, self.delimiter)
+        return records.records_by_position(lines, schema, fields, self.header_lines, self.check_column_count)
+
 
 DEFAULT_OPTIONS = LoadOptions()
 
@@ -98,10 +104,8 @@ class FileLoader:
 
     def _parse(self, lines: DataFrame, options: LoadOptions) -> DataFrame:
         """Columns go by number while they are typed, since a table's own may be called `line` or `file_name`."""
-        line, quote = F.col("line"), options.quote
-        fields = split_csv(line, options.delimiter, quote) if quote else split_plain(line, options.delimiter)
         numbered = StructType([StructField(f"column{n}", column.dataType) for n, column in enumerate(self.columns)])
-        typed = records.records_by_position(lines, numbered, fields, options.header_lines, options.check_column_count)
+        typed, line = options.typed(lines, numbered), F.col("line")
         origin = F.struct("file_name", "line_no", F.when(F.col("problem").isNotNull(), line).alias("line"), "problem")
         return typed.select(*numbered.names, origin).toDF(*self.columns.names, _ORIGIN)
 
@@ -129,7 +133,7 @@ def write_table(
 ) -> None:
     """Write rows, creating the table if needed. If it exists, `mode` says to append, replace or fail.
 
-    `types` overrides column types. Appended rows must have the table's columns, and take its types.
+    `types` overrides column types. Appended rows must have the table's columns, and values that its types hold exactly.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown mode {mode!r}; use one of {WRITE_MODES}")
@@ -142,7 +146,7 @@ def write_table(
     schema = table.read().schema
     if sorted(rows.columns) != sorted(schema.names):
         raise uploads.RefusedBatchError(f"cannot append columns {rows.columns} to a table with {schema.names}")
-    table.append(rows.select(*(F.col(column.name).cast(column.dataType) for column in schema)))
+    table.append(uploads.conform_frame(rows, schema))
 
 
 def insert_rows(table: StoredTable, batch: DataFrame | tuple[Sequence[str], Sequence]) -> None:

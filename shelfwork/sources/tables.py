@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,23 +68,13 @@ def read_any_table(spark: SparkSession, data_dir: str | None, name: str, warehou
     return read_table(spark, data_dir, name)
 
 
-@contextmanager
-def table_views(
+def mentioned_tables(
     spark: SparkSession, data_dir: str | None, texts: Sequence[str], warehouse: str | None = None
-) -> Iterator[None]:
-    """Provide a view of each table that the SQL texts name, as `read_any_table` finds it; others need not exist.
-
-    The views end with the block, so no later query meets a stale one. DataFrames planned inside stay valid.
-    """
+) -> dict[str, DataFrame]:
+    """Read each table whose name occurs in the SQL texts, as `read_any_table` finds it; others need not exist."""
     available = {*(SCHEMAS if data_dir else ()), *(table_names(spark, warehouse) if warehouse else ())}
     names = available & set(re.findall(r"\w+", " ".join(texts).lower()))
-    try:
-        for name in names:
-            read_any_table(spark, data_dir, name, warehouse).createOrReplaceTempView(name)
-        yield
-    finally:
-        for name in names:
-            spark.catalog.dropTempView(name)
+    return {name: read_any_table(spark, data_dir, name, warehouse) for name in sorted(names)}
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

@@ -1,16 +1,19 @@
 """A table that the library has never heard of, handled only through the jobs."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import partial
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, ParseException
 
 from shelfwork import cli
+from shelfwork.operators.uploads import RefusedBatchError
 from shelfwork.plans import adhoc, warehouse
 from shelfwork.plans.warehouse import Statement
-from shelfwork.sources.loads import LoadOptions, TableExistsError
-from tests.support import assert_rows
+from shelfwork.sources.loads import LoadOptions, TableExistsError, write_table
+from shelfwork.sources.stored import StoredTable
+from tests.support import assert_rows, sql_rows
 
 
 def test_a_new_table_is_loaded_changed_queried_and_dropped(spark, odd_dir, tmp_path):
@@ -57,3 +60,41 @@ def test_statements_are_given_as_json_on_the_command_line(spark, tmp_path, capsy
     assert "numbers" in capsys.readouterr().out
     with pytest.raises(ValueError, match="condition"):
         Statement("drop", "numbers", where="one = 2")
+
+
+def test_a_callers_views_survive_and_can_be_used(spark, odd_dir, tmp_path):
+    names = "item_tags", "own_view"
+    for name in names:
+        spark.range(3).createTempView(name)
+    try:
+        text = "SELECT count(tag), (SELECT count(*) FROM own_view), '{braces}' FROM Item_Tags -- remark\n;"
+        tags = sql_rows(odd_dir, "SELECT count(tag) FROM item_tags")[0][0]
+        assert_rows(adhoc.sql_query(spark, odd_dir, statement=text), [(tags, 3, "{braces}")])
+        copy = Statement("create", "copy", "SELECT tag FROM item_tags")
+        warehouse.run_statements(spark, str(tmp_path), statements=[copy], data_dir=odd_dir)
+        assert spark.table("item_tags").columns == ["id"]
+    finally:
+        for name in names:
+            spark.catalog.dropTempView(name)
+
+
+def test_concurrent_queries_on_different_folders_get_their_own_rows(spark, odd_dir, sample_dir):
+    text, folders = "WITH ids AS (SELECT id FROM client_accounts) SELECT count(*) FROM ids", [odd_dir, sample_dir] * 8
+    with ThreadPoolExecutor(8) as pool:
+        found = list(pool.map(lambda folder: adhoc.sql_query(spark, folder, statement=text).collect(), folders))
+    assert found == [sql_rows(folder, text) for folder in folders[:2]] * 8
+
+
+@pytest.mark.parametrize("text", ["DROP TABLE IF EXISTS item_tags", "CREATE TEMP VIEW made AS SELECT 1", "SET a=b"])
+def test_a_command_is_no_query(spark, odd_dir, text):
+    with pytest.raises(ParseException):
+        adhoc.sql_query(spark, odd_dir, statement=text)
+
+
+def test_an_append_that_would_change_a_value_is_refused(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    for value in ("1L", "2.0"):
+        write_table(table, spark.sql(f"SELECT {value} AS amount"))
+    with pytest.raises(RefusedBatchError):
+        write_table(table, spark.sql("SELECT 1.9 AS amount"))
+    assert_rows(table.read(), [(1,), (2,)])
