@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.text import blank_to_null
 
+# An opening quote and all that it covers. In a record of several lines, quotes anywhere else are ordinary text.
+_OPENED = r'"(?:[^"]++|"")*+'
+
 
 def split_plain(line: Column, delimiter: str) -> Column:
     """Split at every delimiter; quotes are ordinary characters."""
@@ -33,6 +36,24 @@ def split_csv(line: Column, delimiter: str = ",", quote: str = '"') -> Column:
     return F.when(~line.contains(quote), split_plain(line, delimiter)).when(well_quoted, unquoted)
 
 
+def split_record(record: Column) -> Column:
+    """Split a whole record at commas as spreadsheets do: only a quote at a field's start opens quoting."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f',((?:{_OPENED}")?+[^,]*+)'))
+
+    def unquoted(field: Column) -> Column:
+        quoted = F.regexp_extract(field, rf'\A{_OPENED}"', 0)
+        return F.concat(_unquote(quoted, '"'), F.substr(field, F.length(quoted) + 1))
+
+    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(split_plain(record, ","))
+
+
+def ends_quoted(line: Column, starts_quoted: bool) -> Column:
+    """Tell whether a line ends inside a quoted cell, by the rules of `split_record`."""
+    text = F.concat(F.lit('"'), line) if starts_quoted else line
+    stays_open = text.rlike(rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z')
+    return F.when(line.contains('"'), stays_open).otherwise(starts_quoted)
+
+
 def field_at(fields: Column, index: Column | int) -> Column:
     """Return the field at a zero-based index; null if it is absent or empty."""
     return blank_to_null(F.get(fields, index))

@@ -1,7 +1,8 @@
 """From numbered lines of text to typed records.
 
 Inputs have the columns file_name, line_no and line. Bad lines are kept, with the reason in `problem`,
-so that callers can set them aside instead of losing them.
+so that callers can set them aside instead of losing them. The result of `csv_records.whole_records` can take
+the place of lines wherever they are read as CSV.
 """
 
 from __future__ import annotations
@@ -10,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwork.functions.delimited import field_at, field_named, split_csv
+from shelfwork.functions.delimited import field_at, field_named, split_csv, split_record
 from shelfwork.functions.logic import any_of, computed_once
 from shelfwork.functions.text import parse_as
 from shelfwork.operators.joins import lookup_join
 
-RAGGED, BAD_VALUE = "ragged", "bad_value"
+RAGGED, BAD_VALUE, OPEN_QUOTE = "ragged", "bad_value", "open_quote"
 REJECTED_SCHEMA = "file_name string, line_no bigint, line string, problem string"
 
 
@@ -24,6 +25,13 @@ def is_record(header_lines: int) -> Column:
     return (F.col("line_no") > header_lines) & (F.col("line") != "")
 
 
+def csv_fields(lines: DataFrame) -> Column:
+    """Split the lines, or whole records, of CSV files; null where the quoting is broken."""
+    if OPEN_QUOTE in lines.columns:
+        return F.when(~F.col(OPEN_QUOTE), split_record(F.col("line")))
+    return split_csv(F.col("line"))
+
+
 def records_by_position(
     lines: DataFrame, schema: StructType, fields: Column, header_lines: int = 1, check_column_count: bool = True
 ) -> DataFrame:
@@ -36,7 +44,7 @@ def records_by_position(
 
 def csv_headers(lines: DataFrame) -> DataFrame:
     """Return (file_name, names) from each file's first line; names is null if that line is empty or broken."""
-    names = F.when(F.col("line") != "", split_csv(F.col("line")))
+    names = F.when(F.col("line") != "", csv_fields(lines))
     return lines.where(F.col("line_no") == 1).select("file_name", computed_once(names).alias("names"))
 
 
@@ -48,7 +56,7 @@ def records_by_name(lines: DataFrame, headers: DataFrame, schema: StructType) ->
 def type_by_name(lines: DataFrame, headers: DataFrame, schema: StructType, how: str = "inner") -> DataFrame:
     """Join any CSV lines to their files' headers and type them."""
     records = lookup_join(lines, headers, ["file_name"], how)
-    records = records.withColumn("_fields", computed_once(split_csv(F.col("line"))))
+    records = records.withColumn("_fields", computed_once(csv_fields(lines)))
     texts = {column.name: field_named(F.col("_fields"), F.col("names"), column.name) for column in schema}
     return _typed(records, schema, texts, ragged=~F.array_size("_fields").eqNullSafe(F.array_size("names")))
 
@@ -66,6 +74,7 @@ def rejected(records: DataFrame) -> DataFrame:
 def _typed(records: DataFrame, schema: StructType, texts: dict[str, Column], ragged: Column) -> DataFrame:
     values = F.struct(*(parse_as(texts[column.name], column.dataType).alias(column.name) for column in schema))
     bad_value = any_of(text.isNotNull() & F.col("_values")[name].isNull() for name, text in texts.items())
-    problem = F.when(ragged, RAGGED).when(bad_value, BAD_VALUE).alias("problem")
+    is_open = F.col(OPEN_QUOTE) if OPEN_QUOTE in records.columns else F.lit(False)
+    problem = F.when(is_open, OPEN_QUOTE).when(ragged, RAGGED).when(bad_value, BAD_VALUE).alias("problem")
     typed = records.withColumn("_values", computed_once(values)).select("*", "_values.*", problem)
     return typed.drop("_fields", "_values")

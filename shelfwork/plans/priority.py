@@ -7,7 +7,7 @@ later date. Without `output`, a job writes to a new folder in shared working sto
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 from functools import partial, reduce
@@ -15,17 +15,21 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwork.functions.logic import before
+from shelfwork.functions.delimited import field_named
+from shelfwork.functions.logic import before, computed_once
 from shelfwork.functions.money import as_share
-from shelfwork.operators import review, worklist
+from shelfwork.operators import records, review, worklist
+from shelfwork.operators.joins import lookup_join
+from shelfwork.operators.records import OPEN_QUOTE, RAGGED
 from shelfwork.operators.share import DEFAULT_SHARE
-from shelfwork.sources.review_files import ReviewArchive, Worklist, read_batch_files, read_extract
+from shelfwork.sources.review_files import ReviewArchive, Worklist, read_batch_files, read_csv, read_extract
 from shelfwork.sources.stored import StoredTable
 from shelfwork.sources.tables import read_table
-from shelfwork.sources.workspace import new_folder
+from shelfwork.sources.workspace import materialize_as_table, new_folder
 
 RUN_DATE = date(2025, 1, 6)
 MONTHLY_RUN_DATES = (date(2024, 12, 1), date(2025, 1, 1), date(2025, 2, 1))
+REVIEW_HEADERS = {**{name: name for name in review.CANDIDATE_COLUMNS}, "vc_status": "VC Status", "notes": "Notes"}
 
 
 def active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +67,7 @@ def priority_items(
     share: Decimal = DEFAULT_SHARE,
     exclude: Sequence[int] | None = None,
     batch_files: str | None = None,
+    multiline: bool = False,
     loaded_before: date | None = None,
     output: str | None = None,
 ) -> DataFrame:
@@ -71,11 +76,12 @@ def priority_items(
     The candidates, optionally of the sales `loaded_before` a date, are saved as the run date's extract. Running
     that date again reuses the extract, so late sales change nothing, and replaces the batch. The items in a folder
     of old CSV `batch_files` are history too; what cannot be read there is stored under `history_problems`.
+    With `multiline`, quoted cells of CSV files may hold line breaks.
     """
     excluded = _clients(spark, exclude)
     review.require_clients(review.scope_clients(active_clients(spark, data_dir), exclude=excluded))
     compute = partial(review_candidates, spark, data_dir, loaded_before=loaded_before)
-    return _run_review(_archive(spark, output), data_dir, compute, run_date, share, batch_files, excluded)
+    return _run_review(_archive(spark, output), data_dir, compute, run_date, share, batch_files, multiline, excluded)
 
 
 def priority_items_scoped(
@@ -88,6 +94,7 @@ def priority_items_scoped(
     run_date: date = RUN_DATE,
     share: Decimal = DEFAULT_SHARE,
     batch_files: str | None = None,
+    multiline: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Run the review for chosen clients, whatever the roster says about them.
@@ -101,7 +108,7 @@ def priority_items_scoped(
     scope = review.scope_clients(chosen.select("client_id"), exclude=excluded)
     compute = partial(_candidates, spark, data_dir, review.require_clients(scope))
     name = _scope_name(marketplace if only is None else only, "internal" if exclude is None else exclude)
-    return _run_review(_archive(spark, output, name), data_dir, compute, run_date, share, batch_files)
+    return _run_review(_archive(spark, output, name), data_dir, compute, run_date, share, batch_files, multiline)
 
 
 def priority_items_from_extract(
@@ -114,6 +121,7 @@ def priority_items_from_extract(
     run_date: date = RUN_DATE,
     share: Decimal = DEFAULT_SHARE,
     batch_files: str | None = None,
+    multiline: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Pick from a saved, possibly hand-edited CSV or Parquet extract instead of the catalog and its sales.
@@ -122,11 +130,11 @@ def priority_items_from_extract(
     """
     is_scoped = only is not None or exclude is not None
     archive = _archive(spark, output, _scope_name(only or "extract", exclude or ()) if is_scoped else None)
-    candidates, unusable = read_extract(spark, extract)
+    candidates, unusable = read_extract(spark, extract, multiline)
     if is_scoped:
         scoped = review.scope_clients(candidates, _clients(spark, only), _clients(spark, exclude))
         candidates = review.require_clients(scoped)
-    picks = review.pick_items(candidates, _history(spark, data_dir, archive, run_date, batch_files), share)
+    picks = review.pick_items(candidates, _history(spark, data_dir, archive, run_date, batch_files, multiline), share)
     archive.unusable_lines.on(run_date).replace(unusable)
     return archive.export(picks, run_date, share)
 
@@ -165,14 +173,37 @@ def snapshot_or_compute(
     return extract.withColumn("reused", F.lit(reused))
 
 
-def union_history(spark: SparkSession, data_dir: str, *, batch_files: str, output: str | None = None) -> DataFrame:
+def union_history(
+    spark: SparkSession, data_dir: str, *, batch_files: str, multiline: bool = False, output: str | None = None
+) -> DataFrame:
     """Combine the pick history with old CSV batches; what could not be read is stored under `output`."""
-    picks, problems = read_batch_files(spark, batch_files)
+    picks, problems = read_batch_files(spark, batch_files, multiline)
     StoredTable(spark, output or new_folder(spark, "history-problems")).replace(problems)
     recorded = read_table(spark, data_dir, "pick_history").drop("batch_date")
     return review.union_history([picks, recorded.withColumn("source", F.lit("pick_history"))])
 
 
+def scan_multiline_csv(
+    spark: SparkSession, source: str, *, columns: Mapping[str, str] = REVIEW_HEADERS, output: str | None = None
+) -> DataFrame:
+    """Read any CSV files whose quoted cells may hold line breaks, one row of texts per record after the header.
+
+    `columns` names the header under which each column stands. A record with the wrong number of fields, or a quote
+    that is never closed, has only an `error`, and is stored under `output` with its file, first line and text.
+    """
+    found = materialize_as_table(read_csv(spark, source, multiline=True))
+    named = lookup_join(found, records.csv_headers(found), ["file_name"])
+    fields, names = F.col("fields"), F.col("names")
+    error = F.when(F.col(OPEN_QUOTE), OPEN_QUOTE).when(F.array_size(fields) != F.array_size(names), RAGGED)
+    judged = named.withColumn("fields", computed_once(records.csv_fields(found))).withColumn("problem", error)
+    StoredTable(spark, output or new_folder(spark, "unusable-records")).replace(records.rejected(judged))
+
+    is_sound = F.col("problem").isNull()
+    cells = (F.when(is_sound, field_named(fields, names, header)).alias(name) for name, header in columns.items())
+    first_rows = judged.where("record_no > 0 AND NOT is_continued")
+    return first_rows.select("file_name", "record_no", *cells, F.col("problem").alias("error"))
+
+
 def rank_clients(spark: SparkSession, data_dir: str, *, share: Decimal = DEFAULT_SHARE) -> DataFrame:
     """Rank the clients by the mean sales of the items that a run would pick for them."""
     return worklist.rank_clients(worklist.client_summary(current_picks(spark, data_dir, share=share)))
@@ -217,11 +248,12 @@ def _run_review(
     run_date: date,
     share: Decimal,
     batch_files: str | None,
+    multiline: bool,
     excluded: DataFrame | None = None,
 ) -> DataFrame:
     share = as_share(share)
     extract, _ = archive.extract_or_compute(run_date, compute)
-    history = _history(archive.spark, data_dir, archive, run_date, batch_files)
+    history = _history(archive.spark, data_dir, archive, run_date, batch_files, multiline)
     picks = review.pick_items(review.scope_clients(extract, exclude=excluded), history, share)
     return archive.export(picks, run_date, share)
 
@@ -234,11 +266,16 @@ def _candidates(spark: SparkSession, data_dir: str, scope: DataFrame, loaded_bef
 
 
 def _history(
-    spark: SparkSession, data_dir: str, archive: ReviewArchive, run_date: date, batch_files: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    archive: ReviewArchive,
+    run_date: date,
+    batch_files: str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     batches = [read_table(spark, data_dir, "pick_history"), *archive.batches_before(run_date)]
     if batch_files:
-        picks, problems = read_batch_files(spark, batch_files)
+        picks, problems = read_batch_files(spark, batch_files, multiline)
         archive.history_problems.on(run_date).replace(problems)
         batches.append(picks)
     return review.union_history(batches)

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwork.functions.delimited import split_csv
 from shelfwork.functions.logic import all_of
 from shelfwork.functions.money import TOTAL, as_share
 from shelfwork.operators import records
+from shelfwork.operators.csv_records import whole_records
 from shelfwork.operators.review import CANDIDATE_COLUMNS, PICK_KEY
 from shelfwork.sources import folders
 from shelfwork.sources.stored import REPLACE, DatedTables, StoredTable
@@ -36,15 +36,20 @@ class CorruptExtractError(RuntimeError):
     """A saved extract is not what was written. Recomputing it would silently change a past run."""
 
 
-def read_extract(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def read_csv(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    """Read CSV files as numbered lines, or with `multiline` as records whose quoted cells may hold line breaks."""
+    return whole_records(read_lines(spark, path, line_end="\n")) if multiline else read_lines(spark, path)
+
+
+def read_extract(spark: SparkSession, path: str, multiline: bool = False) -> tuple[DataFrame, DataFrame]:
     """Read a `.csv` or `.parquet` extract (a file or a folder) and return (candidates, unusable lines).
 
     Candidates keep file_name and line_no, which tell repeated lines apart.
     """
     suffix = path.rstrip("/").rpartition(".")[2].lower()
     if suffix == "csv":
-        schema = StructType.fromDDL(_CSV_EXTRACT_SCHEMA)
-        parsed = records.records_by_position(read_lines(spark, path), schema, split_csv(F.col("line")))
+        lines = read_csv(spark, path, multiline)
+        parsed = records.records_by_position(lines, StructType.fromDDL(_CSV_EXTRACT_SCHEMA), records.csv_fields(lines))
     elif suffix == "parquet":
         parsed = spark.read.schema(EXTRACT_SCHEMA).parquet(path).select(
             "*", "_metadata.file_name", (F.col("_metadata.row_index") + 1).alias("line_no")
@@ -56,12 +61,12 @@ def read_extract(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     return records.accepted(parsed).select(*CANDIDATE_COLUMNS, "file_name", "line_no"), records.rejected(parsed)
 
 
-def read_batch_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def read_batch_files(spark: SparkSession, path: str, multiline: bool = False) -> tuple[DataFrame, DataFrame]:
     """Read hand-kept CSV batches, aligned by their headers, and return (picks, problems).
 
     A file that does not name both key columns is reported once, on its first line, and adds no picks.
     """
-    lines = read_lines(spark, path)
+    lines = read_csv(spark, path, multiline)
     headers = records.csv_headers(lines).where(all_of(F.array_contains("names", key) for key in PICK_KEY))
     parsed = records.records_by_name(lines, headers, StructType.fromDDL(_BATCH_FILE_SCHEMA))
     keyless = lines.where(F.col("line_no") == 1).join(headers, "file_name", "left_anti")
@@ -71,7 +76,8 @@ def read_batch_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
         F.col("VC Status").alias("vc_status"),
         F.col("Notes").alias("notes"),
     )
-    return picks, records.rejected(parsed).unionByName(keyless.withColumn("problem", F.lit("no_key_column")))
+    keyless = keyless.withColumn("problem", F.lit("no_key_column"))
+    return picks, records.rejected(parsed).union(records.rejected(keyless))
 
 
 class ReviewArchive:

@@ -30,12 +30,14 @@ def list_files(spark: SparkSession, source: str) -> DataFrame:
     return spark.createDataFrame(uris).select(_unescape(F.col("uri")).alias("path"), name.alias("file_name"))
 
 
-def read_lines(spark: SparkSession, source: str, skip_files: DataFrame | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession, source: str, skip_files: DataFrame | None = None, line_end: str | None = None
+) -> DataFrame:
     """Read a file or a folder of files as (file_name, line_no, line), numbering each file's lines from 1.
 
     A very large file may arrive in pieces, as a subfolder `file_name=NAME` whose files follow each other
     in name order; move it in only once it is complete. Files named in `skip_files` (column file_name) are not
-    opened.
+    opened. Lines end at `line_end`, by default at any of LF, CR and CR LF.
 
     No task sees a whole file: a split's first line number follows from the sizes of the splits before it.
     """
@@ -45,7 +47,7 @@ def read_lines(spark: SparkSession, source: str, skip_files: DataFrame | None =
 
     # Splits depend on the cluster's size at planning time, so they are frozen before they are read twice.
     lines = materialize(
-        spark.read.text(paths, recursiveFileLookup=True).select(
+        spark.read.text(paths, lineSep=line_end, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("offset"),
             F.monotonically_increasing_id().alias("sequence"),
