@@ -26,6 +26,7 @@ from shelfwork.plans import (
     listings,
     loading,
     priority,
+    refreshes,
     review_reports,
     tags,
     warehouse,
@@ -45,6 +46,7 @@ _JOB_MODULES = (
     estimates,
     adhoc,
     loading,
+    refreshes,
     warehouse,
     crawl,
     wiki,

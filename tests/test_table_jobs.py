@@ -11,10 +11,14 @@ from shelfwork.plans import (
     crawl_sql,
     estimates,
     estimates_sql,
+    harvest,
+    harvest_sql,
     loading,
     loading_sql,
     priority,
     priority_sql,
+    refreshes,
+    refreshes_sql,
     review_reports,
     review_reports_sql,
     tags,
@@ -35,7 +39,9 @@ STATEMENTS = {
     crawl.expand_seeds: crawl_sql.EXPAND_SEEDS,
     crawl.filter_pages: crawl_sql.FILTER_PAGES,
     crawl.lookup_pages: crawl_sql.LOOKUP_PAGES,
+    crawl.start_pages: crawl_sql.START_PAGES,
     estimates.approx_share_cutoff: estimates_sql.SHARE_CUTOFF,
+    harvest.image_copies: harvest_sql.IMAGE_COPIES,
     loading.conform_to_table: loading_sql.CONFORM_TO_TABLE,
     loading.insert_keep_existing: loading_sql.INSERT_KEEP_EXISTING,
     loading.insert_rows: loading_sql.INSERT_ROWS,
@@ -53,6 +59,8 @@ STATEMENTS = {
     priority.rank_clients: priority_sql.RANK_CLIENTS,
     priority.review_candidates: priority_sql.REVIEW_CANDIDATES,
     priority.scan_records: priority_sql.SCAN_RECORDS,
+    refreshes.review_follow_up: refreshes_sql.REVIEW_FOLLOW_UP,
+    refreshes.weekly_fact_refresh: refreshes_sql.WEEKLY_FACT_REFRESH,
     review_reports.fallback_review_items: review_reports_sql.FALLBACK_REVIEW_ITEMS,
     review_reports.picks_by_tag: review_reports_sql.PICKS_BY_TAG,
     review_reports.review_backlog: review_reports_sql.REVIEW_BACKLOG,
