@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.operators.joins import lookup_join
-from shelfwork.sources.workspace import materialize_as_table
+from shelfwork.sources.workspace import materialize_as_table, next_step
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         known = lookup_join(lookup_join(links, parents, ["node"]), beyond, ["lower"], "left")
         holder = F.when(F.col("lower") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
         moved = known.select(holder.alias("a"), F.coalesce("beyond", "lower").alias("b"))
-        links = materialize_as_table(_pointing_down(moved))
+        links = next_step(links, _pointing_down(moved))
     centres = links.select(F.col("lower").alias("node"), "lower").distinct()
     return links.unionByName(centres).withColumnRenamed("lower", "component")
 

@@ -1,21 +1,23 @@
 """Linking documents whose word shingles are similar, and grouping linked documents into classes.
 
-Equal shingle sets are merged first. The forest then gathers candidates into groups, and each group is verified
-exactly in tiles of bounded size, by products of shingle incidence matrices. A tile returns one row per text, never
-pairs, so a group of near copies can be of any size.
+Equal shingle sets are merged first. The sets below each trie node of the forest are then a group, which is verified
+exactly in tiles of bounded size, by products of shingle incidence matrices. Groups that overlap so much that they are
+cheaper to verify as one are merged; chance collisions that merely chain up are not. A tile returns one row per text,
+never pairs, so a group of near copies can be of any size. Classes come from verified links alone.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.llm.batches import combine_hashes, owners, release_memory, run_starts
+from shelfwork.llm.batches import combine_hashes, offsets_of, owners, release_memory, run_starts
 from shelfwork.llm.components import connected_components
 from shelfwork.llm.corpus import attach
-from shelfwork.llm.lsh_forest import Forest, candidate_edges, shingle_sets, sign_documents
+from shelfwork.llm.lsh_forest import Forest, candidate_groups, shingle_sets, sign_documents
 from shelfwork.operators.joins import lookup_join
 from shelfwork.sources.workspace import materialize_as_table
 
@@ -23,6 +25,8 @@ from shelfwork.sources.workspace import materialize_as_table
 BLOCK_TEXTS = 800
 BLOCK_SHINGLES = 400_000
 
+# Connected groups are merged if that makes at most so many times their comparisons.
+_MERGING_FACTOR = 2
 _COLUMNS_AT_ONCE = 2048
 _LARGE_TILE_BYTES = 256 * 1024
 
@@ -32,8 +36,9 @@ def jaccard_join(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
 
     `links` counts the other rows whose similarity reaches the threshold, copies too. A class is a connected group
     of links, named by its smallest doc_id (null only if none has one). Null, empty and blank texts are copies of
-    each other, and so are repeated rows. Other columns are ignored. Counting links takes time quadratic in the
-    different texts of a group, spread over its tiles; `drop_near_duplicates` avoids that.
+    each other, and so are repeated rows. Other columns are ignored, and no rows give no rows. A text is shingled
+    whole, at about 15 times its size in memory. Counting links takes time quadratic in the different texts of a group,
+    spread over its tiles; `drop_near_duplicates` avoids that.
     """
     rows, sets, candidates = _candidates(documents, forest)
     verified = _verify(_open_tiles(candidates.withColumn("settled", F.lit(False))), forest)
@@ -50,10 +55,11 @@ def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Dat
     only the rest is compared further, so a large group of near copies takes linear time.
     """
     rows, sets, candidates = _candidates(documents, forest)
+    candidates = candidates.withColumn("earlier", F.slice("earlier", 1, 0))
     within = _verify(_own_tiles(candidates), forest)
-    settled = within.where("blocks > 1").select("node", (F.col("leader") == F.col("component")).alias("settled"))
-    if not settled.isEmpty():
-        within = within.unionByName(_verify(_open_tiles(candidates.join(settled.distinct(), "node")), forest))
+    settled = within.where("blocks > 1").selectExpr("node", "group", "leader = first AS settled").distinct()
+    if not within.where("blocks > 1").isEmpty():
+        within = within.unionByName(_verify(_open_tiles(candidates.join(settled, ["node", "group"])), forest))
 
     grouped = lookup_join(rows, _classes(sets, within).where("class_size > 1"), ["digest"])
     verdicts = grouped.groupBy("key", (F.col("key") == F.col("first_key")).alias("stays")).count()
@@ -94,10 +100,24 @@ def _candidates(documents: DataFrame, forest: Forest) -> tuple[DataFrame, DataFr
     sets = rows.groupBy("digest").agg(F.count("*").alias("copies"), *firsts, *alike)
     # The sets are stored before use, which also freezes their numbers.
     sets = materialize_as_table(sets.withColumn("node", F.monotonically_increasing_id()))
-    groups = connected_components(candidate_edges(sets.where("size > 0"), forest))
+    groups = _groups_to_verify(candidate_groups(sets.where("size > 0"), forest))
     members = sets.select("key", "node", "size", "copies").join(groups, "node")
     texts = attach(documents.select("doc_id", "text"), members).where("node IS NOT NULL").drop("doc_id")
-    return rows.select("key", "digest"), sets, materialize_as_table(texts.dropDuplicates(["node"]))
+    candidates = materialize_as_table(texts.dropDuplicates(["node"])).select("*", F.inline("groups")).drop("groups")
+    return rows.select("key", "digest"), sets, candidates
+
+
+def _groups_to_verify(members: DataFrame) -> DataFrame:
+    """List each node's `groups` as (group, first, earlier). A pair is counted only in the earliest that it shares."""
+    components = connected_components(members.selectExpr("node AS a", "first AS b"))
+    own = F.sort_array(F.collect_list(F.struct("group", "first"))).alias("groups")
+    nodes = members.groupBy("node").agg(own, F.sum(F.col("members") - 1).alias("partners")).join(components, "node")
+    is_dense = (F.count("*") - 1 <= _MERGING_FACTOR * F.avg("partners")).alias("is_dense")
+    judged = lookup_join(nodes, nodes.groupBy("component").agg(is_dense), ["component"])
+    merged = F.array(F.struct(F.col("component").alias("group"), F.col("component").alias("first")))
+    chosen = judged.withColumn("groups", F.when(F.col("is_dense"), merged).otherwise(F.col("groups")))
+    groups = F.transform("groups", lambda group, place: group.withField("earlier", F.slice("groups.group", 1, place)))
+    return chosen.select("node", groups.alias("groups"))
 
 
 def _blocks_for(members: Column) -> Column:
@@ -107,10 +127,10 @@ def _blocks_for(members: Column) -> Column:
 
 def _own_tiles(candidates: DataFrame) -> DataFrame:
     """Make one tile of each block, and put the group's first node into all of them."""
-    sizes = candidates.groupBy("component").agg(_blocks_for(F.lit(True)).alias("blocks"))
-    everywhere = F.when(F.col("node") == F.col("component"), F.sequence(F.lit(0), F.col("blocks") - 1))
+    sizes = candidates.groupBy("group").agg(_blocks_for(F.lit(True)).alias("blocks"))
+    everywhere = F.when(F.col("node") == F.col("first"), F.sequence(F.lit(0), F.col("blocks") - 1))
     block = F.explode(everywhere.otherwise(F.array(F.pmod(F.xxhash64("node"), "blocks"))))
-    dealt = lookup_join(candidates, sizes, ["component"]).withColumn("block", block)
+    dealt = lookup_join(candidates, sizes, ["group"]).withColumn("block", block)
     return dealt.withColumn("partner", F.col("block"))
 
 
@@ -118,7 +138,7 @@ def _open_tiles(candidates: DataFrame) -> DataFrame:
     """Pair each block of texts that are not `settled` with every block of its group. The open blocks come first."""
     settled, draw = F.col("settled"), F.xxhash64("node")
     counts = _blocks_for(~settled).alias("open"), (_blocks_for(~settled) + _blocks_for(settled)).alias("blocks")
-    sized = lookup_join(candidates, candidates.groupBy("component").agg(*counts).where("open > 0"), ["component"])
+    sized = lookup_join(candidates, candidates.groupBy("group").agg(*counts).where("open > 0"), ["group"])
     later = F.col("open") + F.pmod(draw, F.col("blocks") - F.col("open"))
     partners = F.when(settled, F.col("open")).otherwise(F.col("blocks"))
     dealt = sized.withColumn("block", F.when(settled, later).otherwise(F.pmod(draw, "open")))
@@ -134,13 +154,15 @@ def _verify(tiles: DataFrame, forest: Forest) -> DataFrame:
         if tile.nbytes > _LARGE_TILE_BYTES:
             release_memory()
         linked &= tile["block"].to_numpy()[:, None] == tile["partner"].to_numpy()
+        if len(earlier := pc.list_flatten(tile["earlier"]).to_numpy()):
+            linked &= shared_shingles(earlier, offsets_of(pc.list_value_length(tile["earlier"]).to_numpy())) == 0
         np.fill_diagonal(linked, False)
         found = {"links": linked @ tile["copies"].to_numpy(), "leader": tile["node"].take(_leaders(linked))}
-        return pa.table({**{name: tile[name] for name in ("node", "component", "blocks")}, **found})
+        return pa.table({**{name: tile[name] for name in ("node", "group", "first", "blocks")}, **found})
 
     placed = tiles.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    schema = "node bigint, component bigint, blocks bigint, links bigint, leader bigint"
-    return materialize_as_table(placed.groupBy("component", "low", "high").applyInArrow(compare, schema))
+    schema = "node bigint, group bigint, first bigint, blocks bigint, links bigint, leader bigint"
+    return materialize_as_table(placed.groupBy("group", "low", "high").applyInArrow(compare, schema))
 
 
 def _similarities(texts: pa.Array, width: int) -> np.ndarray:

@@ -16,11 +16,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.llm.batches import Words, binary_column, bounded, combine_hashes, even_runs, offsets_of
 from shelfwork.llm.corpus import document_key, map_texts
+from shelfwork.operators.joins import lookup_join
 from shelfwork.sources.workspace import materialize_as_table
 
 # So many shingles stay in the processor's cache while all hash functions pass over them.
@@ -113,10 +114,11 @@ def sign_documents(documents: DataFrame, forest: Forest) -> DataFrame:
     return map_texts(keyed, ["key"], "digest binary, size bigint, labels binary, probe_match bigint", sign)
 
 
-def candidate_edges(sets: DataFrame, forest: Forest) -> DataFrame:
-    """Connect the signed sets (node, labels, probe_match) below each trie node by edges (a, b) to the first of them.
+def candidate_groups(sets: DataFrame, forest: Forest) -> DataFrame:
+    """Return (node, group, first, members) for the signed sets (node, labels, probe_match) that share a trie node.
 
-    The tries are range-partitioned, so a node may span any number of tasks, and its edges are as many as its leaves.
+    Trie nodes with the same members, in whichever trees, are one group. The tries are range-partitioned, so a group
+    may span any number of tasks.
     """
     prefix = forest.prefix_for(dict(sets.groupBy("probe_match").count().collect()))
     paths = [
@@ -125,9 +127,10 @@ def candidate_edges(sets: DataFrame, forest: Forest) -> DataFrame:
     ]
     leaves = sets.select(F.explode(F.array(*paths)).alias("path"), "node")
     tries = leaves.repartitionByRange("path", "node").sortWithinPartitions("path", "node")
-    walked = materialize_as_table(tries.mapInArrow(_walk, "a bigint, b bigint, path binary"))
-    seams = walked.where("path IS NOT NULL").withColumn("b", F.min("a").over(Window.partitionBy("path")))
-    return walked.where("path IS NULL").unionByName(seams).select("a", "b")
+    shared = materialize_as_table(tries.mapInArrow(_with_neighbours, leaves.schema))
+    totals = F.bit_xor(F.xxhash64("node")).alias("group"), F.min("node").alias("first"), F.count("*").alias("members")
+    groups = shared.groupBy("path").agg(*totals).where("members > 1").groupBy("group", "first", "members")
+    return materialize_as_table(lookup_join(shared, groups.agg(F.min("path").alias("path")), ["path"]).drop("path"))
 
 
 def _labels(shingles: np.ndarray, sizes: np.ndarray, multipliers: np.ndarray, threshold: float) -> np.ndarray:
@@ -143,12 +146,8 @@ def _labels(shingles: np.ndarray, sizes: np.ndarray, multipliers: np.ndarray, th
     return (both * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
 
 
-def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link sorted leaves to the first of their node. A batch's outer nodes may go on, so they also name their path."""
+def _with_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the sorted leaves that share their path with a neighbour, and a batch's outer ones, which may do so."""
     for batch in filter(len, batches):
-        paths, nodes = batch["path"], batch["node"].to_numpy()
-        begins = np.append(True, pc.not_equal(paths[1:], paths[:-1]).to_numpy(zero_copy_only=False))
-        starts = np.flatnonzero(begins)
-        firsts, outer = nodes[starts][begins.cumsum() - 1][~begins], starts[[0, -1]]
-        yield pa.record_batch({"a": nodes[~begins], "b": firsts, "path": pa.nulls(len(firsts), paths.type)})
-        yield pa.record_batch({"a": nodes[outer], "b": nodes[outer], "path": paths.take(outer)})
+        as_next = pc.equal(batch["path"][1:], batch["path"][:-1]).to_numpy(zero_copy_only=False)
+        yield batch.filter(np.append(True, as_next) | np.append(as_next, True))

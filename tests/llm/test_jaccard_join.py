@@ -9,7 +9,7 @@ from shelfwork.llm import jaccard_join as join
 from shelfwork.llm.components import connected_components
 from shelfwork.llm.corpus import read_corpus_table, small_table
 from shelfwork.llm.jobs import similar_documents
-from shelfwork.llm.lsh_forest import Forest, shingle_sets
+from shelfwork.llm.lsh_forest import Forest, candidate_groups, shingle_sets
 from tests.llm.corpora import CLASHING, ODD_ROWS, document, frame, prose, words_of
 from tests.support import assert_rows, settings
 
@@ -80,6 +80,19 @@ def test_one_row_of_each_class_stays(spark, small_blocks):
     assert_rows(kept, [(*row, *["mine"] * len(CLASHING)) for row in firsts])
 
 
+def test_links_count_once_when_every_trie_node_is_verified_alone(spark, monkeypatch):
+    monkeypatch.setattr(join, "_MERGING_FACTOR", 0)
+    assert_rows(join.jaccard_join(frame(spark, corpus())), classes_and_links(corpus()))
+
+
+def test_chance_collisions_on_a_shared_header_are_not_merged_into_one_group(spark):
+    documents = frame(spark, [document(n, f"{prose('header', 62)} {prose(n, 42)}") for n in range(3000)])
+    _, sets, candidates = join._candidates(documents, Forest())
+    compared = sum(size * (size - 1) for _, size in candidates.groupBy("group").count().collect())
+    in_nodes = sum(row.members - 1 for row in candidate_groups(sets, Forest()).collect())
+    assert 1000 < compared <= 2 * in_nodes and candidates.select("node").distinct().count() ** 2 > 10 * compared
+
+
 def test_no_documents(spark):
     assert_rows(join.jaccard_join(frame(spark, [])), [])
 
