@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwork.llm.warc import hash_records
@@ -61,10 +61,11 @@ class MerkleTree:
 def audit(trusted: MerkleTree, replica: MerkleTree) -> DataFrame:
     """Locate where a replica differs: (file, offset, length, problem, record_id, target_uri, expected, found).
 
-    Only the children of mismatching nodes are compared, so equal roots end the audit at once, without rows. The
-    problem is `missing` if nothing starts at a trusted record's offset, `unreadable` if no sound record does,
-    `altered` if another one does, and `unexpected` for what starts anywhere else. A lost file makes all its records
-    missing, and an empty file is like none. `length` and the names are the trusted record's, if there is one.
+    Only the children of mismatching nodes are compared, so equal roots end the audit at once, without rows. Records
+    that have only moved within their file, as all do after a lost one, are not listed. For the others the problem is
+    `missing` if nothing starts at a trusted record's offset, `unreadable` if no sound record does, `altered` if
+    another one does, and `unexpected` for what starts anywhere else. A lost file makes all its records missing, and
+    an empty file is like none. `length` and the names are the trusted record's, if there is one.
     """
     expected, found = trusted.level(ROOT_LEVEL), replica.level(ROOT_LEVEL)
     for level in range(ROOT_LEVEL, 0, -1):
@@ -82,7 +83,7 @@ def audit(trusted: MerkleTree, replica: MerkleTree) -> DataFrame:
         .otherwise("altered")
     )
     record = F.coalesce("expected", "found")
-    return _differences(expected, found).select(
+    return _without_moved(_differences(expected, found)).select(
         "file",
         "offset",
         record["length"].alias("length"),
@@ -114,3 +115,15 @@ def _differences(expected: DataFrame, found: DataFrame) -> DataFrame:
     left = expected.select("file", "offset", F.struct("*").alias("expected"))
     paired = left.join(found.select("file", "offset", F.struct("*").alias("found")), ["file", "offset"], "full")
     return paired.where(~F.col("expected.digest").eqNullSafe(F.col("found.digest")))
+
+
+def _without_moved(differences: DataFrame) -> DataFrame:
+    """Cancel a file's equal records on the two sides against each other, one for one."""
+    sides = "expected", "found"
+    records = differences.unpivot(["file", "offset"], list(sides), "side", "record").dropna(subset="record")
+    alike = Window.partitionBy("file", "record.digest")
+    own_side = Window.partitionBy("file", "record.digest", "side")
+    on_other_side = F.count("*").over(alike) - F.count("*").over(own_side)
+    left = records.withColumn("is_left", F.row_number().over(own_side.orderBy("offset")) > on_other_side)
+    paired = (F.max(F.when(F.col("side") == side, F.col("record"))).alias(side) for side in sides)
+    return left.where("is_left").groupBy("file", "offset").agg(*paired)

@@ -1,4 +1,4 @@
-"""WARC archives (ISO 28500) with one gzip member per record, written and scanned as streams inside tasks."""
+"""WARC archives (ISO 28500), written with one gzip member per record, and scanned as streams inside tasks."""
 
 from __future__ import annotations
 
@@ -25,6 +25,7 @@ from shelfwork.sources.workspace import materialize_as_table
 SUFFIX = ".warc.gz"
 
 _GZIP, _GZIP_MAGIC = zlib.MAX_WBITS + 16, b"\x1f\x8b\x08"
+_WARC_MAGIC, _BLANK_LINE = b"WARC/", b"\r\n\r\n"
 _READ_BYTES = 4096
 _HEADER_BYTES = 64 * 1024
 _ROWS_PER_BATCH = 1024
@@ -66,10 +67,11 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime) -> DataFram
 
 
 def hash_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Return (file, offset, length, digest, record_id, target_uri) for all archives below a folder.
+    """Return (file, offset, length, digest, record_id, target_uri) for all files below a folder that are not hidden.
 
     `file` is relative to the folder, and `digest` is the SHA-256 of the stored bytes. The rows cover every byte:
-    a damaged stretch is one row without record_id, and reading goes on at the next sound record.
+    a damaged stretch is one row without record_id, and reading goes on at the next sound record. Records may be
+    gzip members or plain, whatever their file is called, and a file of any other kind is a single stretch.
     """
     folder = folders.qualified(spark, folder)
 
@@ -80,7 +82,7 @@ def hash_records(spark: SparkSession, folder: str) -> DataFrame:
                 while some := list(islice(found, _ROWS_PER_BATCH)):
                     yield pa.RecordBatch.from_pylist(some, _SCANNED)
 
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
+    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
     schema = "file string, offset bigint, length bigint, digest string, record_id string, target_uri string"
     return files.select("path").mapInArrow(scan, schema)
 
@@ -117,7 +119,10 @@ def scan_archive(archive: io.BufferedIOBase) -> Iterator[dict]:
 
 
 def _record_at(archive: io.BufferedIOBase, offset: int) -> tuple[int, bytes] | None:
-    """Return the end and header of the record at `offset`, if its gzip member is whole and passes its checksum."""
+    """Return the end and header of the record at `offset`, if it is whole and passes any gzip checksum."""
+    archive.seek(offset)
+    if archive.read(len(_WARC_MAGIC)) == _WARC_MAGIC:
+        return _plain_record_at(archive, offset)
     archive.seek(offset)
     inflater, head = zlib.decompressobj(_GZIP), b""
     try:
@@ -125,15 +130,25 @@ def _record_at(archive: io.BufferedIOBase, offset: int) -> tuple[int, bytes] | N
             head += inflater.decompress(stored)[: _HEADER_BYTES - len(head)]
     except zlib.error:
         return None
-    if not inflater.eof or not head.startswith(b"WARC/"):
+    if not inflater.eof or not head.startswith(_WARC_MAGIC):
+        return None
+    return archive.tell() - len(inflater.unused_data), head.partition(_BLANK_LINE)[0]
+
+
+def _plain_record_at(archive: io.BufferedIOBase, offset: int) -> tuple[int, bytes] | None:
+    archive.seek(offset)
+    header, gap, _ = archive.read(_HEADER_BYTES).partition(_BLANK_LINE)
+    if not gap or not re.fullmatch("[0-9]{1,18}", length := _field(header, b"Content-Length") or ""):
         return None
-    return archive.tell() - len(inflater.unused_data), head.partition(b"\r\n\r\n")[0]
+    block_end = offset + len(header) + len(gap) + int(length)
+    archive.seek(min(block_end, archive.seek(0, io.SEEK_END)))
+    return (archive.tell(), header) if archive.read(len(_BLANK_LINE)) == _BLANK_LINE else None
 
 
 def _next_record(archive: io.BufferedIOBase, offset: int, size: int) -> int:
     for start in range(offset, size, _READ_BYTES):
         archive.seek(start)
-        for match in re.finditer(_GZIP_MAGIC, archive.read(_READ_BYTES + len(_GZIP_MAGIC) - 1)):
+        for match in re.finditer(_GZIP_MAGIC + b"|" + _WARC_MAGIC, archive.read(_READ_BYTES + len(_WARC_MAGIC) - 1)):
             if _record_at(archive, start + match.start()):
                 return start + match.start()
     return size

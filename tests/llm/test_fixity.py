@@ -2,8 +2,11 @@
 
 import gzip
 import io
+import random
 import shutil
+from collections import Counter
 from datetime import datetime
+from functools import partial
 from itertools import groupby
 
 import pytest
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.llm.corpus import SCHEMAS, small_table
 from shelfwork.llm.fixity import MerkleTree, audit
+from shelfwork.llm.jobs import audit_replica
 from shelfwork.llm.warc import scan_archive, warc_record, write_warc
 from tests.llm.corpora import prose
 from tests.support import assert_rows
@@ -62,6 +66,21 @@ def test_the_audit_names_exactly_the_damaged_records(spark, archived, tmp_path):
     assert_rows(found.select("file", "offset", "length", "problem"), expected)
 
 
+def test_lost_and_added_records_of_any_archive_equal_the_difference_of_the_lists(spark, tmp_path):
+    dice, expected = random.Random(0), []
+    for name, pack in {"plain.warc": bytes, "packed.warc.gz": partial(gzip.compress, mtime=0), "bare": bytes}.items():
+        trusted = [*range(200), 7, 7]
+        replica = [page for page in trusted[:-1] if dice.random() < 0.9] + [0, 300] * 20
+        for side, pages in {"trusted": trusted, "replica": replica}.items():
+            records = (warc_record(page, b"%d" % page, b"WARC/1.1 " + prose(page, 90).encode(), "") for page in pages)
+            (tmp_path / side).mkdir(exist_ok=True)
+            (tmp_path / side / name).write_bytes(b"".join(map(pack, records)))
+        expected += [(name, str(page), "missing") for page in (Counter(trusted) - Counter(replica)).elements()]
+        expected += [(name, str(page), "unexpected") for page in (Counter(replica) - Counter(trusted)).elements()]
+    found = audit_replica(spark, f"{tmp_path}/trusted", f"{tmp_path}/replica")
+    assert_rows(found.select("file", "target_uri", "problem"), expected)
+
+
 def test_equal_roots_end_the_audit_before_any_record_is_compared(spark, archived, tmp_path):
     folder, _, tree = archived
     MerkleTree.build(spark, str(shutil.copytree(folder, tmp_path / "replica")), f"{tmp_path}/tree")
