@@ -26,6 +26,9 @@ FEATURES = 2**FEATURE_BITS
 # Texts are compared with others of about their length: band b has from 2**b to 2**(b + 1) - 1 letters.
 LENGTH_BANDS = 32
 TEXTS_PER_BAND = 5
+CHARACTERS_AT_ONCE = 256 * 1024
+
+_OVERLAP = 3
 
 
 @dataclass(frozen=True)
@@ -76,7 +79,8 @@ def identify_language(documents: DataFrame, model: CentroidModel, keep: Sequence
 
     Only `text` is looked at, all of it. A rejected text still names its nearest language; ties go to the first
     by code point. A text that is null or has no letter is `und`, with score 0, and rejected. A model that learned
-    nothing calls every text `und`, and rejects only those. Repeated rows get equal results.
+    nothing calls every text `und`, and rejects only those. Repeated rows get equal results, and no rows give no rows.
+    A very long text is counted in parts, and costs a task a few times its size.
     """
     shared = documents.sparkSession.sparkContext.broadcast((model.idf, model.centroids, model.limits))
     names = pa.array([*model.languages, UNDETERMINED])
@@ -99,6 +103,21 @@ def identify_language(documents: DataFrame, model: CentroidModel, keep: Sequence
 def count_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return each text's hashed n-gram counts and its number of letters. N-grams lie within one padded word."""
     padded = [f" {(text or b'').decode(errors='replace')} " for text in texts.cast(pa.large_binary()).to_pylist()]
+    if sum(map(len, padded)) <= CHARACTERS_AT_ONCE:
+        return _count_padded(padded)
+    counts, letters = np.zeros((len(padded), FEATURES), np.int64), np.zeros(len(padded), np.int64)
+    for row, text in enumerate(padded):
+        for start in range(0, len(text), CHARACTERS_AT_ONCE):
+            # A part runs on into the next one, and what lies wholly in that overlap is taken off again.
+            part = text[start : start + CHARACTERS_AT_ONCE + _OVERLAP]
+            for sign, piece in ((1, part), (-1, part[CHARACTERS_AT_ONCE:] or " ")):
+                own_counts, own_letters = _count_padded([piece])
+                counts[row] += sign * own_counts[0]
+                letters[row] += sign * own_letters[0]
+    return counts, letters
+
+
+def _count_padded(padded: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.intp)
     offsets = offsets_of(np.array([len(text) for text in padded]))
 

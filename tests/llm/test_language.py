@@ -1,10 +1,18 @@
 """Language identification, on held-out documents and on texts made up for the tests."""
 
+import re
+import tracemalloc
+from dataclasses import replace
+from functools import reduce
+
+import numpy as np
 import pyarrow as pa
+import pytest
 
+from shelfwork.llm import language as identification
 from shelfwork.llm.corpus import read_corpus_table
 from shelfwork.llm.jobs import document_languages
-from shelfwork.llm.language import count_ngrams, fit_languages, identify_language
+from shelfwork.llm.language import FEATURE_BITS, FEATURES, count_ngrams, fit_languages, identify_language
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, document, frame, prose
 from tests.support import assert_rows
 
@@ -54,3 +62,37 @@ def test_ngrams_ignore_case_and_stay_within_words_and_texts():
     assert counts[0].sum() == len(["a", "b", " a", "ab", "b ", " ab", "ab ", " ab "])
     assert (counts[1] == counts[0] + counts[2]).all() and not counts[3].any()
     assert letters.tolist() == [2, 4, 2, 0]
+
+
+def plain_counts(text):
+    words = [f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower())]
+    grams = (word[at : at + size] for word in words for size in (1, 2, 3, 4) for at in range(len(word) - size + 1))
+    hashes = (reduce(lambda state, c: (state ^ ord(c)) * 0x9E3779B1 % 2**32, gram, 0) for gram in grams if gram != " ")
+    return np.bincount([value >> 32 - FEATURE_BITS for value in hashes], minlength=FEATURES)
+
+
+def test_weights_and_cosines_equal_brute_force_and_ties_go_to_the_first_language(spark):
+    values = [document(n, prose(n, 25, language), language) for n, language in enumerate(list(SYLLABLES) * 8)]
+    model, counts = fit_languages(frame(spark, values)), np.array([plain_counts(row[1]) for row in values])
+    vectors = np.sqrt(counts) * (1 + np.log((1 + len(values)) / (1 + (counts > 0).sum(axis=0))))
+    cosines = vectors @ model.centroids.T / np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = sorted(identify_language(frame(spark, values), model).collect())
+    assert [row.lang_pred for row in found] == [model.languages[best] for best in cosines.argmax(axis=1)]
+    assert [row.score for row in found] == pytest.approx(cosines.max(axis=1), abs=1e-5)
+    tied = identify_language(frame(spark, values), replace(model, centroids=0 * model.centroids))
+    assert {row.lang_pred for row in tied.collect()} == {"de"}
+
+
+@pytest.mark.parametrize("at_once", [1, 5, 64])
+def test_counting_in_parts_changes_no_count(monkeypatch, at_once):
+    monkeypatch.setattr(identification, "CHARACTERS_AT_ONCE", at_once)
+    texts = [prose(1, 30, "fr"), "a", "x, 12 yz."]
+    assert (count_ngrams(pa.array(texts))[0] == [*map(plain_counts, texts)]).all()
+
+
+def test_a_text_of_ten_megabytes_takes_a_few_times_its_size():
+    text = pa.array(["some words " * 1_000_000])
+    tracemalloc.start()
+    letters, peak = count_ngrams(text)[1], tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert letters == 9_000_000 and peak < 5 * text.nbytes
