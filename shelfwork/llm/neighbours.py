@@ -4,7 +4,8 @@ Unit vectors are turned by a random rotation, so any few dimensions estimate a w
 them in blocks of columns. A scan adds up block after block and abandons a candidate as soon as its partial distance
 is significantly above the query's current k-th. Survivors are scored exactly, on the original vectors.
 
-Long lists are cut into cells and many queries into batches, so no task holds more than one of each.
+Long lists are cut into cells and each list's own queries into batches, so no task holds more than one of each. A cell
+travels once for each batch that probes it, and not at all without one.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def build_index(vectors: DataFrame, sample_size: int = 20_000, seed: int = 0) ->
     """Index rows of (vec_id, embedding). The lists are fitted on at most `sample_size` of them.
 
     Rows take no part if the id is null, or the vector is null, zero, has a null or non-finite component, or is not
-    of the most common length. Repeated rows are candidates each. Other columns are ignored.
+    of the most common length. Repeated rows are candidates each. Other columns are ignored; no rows find nothing.
     """
     lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
     dimensions, rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
@@ -90,7 +91,7 @@ def nearest_neighbours(
     usable = _usable(queries, len(index.rotation)).groupBy(F.col("vec_id").alias("query_id"))
     home = _nearest_lists(index.centroids, F.lit(1))
     asked = materialize_as_table(usable.agg(F.max("embedding").alias("embedding")).withColumn("home", home))
-    probe = partial(_probe, index, max(math.ceil(asked.count() / BATCH_QUERIES), 1), k, significance)
+    probe = partial(_probe, index, k, significance)
 
     unbounded = asked.withColumn("radius", F.lit(math.inf))
     first = materialize_as_table(_best(probe(unbounded, F.col("home")), k))
@@ -174,15 +175,17 @@ def _cell(rotation: np.ndarray, members: pa.Table) -> pa.Table:
     return pa.table({"list": members["list"][:1], "part": members["part"][:1], **content})
 
 
-def _probe(
-    index: VectorIndex, batches: int, k: int, significance: float, queries: DataFrame, lists: Column
-) -> DataFrame:
+def _probe(index: VectorIndex, k: int, significance: float, queries: DataFrame, lists: Column) -> DataFrame:
     """Bring each query to the cells of its lists, and return the best `k` of each cell."""
     rotation, place = index.rotation, ["list", "part", "batch"]
-    routed = queries.withColumn("list", F.explode(lists)).join(F.broadcast(index.parts), "list")
-    routed = routed.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    routed = routed.withColumn("batch", F.pmod(F.hash("query_id"), F.lit(batches)))
-    cells = index.cells.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
+    routed = materialize_as_table(queries.withColumn("list", lists)).withColumn("list", F.explode("list"))
+    batches = routed.groupBy("list").agg(F.ceil(F.count("*") / BATCH_QUERIES).cast("int").alias("batches"))
+    # There is one row per list, so `MAX_LISTS` bounds this broadcast.
+    probed = F.broadcast(batches.join(index.parts, "list"))
+    routed = routed.join(probed, "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    routed = routed.withColumn("batch", F.pmod(F.hash("query_id"), "batches"))
+    cells = index.cells.join(probed, "list").withColumn("batch", F.explode(F.sequence(F.lit(0), F.col("batches") - 1)))
+    cells = cells.drop("parts", "batches")
 
     def search(asked: pa.Table, cell: pa.Table) -> pa.Table:
         groups = asked.to_batches(_SCAN_QUERIES) if len(cell) and len(asked) else []

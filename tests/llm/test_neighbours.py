@@ -11,7 +11,7 @@ from shelfwork.llm.clustering import unit_rows
 from shelfwork.llm.corpus import read_corpus_table, small_table
 from shelfwork.llm.jobs import similar_embeddings
 from shelfwork.llm.neighbours import build_index, column_blocks, nearest_neighbours, scan_blocks
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_rows
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -42,6 +42,8 @@ def test_a_hot_vector_is_split_over_cells_and_ties_go_to_smaller_ids(spark, monk
     assert [row.vec_id for row in found if row.query_id == 6] == [0, 3, 9]
     cosines = np.round(unit_rows(matrix)[:30] @ unit_rows(matrix).T - 9 * np.eye(30, 900), 12)
     assert np.mean(np.argsort(-cosines, kind="stable")[:, :3].ravel() == [row.vec_id for row in found]) >= 0.9
+    one_query = nearest_neighbours(index, vectors.where("vec_id = 1"), k=3)
+    assert shuffled_rows(one_query, "blocks") < index.cells.count() / 2
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
