@@ -15,7 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfwork.llm.batches import releasing
-from shelfwork.operators.joins import broadcast_if_small
+from shelfwork.operators.bloom import BloomFilter
+from shelfwork.operators.joins import is_small, measure
 from shelfwork.sources import folders
 from shelfwork.sources.tables import table_path
 from shelfwork.sources.workspace import materialize_as_table
@@ -63,13 +64,17 @@ def document_key() -> Column:
 def attach(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """Left-join narrow findings, at most one row per `key` (see `document_key`), to their documents.
 
-    Findings that measure small are broadcast, so no text moves. Larger ones are joined by a shuffle.
+    Findings that measure small are broadcast, so no text moves. Otherwise a bounded Bloom filter of their keys lets
+    the documents without findings pass, and only the others are shuffled.
     """
     added = [name for name in findings.columns if name != "key"]
-    findings = broadcast_if_small(materialize_as_table(findings)).alias("found")
-    documents = documents.drop(*added).alias("document")
-    joined = documents.join(findings, document_key() == F.col("found.key"), "left")
-    return joined.select("document.*", *(f"found.{name}" for name in added))
+    findings = materialize_as_table(findings)
+    keyed = documents.drop(*added).select(F.struct("*").alias("row"), document_key().alias("key"))
+    if is_small(measure(findings)):
+        return unwrap(keyed.join(F.broadcast(findings), "key", "left"), documents, *added)
+    flagged = BloomFilter.of(findings.select("key")).flag(keyed, "is_hit")
+    joined = flagged.where("is_hit").join(findings, "key", "left")
+    return unwrap(joined.unionByName(flagged.where("NOT is_hit"), allowMissingColumns=True), documents, *added)
 
 
 def unwrap(rows: DataFrame, original: DataFrame, *added: str) -> DataFrame:

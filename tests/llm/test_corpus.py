@@ -1,8 +1,11 @@
 """Reading corpus tables. The documents are made up for the test."""
 
-from shelfwork.llm.corpus import DOCUMENT_COLUMNS, read_corpus_table
+from pyspark.sql import functions as F
+
+from shelfwork.llm.corpus import DOCUMENT_COLUMNS, attach, document_key, read_corpus_table
+from shelfwork.operators import joins
 from tests.llm.corpora import document, frame, prose
-from tests.support import assert_rows, executed_plan
+from tests.support import assert_rows, executed_plan, settings, shuffled_rows
 
 
 def test_only_a_table_of_too_few_splits_is_dealt_over_the_cores(spark, tmp_path, monkeypatch):
@@ -14,3 +17,13 @@ def test_only_a_table_of_too_few_splits_is_dealt_over_the_cores(spark, tmp_path,
         assert_rows(table, values)
         assert tuple(table.columns) == DOCUMENT_COLUMNS
         assert ("Exchange" in executed_plan(table)) == dealt
+
+
+def test_without_a_broadcast_only_texts_with_findings_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    documents = frame(spark, [document(number or None, f"text {number}") for number in range(2000)])
+    findings = documents.where("coalesce(doc_id, 0) < 100").select(document_key().alias("key"), F.lit(1).alias("size"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        attached = attach(documents, findings).select("text", "key", "size")
+        assert 100 <= shuffled_rows(attached, "key") - findings.count() < 120
+    assert_rows(attached, [(f"text {number}", "mine", 1 if number < 100 else None) for number in range(2000)])
