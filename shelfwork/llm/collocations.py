@@ -105,16 +105,16 @@ def score_phrases(counts: DataFrame, mining: Mining = Mining()) -> DataFrame:
     first if several tie; `first_part` and `last_part` count the occurrences of that cut's sides.
     """
     candidates = counts.where(F.col("phrase").contains(" ")).withColumn("words", F.split("phrase", " "))
-    size = F.size("words")
+    size, start, length = F.size("words"), F.col("start"), F.col("length")
     spans = candidates.withColumn("length", F.explode(F.sequence(F.lit(1), size - 1)))
-    spans = spans.withColumn("start", F.explode(F.sequence(F.lit(0), size - F.col("length"))))
+    spans = spans.withColumn("start", F.explode(F.sequence(F.lit(0), size - length)))
     parts = spans.select(
         "lang",
         "phrase",
         "occurrences",
-        F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ").alias("part"),
-        (F.col("start") == 0).alias("is_first"),
-        F.when(F.col("start") == 0, F.col("length")).when(F.expr("start + length") == size, F.col("start")).alias("cut"),
+        F.array_join(F.slice("words", start + 1, length), " ").alias("part"),
+        (start == 0).alias("is_first"),
+        F.when(start == 0, length).when(start + length == size, start).alias("cut"),
     )
     parts = materialize_as_table(lookup_join(parts, counts.toDF("lang", "part", "part_count"), ["part", "lang"]))
 

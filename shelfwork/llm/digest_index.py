@@ -59,7 +59,8 @@ class DigestIndex:
         Texts are equal if they differ only in ASCII white space; null, empty and blank texts are one group. A text
         of an earlier batch keeps its document. Of new equal texts the longest stays, then the smallest doc_id, a
         null one last. Of repeated rows only one is `kept`. `group_size` counts this batch's rows. Running a batch
-        again, also after a failure, adds nothing twice and gives the same answer. Other columns are ignored.
+        again, also after a failure, adds nothing twice and gives the same answer. Other columns are ignored, no rows
+        give no rows, and a very long text costs a few times its size, once, where it is scanned.
         """
         # The digests are stored before use, which also freezes the row numbers.
         rows = materialize_as_table(

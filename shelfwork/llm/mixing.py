@@ -60,7 +60,8 @@ def mix_sources(documents: DataFrame, mix: Mix) -> DataFrame:
     `spans` lists the (start, words, shard) that the mix takes of a document, one for each repeat, and `taken` is
     their sum in words. A span belongs to the shard of its first block. A null source is a source of its own; texts
     without words are never taken; repeated rows count as documents of their own. The same seed gives the same mix
-    under any partitioning. Other columns are ignored. More than `MAX_SOURCES` sources are refused.
+    under any partitioning. Other columns are ignored, no rows give no rows, and a very long text is only counted.
+    More than `MAX_SOURCES` sources are refused.
     """
     sized = materialize_as_table(documents.select(document_key().alias("key"), "source", word_count().alias("size")))
     totals = sized.groupBy("source").agg(F.sum("size")).limit(MAX_SOURCES + 1).collect()

@@ -86,7 +86,7 @@ def own_phrases(
 
 
 def _stretches(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """Fold texts and cut them into (lang, text, overlap): lines, or parts of a line that repeat the next one's start."""
+    """Fold texts and cut them into (lang, text, overlap): lines, or parts of one that run into the next."""
     next_window = re.compile(rb"\S*+((?:\s++\S++){%d})" % window)
     rows, texts, overlaps = [], [], []
     for row, text in enumerate(batch["text"].cast(pa.large_binary()).to_pylist()):

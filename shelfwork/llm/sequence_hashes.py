@@ -38,7 +38,7 @@ class SequenceHash:
 
     def of_sums(self, length: Column, sums: Iterable[Column]) -> Column:
         """Make a fingerprint from the sums of a sequence's `terms`."""
-        lanes = (F.pmod(total, F.lit(prime)).cast("long").alias(_lane(prime)) for total, prime in zip(sums, self.primes))
+        lanes = (F.pmod(total, F.lit(p)).cast("long").alias(_lane(p)) for total, p in zip(sums, self.primes))
         return F.struct(length.cast("long").alias("length"), *lanes)
 
     def concat(self, first: Column, second: Column) -> Column:

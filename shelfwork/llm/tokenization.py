@@ -36,7 +36,8 @@ def cut_documents(documents: DataFrame, tokenizer: str, end_id: int, window: int
     Returns (doc_id, start, length, doc_tokens, ids). A null or empty text is the end id alone, and null or repeated
     ids and rows pass through. The file `tokenizer` is read where the job is submitted. Set `by_word` for tokenizers
     that drop white space, ignore case and keep punctuation apart from letters: each different word is then encoded
-    once per worker, which gives the same ids many times faster.
+    once per worker, which gives the same ids many times faster. A very long text is encoded whole, in memory
+    proportional to its size.
     """
     if window < 1:
         raise ValueError("a window holds at least one token")

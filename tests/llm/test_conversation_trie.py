@@ -44,7 +44,7 @@ def frame(spark, values):
 
 def brute_force(values, forks=()):
     originals = defaultdict(tuple)
-    turns = [(c, turn is not None, turn or 0, role or "", text or "") for c, turn, role, text in values if c is not None]
+    turns = [(c, n is not None, n or 0, role or "", text or "") for c, n, role, text in values if c is not None]
     for conv_id, _, _, role, text in sorted(turns):
         originals[conv_id] += ((role, text),)
     rebuilt = dict(originals)

@@ -1,5 +1,8 @@
 """Exact deduplication within a batch and across batches."""
 
+import hashlib
+import random
+
 import duckdb
 
 from shelfwork import cli
@@ -17,6 +20,17 @@ def test_the_job_agrees_with_sql_when_run_from_the_command_line(spark, sample_di
         assert_rows(spark.read.parquet(f"{tmp_path}/found"), connection.execute(EXACT_DUPLICATES).fetchall())
 
 
+def test_groups_equal_comparing_every_text_with_every_other(spark, tmp_path):
+    dice, expected = random.Random(0), []
+    texts = ["".join(dice.choices("aé \t\x0b\xa0", k=dice.randrange(6))) for _ in range(300)] + ["long " * 10**6] * 2
+    for doc_id, text in enumerate(bare := [b"".join(text.encode().split()) for text in texts]):
+        equal = [other for other in range(len(texts)) if bare[other] == text]
+        keep_id = max(equal, key=lambda other: len(texts[other]))
+        expected.append((doc_id, keep_id, len(equal), doc_id == keep_id, hashlib.sha256(text).hexdigest()))
+    documents = frame(spark, [document(*row) for row in enumerate(texts)])
+    assert_rows(DigestIndex(spark, str(tmp_path)).deduplicate(documents), expected)
+
+
 def test_odd_rows(spark, tmp_path):
     ties = [document(3, "a b"), document(2, "ab\n"), document(1, "ab"), document(None, " ab"), document(4, "a b")]
     found = DigestIndex(spark, str(tmp_path)).deduplicate(frame(spark, [*ties, *ODD_ROWS]))

@@ -48,7 +48,8 @@ def recurring_lines(texts):
 
     def settle(fields):
         counts = lines_with(fields)
-        ranked = {line: sorted((f for f in own if counts[f] >= 5), key=lambda f: -counts[f]) for line, own in fields.items()}
+        ranked = {line: [field for field in own if counts[field] >= 5] for line, own in fields.items()}
+        ranked = {line: sorted(own, key=counts.get, reverse=True) for line, own in ranked.items()}
         cores = {line: [frozenset(own[: needed[line]])] for line, own in ranked.items() if len(own) >= needed[line] > 0}
         sizes = lines_with(cores)
         settled.update({line: core for line, (core,) in cores.items() if sizes[core] >= 5})
@@ -64,7 +65,8 @@ def recurring_lines(texts):
         overlaps = [(len(form & {*constants[line]}), size, core) for form, size, core in forms[len(line), line[:2]]]
         if overlaps and max(overlaps)[0] >= needed[line]:
             settled[line] = max(overlaps)[2]
-    seen = Counter(template for template, _ in {(settled.get(l, l), text) for l in holders for text in holders[l]})
+    uses = {(settled.get(line, line), text) for line in holders for text in holders[line]}
+    seen = Counter(template for template, _ in uses)
     return {line for line in holders if seen[settled.get(line, line)] >= 5}
 
 

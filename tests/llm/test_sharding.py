@@ -1,9 +1,11 @@
 """Shards of nearly equal bytes."""
 
+import zlib
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from shelfwork.llm.corpus import read_corpus_table
 from shelfwork.llm.jobs import SHARDS, shard_manifest
 from shelfwork.llm.sharding import range_shards, shard_documents
 from tests.llm.corpora import ODD_ROWS, document, frame, prose
@@ -24,6 +26,8 @@ def test_the_manifest_needs_no_python(spark, sample_dir):
     manifest = shard_manifest(spark, sample_dir)
     assert "Python" not in executed_plan(manifest)
     assert_even_and_gapless(manifest.collect(), SHARDS)
+    texts = [(row.doc_id, row.text.encode()) for row in read_corpus_table(spark, sample_dir, "documents").collect()]
+    assert_rows(manifest.select("doc_id", "size", "text_crc32"), [(n, len(t) + 8, zlib.crc32(t)) for n, t in texts])
 
 
 def test_a_hot_key_is_subdivided_and_shards_are_ranges(spark):
