@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 from functools import reduce
 
@@ -31,6 +31,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once for an expression that uses it several times, also inside a lambda."""
+    return F.transform(F.array(value), use)[0]
+
+
 def count_not_above(ascending: Column, length: int, value: Column) -> Column:
     """Count the elements of a sorted array of a known length that are at most `value`, by binary search."""
     strides = F.array(*(F.lit(2**bit) for bit in range(length.bit_length(), -1, -1)))

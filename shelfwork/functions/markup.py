@@ -61,22 +61,24 @@ _HELD_BY = {
     "tr": _ROW_HOLDERS,
 }
 
-_INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 # Within a script's `<!--`, a `<script>` hides the next `</script>`.
 _SCRIPT_COMMENT = r"<!(?=--)(?:<script[\s/>]{0}*+(?:</script)?|{0})*+|".format(r"(?:(?!-->|</script[\s/>]).)")
 _TEXT_ONLY_CONTENT = "|".join(
-    rf"{tag}(?=[\s/>]){_INSIDE_TAG}>(?:[^<]++|{_SCRIPT_COMMENT if tag == 'script' else ''}<(?!/{tag}[\s/>]))*+"
+    rf"{tag}(?=[\s/>]){INSIDE_TAG}>(?:[^<]++|{_SCRIPT_COMMENT if tag == 'script' else ''}<(?!/{tag}[\s/>]))*+"
     for tag in _TEXT_ONLY
 )
-_MARKUP = re.compile(
-    rf"""<( (?=[iInNsStTxX])(?!title/>)(?i:{_TEXT_ONLY_CONTENT}){_INSIDE_TAG}>?  # a script or the like, whole
-          | /?[A-Za-z](?:{_INSIDE_TAG}>|.*)  # a tag, or the rest of a cut-off one
-          | !--(?:-?>|.*?(?:--!?>|\Z))       # a comment
-          | [!?/][^>]*+>? )                  # a doctype or other declaration
-    """,
-    re.ASCII | re.DOTALL | re.VERBOSE,
+# What can follow a `<`.
+MARKUP = "|".join(
+    [
+        rf"(?=[iInNsStTxX])(?!title/>)(?i:{_TEXT_ONLY_CONTENT}){INSIDE_TAG}>?",  # a script or the like, whole
+        rf"/?[A-Za-z](?:{INSIDE_TAG}>|.*)",  # a tag, or the rest of a cut-off one
+        r"!--(?:-?>|.*?--!?>|.*)",  # a comment
+        r"[!?/][^>]*+>?",  # a doctype or other declaration
+    ]
 )
-_TAG = re.compile(rf"(/?)([A-Za-z][^\s/>]*+)({_INSIDE_TAG})>", re.ASCII)
+_MARKUP = re.compile(f"<({MARKUP})", re.ASCII | re.DOTALL)
+_TAG = re.compile(rf"(/?)([A-Za-z][^\s/>]*+)({INSIDE_TAG})>", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _NUMBERED_ENTITY = "#(?:0*([0-9]{1,8})[0-9]*|[xX]0*([0-9a-fA-F]{1,7})[0-9a-fA-F]*);?"
 _TEXT_ENTITY = re.compile(f"&(?:{_NUMBERED_ENTITY}|()[A-Za-z0-9]+;?)")

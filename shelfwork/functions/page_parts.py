@@ -29,13 +29,14 @@ PROPERTY_NEXT = "ia_btn_next"
 PROPERTY_ADDRESS = "ia_address"
 PROPERTY_DETAIL = "PropDetailItem"
 
-_LINK_ATTRIBUTES = {"a": "href", "img": "src", "option": "value"}
+LINK_ATTRIBUTES = {"a": "href", "img": "src", "option": "value"}
+
 _CLASS_NAME = re.compile(f"[^{WHITE_SPACE}]+")
 
 
 def links(page: Element, url: str) -> list[tuple[str, str, str | None]]:
     """Return (tag, value as written, target) for every link, image and menu option."""
-    values = ((node.tag, node.get(_LINK_ATTRIBUTES[node.tag])) for node in page.iter() if node.tag in _LINK_ATTRIBUTES)
+    values = ((node.tag, node.get(LINK_ATTRIBUTES[node.tag])) for node in page.iter() if node.tag in LINK_ATTRIBUTES)
     return [(tag, value, resolve(url, value)) for tag, value in values if value is not None]
 
 

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfwork.functions.logic import bound
+from shelfwork.functions.markup import WHITE_SPACE
 from shelfwork.functions.text import blank_to_null
 
 # The image formats that are collected; where a URL names several, the earliest in this list wins.
 IMAGE_FORMATS = ("png", "jpg", "jpeg", "bmp")
 
-_HOST = r"\A(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^:/?#]*)"
+_SCHEME = "[A-Za-z][A-Za-z0-9+.-]*+:"
+_ORIGIN = f"{_SCHEME}(?://[^/?#]*+)?+"
+_HOST = rf"\A(?:{_SCHEME})?//(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^:/?#]*)"
 
 
 def host(url: Column) -> Column:
@@ -21,6 +25,30 @@ def host(url: Column) -> Column:
     return blank_to_null(F.lower(F.regexp_extract(url, _HOST, 1)))
 
 
+def resolved(page_url: Column, link: Column) -> Column:
+    """Resolve a trimmed link by RFC 3986, without its fragment and without re-encoding; null if that is impossible."""
+
+    def of_page(start: str) -> Column:
+        return F.when(page_url.rlike(rf"\A{_SCHEME}"), F.regexp_extract(page_url, rf"\A{start}", 0))
+
+    def absolute(own: Column) -> Column:
+        folder = F.regexp_replace(of_page(f"{_ORIGIN}(?:[^?#]*/)?"), rf"\A{_SCHEME}//[^/]*+\z", "$0/")
+        lacking = (
+            F.when(own.startswith("//"), of_page(_SCHEME))
+            .when(own.startswith("/"), of_page(_ORIGIN))
+            .when(own.rlike(rf"\A{_SCHEME}"), "")
+            .when(own.startswith("?"), of_page("[^?#]*"))
+            .when(own == "", of_page("[^#]*"))
+        )
+        return F.concat(lacking.otherwise(folder), own)
+
+    def checked(url: Column) -> Column:
+        is_broken = url.rlike(rf"\A{_SCHEME}//(?:(?![^/?]*\])[^/?]*\[|(?![^/?]*\[)[^/?]*\])")
+        return F.when(~is_broken, F.when(url.contains("/."), _without_dot_segments(url)).otherwise(url))
+
+    return bound(bound(F.substring_index(F.btrim(link, F.lit(WHITE_SPACE)), "#", 1), absolute), checked)
+
+
 def parent_domains(host_name: Column) -> Column:
     """List a host and every domain above it: `a.b.c`, `b.c` and `c`."""
     return F.regexp_extract_all(host_name, F.lit(r"(?s)(?:\A|(?<=\.))(?=(.+))"))
@@ -34,3 +62,14 @@ def image_format(url: Column) -> Column:
 def full_size_image(url: Column) -> Column:
     """Remove the scaling steps that a wiki's image server takes between `latest/` and `?cb`."""
     return F.regexp_replace(url, r"(?s)\A((?>.*?latest/)).*\?cb", "$1?cb")
+
+
+def _without_dot_segments(url: Column) -> Column:
+    start, path, query = (F.regexp_extract(url, rf"(?s)\A({_ORIGIN}[^/?]*+)([^?]*+)(.*)", part) for part in (1, 2, 3))
+    segments = F.regexp_extract_all(F.regexp_replace(path, r"/\.\.?\z", "$0/"), F.lit("(/[^/]*+)"))
+
+    def follow(kept: Column, segment: Column) -> Column:
+        moved = F.when(segment == "/..", F.regexp_replace(kept, r"/[^/]*+\z", "")).when(segment == "/.", kept)
+        return moved.otherwise(F.concat(kept, segment))
+
+    return F.concat(start, F.aggregate(segments, F.lit(""), follow), query)

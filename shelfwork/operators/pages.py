@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from shelfwork.functions import markup, page_parts
+from shelfwork.functions.link_tags import orderly_links
 from shelfwork.functions.logic import any_of, computed_once
 from shelfwork.functions.urls import host, parent_domains
 from shelfwork.operators.bloom import drop_keys, keep_keys
@@ -42,7 +43,8 @@ cloudpickle.register_pickle_by_value(page_parts)
 class PagePart:
     """Something to extract from pages into the column `name`.
 
-    It is null, unread, where the URL lacks `url_marker` or the markup mentions none of the `markers`.
+    It is null, unread, where the URL lacks `url_marker` or the markup mentions none of the `markers`. If an
+    `expression` of URL and markup can give the part, only the pages for which that is null are parsed to `extract` it.
     """
 
     name: str
@@ -50,6 +52,7 @@ class PagePart:
     data_type: str
     markers: tuple[str, ...] = ()
     url_marker: str = ""
+    expression: Callable[[Column, Column], Column] | None = None
 
     def may_occur(self) -> Column:
         """Tell whether a fetch is worth parsing for this part."""
@@ -57,7 +60,8 @@ class PagePart:
         return F.col("url").contains(self.url_marker) & mentioned
 
 
-LINKS = PagePart("links", page_parts.links, "array<struct<tag string, raw_value string, target string>>")
+_LINK = "struct<tag string, raw_value string, target string>"
+LINKS = PagePart("links", page_parts.links, f"array<{_LINK}>", expression=orderly_links)
 
 
 def successful(fetches: DataFrame) -> DataFrame:
@@ -190,7 +194,16 @@ def _worth_parsing(fetches: DataFrame, parts: Sequence[PagePart]) -> DataFrame:
 
 
 def _parsed(pages: DataFrame, parts: Sequence[PagePart]) -> DataFrame:
-    return pages.withColumn("parts", _extractor(parts)("url", "html", "wanted")).select("url", *COPY_ORDER, "parts.*")
+    url, html, values = F.col("url"), F.col("html"), [F.col("parts")[part.name] for part in parts]
+    wanted = [F.col("wanted")[place] for place in range(len(parts))]
+    for place, part in enumerate(parts):
+        if part.expression:
+            pages = pages.withColumn(part.name, computed_once(F.when(wanted[place], part.expression(url, html))))
+            wanted[place] &= F.col(part.name).isNull()
+            values[place] = F.coalesce(part.name, values[place])
+    pages = pages.withColumns({"html": F.when(any_of(wanted), html), "wanted": F.array(*wanted)})
+    parsed = pages.withColumn("parts", _extractor(parts)(url, html, "wanted"))
+    return parsed.select(url, *COPY_ORDER, *(value.alias(part.name) for value, part in zip(values, parts)))
 
 
 def _extractor(parts: Sequence[PagePart]) -> Callable[..., Column]:
@@ -201,7 +214,7 @@ def _extractor(parts: Sequence[PagePart]) -> Callable[..., Column]:
     def read_pages(urls: pa.Array, bodies: pa.Array, flags: pa.Array) -> pa.Array:
         parse, found = markup.new_parser(), []
         for url, html, wanted in zip(urls.to_pylist(), bodies, flags.to_pylist()):
-            page = parse(html.as_py())
+            page = parse(html.as_py()) if any(wanted) else None
             found.append(tuple(read(page, url) if wants else None for read, wants in zip(extractors, wanted)))
         return pa.array(found, arrow_type)
 

@@ -1,14 +1,20 @@
 """Parsing and link resolution. The broken markup is made up for the tests."""
 
+import random
 import time
 from xml.etree.ElementTree import tostring
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfwork.functions import page_parts
+from shelfwork.functions.link_tags import orderly_links
 from shelfwork.functions.markup import new_parser, own_texts, resolve
+from shelfwork.functions.urls import resolved
+from shelfwork.sources.tables import read_table
 
 parse = new_parser()
 
@@ -132,6 +138,38 @@ def test_no_page_or_url_makes_extraction_fail(html, url):
         extract(page, url)
 
 
+def evaluated(spark, function, pairs):
+    rows = spark.createDataFrame(pa.table(dict(zip("ab", zip(*pairs)))))
+    # A filter on a random number keeps the optimizer from computing the rows itself.
+    return rows.where(F.rand() < 2 + F.rand()).select("a", "b", function(F.col("a"), F.col("b"))).collect()
+
+
+def test_expressions_resolve_links_as_the_helper_does(spark):
+    dice, scraps = random.Random(0), [*"//..?#g[] \né", "..", "/../", "/./", "h:", "//"]
+    starts = "http://a/b/c", "http://a", "x:y", "//a/", "http:/"
+    texts = ["".join(dice.choices(scraps, k=dice.randrange(6))) for _ in range(6000)]
+    found = evaluated(spark, resolved, [(dice.choice(starts) + dice.choice(texts), link) for link in texts])
+    assert [row for row in found if row[2] != resolve(*row[:2])][:5] == []
+
+
+def test_expressions_list_the_links_of_the_tree_or_decline(spark):
+    dice, tags = random.Random(1), ["<a href=/1>x</a>", "<A title='>' HREF = ' ../2#f'><b>x</b><IMG src=i></A>", "<a>"]
+    tags += ['<option value="?a&amp;b=1"/value=2>', "<img src>", "<img srcset=1>", "<img src='&lt;'>", "<option "]
+    tags += ["value=", "<table><tr><td>", "</td></tr></table>", "</td>", "</script>", "<title>", "</a>", " ", "/"]
+    pages = ["".join(dice.choices(FRAGMENTS + 2 * tags, k=dice.randrange(12))) for _ in range(8000)]
+    pages.append("<div><span></i>" * 50_000 + "<a href=last>" + "long " * 50_000)
+    found = evaluated(spark, orderly_links, [("http://h/d/", page) for page in pages])
+    found = [row for row in found if row[2] is not None]
+    assert [row for row in found if row[2] != page_parts.links(parse(row[1]), row[0])][:5] == []
+    assert sum(len(row[2]) for row in found) > 1000 and found[-1][1] == pages[-1]
+
+
+def test_nearly_all_generated_pages_need_no_tree(spark, sample_dir):
+    pages = read_table(spark, sample_dir, "web_fetches").dropna(subset="html")
+    listed, total = pages.agg(F.count(orderly_links(F.col("url"), F.col("html"))), F.count("*")).first()
+    assert listed > 0.95 * total
+
+
 def test_very_deep_and_very_long_pages_are_read_whole():
     html = "<p>" + "<div><span></i>" * 50_000 + f"&#{'9' * 10_000};<a href='&#{'0' * 10_000}47;last'>"
     assert page_parts.links(parse(html), "http://h/") == [("a", "/last", "http://h/last")]
