@@ -1,7 +1,8 @@
 """Large tables of counts: summed through a shuffle, stored as sorted hash arrays, and memory-mapped for lookups.
 
 Rows travel in compressed blocks, one per task batch and shard, after being summed inside the batch. A row's shard
-follows from the hash of its whole key, so a frequent word burdens no shard more than another.
+follows from the hash of its whole key, so a frequent word burdens no shard more than another. A batch makes at most
+`FAN_OUT` blocks: for a table of more shards they go to spans of shards, where they are summed and dealt again.
 
 A shard is one Arrow file. Its hashes are sorted; the top 16 bits of each are implied by a directory and the next
 32 are stored, so a lookup among a million entries mistakes an absent key for a present one once in 2**28 tries.
@@ -13,6 +14,8 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +30,9 @@ from shelfwork.llm.batches import combine_hashes, offsets_of, run_starts
 BLOCKS = "shard bigint, rows bigint, keys bigint, widths binary, payload binary"
 # How many entries count 1, 2, 3 and 4, how many count anything, and their sum; all of the first value column.
 SUMMARY = ("ones", "twos", "threes", "fours", "entries", "total")
+FAN_OUT = 512
 
+_ROWS_PER_BATCH = 2_000_000
 _BLOCK_SCHEMA = pa.schema(
     {"shard": pa.int64(), "rows": pa.int64(), "keys": pa.int64(), "widths": pa.binary(), "payload": pa.binary()}
 )
@@ -58,9 +63,13 @@ class Counts:
         keys = blocks["keys"][0].as_py()
         return cls.summed(columns[:keys], columns[keys:])
 
-    def to_blocks(self, shards: int) -> pa.Table:
-        """Deal the rows to their shards. A block is sorted by its first key, which then shrinks to small steps."""
-        shard = narrow(self.hashes % np.uint64(shards))
+    def to_blocks(self, shards: int, span: int | None = None) -> pa.Table:
+        """Deal the rows to the first shard of their `span` of shards, by default the widest of `spans`.
+
+        A block is sorted by its first key, which then shrinks to small steps.
+        """
+        span = np.uint64(span or spans(shards)[0])
+        shard = narrow(self.hashes % np.uint64(shards) // span * span)
         order = self.keys[0].argsort()
         order = order[shard[order].argsort(kind="stable")]
         blocks = []
@@ -94,6 +103,10 @@ class HashTable:
             self.write_shard(shard, hashes, values)
             return _BLOCK_SCHEMA.empty_table() if onward is None else onward
 
+        for span in spans(self.shards)[1:]:
+            # Rebalancing brings a span's blocks together, yet splits them over as many tasks as they need.
+            gathered = blocks.hint("rebalance", "shard").sortWithinPartitions("shard")
+            blocks = gathered.mapInArrow(partial(_deal_again, self.shards, span), BLOCKS)
         # Empty shards get a file too, so that a missing file is always an error.
         every_shard = blocks.sparkSession.range(self.shards).toDF("shard")
         return blocks.unionByName(every_shard, allowMissingColumns=True).groupBy("shard").applyInArrow(merge, BLOCKS)
@@ -159,11 +172,31 @@ class MappedTable:
         return self.mapped[shard]
 
 
+def spans(shards: int) -> list[int]:
+    """Return how many shards a block stands for in each shuffle on its way; in the last, one."""
+    widths = [1]
+    while widths[0] * FAN_OUT < shards:
+        widths.insert(0, min(widths[0] * FAN_OUT, -(-shards // (FAN_OUT * widths[0])) * widths[0]))
+    return widths
+
+
 def narrow(values: np.ndarray) -> np.ndarray:
     """Store unsigned integers in the smallest type that holds them."""
     return values.astype(np.min_scalar_type(int(values.max(initial=0))), copy=False)
 
 
+def _deal_again(shards: int, span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks = (block for batch in batches for block in batch.to_pylist())
+    for _, own in groupby(blocks, lambda block: block["shard"]):
+        for first in own:
+            some, rows = [first], first["rows"]
+            while rows < _ROWS_PER_BATCH and (block := next(own, None)):
+                some.append(block)
+                rows += block["rows"]
+            merged = Counts.from_blocks(pa.Table.from_pylist(some, _BLOCK_SCHEMA))
+            yield from merged.to_blocks(shards, span).to_batches()
+
+
 def _split(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> np.uint64(48)).astype(np.intp), (hashes >> np.uint64(16)).astype(np.uint32)
 

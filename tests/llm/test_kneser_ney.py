@@ -50,8 +50,9 @@ def skewed_text(seed):
     return " ".join(f"{dice.choice('wW')}{int(dice.paretovariate(0.5))}" for _ in range(80))
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_equal_the_plain_model(spark, order):
+@pytest.mark.parametrize("order, fan_out", [(1, 512), (3, 512), (3, 2), (4, 512)])
+def test_scores_equal_the_plain_model(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr(hash_arrays, "FAN_OUT", fan_out)
     training = [*(document(n, skewed_text(n)) for n in range(150)), *ODD_ROWS]
     scored = [*(document(n, skewed_text(n)) for n in range(140, 160)), *ODD_ROWS]
     plain = PlainModel([row[1] for row in training], order)
@@ -88,6 +89,16 @@ def test_a_model_of_no_documents(spark):
     assert_rows(score_texts(frame(spark, [document(1, "a b")]), model), [(1, 3, 0, 0, 0, 1)])
 
 
+@pytest.mark.parametrize("shards", [512, 513, 64_000, 1_000_000])
+def test_a_batch_makes_few_blocks_in_every_shuffle_however_many_shards_there_are(shards):
+    counts = Counts.summed([np.arange(300_000, dtype=np.uint32)], [np.ones(300_000, np.uint8)])
+    for span in hash_arrays.spans(shards):
+        blocks = counts.to_blocks(shards, span)
+        counts = Counts.from_blocks(blocks[:1])
+        assert len(blocks) <= hash_arrays.FAN_OUT
+    assert set(counts.hashes % np.uint64(shards)) == {blocks["shard"][0].as_py()}
+
+
 def test_counts_survive_blocks_and_a_fetched_copy_of_the_table(tmp_path, monkeypatch):
     keys = np.random.default_rng(0).integers(2**64, size=300_000, dtype=np.uint64)
     values = keys >> np.uint64(24)
