@@ -8,8 +8,8 @@ order of the lines does not matter. Equal texts count as one, and so do a text's
 3. In a large corpus names are constant too, so a line's template is told by its *core*, its commonest constants.
    Cores that enough lines have are settled. The other lines are then counted once more among themselves, because the
    values of a large template can outnumber the wording of a small one.
-4. A line that is still left joins the template whose usual constants it shares most of, if those are enough for a
-   core. Any other line is its own template.
+4. A line that is still left joins the largest template of whose usual constants it has enough for a core. Any other
+   line is its own template.
 
 Everything is a DataFrame expression, in a fixed number of passes. Lines travel as hashes; only one example of each
 line that shares a crowded leaf with different lines is ever split into tokens.
@@ -141,15 +141,22 @@ def _usual_forms(members: DataFrame) -> DataFrame:
 
 
 def _resembling(rare: DataFrame, forms: DataFrame) -> DataFrame:
-    """Return (shape, template) by the largest overlap of at least `needed` constants; ties go to the larger template.
+    """Return (shape, template) for the largest template whose form shares `needed` constants with a shape.
 
-    A form without any of a shape's constants from the `needed`th on, its rarest, cannot share enough and is not met.
+    A form without any of a shape's constants from the `needed`th on, its rarest, cannot share enough. The largest with
+    one nearly always does, so only the shapes that it fails meet the others.
     """
+
+    def verified(met: DataFrame) -> DataFrame:
+        compared = lookup_join(met.select("shape", "template").distinct().join(rare, "shape"), forms, ["template"])
+        return compared.where("size(array_intersect(fields, form)) >= needed").groupBy("shape").agg(largest)
+
+    largest = F.max_by("template", F.struct("size", "template")).alias("template")
     probes = rare.select("shape", F.explode(F.slice("fields", F.col("needed"), F.size("fields"))).alias("field"))
-    met = lookup_join(probes, forms.select("template", F.explode("form").alias("field")), ["field"])
-    compared = lookup_join(met.drop("field").distinct().join(rare, "shape"), forms, ["template"])
-    close = compared.withColumn("overlap", F.size(F.array_intersect("fields", "form"))).where("overlap >= needed")
-    return close.groupBy("shape").agg(F.max_by("template", F.struct("overlap", "size", "template")))
+    index = forms.select("template", "size", F.explode("form").alias("field"))
+    favourites = index.groupBy("field").agg(largest, F.max("size").alias("size"))
+    placed = materialize_as_table(verified(lookup_join(probes, favourites, ["field"]).groupBy("shape").agg(largest)))
+    return placed.union(verified(lookup_join(probes.join(placed, "shape", "left_anti"), index, ["field"])))
 
 
 def _look_up(rows: DataFrame, found: DataFrame, name: str, how: str = "inner") -> DataFrame:

@@ -62,9 +62,9 @@ def recurring_lines(texts):
         size = counts[min(core)]
         forms[min(core)[:2]].append(({field for field, count in counts.items() if 2 * count > size}, size, core))
     for line in constants.keys() - settled.keys():
-        overlaps = [(len(form & {*constants[line]}), size, core) for form, size, core in forms[len(line), line[:2]]]
-        if overlaps and max(overlaps)[0] >= needed[line]:
-            settled[line] = max(overlaps)[2]
+        for form, _, core in sorted(forms[len(line), line[:2]], key=lambda template: template[1]):
+            if len(form.intersection(constants[line])) >= needed[line]:
+                settled[line] = core
     uses = {(settled.get(line, line), text) for line in holders for text in holders[line]}
     seen = Counter(template for template, _ in uses)
     return {line for line in holders if seen[settled.get(line, line)] >= 5}
