@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.text import blank_to_null
 
-# An opening quote and all that it covers. In a record of several lines, quotes anywhere else are ordinary text.
-_OPENED = r'"(?:[^"]++|"")*+'
-
 
 def split_plain(line: Column, delimiter: str) -> Column:
     """Split at every delimiter; quotes are ordinary characters."""
@@ -26,32 +23,33 @@ def split_plain(line: Column, delimiter: str) -> Column:
 
 def split_csv(line: Column, delimiter: str = ",", quote: str = '"') -> Column:
     """Split a line whose fields may be quoted, with a doubled quote for a quote; null if its quoting is broken."""
-    if len(delimiter) != 1 or len(quote) != 1 or delimiter == quote:
-        raise ValueError("with quoting, the delimiter and the quote are two different single characters")
-    gap, mark = (f"\\x{{{ord(character):x}}}" for character in (delimiter, quote))
-    field = f"(?>{mark}[^{mark}]*+(?:{mark}{mark}[^{mark}]*+)*+{mark}|[^{mark}{gap}]*+)"
+    gap, mark, opened = _patterns(delimiter, quote)
+    field = f"(?>{opened}{mark}|[^{mark}{gap}]*+)"
     fields = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(f"{gap}({field})"))
     unquoted = F.transform(fields, lambda text: _unquote(text, quote))
     well_quoted = line.rlike(rf"\A{field}(?:{gap}{field})*+\z")
     return F.when(~line.contains(quote), split_plain(line, delimiter)).when(well_quoted, unquoted)
 
 
-def split_record(record: Column) -> Column:
-    """Split a whole record at commas as spreadsheets do: only a quote at a field's start opens quoting."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f',((?:{_OPENED}")?+[^,]*+)'))
+def split_record(record: Column, delimiter: str = ",", quote: str = '"') -> Column:
+    """Split a whole record as spreadsheets do: only a quote at a field's start opens quoting, and others are text."""
+    gap, mark, opened = _patterns(delimiter, quote)
+    field = f"(?:{opened}{mark})?+[^{gap}]*+"
+    fields = F.regexp_extract_all(F.concat(F.lit(delimiter), record), F.lit(f"{gap}({field})"))
 
-    def unquoted(field: Column) -> Column:
-        quoted = F.regexp_extract(field, rf'\A{_OPENED}"', 0)
-        return F.concat(_unquote(quoted, '"'), F.substr(field, F.length(quoted) + 1))
+    def unquoted(text: Column) -> Column:
+        quoted = F.regexp_extract(text, rf"\A{opened}{mark}", 0)
+        return F.concat(_unquote(quoted, quote), F.substr(text, F.length(quoted) + 1))
 
-    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(split_plain(record, ","))
+    return F.when(record.contains(quote), F.transform(fields, unquoted)).otherwise(split_plain(record, delimiter))
 
 
-def ends_quoted(line: Column, starts_quoted: bool) -> Column:
+def ends_quoted(line: Column, starts_quoted: bool, delimiter: str = ",", quote: str = '"') -> Column:
     """Tell whether a line ends inside a quoted cell, by the rules of `split_record`."""
-    text = F.concat(F.lit('"'), line) if starts_quoted else line
-    stays_open = text.rlike(rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z')
-    return F.when(line.contains('"'), stays_open).otherwise(starts_quoted)
+    gap, mark, opened = _patterns(delimiter, quote)
+    text = F.concat(F.lit(quote), line) if starts_quoted else line
+    stays_open = text.rlike(rf"\A(?:(?:{opened}{mark}|(?!{mark}))[^{gap}]*+{gap})*+{opened}\z")
+    return F.when(line.contains(quote), stays_open).otherwise(starts_quoted)
 
 
 def field_at(fields: Column, index: Column | int) -> Column:
@@ -64,6 +62,14 @@ def field_named(fields: Column, names: Column, name: str) -> Column:
     return field_at(fields, (F.array_position(names, name) - 1).cast("int"))
 
 
+def _patterns(delimiter: str, quote: str) -> tuple[str, str, str]:
+    """Return patterns for the delimiter, for the quote, and for an opening quote with all that it covers."""
+    if len(delimiter) != 1 or len(quote) != 1 or delimiter == quote:
+        raise ValueError("with quoting, the delimiter and the quote are two different single characters")
+    gap, mark = (f"\\x{{{ord(character):x}}}" for character in (delimiter, quote))
+    return gap, mark, f"{mark}(?:[^{mark}]++|{mark}{mark})*+"
+
+
 def _unquote(field: Column, quote: str) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith(quote), F.replace(inner, F.lit(quote * 2), F.lit(quote))).otherwise(field)

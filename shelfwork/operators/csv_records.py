@@ -21,15 +21,17 @@ BLOCK_LINES = 100_000
 _CASES = {"outside": False, "inside": True}
 
 
-def whole_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def whole_records(
+    lines: DataFrame, block_lines: int = BLOCK_LINES, delimiter: str = ",", quote: str = '"'
+) -> DataFrame:
     """Join (file_name, line_no, line), cut at LF only, into such rows of whole records, with their `record_no`.
 
     Outside quotes, LF or CR ends a record and empty lines are skipped; inside, they are text. The header is record 0
     and counts as line 1. A record has the number of its first line, but at least 2. One whose quote is never closed
     takes in the rest of its file, which may be any size, so it comes as one row per block, with `open_quote` set,
-    and `is_continued` on all but the first.
+    and `is_continued` on all but the first. A file without any LF is one line, and so is not split over tasks.
     """
-    local = materialize_as_table(_judged_within_blocks(lines, block_lines))
+    local = materialize_as_table(_judged_within_blocks(lines, block_lines, delimiter, quote))
     placed = local.join(broadcast_if_small(materialize(_block_starts(local))), ["file_name", "block"])
     record_no = F.col("records_before") + _as_entered("begun") - 1
     is_open = F.col("ends_quoted") & (record_no == F.col("records") - 1)
@@ -55,7 +57,7 @@ def whole_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame
     )
 
 
-def _judged_within_blocks(lines: DataFrame, block_lines: int) -> DataFrame:
+def _judged_within_blocks(lines: DataFrame, block_lines: int, delimiter: str, quote: str) -> DataFrame:
     """Cut lines after a lone CR too; give both cases' states `before` and `after` each, and the records `begun`."""
     ended = F.concat("line", F.lit("\n"))
     cut = F.when(F.col("line").contains("\r"), F.split(ended, r"(?<=\r)(?!\n)")).otherwise(F.array(ended))
@@ -65,7 +67,7 @@ def _judged_within_blocks(lines: DataFrame, block_lines: int) -> DataFrame:
         F.struct("line_no", "piece").alias("place"),
         "text",
         F.col("text").rlike(r"\A[^\r\n]").alias("has_text"),
-        *(ends_quoted(F.col("text"), quoted).alias(case) for case, quoted in _CASES.items()),
+        *(ends_quoted(F.col("text"), quoted, delimiter, quote).alias(case) for case, quoted in _CASES.items()),
     )
     in_block = Window.partitionBy("file_name", "block").orderBy("place")
     begins = {case: F.col("has_text") & ~F.col(f"before_{case}") for case in _CASES}

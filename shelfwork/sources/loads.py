@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
-from shelfwork.functions.delimited import split_csv, split_plain
+from shelfwork.functions.delimited import split_csv, split_plain, split_record
 from shelfwork.functions.money import total_or_zero
 from shelfwork.operators import records, uploads
+from shelfwork.operators.csv_records import whole_records
 from shelfwork.sources.stored import APPEND, StoredTable
 from shelfwork.sources.text_files import list_files, read_lines
 from shelfwork.sources.workspace import no_rows
@@ -37,8 +38,8 @@ class TableExistsError(FileExistsError):
 class LoadOptions:
     """How files are read. Without the column-count check, absent fields are null and extra ones are ignored.
 
-    Without a `quote` character, quotes are ordinary text. `force` loads a file even if one of that name was
-    loaded before.
+    Without a `quote` character, quotes are ordinary text; with one and `multiline`, quoted cells may hold line breaks.
+    `force` loads a file even if one of that name was loaded before.
     """
 
     delimiter: str = ","
@@ -47,10 +48,20 @@ class LoadOptions:
     check_column_count: bool = True
     continue_on_error: bool = True
     force: bool = True
+    multiline: bool = False
+
+    def __post_init__(self) -> None:
+        if self.multiline and not self.quote:
+            raise ValueError("records of several lines need a quote character")
 
     def typed(self, lines: DataFrame, schema: StructType) -> DataFrame:
         """Split numbered lines in this format, and type them as `records_by_position` does."""
         line = F.col("line")
+        if self.multiline:
+            whole = whole_records(lines, delimiter=self.delimiter, quote=self.quote)
+            whole = whole.where((F.col("record_no") >= self.header_lines) | F.col(records.OPEN_QUOTE))
+            fields = split_record(line, self.delimiter, self.quote)
+            return records.records_by_position(whole, schema, fields, 0, self.check_column_count)
         fields = split_csv(line, self.delimiter, self.quote) if self.quote else split_plain(line, self.delimiter)
         return records.records_by_position(lines, schema, fields, self.header_lines, self.check_column_count)
 
@@ -76,7 +87,7 @@ class FileLoader:
         files = files if done is None else files.join(done, "file_name", "left_anti")
         if files.isEmpty():
             return no_rows(spark, REPORT_SCHEMA)
-        parsed = self._parse(read_lines(spark, source, skip_files=done), options)
+        parsed = self._parse(read_lines(spark, source, done, "\n" if options.multiline else None), options)
         with self.table.change(APPEND) as change:
             change.schema = self.columns
             loaded, rejected = change.write_either(parsed, F.col(f"{_ORIGIN}.problem").isNotNull(), "rejected")

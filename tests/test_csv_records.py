@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwork.operators.csv_records import whole_records
-from shelfwork.plans import priority
+from shelfwork.plans import priority, warehouse
 from shelfwork.sources import review_files
+from shelfwork.sources.loads import LoadOptions
 from shelfwork.sources.stored import StoredTable
 from shelfwork.sources.text_files import read_lines
 from tests.support import assert_rows, csv_rows, rows, settings
@@ -49,6 +50,15 @@ def test_no_task_holds_a_file_even_if_its_second_line_opens_a_quote_for_good(spa
     assert sum(sizes) == 100_001 and max(sizes) <= 2500
 
 
+def test_any_table_loads_such_files_with_another_delimiter_and_quote(spark, tmp_path):
+    folder, options = f"{tmp_path}/tables", LoadOptions(delimiter=";", quote="'", multiline=True)
+    source = write_files(tmp_path / "in", {"f.txt": "id;'long\nheader'\r\n1;'it''s;\r\nhere'\r\nx;bad\r\n2;'open"})
+    warehouse.create_table(spark, folder, name="notes", columns="id int, note string")
+    report = warehouse.load_files(spark, folder, name="notes", source=source, options=options)
+    assert_rows(report.select("rows_loaded", "errors_seen", "first_error_line"), [(1, 2, 5)])
+    assert_rows(StoredTable(spark, f"{folder}/notes").read(), [(1, "it's;\r\nhere")])
+
+
 def test_a_review_run_takes_such_files_as_extract_and_as_old_batches(spark, odd_dir, tmp_path):
     extract = "client_id,track_item,asin,total_sales\n"
     extract += "".join(f'77,"see\nsales report",{asin},1.50\n' for asin in "AB")
