@@ -10,7 +10,7 @@ something takes it as far as its own edges lead, and what improves at a node of
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import compress
 
 import pyarrow as pa
@@ -25,7 +25,7 @@ from shelfwork.operators.joins import broadcast_if_small, flag_listed, keep_list
 from shelfwork.operators.link_blocks import BLOCK_EDGES, Blocks, in_blocks, site_of
 from shelfwork.sources.workspace import materialize_as_table
 
-_ORIGINS_PER_TASK = 16
+_ORIGINS_PER_TASK = 256
 _TARGETS_PER_SET = 16_384
 _STEPS_PER_MERGE = 8
 # A further level is built only while shortcuts leave at most this share of the edges.
@@ -133,23 +133,21 @@ def _spread(seeds: DataFrame, blocks: Blocks, settle: Callable) -> DataFrame:
 
 
 def _settle_blocks(offers: DataFrame, edges: DataFrame, settle: Callable) -> DataFrame:
-    """Give each task one block and the offers of a few origins, which bounds its input, its work and its output."""
+    """Give each task one block and the offers of some origins, which bounds its input and its work."""
     schema = StructType.fromDDL("block string, origin string, node string, exit boolean, cost bigint")
     schema = schema.add("value", offers.schema["value"].dataType).toNullable()
     row_type = pa.struct(list(to_arrow_schema(schema)))
 
-    def run(group: pa.Table) -> pa.Table:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = pa.Table.from_batches(batches)
         links = group.filter(group["origin"].is_null()).select(["src", "dst", "length", "exit"]).to_pydict()
         graph = weighted_graph(zip(links["src"], links["dst"], links["length"]))
         exits = set(compress(links["dst"], links["exit"]))
         made = group.filter(group["origin"].is_valid()).select(["origin", "node", "value"]).to_pydict()
         by_origin, block = adjacency(zip(made["origin"], zip(made["node"], made["value"]))), group["block"][0].as_py()
-        rows = [
-            (block, origin, node, node in exits, cost, value)
-            for origin, own in by_origin.items()
-            for node, cost, value in settle(graph, own, exits)
-        ]
-        return pa.Table.from_struct_array(pa.array(rows, row_type))
+        for origin, own in by_origin.items():
+            rows = [(block, origin, node, node in exits, *found) for node, *found in settle(graph, own, exits)]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     tasks = offers.groupBy("block").agg(F.ceil(F.count_distinct("origin") / _ORIGINS_PER_TASK).alias("tasks"))
     both = offers.unionByName(edges.drop("region", "number"), allowMissingColumns=True)
