@@ -59,7 +59,8 @@ class ImageStore:
 
     def images(self, where: str = "true") -> DataFrame:
         """Return the manifest's rows that meet a condition, such as on site and name, each with its `content`."""
-        return salted_join(self.entries.read().where(where), self.blobs.read(), "digest", _COPIES_PER_SALT)
+        chosen = self.entries.read().where(where)
+        return salted_join(chosen, keep_keys(self.blobs.read(), chosen.select("digest")), "digest", _COPIES_PER_SALT)
 
     def paths(self) -> DataFrame:
         """List the stored images as `site/name`."""

@@ -8,8 +8,8 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwork.operators import assets
-from shelfwork.operators.pages import listed_fetches
+from shelfwork.operators import assets, joins
+from shelfwork.operators.pages import current_copies, listed_fetches
 from shelfwork.operators.work_units import ONE_SITE, WorkBound, pack_units
 from shelfwork.plans import harvest, listings
 from shelfwork.sources import image_store
@@ -124,6 +124,15 @@ def test_a_site_above_the_bound_is_read_and_copied_in_shares_that_a_restart_keep
     assert sorted(bytes(row.content) for row in store.blobs.read().collect()) == contents
 
 
+def test_a_large_index_is_searched_alike_and_forgets_what_has_left_the_log(spark, odd_dir, tmp_path, monkeypatch):
+    fetches = read_table(spark, odd_dir, "web_fetches")
+    MeasuredLog(fetches, str(tmp_path), 1000)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    shorter, urls = fetches.where("fetch_id % 5 > 0"), fetches.select("url").where("fetch_id % 2 = 0")
+    expected = urls.join(current_copies(shorter), "url", "left").select("url", "fetch_id").collect()
+    assert_rows(MeasuredLog(shorter, str(tmp_path), 1000).look_up(urls).select("url", "fetch_id"), expected)
+
+
 def test_units_keep_their_bound_unless_they_are_one_site(spark):
     sizes = [0, 0, 0, 0, 0, 30, 45, 20, 500, 10, 51, 50, 50, 5]
     sites = spark.range(1).select(F.posexplode(F.lit(sizes)).alias("url", "bytes"))
