@@ -36,11 +36,14 @@ def weighted_graph(edges: Iterable[tuple[str, str, int]]) -> Graph:
     return graph
 
 
-def depth_first_places(graph: Mapping[int, list[int]]) -> Iterator[tuple[int, int, int]]:
-    """Yield (node, component, place) of an undirected graph, so that nodes at near places are mostly connected."""
+def end_to_end(graph: Graph) -> Iterator[tuple[int, int, float]]:
+    """Yield (node, component, place) of an undirected graph, placing each component's nodes from one end outwards."""
     seen = set()
-    for root in graph:
-        yield from ((node, root, place) for place, node in enumerate(_post_order(graph, [root], seen)))
+    for root in (node for node in graph if node not in seen):
+        *_, (end, _) = _nearest_first(graph, [(root, 0)], ())
+        for place, (node, _) in enumerate(_nearest_first(graph, [(end, 0)], ())):
+            seen.add(node)
+            yield node, root, float(place)
 
 
 def contracted_chains(following: Mapping[str, str], entries: Mapping[str, bool], exits: Collection[str]) -> Iterator:
@@ -128,7 +131,7 @@ def _nearest_first(graph: Graph, offers: Iterable[tuple[str, int]], ends: Collec
                 heapq.heappush(queue, (depth + length, target))
 
 
-def _post_order(graph: Mapping, roots: list, seen: set) -> list:
+def _post_order(graph: Graph, roots: list[str], seen: set[str]) -> list[str]:
     finished = []
     stack = [(None, iter(roots))]
     while stack:

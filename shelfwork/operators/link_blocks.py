@@ -3,7 +3,8 @@
 Most links stay within a site, so a site is a block as long as it fits. Otherwise the links decide: small sites and
 the pages of large ones are clusters, and each cluster adopts the smallest label around it, round after round, until
 the links between clusters fit one task (Aydin et al., "Distributed balanced partitioning via linear embedding").
-Sorted by their nested clusters, linked pages are neighbours whatever their URLs, and blocks are runs of that order.
+That task lays the clusters out on a line. On the way back down, each part of a cluster moves towards the clusters that
+it links with. So linked pages end up as neighbours whatever their URLs, and blocks are runs of that order.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions import graph_blocks
-from shelfwork.functions.graph_blocks import adjacency, depth_first_places
+from shelfwork.functions.graph_blocks import end_to_end, weighted_graph
 from shelfwork.functions.urls import host
 from shelfwork.operators.joins import lookup_join
 from shelfwork.sources.workspace import materialize, materialize_as_table
@@ -65,7 +66,7 @@ class Blocks:
         edges = lookup_join(sites.edges, whole, ["region"]).select("src", "dst", "length", cluster)
         links = lookup_join(edges, edges.select("src", "cluster").distinct().toDF("dst", "other"), ["dst"])
         placed = lookup_join(edges, _places(links, size), ["cluster"], "left")
-        return cls.cut(placed, F.coalesce("component", "cluster"), ["path", "src", "dst"], size)
+        return cls.cut(placed, F.coalesce("component", "cluster"), ["place", "path", "src", "dst"], size)
 
     @cached_property
     def are_closed(self) -> bool:
@@ -91,17 +92,17 @@ def in_blocks(rows: DataFrame, region: Column, order: Sequence[str], size: int)
 
 
 def _places(links: DataFrame, size: int) -> DataFrame:
-    """Return (cluster, component, path) for the clusters linked to an `other`. Near clusters have similar paths."""
+    """Return (cluster, component, place, path) for the clusters linked to an `other`; a path lists those above."""
     both_ways = "stack(2, cluster, other, other, cluster) AS (cluster, other)"
     links = materialize_as_table(links.where("cluster != other").selectExpr(both_ways).distinct())
     if links.count() <= 2 * size:
 
         def arrange(rest: pa.Table) -> pa.Table:
-            graph = adjacency(sorted(zip(rest["cluster"].to_pylist(), rest["other"].to_pylist())))
-            return pa.table([*map(pa.array, zip(*depth_first_places(graph)))], ["cluster", "component", "place"])
+            graph = weighted_graph(sorted((link["cluster"], link["other"], 1) for link in rest.to_pylist()))
+            return pa.table([*map(pa.array, zip(*end_to_end(graph)))], ["cluster", "component", "place"])
 
-        placed = links.groupBy(F.lit("all")).applyInArrow(arrange, "cluster bigint, component bigint, place bigint")
-        return placed.select("cluster", "component", F.array("place").alias("path"))
+        placed = links.groupBy(F.lit("all")).applyInArrow(arrange, "cluster bigint, component bigint, place double")
+        return placed.withColumn("path", F.array("cluster"))
 
     smallest = links.groupBy("cluster").agg(F.least("cluster", F.min("other")).alias("nearest"))
     adopted = lookup_join(smallest, smallest.toDF("nearest", "beyond"), ["nearest"])
@@ -109,8 +110,13 @@ def _places(links: DataFrame, size: int) -> DataFrame:
     labels = materialize_as_table(adopted.select("cluster", F.xxhash64("beyond").alias("label")))
     relabelled = lookup_join(lookup_join(links, labels, ["cluster"]), labels.toDF("other", "its_label"), ["other"])
     above = _places(relabelled.select("label", "its_label").toDF("cluster", "other"), size)
-    return lookup_join(labels, above.withColumnRenamed("cluster", "label"), ["label"], "left").select(
+    inherited = lookup_join(labels, above.withColumnRenamed("cluster", "label"), ["label"], "left").select(
         "cluster",
         F.coalesce("component", "label").alias("component"),
+        F.zeroifnull("place").alias("place"),
         F.array_append(F.coalesce("path", F.array()), F.col("cluster")).alias("path"),
     )
+    inherited = materialize_as_table(inherited)
+    around = lookup_join(links, inherited.select(F.col("cluster").alias("other"), "place"), ["other"]).drop("other")
+    smoothed = around.union(inherited.select("cluster", "place")).groupBy("cluster").agg(F.avg("place").alias("place"))
+    return inherited.drop("place").join(smoothed, "cluster")

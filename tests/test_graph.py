@@ -104,15 +104,17 @@ def test_chains_that_merge_very_often_within_one_block(spark):
     assert_walk(spark, follow_chains, edges, pages[::7], BLOCK_EDGES)
 
 
-def test_a_graph_six_hundred_deep_with_shuffled_names_over_thirty_blocks_takes_few_rounds(spark):
-    dice, names = random.Random(2), opaque_urls(1800)
-    layers = [names[start : start + 3] for start in range(0, 1800, 3)]
-    edges = [(src, dst) for upper, lower in pairwise(layers) for src in upper for dst in dice.sample(lower, 2)]
-    edges += [(layers[depth][0], layers[depth - 5][1]) for depth in range(5, 600, 100)]
+@pytest.mark.parametrize("width, links", [(1, 1), (5, 2)])
+def test_a_graph_six_hundred_deep_with_shuffled_names_over_thirty_blocks_takes_few_rounds(spark, width, links):
+    dice, names = random.Random(2), opaque_urls(600 * width)
+    layers = [names[start : start + width] for start in range(0, len(names), width)]
+    edges = [(src, dst) for upper, lower in pairwise(layers) for src in upper for dst in dice.sample(lower, links)]
+    edges += [(layers[depth][0], layers[depth - 5][-1]) for depth in range(5, 600, 100)]
     with counted(link_blocks, "_places") as labels, counted(graph, "_shortcuts") as ups:
         with counted(graph, "_settle_blocks") as downs:
-            assert_walk(spark, reachable, edges, [names[0], names[900]], block_edges=len(edges) // 30)
-    assert labels.call_count + ups.call_count + downs.call_count <= 20
+            assert_walk(spark, reachable, edges, [names[0], layers[300][0]], block_edges=len(edges) // 30)
+    # Every level of labels but the top one is passed twice.
+    assert 2 * labels.call_count - 1 + ups.call_count + downs.call_count <= 20
 
 
 def test_a_wide_graph_with_a_hub_and_a_long_tail(spark):
