@@ -11,7 +11,8 @@ Nearly all entries have one of a few rows of values, so each entry stores only t
 
 from __future__ import annotations
 
-import posixpath
+import os
+import shutil
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -123,11 +124,6 @@ class HashTable:
         shards = spark.range(self.shards).mapInArrow(read, ", ".join(f"{name} bigint" for name in SUMMARY))
         return shards.agg(*(F.sum(name).alias(name) for name in SUMMARY)).first().asDict()
 
-    def distribute(self, spark: SparkSession) -> None:
-        """Have each executor fetch a copy, unless the folder is mounted and can be mapped where it lies."""
-        if not task_files.is_mounted(self.folder):
-            spark.sparkContext.addFile(self.folder, recursive=True)
-
     def write_shard(self, shard: int, hashes: np.ndarray, values: Sequence[np.ndarray]) -> None:
         """Store sorted hashes with their values. Writing a shard again replaces it with the same content."""
         buckets, remainders = _split(hashes)
@@ -143,12 +139,14 @@ class HashTable:
 
 
 class MappedTable:
-    """A worker's view of a `HashTable`. The operating system pages it in, once for all workers of a machine."""
+    """A worker's view of a `HashTable`. The operating system pages it in, once for all workers of a machine.
+
+    Only mounted files can be mapped. From any other store, an executor copies a shard into its own file cache when
+    it first needs it; the shared table remains the only one that counts.
+    """
 
     def __init__(self, table: HashTable) -> None:
-        mounted = task_files.is_mounted(table.folder)
         self.table = table
-        self.path = task_files.locate(table.folder)[1] if mounted else SparkFiles.get(posixpath.basename(table.folder))
         self.mapped: dict[int, list[np.ndarray]] = {}
 
     def lookup(self, keys: Iterable[np.ndarray]) -> list[np.ndarray]:
@@ -167,7 +165,7 @@ class MappedTable:
 
     def _arrays(self, shard: int) -> list[np.ndarray]:
         if shard not in self.mapped:
-            with pa.memory_map(f"{self.path}/{shard}.arrow") as file:
+            with pa.memory_map(_mappable(f"{self.table.folder}/{shard}.arrow")) as file:
                 self.mapped[shard] = [column.values.to_numpy() for column in pa.ipc.open_file(file).get_batch(0)]
         return self.mapped[shard]
 
@@ -185,6 +183,16 @@ def narrow(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(int(values.max(initial=0))), copy=False)
 
 
+def _mappable(uri: str) -> str:
+    if task_files.is_mounted(uri):
+        return task_files.locate(uri)[1]
+    cached = SparkFiles.get("/".join(uri.split("/")[-2:]))
+    if not os.path.exists(cached):
+        with task_files.open_file(uri) as source, task_files.create(cached) as copy:
+            shutil.copyfileobj(source, copy)
+    return cached
+
+
 def _deal_again(shards: int, span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     blocks = (block for batch in batches for block in batch.to_pylist())
     for _, own in groupby(blocks, lambda block: block["shard"]):

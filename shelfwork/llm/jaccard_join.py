@@ -37,7 +37,7 @@ def jaccard_join(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
     `links` counts the other rows whose similarity reaches the threshold, copies too. A class is a connected group
     of links, named by its smallest doc_id (null only if none has one). Null, empty and blank texts are copies of
     each other, and so are repeated rows. Other columns are ignored, and no rows give no rows. A text is shingled
-    whole, at about 15 times its size in memory. Counting links takes time quadratic in the different texts of a group,
+    whole, at about 12 times its size in memory. Counting links takes time quadratic in the different texts of a group,
     spread over its tiles; `drop_near_duplicates` avoids that.
     """
     rows, sets, candidates = _candidates(documents, forest)

@@ -85,10 +85,8 @@ def score_texts(documents: DataFrame, model: NgramModel, keep: Sequence[str] = (
 
     `score` is the log10 probability of the whole text, and `unigram_score` that under word counts alone, each
     raised by a half. All unknown words count as one more word. A null or blank text is scored as its end mark,
-    repeated rows get equal results, and no rows give no rows. A text is scored whole, at about 200 bytes per word.
+    repeated rows get equal results, and no rows give no rows. A text is scored whole, in memory that grows with it.
     """
-    for table in (model.words, *model.grams):
-        table.distribute(documents.sparkSession)
     added = "n_tokens bigint, n_known bigint, unigram_score double, score double, perplexity double"
     return map_texts(documents, keep, added, partial(_score, model))
 

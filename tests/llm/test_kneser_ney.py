@@ -2,7 +2,6 @@
 
 import math
 import random
-import shutil
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -105,8 +104,9 @@ def test_counts_survive_blocks_and_a_fetched_copy_of_the_table(tmp_path, monkeyp
     counts = Counts.from_blocks(Counts.summed([np.tile(keys, 2)], [np.tile(values, 2)]).to_blocks(7))
     HashTable(f"{tmp_path}/table", 1, 1).write_shard(0, counts.hashes, counts.values)
 
-    shutil.copytree(tmp_path / "table", tmp_path / "fetched/table")
     monkeypatch.setattr(hash_arrays.SparkFiles, "get", lambda name: f"{tmp_path}/fetched/{name}")
     assert not task_files.is_mounted("hdfs://store/table")
-    (found,) = MappedTable(HashTable("hdfs://store/table", 1, 1)).lookup([np.concatenate([keys, ~keys])])
+    monkeypatch.setattr(task_files, "is_mounted", lambda uri: False)
+    (found,) = MappedTable(HashTable(f"{tmp_path}/table", 1, 1)).lookup([np.concatenate([keys, ~keys])])
+    assert (tmp_path / "fetched/table/0.arrow").exists()
     assert (found[: len(keys)] == 2 * values).all() and not found[len(keys) :].any()
