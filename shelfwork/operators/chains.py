@@ -1,8 +1,8 @@
 """Ranking the pages of next-page chains, which may be very long, run into each other, and loop.
 
 Each block of edges contracts its part of the chains into *segments*: ways that nothing enters but at their head.
-Pointers from head to head are then doubled, so a chain of n segments takes about log2(n) rounds, however its URLs
-scatter it over the blocks. Each round is stored, so a lost executor costs at most that round.
+Pointers from head to head are then doubled, so a chain of n segments takes about log2(n) passes, however its URLs
+scatter it over the blocks. Each pass is stored, so a lost executor costs at most that pass.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def _contract(blocks: Blocks, starts: DataFrame) -> DataFrame:
 
 
 def _doubled(visits: DataFrame, pointers: DataFrame) -> DataFrame:
-    """Extend each start's visits by pointers that reach twice as far in every round, until none finds a new head."""
+    """Extend each start's visits by pointers that reach twice as far in every pass, until none finds a new head."""
     ways = visits.withColumn("is_visit", F.lit(True)).union(pointers.withColumn("is_visit", F.lit(False)))
     known, count = 0, visits.count()
     while count > known:

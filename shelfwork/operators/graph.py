@@ -2,10 +2,11 @@
 
 Edges are cut into blocks of bounded size along their links. For distances, each block is reduced to shortcuts between
 its borders, and the shortcuts are cut into blocks in turn, until one block holds a region's. The distances found there
-are handed down level by level, so a deep graph takes rounds logarithmic in its size.
+are handed down level by level, so a deep graph takes steps logarithmic in its size.
 
 Where shortcuts save nothing, as in a wide and shallow graph, values are *spread*: every block that was offered
-something takes it as far as its own edges lead, and what improves at a node of other blocks is offered to those.
+something takes it as far as its own edges lead, and what improves at a node of other blocks is offered to those. That
+takes a step for each change of block, which is slow only for a graph that is deep and yet has no narrow places.
 """
 
 from __future__ import annotations

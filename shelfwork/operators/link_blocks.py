@@ -1,7 +1,7 @@
 """Cutting a link graph into blocks of bounded size that ways leave as seldom as possible.
 
 Most links stay within a site, so a site is a block as long as it fits. Otherwise the links decide: small sites and
-the pages of large ones are clusters, and each cluster adopts the smallest label around it, round after round, until
+the pages of large ones are clusters, and each cluster adopts the smallest label around it, level after level, until
 the links between clusters fit one task (Aydin et al., "Distributed balanced partitioning via linear embedding").
 That task lays the clusters out on a line. On the way back down, each part of a cluster moves towards the clusters that
 it links with. So linked pages end up as neighbours whatever their URLs, and blocks are runs of that order.
@@ -106,7 +106,7 @@ def _places(links: DataFrame, size: int) -> DataFrame:
 
     smallest = links.groupBy("cluster").agg(F.least("cluster", F.min("other")).alias("nearest"))
     adopted = lookup_join(smallest, smallest.toDF("nearest", "beyond"), ["nearest"])
-    # Labels are hashed anew in each round, so that no arrangement of them keeps the clusters from growing.
+    # Labels are hashed anew on each level, so that no arrangement of them keeps the clusters from growing.
     labels = materialize_as_table(adopted.select("cluster", F.xxhash64("beyond").alias("label")))
     relabelled = lookup_join(lookup_join(links, labels, ["cluster"]), labels.toDF("other", "its_label"), ["other"])
     above = _places(relabelled.select("label", "its_label").toDF("cluster", "other"), size)

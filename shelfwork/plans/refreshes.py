@@ -31,7 +31,7 @@ _AMOUNTS = ("sales_1p", "sales_3p")
 
 
 def review_follow_up(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Merge the reviewers' uploads into the catalog, and show per batch and client what became of its items."""
+    """Merge uploaded review results into the catalog, and show per batch and client what became of its items."""
     tables = (read_table(spark, data_dir, name) for name in ("catalog_entries", "pick_history", "entry_sales"))
     return follow_up(*tables, read_feed(spark, data_dir, "uploads"), output or new_folder(spark, "follow-up"))
 

@@ -89,13 +89,13 @@ def test_chains_end_at_their_last_page_or_where_they_loop(spark, walk, block_edg
     assert_rows(found, [(origin, *way) for origin, node in starts for way in distances(edges, [node]).items()])
 
 
-def test_a_chain_of_ten_thousand_opaque_urls_over_a_hundred_blocks_takes_few_rounds(spark):
+def test_a_chain_of_ten_thousand_opaque_urls_over_a_hundred_blocks_takes_few_steps(spark):
     pages = opaque_urls(10_050)
     main, feeder = pages[:10_000], pages[10_000:]
     edges = [*pairwise([*main, main[7_000]]), *pairwise([*feeder, main[9_000]])]
-    with counted(chains, "next_step") as rounds:
+    with counted(chains, "next_step") as steps:
         assert_walk(spark, follow_chains, edges, [main[0], main[0], feeder[0], main[-1]], block_edges=100)
-    assert rounds.call_count <= 15
+    assert steps.call_count <= 15
 
 
 def test_chains_that_merge_very_often_within_one_block(spark):
@@ -105,7 +105,7 @@ def test_chains_that_merge_very_often_within_one_block(spark):
 
 
 @pytest.mark.parametrize("width, links", [(1, 1), (5, 2)])
-def test_a_graph_six_hundred_deep_with_shuffled_names_over_thirty_blocks_takes_few_rounds(spark, width, links):
+def test_a_graph_six_hundred_deep_with_shuffled_names_over_thirty_blocks_takes_few_steps(spark, width, links):
     dice, names = random.Random(2), opaque_urls(600 * width)
     layers = [names[start : start + width] for start in range(0, len(names), width)]
     edges = [(src, dst) for upper, lower in pairwise(layers) for src in upper for dst in dice.sample(lower, links)]
