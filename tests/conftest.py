@@ -7,7 +7,7 @@ from tests import odd_tables
 from tests.support import write_tables
 
 # Tests run many tiny queries, for which the optimizing compiler costs more than it saves.
-JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 def generated_tables(name):
@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.ui.explainMode": "simple",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
         },
