@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from shelfwork.llm.batches import releasing
 from shelfwork.operators.bloom import BloomFilter
 from shelfwork.operators.joins import is_small, measure
+from shelfwork.session import ARROW_BATCH_SETTING, SETTINGS
 from shelfwork.sources import folders
 from shelfwork.sources.tables import table_path
 from shelfwork.sources.workspace import materialize_as_table
@@ -32,7 +33,6 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 # By default Spark cuts no file into smaller splits than this.
 _SPLIT_BYTES = 4 * 1024**2
 
@@ -94,12 +94,13 @@ def map_texts(documents: DataFrame, keep: Sequence[str], added: str, task: Calla
 
 
 def map_batches(texts: DataFrame, task: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:
-    """Like `mapInArrow`, in little memory. This lowers the session's limit on Arrow batches, unless that was set.
+    """Like `mapInArrow`, in little memory.
 
-    Texts fill Spark's default of 64 MB, and an executor holds several copies of each batch outside its heap.
+    Sessions of `build_session` limit their Arrow batches. Another one that sets no limit is given the same, for good,
+    because Spark reads it only when the result is computed.
     """
-    if texts.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        texts.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    if texts.sparkSession.conf.get(ARROW_BATCH_SETTING, None) is None:
+        texts.sparkSession.conf.set(ARROW_BATCH_SETTING, SETTINGS[ARROW_BATCH_SETTING])
     return texts.mapInArrow(releasing(task), schema)
 
 
