@@ -4,9 +4,10 @@ Texts are read once and stay where they are: a turn is stored as a *reference*,
 conversation may be a *fork* that takes its first turns from another. The fingerprints of its prefixes are then
 composed from the stored ones of the base's head and of its own suffix, so no rebuilt text exists anywhere.
 
-A node is a group of equal fingerprints. It is verified that all its members have the same parent and the same last
-reference, which by induction makes their prefixes equal. Totals of subtrees are sums along each conversation, so the
-number of passes does not depend on the depth, and no step holds a whole node or a whole conversation in one task.
+A node is a group of equal fingerprints. It is verified that all its members have the same last reference. Their
+parents' fingerprints are then equal too, and by induction so are their prefixes. From there on a node is named by its
+depth and its smallest member, its *owner*, who also owns the rest of its own path. Totals of subtrees are sums along
+each conversation, so the number of passes does not depend on the depth, and no task holds a whole node or conversation.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -25,7 +27,7 @@ from shelfwork.llm.corpus import whole_text
 from shelfwork.llm.sequence_hashes import SequenceHash
 from shelfwork.operators.dedupe import first_per_key
 from shelfwork.operators.joins import broadcast_if_small, lookup_join
-from shelfwork.operators.running import number_rows
+from shelfwork.operators.running import running_totals
 from shelfwork.sources.workspace import materialize_as_table
 
 BLOCK_TURNS = 65_536
@@ -33,43 +35,44 @@ IDS_PER_RUN = 65_536
 HASHES = tuple(map(SequenceHash, range(3)))
 
 _DIGESTS_PER_BATCH = 10_000
+_NODE = ["conv_id", "depth"]
 
 
 @dataclass(frozen=True)
 class Trie:
-    """`members` has a row (conv_id, node, is_end) for each prefix of each conversation, the empty one too.
+    """`members` has a row for each prefix of each conversation, the empty one too.
 
-    `groups` has one for each node: (node, parent, reference, bytes, conv_id, n_convs, n_ends).
+    Its columns are the conversation (`member`), its number of `turns`, and the node (conv_id, depth). The row of the
+    node's owner also says whether that is a `leaf`, what it has `saved`, and its last turn's `reference`.
     """
 
     members: DataFrame
-    groups: DataFrame
 
     def nodes(self) -> DataFrame:
-        """Return (node, conv_id, depth, parent_conv_id, n_convs, n_children, n_leaves, saved_bytes, reference).
+        """Return (conv_id, depth, parent_conv_id, n_convs, n_children, n_leaves, saved_bytes, reference).
 
-        A node is named by its depth and its smallest member. `n_leaves` and `saved_bytes` cover its subtree, itself
-        included; a node saves the UTF-8 bytes of its last text for each member but one.
+        `n_leaves` and `saved_bytes` cover a node's subtree, itself included. A node saves the UTF-8 bytes of its last
+        text for each member but one.
         """
-        depth, is_leaf = F.col("node.length").alias("depth"), F.col("n_ends") == F.col("n_convs")
-        own = is_leaf.cast("long").alias("leaf"), ((F.col("n_convs") - 1) * F.col("bytes")).alias("saved")
-        # Each node is booked with its smallest member, who is also a member of every node above it.
-        paths = self.members.select("conv_id", depth, "node")
-        booked = paths.unionByName(self.groups.select("conv_id", depth, *own), allowMissingColumns=True)
-        below = _sums_along(booked, -F.col("depth"), {"n_leaves": F.col("leaf"), "saved_bytes": F.col("saved")})
-        children = self.groups.select(F.col("parent").alias("node"), F.lit(1).alias("child"))
-        totals = below.unionByName(children, allowMissingColumns=True).dropna(subset="node").groupBy("node")
-        totals = totals.agg(
-            F.count("child").alias("n_children"), *(F.sum(name).alias(name) for name in ("n_leaves", "saved_bytes"))
+        owner, rest, is_child = F.col("conv_id"), F.col("turns") - F.col("depth"), F.col("step") == 1
+        amounts = {"owned": F.expr("bigint(member = conv_id)"), "leaves": F.col("leaf"), "savings": F.col("saved")}
+        below = _sums_along(self.members, "member", rest, amounts)
+        # A member gives its node all that it owns below. If that includes the next node, it names that one's parent.
+        owns_child = ((rest > 0) & (F.col("owned") >= rest)).cast("int")
+        shares = {"n_convs": 1, "n_children": owns_child, "n_leaves": F.col("leaves"), "saved_bytes": F.col("savings")}
+        given = below.withColumn("step", F.explode(F.sequence(F.lit(0), owns_child))).select(
+            F.when(is_child, F.col("member")).otherwise(owner).alias("conv_id"),
+            (F.col("depth") + F.col("step")).alias("depth"),
+            F.when(is_child, owner).alias("parent"),
+            F.when(~is_child, F.col("reference")).alias("reference"),
+            *(F.when(~is_child, share).alias(name) for name, share in shares.items()),
         )
-        parents = self.groups.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-        columns = "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_bytes", "reference"
-        described = lookup_join(self.groups.join(totals, "node"), parents, ["parent"], "left")
-        return described.select("node", "conv_id", depth, *columns)
+        parent, reference = F.max("parent").alias("parent_conv_id"), F.max("reference").alias("reference")
+        return given.groupBy(_NODE).agg(parent, *(F.sum(name).alias(name) for name in shares), reference)
 
     def ends(self) -> DataFrame:
-        """Return (node, conv_id): where each conversation ends. Those that end at one node are copies."""
-        return self.members.where("is_end").select("node", "conv_id")
+        """Return (conv_id, depth, member): where each conversation ends. Those that end at one node are copies."""
+        return self.members.where("depth = turns").select(*_NODE, "member")
 
 
 def build_trie(
@@ -86,27 +89,18 @@ def build_trie(
     give no nodes, and a text of any length costs the same after it is hashed.
     """
     turns = _numbered_turns(conversations.dropna(subset="conv_id"))
-    plans = turns.where("position = 1").select("conv_id")
-    if forks is None:
-        plans = plans.withColumns({"base_id": F.col("conv_id"), "head": F.lit(0)})
-    else:
-        chosen = first_per_key(forks.select("conv_id", "base_id", "head"), ["conv_id"], ["base_id", "head"])
-        plans = plans.join(chosen, "conv_id", "left").withColumn("head", F.greatest("head", F.lit(0)))
-        plans = materialize_as_table(plans)
-
+    plans = _plans(turns.where("position = 1").select("conv_id", "turns"), forks)
     for sequence_hash in hashes:
-        members = materialize_as_table(_rebuilt_prefixes(_prefixes(turns, sequence_hash), plans, sequence_hash))
-        step = F.struct("parent", "reference", "bytes")
-        groups = members.groupBy("node").agg(
-            F.min(step).alias("step"),
-            F.min(step).eqNullSafe(F.max(step)).alias("verified"),
-            F.min("conv_id").alias("conv_id"),
-            F.count("*").alias("n_convs"),
-            F.count_if("is_end").alias("n_ends"),
+        prefixes = materialize_as_table(_rebuilt_prefixes(_prefixes(turns, sequence_hash), plans, sequence_hash))
+        groups = prefixes.groupBy("fingerprint").agg(
+            F.min("member").alias("owner"),
+            F.count("*").alias("members"),
+            F.max("turns").alias("longest"),
+            F.count_distinct("reference").alias("last_turns"),
         )
-        groups = materialize_as_table(groups.select("*", "step.*").drop("step"))
-        if groups.where("NOT verified").isEmpty():
-            return Trie(members.select("conv_id", "node", "is_end"), groups.drop("verified"))
+        shared = materialize_as_table(groups.where("members > 1"))
+        if shared.where("last_turns > 1").isEmpty():
+            return Trie(materialize_as_table(_with_owners(prefixes, shared)))
     raise RuntimeError("different prefixes share a fingerprint under each of the hashes")
 
 
@@ -124,21 +118,20 @@ def with_end_digests(nodes: DataFrame, ends: DataFrame) -> DataFrame:
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = (run for batch in batches for run in zip(batch["name"].to_pylist(), batch["ids"].to_pylist()))
-        digests = ((name, _joined_digest(map(itemgetter(1), own))) for name, own in groupby(runs, itemgetter(0)))
+        runs = (run for batch in batches for run in zip(*(batch[name].to_pylist() for name in (*_NODE, "ids"))))
+        digests = ((*node, _joined_digest(map(itemgetter(2), own))) for node, own in groupby(runs, itemgetter(0, 1)))
         while some := list(islice(digests, _DIGESTS_PER_BATCH)):
-            yield pa.record_batch([*map(pa.array, zip(*some))], names=["name", "ends_sha256"])
+            yield pa.record_batch([*map(pa.array, zip(*some))], names=[*_NODE, "ends_sha256"])
 
-    name, run = F.col("node").cast("string").alias("name"), F.expr(f"conv_id div {IDS_PER_RUN}").alias("run")
-    ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids")
-    runs = ends.groupBy(name, run).agg(ids).repartition("name").sortWithinPartitions("name", "run")
-    digests = runs.mapInArrow(digest, "name string, ends_sha256 string")
-    joined = nodes.drop("ends_sha256").join(digests, name == digests["name"], "left").drop(digests["name"])
-    return joined.fillna(_joined_digest(iter(())), "ends_sha256")
+    ids = F.array_join(F.sort_array(F.collect_list("member")).cast("array<string>"), ",").alias("ids")
+    runs = ends.groupBy(*_NODE, F.expr(f"member div {IDS_PER_RUN}").alias("run")).agg(ids)
+    runs = runs.repartition(*_NODE).sortWithinPartitions(*_NODE, "run")
+    digests = runs.mapInArrow(digest, "conv_id bigint, depth bigint, ends_sha256 string")
+    return nodes.drop("ends_sha256").join(digests, _NODE, "left").fillna(_joined_digest(iter(())), "ends_sha256")
 
 
 def _numbered_turns(conversations: DataFrame) -> DataFrame:
-    """Store (conv_id, position, reference, bytes). Only the texts of turns that tie are carried into the sort."""
+    """Store (conv_id, turns, position, reference, bytes). Only the texts of turns that tie go into the sort."""
     slot = F.struct(F.col("conv_id").cast("long").alias("conv_id"), "turn")
     turns = conversations.select(slot.alias("slot"), _role(), whole_text().alias("text"))
     ties = materialize_as_table(turns.groupBy("slot").count().where("count > 1"))
@@ -149,61 +142,83 @@ def _numbered_turns(conversations: DataFrame) -> DataFrame:
         F.octet_length("text").cast("long").alias("bytes"),
         F.spark_partition_id().alias("split"),
     )
-    numbered = number_rows(narrow, ["conv_id"], ["turn", "tie", "split"], "position")
-    return materialize_as_table(numbered.select("conv_id", "position", "reference", "bytes"))
+    numbered = running_totals(narrow, ["conv_id"], ["turn", "tie", "split"], F.lit(1))
+    numbered = numbered.withColumnRenamed("group_total", "turns")
+    return materialize_as_table(numbered.select("conv_id", "turns", "position", "reference", "bytes"))
+
+
+def _plans(lengths: DataFrame, forks: DataFrame | None) -> DataFrame:
+    """Return (member, base_id, head, borrowed, turns): how many turns each takes from its base, and has in the end."""
+    if forks is None:
+        return lengths.selectExpr("conv_id AS member", "conv_id AS base_id", "0 AS head", "0 AS borrowed", "turns")
+    chosen = first_per_key(forks.select("conv_id", "base_id", "head"), ["conv_id"], ["base_id", "head"])
+    plans = lengths.join(chosen, "conv_id", "left").withColumn("head", F.greatest("head", F.lit(0)))
+    plans = lookup_join(plans, lengths.toDF("base_id", "base_turns"), ["base_id"], "left")
+    borrowed = F.least("head", F.zeroifnull("base_turns"))
+    turns = (borrowed + F.greatest(F.col("turns") - F.col("head"), F.lit(0))).alias("turns")
+    return plans.select(F.col("conv_id").alias("member"), "base_id", "head", borrowed.alias("borrowed"), turns)
 
 
 def _prefixes(turns: DataFrame, sequence_hash: SequenceHash) -> DataFrame:
-    """Store with each turn the fingerprints of its original conversation up to it (`node`) and before it (`parent`)."""
-    position = F.col("position")
-    terms = {f"term{lane}": term for lane, term in enumerate(sequence_hash.terms(F.col("reference"), position - 1))}
-    summed = _sums_along(turns.withColumns(terms), position, {f"{name}_sum": F.col(name) for name in terms})
-    node = sequence_hash.of_sums(position, (F.col(f"{name}_sum") for name in terms))
-    parent = sequence_hash.of_sums(position - 1, (F.col(f"{name}_sum") - F.col(name) for name in terms))
-    return materialize_as_table(summed.select(*turns.columns, node.alias("node"), parent.alias("parent")))
+    """Store with each turn the `fingerprint` of its original conversation up to it."""
+    terms = sequence_hash.terms(F.col("reference"), F.col("position") - 1)
+    lanes = {f"sum{lane}": term for lane, term in enumerate(terms)}
+    summed = _sums_along(turns, "conv_id", F.col("position"), lanes)
+    fingerprint = sequence_hash.of_sums(F.col("position"), map(F.col, lanes)).alias("fingerprint")
+    return materialize_as_table(summed.select("conv_id", "position", fingerprint, "reference", "bytes"))
 
 
 def _rebuilt_prefixes(prefixes: DataFrame, plans: DataFrame, sequence_hash: SequenceHash) -> DataFrame:
-    """Return (conv_id, node, parent, reference, bytes, is_end) for every prefix of the conversations as planned.
+    """Return (member, turns, fingerprint, reference, bytes) for every prefix of the conversations as planned.
 
     A prefix beyond the head is: the base's head, the inverse of the own head, the original prefix. The first two are
     composed once for each conversation, into its `graft`.
     """
-    borrowed = lookup_join(prefixes.withColumnRenamed("conv_id", "base_id"), plans.where("head > 0"), ["base_id"])
-    roots = plans.select("conv_id", sequence_hash.empty().alias("node"), F.lit(0).cast("long").alias("bytes"))
-    heads = borrowed.where("position <= head").unionByName(roots, allowMissingColumns=True)
-    own = lookup_join(prefixes, plans, ["conv_id"]).where("position > head").withColumn("is_own", F.lit(True))
-    pieces = own.unionByName(heads.withColumn("is_own", F.lit(False)))
-    pieces = materialize_as_table(pieces.drop("position", "base_id", "head"))
-
-    is_own = F.col("is_own")
-    seams = pieces.groupBy("conv_id").agg(
-        F.max(F.when(~is_own, F.col("node"))).alias("base_head"),
-        F.min(F.when(is_own, F.col("parent"))).alias("own_head"),
-        F.count("reference").alias("turns"),
-    )
-    seams = seams.withColumn("undone", sequence_hash.inverse(F.col("own_head")))
-    grafts = seams.select("conv_id", "turns", sequence_hash.concat(F.col("base_head"), F.col("undone")).alias("graft"))
-    moved = {
-        name: F.when(is_own, sequence_hash.concat(F.col("graft"), F.col(name))).otherwise(F.col(name))
-        for name in ("node", "parent")
+    marks, empty = prefixes.select("conv_id", "position", "fingerprint"), sequence_hash.empty()
+    for keys, name in ((["base_id", "borrowed"], "base_head"), (["member", "head"], "own_head")):
+        plans = lookup_join(plans, marks.toDF(*keys, name), keys, "left").withColumn(name, F.coalesce(name, empty))
+    plans = plans.withColumn("undone", sequence_hash.inverse(F.col("own_head")))
+    plans = plans.withColumn("graft", sequence_hash.concat(F.col("base_head"), F.col("undone")))
+    plans = materialize_as_table(plans.drop("base_head", "own_head", "undone"))
+
+    roots = plans.withColumns({"fingerprint": empty, "reference": F.lit(None), "bytes": F.lit(0)})
+    heads = lookup_join(prefixes.withColumnRenamed("conv_id", "base_id"), plans.where("borrowed > 0"), ["base_id"])
+    own = lookup_join(prefixes.withColumnRenamed("conv_id", "member"), plans.where("turns > borrowed"), ["member"])
+    grafted = sequence_hash.concat(F.col("graft"), F.col("fingerprint"))
+    parts = roots, heads.where("position <= borrowed"), own.where("position > head").withColumn("fingerprint", grafted)
+    columns = "member", "turns", "fingerprint", "reference", "bytes"
+    return reduce(DataFrame.union, (part.select(*columns) for part in parts))
+
+
+def _with_owners(prefixes: DataFrame, shared: DataFrame) -> DataFrame:
+    """Return the rows of `Trie.members`. A prefix that is not `shared` is a node of its own."""
+    depth, owner = F.col("fingerprint.length"), F.coalesce("owner", "member")
+    booked = {
+        "leaf": (F.coalesce("longest", "turns") == depth).cast("long"),
+        "saved": F.zeroifnull(F.col("members") - 1) * F.col("bytes"),
+        "reference": F.col("reference"),
     }
-    rebuilt = lookup_join(pieces, grafts, ["conv_id"]).withColumns(moved)
-    return rebuilt.select("conv_id", "node", "parent", "reference", "bytes", F.expr("node.length = turns AS is_end"))
-
-
-def _sums_along(rows: DataFrame, step: Column, amounts: Mapping[str, Column]) -> DataFrame:
-    """Add each amount's sum over a conversation's rows up to the same `step`, block by block. Nulls count as 0."""
-    blocks = rows.withColumn("block", F.call_function("div", step, F.lit(BLOCK_TURNS)))
-    within = Window.partitionBy("conv_id", "block").orderBy(step)
-    earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = blocks.groupBy("conv_id", "block").agg(
-        F.count("block").over(earlier).alias("blocks_before"),
-        *(F.sum(F.sum(amount)).over(earlier).alias(f"{name}_carried") for name, amount in amounts.items()),
-    )
-    local = blocks.withColumns({name: F.sum(amount).over(within) for name, amount in amounts.items()})
+    own = (F.when(owner == F.col("member"), value).alias(name) for name, value in booked.items())
+    joined = lookup_join(prefixes, shared, ["fingerprint"], "left")
+    return joined.select("member", "turns", owner.alias("conv_id"), depth.alias("depth"), *own)
+
+
+def _sums_along(rows: DataFrame, conversation: str, step: Column, amounts: Mapping[str, Column]) -> DataFrame:
+    """Add each amount's sum over a conversation's rows up to the same `step`, which is at most its `turns`.
+
+    A long conversation is summed block by block. Nulls count as 0.
+    """
+    blocks = rows.withColumn("step", step).withColumn("block", F.expr(f"step div {BLOCK_TURNS}"))
+    earlier = Window.partitionBy(conversation).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (F.sum(F.sum(amount)).over(earlier).alias(f"{name}_carried") for name, amount in amounts.items())
+    carried = blocks.where(F.col("turns") >= BLOCK_TURNS).groupBy(conversation, "block").agg(*totals)
+
+    within = Window.partitionBy(conversation, "block").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+    # The rows are dealt first, so that the amounts are computed after the shuffle instead of being sent through it.
+    dealt = blocks.repartition(conversation, "block")
+    local = dealt.withColumns({name: F.sum(amount).over(within) for name, amount in amounts.items()})
     sums = ((F.zeroifnull(name) + F.zeroifnull(f"{name}_carried")).alias(name) for name in amounts)
-    return local.join(carried.where("blocks_before > 0"), ["conv_id", "block"], "left").select(*rows.columns, *sums)
+    return local.join(carried, [conversation, "block"], "left").select(*rows.columns, *sums)
 
 
 def _role() -> Column:

@@ -50,7 +50,7 @@ def token_pieces(documents: DataFrame) -> DataFrame:
 def trie_report(trie: Trie) -> DataFrame:
     """Describe each node of a trie, with a digest in place of the conversations that end there. A byte is a token."""
     nodes = with_end_digests(trie.nodes(), trie.ends())
-    return nodes.drop("node", "reference").withColumnRenamed("saved_bytes", "saved_tokens")
+    return nodes.drop("reference").withColumnRenamed("saved_bytes", "saved_tokens")
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
