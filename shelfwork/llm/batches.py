@@ -23,6 +23,20 @@ def bounded(batches: Iterable[pa.RecordBatch], text_bytes: int = TEXT_BYTES, row
             yield batch.slice(start, stop - start)
 
 
+def filled(batches: Iterable[pa.RecordBatch], text_bytes: int = TEXT_BYTES, rows: int = 100_000) -> Iterator:
+    """Like `bounded`, but also join neighbouring batches while they fit, for tasks that add up within each batch."""
+    held, held_bytes, held_rows = [], 0, 0
+    for batch in bounded(batches, text_bytes, rows):
+        size = pc.sum(pc.binary_length(batch["text"]), min_count=0).as_py()
+        if held and (held_bytes + size > text_bytes or held_rows + len(batch) > rows):
+            yield pa.concat_batches(held)
+            held, held_bytes, held_rows = [], 0, 0
+        held.append(batch)
+        held_bytes, held_rows = held_bytes + size, held_rows + len(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
 def releasing(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
     """Make a task end with `release_memory`."""
 

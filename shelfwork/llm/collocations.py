@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwork.llm.batches import Words, bounded
+from shelfwork.llm.batches import Words, filled
 from shelfwork.llm.corpus import map_batches
 from shelfwork.llm.count_filter import CountFilter, fit_count_filter
 from shelfwork.llm.prefix_free import Occurrences, chunk_dictionary, own_phrases
@@ -79,7 +79,7 @@ def count_phrases(documents: DataFrame, mining: Mining = Mining()) -> DataFrame:
         return own_phrases(words, own, seeds, mining.longest, frequent and frequent.admits)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for batch in bounded(batches, rows=100_000):
+        for batch in filled(batches):
             frequencies = batch["frequency"].to_numpy()
             found = [(some.hashes, frequencies[some.chunks]) for some in phrases(batch, Words.of(batch["text"]), None)]
             yield tuple(map(np.concatenate, zip(*found)))
@@ -87,7 +87,7 @@ def count_phrases(documents: DataFrame, mining: Mining = Mining()) -> DataFrame:
     shared = context.broadcast(fit_count_filter(dictionary, hashed, volume * mining.longest, mining.min_count))
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, rows=100_000):
+        for batch in filled(batches):
             words = Words.of(batch["text"])
             yield _counted(batch, words, next(phrases(batch, words, None)), length=0)
             yield from (_counted(batch, words, some, some.length) for some in phrases(batch, words, shared.value))
