@@ -134,6 +134,21 @@ def harvest_progress(spark: SparkSession, store: str) -> DataFrame:
     return report.join(totals, "site_url", "left").fillna(0, ["image_count", "total_bytes"])
 
 
+def wiki_storage_report(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Harvest the pending wikis, and show per site the bytes that its images have, need, and share with no other."""
+    folder = output or new_folder(spark, "wiki-images")
+    wiki_image_manifest(spark, data_dir, output=folder)
+    return ImageStore(spark, folder).usage()
+
+
+def audit_images(spark: SparkSession, store: str) -> DataFrame:
+    """List the images of a store whose bytes are missing, damaged, repeated or unused."""
+    images = ImageStore(spark, store)
+    if not (images.entries.exists() or images.blobs.exists()):
+        raise FileNotFoundError(f"no image store at {store}")
+    return images.audit()
+
+
 def image_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each different image among the current copies, with the URLs that serve it and what one copy saves."""
     measured = assets.measure_bodies(successful(read_table(spark, data_dir, "web_fetches")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.operators.assets import content_digest, file_path
 from shelfwork.operators.bloom import keep_keys
-from shelfwork.operators.joins import salted_join
+from shelfwork.operators.joins import lookup_join, salted_join
 from shelfwork.operators.pages import listed_fetches
 from shelfwork.operators.work_units import UNIT_BYTES, even_shares
 from shelfwork.sources.stored import APPEND, StoredTable
@@ -70,6 +70,41 @@ class ImageStore:
         """List the URLs that harvests could not use, with the reason."""
         return self.entries.read_part("skipped", SKIPPED_SCHEMA).distinct()
 
+    def usage(self) -> DataFrame:
+        """Return (site, image_count, shown_bytes, different_images, stored_bytes, own_bytes) from the manifest alone.
+
+        `shown_bytes` counts an image under each of its names and `stored_bytes` once; `own_bytes` are those of the
+        latter that no other site uses.
+        """
+        uses = self.entries.read().groupBy("site", "digest")
+        uses = uses.agg(F.count("*").alias("names"), F.max("size_bytes").alias("bytes"))
+        users = uses.groupBy("digest").agg(F.count("*").alias("sites"))
+        return lookup_join(uses, users, ["digest"]).groupBy("site").agg(
+            F.sum("names").alias("image_count"),
+            F.sum(F.col("names") * F.col("bytes")).alias("shown_bytes"),
+            F.count("*").alias("different_images"),
+            F.sum("bytes").alias("stored_bytes"),
+            F.sum(F.when(F.col("sites") == 1, F.col("bytes")).otherwise(0)).alias("own_bytes"),
+        )
+
+    def audit(self) -> DataFrame:
+        """Hash all stored bytes again, where they are scanned; return (digest, problem, name_count, first_path).
+
+        The bytes of a digest are `missing`, `damaged`, `repeated` or `unused`, and a sound store gives no rows.
+        Unused bytes are what a stopped harvest had copied; its restart names them.
+        """
+        held = self.blobs.read().select("digest", content_digest().eqNullSafe(F.col("digest")).alias("is_whole"))
+        both = held.unionByName(self.entries.read().select("digest", file_path()), allowMissingColumns=True)
+        copies, names = F.count("is_whole"), F.count_if(F.isnull("is_whole"))
+        problem = (
+            F.when(copies == 0, "missing")
+            .when(~F.bool_and("is_whole"), "damaged")
+            .when(copies > 1, "repeated")
+            .when(names == 0, "unused")
+        )
+        findings = problem.alias("problem"), names.alias("name_count"), F.min("path").alias("first_path")
+        return both.groupBy("digest").agg(*findings).dropna(subset="problem")
+
     def _unknown(self, blobs: DataFrame) -> DataFrame:
         if not self.blobs.exists():
             return blobs
