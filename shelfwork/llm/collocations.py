@@ -21,6 +21,7 @@ from shelfwork.llm.corpus import map_batches
 from shelfwork.llm.count_filter import CountFilter, fit_count_filter
 from shelfwork.llm.prefix_free import Occurrences, chunk_dictionary, own_phrases
 from shelfwork.operators.joins import lookup_join
+from shelfwork.operators.running import number_rows
 from shelfwork.sources.workspace import materialize_as_table
 
 # The score of a phrase whose parts never occur without it.
@@ -57,12 +58,12 @@ def mine_collocations(documents: DataFrame, mining: Mining = Mining(), top: int
     repeated rows count each time; other columns are ignored; no rows give no rows. A very long text is worked on in
     parts, and costs a task a few times its size.
     """
-    ranked = score_phrases(count_phrases(documents, mining), mining)
-    # No language's phrases meet in one task before most have lost within a share of them.
-    for group in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(_RANKING_SALTS))], ["lang"]):
-        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("occurrences"), "phrase")
-        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    return ranked.withColumn("rank", F.col("rank").cast("long"))
+    scored = score_phrases(count_phrases(documents, mining), mining)
+    order = [F.negative("score"), F.negative("occurrences"), "phrase"]
+    # Most phrases lose within a share of their language. The others are numbered in slices, by many tasks.
+    share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(_RANKING_SALTS))).orderBy(*order)
+    contenders = scored.withColumn("rank", F.row_number().over(share)).where(F.col("rank") <= top).drop("rank")
+    return number_rows(contenders, ["lang"], order, "rank").where(F.col("rank") <= top)
 
 
 def count_phrases(documents: DataFrame, mining: Mining = Mining()) -> DataFrame:
