@@ -12,7 +12,8 @@ takes a step for each change of block, which is slow only for a graph that is de
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import compress
+from itertools import compress, groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,13 +23,14 @@ from pyspark.sql.types import StructType
 
 from shelfwork.functions.graph_blocks import adjacency, shortcuts, shortest_ways, united_sets, weighted_graph
 from shelfwork.functions.logic import all_of
-from shelfwork.operators.joins import broadcast_if_small, flag_listed, keep_listed, lookup_join
+from shelfwork.operators.joins import broadcast_if_small, flag_listed, keep_listed, lookup_join, never_broadcast
 from shelfwork.operators.link_blocks import BLOCK_EDGES, Blocks, in_blocks, site_of
 from shelfwork.sources.workspace import materialize_as_table
 
 _ORIGINS_PER_TASK = 256
 _TARGETS_PER_SET = 16_384
 _STEPS_PER_MERGE = 8
+_ROWS_PER_BATCH = 2048
 # A further level is built only while shortcuts leave at most this share of the edges.
 _WORTH_A_LEVEL = 0.85
 _SET = "struct<members array<int>, own int, packed binary>"
@@ -58,7 +60,8 @@ def count_leaves(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
         F.concat_ws(" ", "to_leaf", "block").alias("origin"),
         (F.col("number") % batch).cast("int").alias("place"),
     )
-    listed = lookup_join(edges, targets, ["dst", "to_leaf"]).groupBy("origin", F.col("src").alias("node"))
+    placed = lookup_join(edges, never_broadcast(targets), ["dst", "to_leaf"])
+    listed = placed.groupBy("origin", F.col("src").alias("node"))
     own = targets.where("NOT to_leaf").select("origin", F.col("dst").alias("node"), F.col("place").alias("own"))
     seeds = listed.agg(F.collect_set("place").alias("members")).unionByName(own, allowMissingColumns=True)
     seeds = seeds.select("origin", "node", F.struct("members", "own", F.lit(None)).cast(_SET).alias("value"))
@@ -82,8 +85,12 @@ def _distances(seeds: DataFrame, blocks: Blocks) -> DataFrame:
             seeds = _distances(seeds, above)
         else:
             seeds = _nearest(seeds, _spread(seeds, above, shortest_ways))
-    inside = _settle_blocks(lookup_join(seeds, blocks.homes(), ["node"]), blocks.edges, shortest_ways)
-    return _nearest(seeds, inside)
+    return _nearest(seeds, _settle_blocks(_offers(seeds, blocks), blocks.edges, shortest_ways))
+
+
+def _offers(seeds: DataFrame, blocks: Blocks) -> DataFrame:
+    """Repeat each seed for every `block` that holds edges of its node."""
+    return materialize_as_table(lookup_join(seeds, never_broadcast(blocks.homes()), ["node"]))
 
 
 def _nearest(seeds: DataFrame, found: DataFrame) -> DataFrame:
@@ -104,7 +111,7 @@ def _shortcuts(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         rows = [(links["region"][0], numbers[way[0]], *way) for way in shortcuts(graph, entries, exits)]
         return pa.Table.from_struct_array(pa.array(rows, row_type))
 
-    entered = edges.where("exit").select(F.col("dst").alias("src")).union(seeds.select("node"))
+    entered = never_broadcast(edges.where("exit").select(F.col("dst").alias("src")).union(seeds.select("node")))
     return flag_listed(edges, entered, ["src"], "entry").groupBy("block").applyInArrow(run, schema)
 
 
@@ -113,16 +120,22 @@ def _spread(seeds: DataFrame, blocks: Blocks, settle: Callable) -> DataFrame:
 
     Returns all that any block found in any step. Each step is stored, so a lost executor costs at most that step.
     """
-    edges, homes = blocks.edges, blocks.homes()
-    offers = lookup_join(seeds, homes, ["node"])
+    edges, offers = blocks.edges, _offers(seeds, blocks)
     found = latest = materialize_as_table(_settle_blocks(offers, edges, settle))
+    if blocks.are_closed:
+        return found
+    # Only a block that an exit leads into can be offered more, so the steps carry none of the others along.
+    exits = edges.where("exit").select(F.col("dst").alias("node"))
+    homes = materialize_as_table(keep_listed(blocks.homes(), never_broadcast(exits), ["node"]))
+    edges, offers = (materialize_as_table(keep_listed(rows, homes, ["block"])) for rows in (edges, offers))
     earlier, steps = found.limit(0), 0
     same_place = all_of(F.col(f"new.{name}") == F.col(f"old.{name}") for name in ("origin", "node", "block"))
     no_better = same_place & (F.col("new.cost") >= F.col("old.cost"))
     while not latest.where("exit").isEmpty():
-        improved = latest.where("exit").alias("new").join(earlier.where("exit").alias("old"), no_better, "left_anti")
-        sent = lookup_join(improved.withColumnRenamed("block", "sender"), homes, ["node"]).where("sender != block")
-        news = materialize_as_table(sent.select(*offers.columns))
+        known = never_broadcast(earlier.where("exit"))
+        improved = latest.where("exit").alias("new").join(known.alias("old"), no_better, "left_anti")
+        sent = lookup_join(improved.withColumnRenamed("block", "sender"), never_broadcast(homes), ["node"])
+        news = materialize_as_table(sent.where("sender != block").select(*offers.columns))
         offers, earlier, steps = offers.union(news), found, steps + 1
         if steps % _STEPS_PER_MERGE == 0:
             offers, earlier = materialize_as_table(offers), materialize_as_table(earlier)
@@ -139,15 +152,20 @@ def _settle_blocks(offers: DataFrame, edges: DataFrame, settle: Callable) -> Dat
     schema = schema.add("value", offers.schema["value"].dataType).toNullable()
     row_type = pa.struct(list(to_arrow_schema(schema)))
 
+    def settle_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (block, _), group in groupby(rows, itemgetter("block", "task")):
+            by_origin = adjacency((row["origin"], row) for row in group)
+            links = by_origin.pop(None, [])
+            graph = weighted_graph(map(itemgetter("src", "dst", "length"), links))
+            exits = {link["dst"] for link in links if link["exit"]}
+            for origin, own in by_origin.items():
+                for node, *found in settle(graph, map(itemgetter("node", "value"), own), exits):
+                    yield block, origin, node, node in exits, *found
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group = pa.Table.from_batches(batches)
-        links = group.filter(group["origin"].is_null()).select(["src", "dst", "length", "exit"]).to_pydict()
-        graph = weighted_graph(zip(links["src"], links["dst"], links["length"]))
-        exits = set(compress(links["dst"], links["exit"]))
-        made = group.filter(group["origin"].is_valid()).select(["origin", "node", "value"]).to_pydict()
-        by_origin, block = adjacency(zip(made["origin"], zip(made["node"], made["value"]))), group["block"][0].as_py()
-        for origin, own in by_origin.items():
-            rows = [(block, origin, node, node in exits, *found) for node, *found in settle(graph, own, exits)]
+        found = settle_groups(batches)
+        while rows := list(islice(found, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     tasks = offers.groupBy("block").agg(F.ceil(F.count_distinct("origin") / _ORIGINS_PER_TASK).alias("tasks"))
@@ -155,4 +173,6 @@ def _settle_blocks(offers: DataFrame, edges: DataFrame, settle: Callable) -> Dat
     dealt = lookup_join(both, tasks, ["block"])
     every_task = F.when(F.col("origin").isNull(), F.sequence(F.lit(0), F.col("tasks") - 1))
     task = F.explode(every_task.otherwise(F.array(F.pmod(F.xxhash64("origin"), "tasks"))))
-    return dealt.withColumn("task", task).groupBy("block", "task").applyInArrow(run, schema)
+    # Most blocks are small sites, so many share an Arrow batch instead of each paying for a call of its own.
+    grouped = dealt.withColumn("task", task).repartition("block", "task").sortWithinPartitions("block", "task")
+    return grouped.mapInArrow(run, schema)

@@ -74,6 +74,14 @@ def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
     return F.broadcast(rows) if is_small(measure(rows) if size is None else size) else rows
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of these rows shuffle both of its sides, so that neither is gathered in one place.
+
+    Left to itself, Spark judges stored rows by their compressed files, which for sorted URLs are many times smaller.
+    """
+    return rows.hint("merge")
+
+
 def _value_size(value: Column, data_type: DataType) -> Column:
     slot = F.lit(8).cast("long")
     if isinstance(data_type, StructType):

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfwork.functions import graph_blocks
 from shelfwork.functions.graph_blocks import end_to_end, weighted_graph
 from shelfwork.functions.urls import host
-from shelfwork.operators.joins import lookup_join
+from shelfwork.operators.joins import lookup_join, never_broadcast
 from shelfwork.sources.workspace import materialize, materialize_as_table
 
 BLOCK_EDGES = 50_000
@@ -46,8 +46,8 @@ class Blocks:
         edges = in_blocks(edges, region, order, size).select("src", "dst", "length", "region", "number", "block")
         spans = edges.groupBy(F.col("src").alias("dst")).agg(F.min("block").alias("low"), F.max("block").alias("high"))
         is_exit = (F.col("low") != F.col("block")) | (F.col("high") != F.col("block"))
-        flagged = lookup_join(edges, spans, ["dst"], "left").select(*edges.columns, is_exit.alias("exit"))
-        return cls(materialize_as_table(flagged), size)
+        spanned = lookup_join(edges, never_broadcast(spans), ["dst"], "left")
+        return cls(materialize_as_table(spanned.select(*edges.columns, is_exit.alias("exit"))), size)
 
     @classmethod
     def by_site(cls, edges: DataFrame, size: int) -> Blocks:
@@ -64,8 +64,9 @@ class Blocks:
         whole = sites.edges.groupBy("region").agg((F.count("*") <= size).alias("fits"))
         cluster = F.xxhash64(F.when(F.col("fits"), F.col("region")).otherwise(F.col("src"))).alias("cluster")
         edges = lookup_join(sites.edges, whole, ["region"]).select("src", "dst", "length", cluster)
-        links = lookup_join(edges, edges.select("src", "cluster").distinct().toDF("dst", "other"), ["dst"])
-        placed = lookup_join(edges, _places(links, size), ["cluster"], "left")
+        others = edges.select("src", "cluster").distinct().toDF("dst", "other")
+        links = lookup_join(edges, never_broadcast(others), ["dst"])
+        placed = lookup_join(edges, never_broadcast(_places(links, size)), ["cluster"], "left")
         return cls.cut(placed, F.coalesce("component", "cluster"), ["place", "path", "src", "dst"], size)
 
     @cached_property
@@ -105,9 +106,9 @@ def _places(links: DataFrame, size: int) -> DataFrame:
         return placed.withColumn("path", F.array("cluster"))
 
     smallest = links.groupBy("cluster").agg(F.least("cluster", F.min("other")).alias("nearest"))
-    adopted = lookup_join(smallest, smallest.toDF("nearest", "beyond"), ["nearest"])
+    adopted = lookup_join(smallest, never_broadcast(smallest.toDF("nearest", "beyond")), ["nearest"])
     # Labels are hashed anew on each level, so that no arrangement of them keeps the clusters from growing.
-    labels = materialize_as_table(adopted.select("cluster", F.xxhash64("beyond").alias("label")))
+    labels = never_broadcast(materialize_as_table(adopted.select("cluster", F.xxhash64("beyond").alias("label"))))
     relabelled = lookup_join(lookup_join(links, labels, ["cluster"]), labels.toDF("other", "its_label"), ["other"])
     above = _places(relabelled.select("label", "its_label").toDF("cluster", "other"), size)
     inherited = lookup_join(labels, above.withColumnRenamed("cluster", "label"), ["label"], "left").select(
@@ -116,7 +117,7 @@ def _places(links: DataFrame, size: int) -> DataFrame:
         F.zeroifnull("place").alias("place"),
         F.array_append(F.coalesce("path", F.array()), F.col("cluster")).alias("path"),
     )
-    inherited = materialize_as_table(inherited)
+    inherited = never_broadcast(materialize_as_table(inherited))
     around = lookup_join(links, inherited.select(F.col("cluster").alias("other"), "place"), ["other"]).drop("other")
     smoothed = around.union(inherited.select("cluster", "place")).groupBy("cluster").agg(F.avg("place").alias("place"))
     return inherited.drop("place").join(smoothed, "cluster")

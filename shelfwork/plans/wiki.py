@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwork.functions.urls import host
 from shelfwork.operators import assets, wiki
 from shelfwork.operators.graph import count_leaves
-from shelfwork.operators.joins import flag_listed, lookup_join
+from shelfwork.operators.joins import flag_listed, lookup_join, never_broadcast
 from shelfwork.operators.pages import PagePart, current_parts, fetch_history
 from shelfwork.operators.sites import pending_sites
 from shelfwork.operators.wiki import WikiWalk
@@ -37,7 +37,7 @@ def category_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size every category by its own pages and by all pages below it, and flag those on cycles."""
     members = category_members(spark, data_dir)
     edges = materialize(members.withColumn("kind", F.col("kind") == "content").toDF("src", "dst", "to_leaf"))
-    direct = edges.groupBy(F.col("src").alias("node")).agg(F.count_if("to_leaf"))
+    direct = never_broadcast(edges.groupBy(F.col("src").alias("node")).agg(F.count_if("to_leaf")))
     return direct.join(count_leaves(edges), "node").toDF("category_url", "direct_pages", "total_pages", "on_cycle")
 
 

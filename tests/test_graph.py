@@ -1,6 +1,7 @@
 """Graph walks give the same answer however the sites are cut into blocks."""
 
 import random
+import re
 from collections import defaultdict
 from itertools import pairwise
 from unittest.mock import patch
@@ -12,7 +13,8 @@ from shelfwork.operators import chains, graph, link_blocks
 from shelfwork.operators.chains import follow_chains
 from shelfwork.operators.graph import count_leaves, reachable
 from shelfwork.operators.link_blocks import BLOCK_EDGES
-from tests.support import assert_rows, count_jobs
+from shelfwork.sources.workspace import materialize_as_table
+from tests.support import assert_rows, count_jobs, executed_plan
 
 LIMITS = pytest.mark.parametrize("block_edges", [12, BLOCK_EDGES], ids=["cut sites", "whole sites"])
 STARTS, EDGES = "origin string, node string", "src string, dst string"
@@ -154,3 +156,20 @@ def test_a_deep_chain_with_a_link_to_another_site_takes_few_jobs(spark, length):
     frame = spark.createDataFrame(edges, f"{EDGES}, to_leaf boolean")
     expected = [(node, len(chain) - depth + 1, False) for depth, node in enumerate(chain)]
     assert count_jobs(spark, lambda: assert_rows(count_leaves(frame), expected)) < 100
+
+
+def test_counting_leaves_broadcasts_no_table_of_nodes(spark, monkeypatch):
+    broadcast_keys = set()
+
+    def store(rows):
+        broadcast_keys.update(re.findall(r"BroadcastHashJoin \[(\w+)#", executed_plan(rows)))
+        return materialize_as_table(rows)
+
+    for module in (graph, link_blocks):
+        monkeypatch.setattr(module, "materialize_as_table", store)
+    ring, closed = [url("cut", number) for number in range(8)], [url(f"site{number}", 0) for number in range(30)]
+    edges = [(*edge, False) for edge in pairwise([*ring, ring[0]])]
+    edges += [(node, f"{node}/own", True) for node in ring + closed]
+    counts = count_leaves(spark.createDataFrame(edges, f"{EDGES}, to_leaf boolean"), block_edges=12)
+    assert_rows(counts, [*((node, 8, True) for node in ring), *((node, 1, False) for node in closed)])
+    assert broadcast_keys <= {"block", "region"}
