@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwork.operators.joins import measure
 from shelfwork.operators.pages import current_bodies
 from shelfwork.sources import folders
 from shelfwork.sources.stored import REPLACE, ROWS, Change, StoredTable
@@ -17,12 +18,13 @@ from shelfwork.sources.tables import SCHEMAS
 
 FILE_BYTES = 32 * 1024**2
 FEWEST_BUCKETS = 4
+WRITER_BYTES = 128 * 1024**2
 
 _SCHEMA = f"{SCHEMAS['web_fetches']}, body_bytes bigint"
 
 
 def buckets_for(log_bytes: int) -> int:
-    """Choose so many buckets that as many writers, with a file in each bucket, make files of about `FILE_BYTES`."""
+    """Choose so many buckets that each holds as many times `FILE_BYTES` of the stored log."""
     return max(math.isqrt(log_bytes // FILE_BYTES), FEWEST_BUCKETS)
 
 
@@ -37,12 +39,18 @@ class PageSnapshot:
         self.table = StoredTable(spark, folder, _SCHEMA)
 
     def replace(self, fetches: DataFrame, buckets: int) -> None:
-        """Take a new snapshot. Each writer deals what it scanned to the buckets itself, so nothing is exchanged."""
+        """Take a new snapshot, moving each body once, to a writer of its bucket.
+
+        A writer sorts its pages uncompressed, so their measured size decides how many writers share a bucket:
+        each gets about `WRITER_BYTES` at most and makes one file.
+        """
         size = F.coalesce(F.octet_length("content"), F.octet_length("html")).cast("long")
         bodies = current_bodies(fetches).withColumn("body_bytes", size).select(*self.table.schema.names)
+        # Partitions and buckets use the same hash, so with a multiple of the buckets no partition spans two.
+        writers = buckets * max(math.ceil(measure(bodies) / (buckets * WRITER_BYTES)), 1)
         with self.table.change(REPLACE, label=str(buckets)) as change, self._declared(change) as name:
             change.schema = self.table.schema
-            bodies.coalesce(buckets).write.insertInto(name)
+            bodies.repartition(writers, "url").write.insertInto(name)
 
     def read(self) -> DataFrame:
         """Return the pages. Joins and groupings by url shuffle none of them, and one URL is sought in one bucket."""

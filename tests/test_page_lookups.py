@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.operators import bloom, joins, pages
 from shelfwork.plans import crawl
+from shelfwork.sources import page_snapshot
 from shelfwork.sources.page_snapshot import PageSnapshot, buckets_for
 from tests.odd_pages import ONE
 from tests.support import assert_rows, executed_plan, settings, shuffled_rows
@@ -93,3 +94,18 @@ def test_urls_from_a_file_are_looked_up_in_a_saved_snapshot(spark, odd_dir, tmp_
     (tmp_path / "urls.txt").write_text(f"{ONE}wiki/Untitled\n\n{ONE}wiki/Gone\n")
     found = crawl.stored_pages(spark, f"{tmp_path}/snapshot", f"{tmp_path}/urls.txt")
     assert_rows(found.select("url", "found"), [(f"{ONE}wiki/Untitled", True), (f"{ONE}wiki/Gone", False)])
+
+
+@pytest.mark.parametrize("page_bytes", [100, 1000])
+def test_a_larger_snapshot_has_more_writers_and_none_of_them_more_to_sort(
+    spark, log, tmp_path, monkeypatch, page_bytes
+):
+    monkeypatch.setattr(page_snapshot, "WRITER_BYTES", 800_000)
+    snapshot = PageSnapshot(spark, str(tmp_path))
+    snapshot.replace(log.withColumn("html", F.rpad("html", page_bytes, " ")), buckets=2)
+
+    stored = snapshot.read().withColumn("file", F.input_file_name())
+    writers = stored.groupBy(F.regexp_extract("file", "/part-([0-9]+)-", 1))
+    loads = writers.agg(F.sum(F.length("html")), F.count_distinct("file")).collect()
+    assert all(size <= 800_000 and files == 1 for _, size, files in loads)
+    assert_rows(snapshot.look_up(log).select("fetch_id", F.rtrim("html")), CURRENT)
