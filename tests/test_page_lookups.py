@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwork.operators import bloom, joins, pages
-from shelfwork.plans import crawl
+from shelfwork.plans import crawl, crawl_sql
 from shelfwork.sources import page_snapshot
 from shelfwork.sources.page_snapshot import PageSnapshot, buckets_for
 from tests.odd_pages import ONE
-from tests.support import assert_rows, executed_plan, settings, shuffled_rows
+from tests.support import assert_matches_sql, assert_rows, executed_plan, settings, shuffled_rows
 
 URLS, FETCHES = 20_000, 50_000
 CURRENT = [(number, f"page {number}") for number in range(FETCHES - URLS, FETCHES)]
@@ -109,3 +109,11 @@ def test_a_larger_snapshot_has_more_writers_and_none_of_them_more_to_sort(
     loads = writers.agg(F.sum(F.length("html")), F.count_distinct("file")).collect()
     assert all(size <= 800_000 and files == 1 for _, size, files in loads)
     assert_rows(snapshot.look_up(log).select("fetch_id", F.rtrim("html")), CURRENT)
+
+
+def test_start_pages_are_found_in_buckets_that_several_writers_filled(spark, odd_dir, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(page_snapshot, "WRITER_BYTES", 1000)
+    found = crawl.start_pages(spark, odd_dir)
+    writers = set(re.findall(r"/rows/part-([0-9]+)-", " ".join(found.inputFiles())))
+    assert len(writers) > page_snapshot.FEWEST_BUCKETS and shuffled_rows(found, "html") == 0
+    assert_matches_sql(found, crawl_sql.START_PAGES, odd_dir)
