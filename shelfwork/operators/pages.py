@@ -103,9 +103,12 @@ def listed_fetches(fetches: DataFrame, listed: DataFrame) -> DataFrame:
     return keep_keys(fetches.where(any_of(fetch_id.between(*ends) for ends in ranges)), ids, count * _ID_BYTES)
 
 
-def extract_parts(fetches: DataFrame, parts: Sequence[PagePart]) -> DataFrame:
-    """Return url, fetched_at, fetch_id and the parts for every successful fetch that may hold one of them."""
-    return _parsed(_worth_parsing(fetches, parts), parts)
+def extract_parts(fetches: DataFrame, parts: Sequence[PagePart], tasks: int | None = None) -> DataFrame:
+    """Return url, fetched_at, fetch_id and the parts for every successful fetch that may hold one of them.
+
+    With `tasks`, the pages are dealt evenly to so many, for a choice of pages that lies in few of the log's splits.
+    """
+    return _parsed(_worth_parsing(fetches, parts, tasks), parts)
 
 
 def current_parts(fetches: DataFrame, parts: Sequence[PagePart]) -> DataFrame:
@@ -187,10 +190,11 @@ def _widest_apart(ranges: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
     return [(ranges[start][0], ranges[stop - 1][1]) for start, stop in pairwise(cuts)]
 
 
-def _worth_parsing(fetches: DataFrame, parts: Sequence[PagePart]) -> DataFrame:
+def _worth_parsing(fetches: DataFrame, parts: Sequence[PagePart], tasks: int | None = None) -> DataFrame:
     wanted = computed_once(F.array(*(part.may_occur() for part in parts))).alias("wanted")
     pages = successful(fetches).where(F.col("html").isNotNull()).select("url", *COPY_ORDER, "html", wanted)
-    return spread(pages.where(F.array_contains("wanted", True)))
+    pages = pages.where(F.array_contains("wanted", True))
+    return pages.repartition(tasks, "fetch_id") if tasks else spread(pages)
 
 
 def _parsed(pages: DataFrame, parts: Sequence[PagePart]) -> DataFrame:

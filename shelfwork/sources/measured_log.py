@@ -2,50 +2,76 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.operators.assets import measure_bodies
-from shelfwork.operators.bloom import keep_keys
+from shelfwork.operators.bloom import BloomFilter
 from shelfwork.operators.dedupe import last_per_key
-from shelfwork.operators.joins import is_small, lookup_join, measure
+from shelfwork.operators.joins import is_small, lookup_join, measure, never_broadcast
 from shelfwork.operators.link_blocks import site_of
 from shelfwork.operators.pages import COPY_ORDER, PagePart, extract_parts, listed_fetches, successful
 from shelfwork.operators.work_units import even_ranges
 from shelfwork.sources.stored import StoredTable
-from shelfwork.sources.workspace import materialize, materialize_as_table
+from shelfwork.sources.workspace import materialize_as_table
+
+# The markup that is worth a parsing task of its own, and the most that one gets.
+_LEAST_TASK_BYTES, _MOST_TASK_BYTES = 256 * 1024, 64 * 1024**2
+_LEAST_COPY_BYTES = 64
 
 
 class MeasuredLog:
     """`copies` describes every URL's current copy as `measure_bodies` does, and adds its `host`.
 
     Opening the log measures the fetches that the index in `folder` lacks, committing `fetches_per_commit` at a time.
+    The copies are kept there too, and chosen anew only when fetches have joined or left the log.
     """
 
     def __init__(self, fetches: DataFrame, folder: str, fetches_per_commit: int) -> None:
         self.fetches = successful(fetches)
-        measured, identity = measure_bodies(self.fetches), list(COPY_ORDER)
-        index = StoredTable(fetches.sparkSession, folder, measured.schema)
-        is_new, unmeasured = not index.exists(), measured.join(index.read(), identity, "left_anti")
-        for first, last in even_ranges(unmeasured.select("fetch_id"), fetches_per_commit):
-            index.append(unmeasured.where(F.col("fetch_id").between(first, last)).select(*measured.columns))
-        # Entries of fetches that have left the log must not count.
-        known = index.read() if is_new else index.read().join(self.fetches, identity, "left_semi")
-        current = last_per_key(known, ["url"], COPY_ORDER).withColumn("host", site_of("url"))
-        self.copies = materialize_as_table(current.sortWithinPartitions("url"))
-        self._is_small = is_small(measure(self.copies))
+        current, state = StoredTable(fetches.sparkSession, f"{folder}/current"), _fingerprint(self.fetches)
+        if not current.exists() or current.latest().label != state:
+            copies = last_per_key(self._measured(folder, fetches_per_commit), ["url"], COPY_ORDER)
+            current.replace(copies.withColumn("host", site_of("url")).sortWithinPartitions("url"), label=state)
+        self.copies = current.read()
+        self._is_small = is_small(self.copies.count() * _LEAST_COPY_BYTES) and is_small(measure(self.copies))
 
     def look_up(self, rows: DataFrame) -> DataFrame:
-        """Add the columns of `copies` by url, null for a missing one. Copies that are not asked for stay unshuffled."""
+        """Add the columns of `copies` by url, null for a missing one. Hardly any copy is shuffled unless asked for."""
         if self._is_small:
             return rows.join(F.broadcast(self.copies), "url", "left")
-        urls = materialize(rows.select("url").distinct())
+        rows = materialize_as_table(rows)
         # Parquet's statistics let the scan skip what lies outside the span of the URLs.
-        near = self.copies.where(F.col("url").between(*urls.agg(F.min("url"), F.max("url")).first()))
-        return lookup_join(rows, keep_keys(near, urls), ["url"], "left")
+        near = self.copies.where(F.col("url").between(*rows.agg(F.min("url"), F.max("url")).first()))
+        likely = BloomFilter.of(rows.select("url")).hits(near)
+        return lookup_join(rows, never_broadcast(likely), ["url"], "left")
 
     def parse(self, copies: DataFrame, parts: Sequence[PagePart]) -> DataFrame:
-        """Like `extract_parts`, for some materialized copies only."""
-        return extract_parts(listed_fetches(self.fetches, copies), parts)
+        """Like `extract_parts`, for some materialized copies only.
+
+        A site's pages lie close together in the log, and parsing one costs far more than moving it, so they are
+        dealt over the cores by their measured size.
+        """
+        size = copies.agg(F.sum("page_bytes")).first()[0] or 0
+        cores = copies.sparkSession.sparkContext.defaultParallelism
+        tasks = min(math.ceil(size / _LEAST_TASK_BYTES), cores * math.ceil(size / (cores * _MOST_TASK_BYTES)))
+        return extract_parts(listed_fetches(self.fetches, copies), parts, max(tasks, 1))
+
+    def _measured(self, folder: str, fetches_per_commit: int) -> DataFrame:
+        """Bring the index up to date, and return its entries for the log's fetches."""
+        measured, identity = measure_bodies(self.fetches), list(COPY_ORDER)
+        index = StoredTable(self.fetches.sparkSession, folder, measured.schema)
+        is_new, unmeasured = not index.exists(), measured.join(index.read(), identity, "left_anti")
+        for first, last in even_ranges(unmeasured.select("fetch_id"), fetches_per_commit):
+            index.append(unmeasured.where(F.col("fetch_id").between(first, last)).select(*measured.columns))
+        # Entries of fetches that have left the log must not count.
+        return index.read() if is_new else index.read().join(self.fetches, identity, "left_semi")
+
+
+def _fingerprint(fetches: DataFrame) -> str:
+    """Name a set of fetches, in whatever order and files, by their number and the sum of their identities' hashes."""
+    count, total = fetches.agg(F.count("*"), F.sum(F.xxhash64(*COPY_ORDER).cast("decimal(28, 0)"))).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"

@@ -8,11 +8,11 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwork.operators import assets, joins
+from shelfwork.operators import assets, joins, wiki
 from shelfwork.operators.pages import current_copies, listed_fetches
 from shelfwork.operators.work_units import ONE_SITE, WorkBound, pack_units
 from shelfwork.plans import harvest, listings
-from shelfwork.sources import image_store
+from shelfwork.sources import image_store, measured_log
 from shelfwork.sources.image_store import NUMBERED_MANIFEST, ImageStore
 from shelfwork.sources.measured_log import MeasuredLog
 from shelfwork.sources.stored import StoredTable
@@ -133,6 +133,35 @@ def test_a_large_index_is_searched_alike_and_forgets_what_has_left_the_log(spark
     assert_rows(MeasuredLog(shorter, str(tmp_path), 1000).look_up(urls).select("url", "fetch_id"), expected)
 
 
+def test_the_current_copies_are_chosen_anew_only_when_the_log_has_changed(spark, odd_dir, tmp_path):
+    fetches = read_table(spark, odd_dir, "web_fetches")
+    first, second = (copy.fetch_id for copy in current_copies(fetches).sort("url").take(2))
+    log, as_long = (fetches.where(F.col("fetch_id") != absent) for absent in (first, second))
+    with patch.object(measured_log, "last_per_key", wraps=measured_log.last_per_key) as choices:
+        for rows, times_chosen in [(log, 1), (log.repartition(3), 1), (as_long, 2), (fetches, 3), (log.limit(0), 4)]:
+            copies = MeasuredLog(rows, str(tmp_path), 1000).copies
+            assert_rows(copies.select("url", "fetched_at", "fetch_id"), current_copies(rows).collect())
+            assert choices.call_count == times_chosen
+
+
+def test_pages_that_lie_in_one_split_of_the_log_are_parsed_by_many_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    # A made-up log with one file per core, of which only the first is asked for.
+    spark.range(0, 1000 * cores, numPartitions=cores).select(
+        F.col("id").alias("fetch_id"),
+        F.concat(F.lit(f"{ONE}wiki/Page"), "id").alias("url"),
+        F.expr("TIMESTAMP_NTZ '2024-12-01'").alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.rpad(F.lit(article(f"{CDN}/0.png")), 1000, " ").alias("html"),
+        F.lit(None).cast("binary").alias("content"),
+    ).write.parquet(f"{tmp_path}/log")
+    log = MeasuredLog(spark.read.parquet(f"{tmp_path}/log"), f"{tmp_path}/index", 1000 * cores)
+    parsed = log.parse(log.copies.where("fetch_id < 1000"), [wiki.ARTICLE])
+    found = parsed.select("fetch_id", "article.sources", F.spark_partition_id().alias("task")).collect()
+    assert sorted(page[:2] for page in found) == [(number, [f"{CDN}/0.png", ""]) for number in range(1000)]
+    assert len({page.task for page in found}) == min(cores, 4)
+
+
 def test_units_keep_their_bound_unless_they_are_one_site(spark):
     sizes = [0, 0, 0, 0, 0, 30, 45, 20, 500, 10, 51, 50, 50, 5]
     sites = spark.range(1).select(F.posexplode(F.lit(sizes)).alias("url", "bytes"))
