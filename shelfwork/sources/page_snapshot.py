@@ -10,15 +10,18 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwork.operators.joins import measure
+from shelfwork.operators.bloom import keep_keys
+from shelfwork.operators.joins import measure, never_broadcast
 from shelfwork.operators.pages import current_bodies
 from shelfwork.sources import folders
 from shelfwork.sources.stored import REPLACE, ROWS, Change, StoredTable
 from shelfwork.sources.tables import SCHEMAS
+from shelfwork.sources.workspace import materialize
 
 FILE_BYTES = 32 * 1024**2
 FEWEST_BUCKETS = 4
 WRITER_BYTES = 128 * 1024**2
+LOOKUP_BYTES = 32 * 1024**2
 
 _SCHEMA = f"{SCHEMAS['web_fetches']}, body_bytes bigint"
 
@@ -58,11 +61,26 @@ class PageSnapshot:
             return self.spark.table(name)
 
     def look_up(self, urls: DataFrame) -> DataFrame:
-        """Return each distinct `url` with its page's columns and `found`. The URLs travel to the pages."""
-        wanted = urls.select("url").distinct().repartition(int(self._latest().label), "url")
-        pages = self.read().join(wanted.hint("shuffle_hash"), "url", "right")
+        """Return each distinct `url` with its page's columns and `found`. The URLs travel to the pages.
+
+        A bucket's task holds its URLs in a hash table that cannot spill, so a list that measures more than
+        `LOOKUP_BYTES` per bucket is matched without the buckets.
+        """
+        buckets, wanted = int(self._latest().label), materialize(urls.select("url").distinct())
+        if measure(wanted) <= buckets * LOOKUP_BYTES:
+            pages = self.read().join(wanted.repartition(buckets, "url").hint("shuffle_hash"), "url", "right")
+        else:
+            pages = self._match_long_list(wanted)
         return pages.withColumn("found", F.col("fetch_id").isNotNull())
 
+    def _match_long_list(self, wanted: DataFrame) -> DataFrame:
+        """Shuffle the URLs alone to learn which are stored, and choose those pages where they are scanned."""
+        pages = self.table.read()
+        stored = never_broadcast(pages.select("url", F.lit(True).alias("is_stored")))
+        matched = materialize(wanted.join(stored, "url", "left"))
+        found = keep_keys(pages, matched.where("is_stored").select("url"))
+        return found.unionByName(matched.where("is_stored IS NULL").select("url"), allowMissingColumns=True)
+
     def _latest(self) -> Change:
         if not (change := self.table.latest()):
             raise FileNotFoundError(f"no snapshot at {self.table.folder}")

@@ -117,3 +117,25 @@ def test_start_pages_are_found_in_buckets_that_several_writers_filled(spark, odd
     writers = set(re.findall(r"/rows/part-([0-9]+)-", " ".join(found.inputFiles())))
     assert len(writers) > page_snapshot.FEWEST_BUCKETS and shuffled_rows(found, "html") == 0
     assert_matches_sql(found, crawl_sql.START_PAGES, odd_dir)
+
+
+@pytest.mark.parametrize("broadcast_bytes, most_shuffled", [(joins.BROADCAST_BYTES, 0), (0, URLS // 200)])
+def test_a_list_too_long_for_the_buckets_is_held_by_no_task(
+    spark, log, tmp_path, monkeypatch, broadcast_bytes, most_shuffled
+):
+    snapshot = PageSnapshot(spark, str(tmp_path))
+    snapshot.replace(log.union(log.where(f"fetch_id = {FETCHES - 2}")), buckets=1)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    unknown = spark.range(10_000).selectExpr("concat('https://b.example/', nullif(id, 0), repeat('/x', 2000)) AS url")
+
+    found = snapshot.look_up(log.where("fetch_id % 2 = 0").select("url").union(unknown))
+    assert found.dtypes == snapshot.look_up(log).dtypes
+    found = found.select(F.isnull("url"), "fetch_id", "html", "found")
+    assert shuffled_rows(found, "html") <= most_shuffled and "ShuffledHashJoin" not in executed_plan(found)
+    stored = [(False, *page, True) for page in [*CURRENT[::2], CURRENT[-2]]]
+    assert_rows(found, [*stored, (True, None, None, False), *[(False, None, None, False)] * 9999])
+
+
+def test_start_pages_are_the_same_when_their_list_is_too_long_for_the_buckets(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(page_snapshot, "LOOKUP_BYTES", 0)
+    assert_matches_sql(crawl.start_pages(spark, odd_dir), crawl_sql.START_PAGES, odd_dir)
