listing_links: skip pages that only mention "next"

Symptom: listing_links built an element tree in Python for every page with the word "next" anywhere, also in text, scripts or the head, although few of them are listings.
Evidence: on 377,843 fetches (0.03 GB), the scan-and-parse stage took 60 of 64 task seconds, and Python took 50.8 of 62.1 CPU seconds.
Fix: the scan now picks out a page's real a and ul start tags, by the parser's own rules, and hands the page to Python for its vehicle links only if one can be a next link or a vehicle list.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 797 -> 484 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 62 -> 24 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3295 -> 1753 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.08 GB, longest task 113 -> 60 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 761 -> 463 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 53 -> 25 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -8,14 +8,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions import page_parts
+from shelfwork.functions.start_tags import may_have_tag
 from shelfwork.operators.chains import follow_chains
 from shelfwork.operators.joins import flag_listed, lookup_join
 from shelfwork.operators.pages import GATEWAY_TIMEOUT, PagePart, keep_allowed, numbered
 from shelfwork.sources.workspace import materialize
 
+
+@dataclass(frozen=True)
+class TaggedPart(PagePart):
+    """A part with a marker that most pages mention somewhere. It is also null, unread, without one of the `tags`."""
+
+    tags: tuple[tuple[str, str, str], ...] = ()
+
+    def may_occur(self) -> Column:
+        return super().may_occur() & may_have_tag(F.col("html"), self.tags)
+
+
 _LISTING = "containers array<array<string>>, next array<string>"
-VEHICLE_LISTING = PagePart(
-    "vehicle_listing", page_parts.vehicle_listing, f"struct<{_LISTING}>", (page_parts.VEHICLE_LIST, "next")
+VEHICLE_LISTING = TaggedPart(
+    "vehicle_listing",
+    page_parts.vehicle_listing,
+    f"struct<{_LISTING}>",
+    (page_parts.VEHICLE_LIST, "next"),
+    tags=(("ul", "class", page_parts.VEHICLE_LIST), ("a", "rel", "next")),
 )
 PROPERTY_LISTING = PagePart(
     "property_listing",
