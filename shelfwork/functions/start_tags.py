@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.markup import INSIDE_TAG, MARKUP
 
+# Start tags that always become an element of their own, unlike `body` or `script`.
+_CONTAINERS = "article|aside|div|h[1-6]|header|main|p|section|span"
+
 
 def may_have_tag(html: Column, tags: Sequence[tuple[str, str, str]]) -> Column:
     """Tell whether a page may have one of the start tags (name, attribute, value); false only if it has none.
@@ -22,6 +25,17 @@ def may_have_tag(html: Column, tags: Sequence[tuple[str, str, str]]) -> Column:
     return F.array_join(F.regexp_extract_all(html, F.lit(next_tag)), " ").rlike(wanted)
 
 
+def surely_has_id(html: Column, element_id: str) -> Column:
+    """Tell whether a page certainly has an element with this id; where false, only its element tree can tell.
+
+    That is so for a plainly written container that comes before any template, whose content is no part of the page.
+    """
+    value = re.escape(element_id)
+    others = r"""(?:\s++(?!(?i:id)=)[\w-]++=(?:"[^"]*+"|'[^']*+'))*+"""
+    tag = rf"""(?i:{_CONTAINERS}){others}\s++(?i:id)=(?:"{value}"|'{value}'|{value}(?=[\s>])){INSIDE_TAG}>"""
+    return html.rlike(rf"(?s)\A(?:[^<]++|<(?!(?i:template)[\s/>]|{tag})(?>{MARKUP})?+)*+<{tag}")
+
+
 def _assignment(attribute: str, value: str) -> str:
     before_entity = f"[{re.escape(value)}]*+&"
     return rf"""(?i:{attribute})\s*+=\s*+["']?+(?:{re.escape(value)}|{before_entity})"""

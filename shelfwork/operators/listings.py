@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions import page_parts
-from shelfwork.functions.start_tags import may_have_tag
+from shelfwork.functions.start_tags import may_have_tag, surely_has_id
 from shelfwork.operators.chains import follow_chains
 from shelfwork.operators.joins import flag_listed, lookup_join
 from shelfwork.operators.pages import GATEWAY_TIMEOUT, PagePart, keep_allowed, numbered
@@ -104,6 +104,18 @@ class ListingWalk:
         return keep_allowed(wanted.distinct().join(self.pages, "url", "left_anti"), domains).select("kind", "url")
 
 
+def rendered_flag(part: PagePart, flag: str, element_id: str) -> PagePart:
+    """Prune a part to its field `flag`, which tells whether the page has the element `element_id`.
+
+    A page whose start tags settle that needs no element tree; the others are parsed as usual.
+    """
+
+    def evident(url: Column, html: Column) -> Column:
+        return F.when(surely_has_id(html, element_id), F.struct(F.lit(True).alias(flag)))
+
+    return replace(part, data_type=f"struct<{flag} boolean>", expression=evident)
+
+
 def walk_vehicle_listings(seeds: DataFrame, pages: DataFrame) -> ListingWalk:
     """Walk the chains that begin at the seed pages themselves."""
     return ListingWalk.follow(seeds.select("url", "url"), pages, VEHICLE_LISTING)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwork.functions.logic import before
+from shelfwork.functions.page_parts import PROPERTY_ADDRESS, VEHICLE_TITLE
 from shelfwork.functions.urls import host
 from shelfwork.operators import listings, properties, vehicles
 from shelfwork.operators.listings import PROPERTY_LISTING, VEHICLE_LISTING, ListingWalk
@@ -59,7 +60,9 @@ def listing_crawl_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how complete each dealer's and agent's crawl is: why its pagination ended, and which details it lacks."""
     dealers, agents = (read_crawl_list(spark, data_dir, name) for name in ("vehicle_starts", "property_starts"))
     domains = read_crawl_list(spark, data_dir, "allowed_domains", column="domain")
-    fetches, parts = read_table(spark, data_dir, "web_fetches"), [VEHICLE_LISTING, PROPERTY_LISTING, VEHICLE, PROPERTY]
+    titles = listings.rendered_flag(VEHICLE, "has_title", VEHICLE_TITLE)
+    addresses = listings.rendered_flag(PROPERTY, "has_address", PROPERTY_ADDRESS)
+    fetches, parts = read_table(spark, data_dir, "web_fetches"), [VEHICLE_LISTING, PROPERTY_LISTING, titles, addresses]
     seed_pages, pages = _seed_and_allowed_pages(fetches, agents, domains, parts)
 
     def report(kind: str, walk: ListingWalk, endings: DataFrame, details: DataFrame, rendered: str) -> DataFrame:

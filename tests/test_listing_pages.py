@@ -1,14 +1,16 @@
 """Which pages are parsed for their listing links. All markup here is made up for the tests."""
 
 import random
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from shelfwork.functions import markup, page_parts
-from shelfwork.functions.start_tags import may_have_tag
-from shelfwork.operators.listings import VEHICLE_LISTING
+from shelfwork.functions.start_tags import may_have_tag, surely_has_id
+from shelfwork.operators.listings import VEHICLE_LISTING, rendered_flag
 from shelfwork.operators.pages import current_parts
+from shelfwork.operators.properties import PROPERTY
 from shelfwork.plans import listings
 from shelfwork.sources.tables import read_table
 from tests.support import assert_rows, write_tables
@@ -58,3 +60,40 @@ def test_no_page_is_passed_over_in_which_the_parser_finds_a_listing(spark):
     assert len(with_listing) > 1000
     found = may_have_tag(F.col("html"), VEHICLE_LISTING.tags)
     assert_rows(spark.createDataFrame(with_listing, "html string").where(~found), [])
+
+
+PLAIN_ADDRESSES = ['<div id="ia_address">', "<P class='a > b' ID=ia_address>", "<table><span id='ia_address'>"]
+ODD_ADDRESSES = ['<div id="ia&#95;address">', "<body id=ia_address>", "<template></template><div id=ia_address>"]
+NO_ADDRESSES = [
+    "<template><div id=ia_address>",
+    "<script><div id=ia_address></script><!-- <div id=ia_address> -->",
+    '<div id="other" id="ia_address"><div data-id="ia_address"><div id=ia_address/>',
+    '<div id="ia_address"',
+]
+
+
+def test_a_plainly_rendered_page_is_not_parsed(spark, tmp_path):
+    fetches = read_table(spark, log_of(tmp_path, PLAIN_ADDRESSES), "web_fetches")
+    denying = replace(PROPERTY, extract=lambda page, url: {"has_address": False})
+    pages = current_parts(fetches, [rendered_flag(denying, "has_address", page_parts.PROPERTY_ADDRESS)])
+    assert_rows(pages.select("property.*"), [(True,)] * len(PLAIN_ADDRESSES))
+
+
+def test_the_rendered_flag_survives_odd_spellings_empty_pages_and_repeated_rows(spark, tmp_path):
+    rendered = PLAIN_ADDRESSES + ODD_ADDRESSES
+    fetches = read_table(spark, log_of(tmp_path, [*rendered, *NO_ADDRESSES, "", None], copies=2), "web_fetches")
+    expected = [(number, number < len(rendered)) for number in range(len(rendered + NO_ADDRESSES))]
+    for part in (PROPERTY, rendered_flag(PROPERTY, "has_address", page_parts.PROPERTY_ADDRESS)):
+        assert_rows(current_parts(fetches, [part]).select("fetch_id", "property.has_address"), expected * 2)
+
+
+def test_an_id_is_never_certain_unless_the_parser_finds_it(spark):
+    pieces = ["<div ", "<P", "<head ", ">", " ", "\r", "/", "'", '"', "=", "<", "</div>", "<!--", "-->", "<table>"]
+    pieces += ["<script>", "</script>", "<title>", "</title>", "<template>", "</template>", "<td>", "<select>"]
+    pieces += ["id=x", " ID='x'", ' id="y"', ' a="b"', " id", "<div id=x>"]
+    draw, parse = random.Random(0), markup.new_parser()
+    pages = ["".join(draw.choices(pieces, k=draw.randrange(16))) for _ in range(20_000)]
+    found = [(html, parse(html).find(".//*[@id='x']") is not None) for html in pages]
+    certain = spark.createDataFrame(found, "html string, found boolean").where(surely_has_id(F.col("html"), "x"))
+    assert certain.count() > 1000
+    assert_rows(certain.where("NOT found"), [])
