listing_crawl_report: group each fetch by URL only once

Symptom: listing_crawl_report sorted and grouped the fetch log by URL four times: twice to choose the current copies, and once per kind of listing for the history of every URL.
Evidence: on 37,949 fetches it read 350,428 rows and shuffled 11.6 MB; the two histories alone wrote 4.3 MB of that, although only missing pages need one.
Fix: the current copies of allowed pages are chosen once and reused, and one history of the failed fetches serves both kinds; the stored pages already tell which details were found.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1546 -> 946 s, shuffle 1.52 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.56 GB, longest task 63 -> 25 s, peak JVM execution memory of a task 177 -> 136 MB; at 6 GB of input CPU 4964 -> 2966 s, shuffle 9.17 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 3.39 GB, longest task 109 -> 53 s, peak JVM execution memory of a task 344 -> 310 MB; with hot keys, at 1 GB of input CPU 1404 -> 941 s, shuffle 1.52 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.56 GB, longest task 59 -> 28 s, peak JVM execution memory of a task 177 -> 136 MB.

@@ -87,14 +87,18 @@ class ListingWalk:
         return listings.select("seed_url", targets.alias("url")).distinct()
 
     def detail_counts(self, details: DataFrame, history: DataFrame, is_rendered: Column) -> DataFrame:
-        """Count each seed's `details`: all, the missing, the missing that last timed out, and the unrendered."""
-        states = history.join(self.pages.select("url", is_rendered.alias("rendered")), "url", "left")
-        found = F.col("found").eqNullSafe(True)
+        """Count each seed's `details`: all, the missing, the missing that last timed out, and the unrendered.
+
+        The details lie on allowed hosts, so `pages` tells which are stored; `history` need only cover the others.
+        """
+        stored = self.pages.select("url", is_rendered.eqNullSafe(True).alias("rendered"))
+        states = history.select("url", "last_status").join(stored, "url", "full")
+        found = F.col("rendered").isNotNull()
         return lookup_join(details, states, ["url"], "left").groupBy("seed_url").agg(
             F.count("*").alias("detail_urls"),
             F.count_if(~found).alias("missing_details"),
             F.count_if(~found & (F.col("last_status") == GATEWAY_TIMEOUT)).alias("timed_out_details"),
-            F.count_if(found & ~F.col("rendered").eqNullSafe(True)).alias("unrendered_details"),
+            F.count_if(found & ~F.col("rendered")).alias("unrendered_details"),
         )
 
     def missing_urls(self, details: DataFrame, domains: DataFrame) -> DataFrame:

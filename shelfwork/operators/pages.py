@@ -69,6 +69,11 @@ def successful(fetches: DataFrame) -> DataFrame:
     return fetches.where(F.col("http_status") == SUCCESS)
 
 
+def failed(fetches: DataFrame) -> DataFrame:
+    """Keep the fetches that got an error or no answer at all."""
+    return fetches.where(~F.col("http_status").eqNullSafe(SUCCESS))
+
+
 def fetch_history(fetches: DataFrame) -> DataFrame:
     """Return (url, attempts, last_status, found) for every URL; rows without a fetch_id are no attempts."""
     return fetches.groupBy("url").agg(
@@ -111,14 +116,18 @@ def extract_parts(fetches: DataFrame, parts: Sequence[PagePart], tasks: int | No
     return _parsed(_worth_parsing(fetches, parts, tasks), parts)
 
 
-def current_parts(fetches: DataFrame, parts: Sequence[PagePart]) -> DataFrame:
-    """Like `extract_parts`, for the current copies only."""
-    return _parsed(_without_outdated(_worth_parsing(fetches, parts), fetches), parts)
+def current_parts(fetches: DataFrame, parts: Sequence[PagePart], copies: DataFrame | None = None) -> DataFrame:
+    """Like `extract_parts`, for the current copies only. Pass the log's `current_copies` if they are at hand."""
+    return _parsed(_without_outdated(_worth_parsing(fetches, parts), fetches, copies), parts)
 
 
-def current_pages(fetches: DataFrame, parts: Sequence[PagePart]) -> DataFrame:
-    """Return url, fetched_at, fetch_id and the parts, null or not, for every URL that is not missing."""
-    return current_copies(fetches).join(current_parts(fetches, parts).drop(*COPY_ORDER), "url", "left")
+def current_pages(fetches: DataFrame, parts: Sequence[PagePart], copies: DataFrame | None = None) -> DataFrame:
+    """Return url, fetched_at, fetch_id and the parts, null or not, for every URL that is not missing.
+
+    The log's `current_copies` are needed twice; pass them materialized to have them chosen only once.
+    """
+    copies = current_copies(fetches) if copies is None else copies
+    return copies.join(current_parts(fetches, parts, copies).drop(*COPY_ORDER), "url", "left")
 
 
 def allowed_pages(fetches: DataFrame, domains: DataFrame, parts: Sequence[PagePart]) -> DataFrame:
@@ -126,8 +135,9 @@ def allowed_pages(fetches: DataFrame, domains: DataFrame, parts: Sequence[PagePa
     hosts = materialize(_allowed_hosts(fetches.select(host(F.col("url")).alias("host")), domains))
     is_listed = host(F.col("url")) == F.col("host")
     if is_small(measure(hosts)):
-        return current_pages(fetches.join(F.broadcast(hosts), is_listed, "left_semi"), parts)
-    return current_pages(fetches, parts).join(hosts, is_listed, "left_semi")
+        allowed = fetches.join(F.broadcast(hosts), is_listed, "left_semi")
+        return current_pages(allowed, parts, materialize(current_copies(allowed)))
+    return current_pages(fetches, parts, materialize(current_copies(fetches))).join(hosts, is_listed, "left_semi")
 
 
 def keep_allowed(rows: DataFrame, domains: DataFrame) -> DataFrame:
@@ -178,8 +188,8 @@ def _mentions_any(markers: Sequence[str]) -> Column:
     return any_of(map(html.contains, markers)) | html.rlike(f"&(?:{'|'.join(spellings)})")
 
 
-def _without_outdated(rows: DataFrame, fetches: DataFrame) -> DataFrame:
-    current = current_copies(fetches).select("fetch_id")
+def _without_outdated(rows: DataFrame, fetches: DataFrame, copies: DataFrame | None = None) -> DataFrame:
+    current = (current_copies(fetches) if copies is None else copies).select("fetch_id")
     return drop_keys(rows, successful(fetches).select("fetch_id").join(current, "fetch_id", "left_anti"), current)
 
 

@@ -24,6 +24,7 @@ from shelfwork.operators.pages import (
     allowed_pages,
     current_parts,
     extract_parts,
+    failed,
     fetch_history,
     flag_allowed,
     keep_allowed,
@@ -64,10 +65,12 @@ def listing_crawl_report(spark: SparkSession, data_dir: str) -> DataFrame:
     addresses = listings.rendered_flag(PROPERTY, "has_address", PROPERTY_ADDRESS)
     fetches, parts = read_table(spark, data_dir, "web_fetches"), [VEHICLE_LISTING, PROPERTY_LISTING, titles, addresses]
     seed_pages, pages = _seed_and_allowed_pages(fetches, agents, domains, parts)
+    # Every fetch of a missing page failed, so the failures alone tell how its last one ended.
+    failures = materialize(fetch_history(failed(fetches)).select("url", "last_status"))
 
     def report(kind: str, walk: ListingWalk, endings: DataFrame, details: DataFrame, rendered: str) -> DataFrame:
         allowed = keep_allowed(materialize(details), domains)
-        counts = walk.detail_counts(allowed, fetch_history(fetches), F.col(rendered))
+        counts = walk.detail_counts(allowed, failures, F.col(rendered))
         return endings.join(counts, "seed_url", "left").fillna(0).select(F.lit(kind).alias("kind"), "*")
 
     cars, homes = listings.walk_vehicle_listings(dealers, pages), listings.walk_property_listings(seed_pages, pages)
