@@ -13,6 +13,7 @@ from shelfwork.operators.pages import (
     GATEWAY_TIMEOUT,
     LINKS,
     SUCCESS,
+    current_copies,
     current_pages,
     extract_parts,
     numbered,
@@ -75,15 +76,17 @@ def stream_vehicle_records(spark: SparkSession, *, source: str, output: str) ->
 
     def store(batch: DataFrame, number: int) -> None:
         """The records go first, so that a replay after a stop between the two tables finds the same pages newer."""
-        known = copies.read(copies.partitions_of(batch)).select("url", F.struct(*COPY_ORDER).alias("known"))
-        pages = current_pages(batch, [VEHICLE]).join(known, "url", "left")
+        latest = materialize(current_copies(batch))
+        known = copies.read(copies.partitions_of(latest)).select("url", F.struct(*COPY_ORDER).alias("known"))
+        pages = current_pages(batch, [VEHICLE], latest).join(known, "url", "left")
         newer = materialize(pages.where(F.col("known").isNull() | (F.col("known") < F.struct(*COPY_ORDER))))
         if not has_batch(records, number):
             fresh = vehicle_records(with_vehicle_fields(newer))
             records.rewrite(newer, lambda stored: drop_listed(stored, newer, ["url"]).unionByName(fresh), str(number))
         merge_batch(copies, newer.to(copy_schema), number, lambda rows: last_per_key(rows, ["url"], COPY_ORDER))
 
-    for_each_batch(fetches, output, store)
+    # Columns are not pruned inside a batch, so every pass over it would otherwise read the images too.
+    for_each_batch(fetches.drop("content"), output, store)
     return records.read()
 
 

@@ -6,7 +6,9 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
+from shelfwork.functions.page_parts import VEHICLE_TITLE
 from shelfwork.sources.stored import StoredTable
 from shelfwork.streaming import crawl, crawl_sql, sales, sales_sql
 from tests.brute_force_crawl import crawl_of
@@ -50,6 +52,25 @@ def test_a_sold_vehicle_stays_removed(spark, odd_dir, tmp_path, newest_first):
     assert_rows(records, crawl_of(odd_dir).vehicle_records())
 
 
+def test_a_delivery_of_vehicles_takes_three_passes_also_with_odd_rows(spark, tmp_path, monkeypatch):
+    # Made-up fetches: a page that later failed, one that lost its body, an empty one and one without a URL.
+    car, kept, emptied = f'<div id="{VEHICLE_TITLE}">', "https://a.example/1", "https://a.example/2"
+    answers = [(kept, 200, car), (kept, None, None), (emptied, 200, car), (emptied, 200, None)]
+    answers += [("https://b.example/", 200, ""), (None, 200, car)]
+    log = [(n, url, datetime(2024, 12, 1), status, html, None) for n, (url, status, html) in enumerate(answers)] * 2
+    write_rows(f"{tmp_path}/in/0.parquet", "web_fetches", log)
+    end, progress = StreamingQuery.stop, []
+
+    def note_progress(query):
+        progress.extend(query.recentProgress)
+        end(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", note_progress)
+    records = crawl.stream_vehicle_records(spark, source=f"{tmp_path}/in", output=f"{tmp_path}/out")
+    assert_rows(records.select("url"), [(kept,)] * 2)
+    assert 0 < sum(batch.numInputRows for batch in progress) <= 3 * len(log)
+
+
 def test_links_are_extracted_once_per_fetch(spark, odd_dir, tmp_path):
     deliver(partial(crawl.resume_extraction, spark), tmp_path, "web_fetches")
     links = crawl.resume_extraction(spark, source=f"{tmp_path}/in", output=f"{tmp_path}/out")
