listing_links: end the tag search at the last candidate

Symptom: listing_links told tags from text through the whole of every page that mentions "next", although few of them are listings.
Evidence: on 377,843 fetches (0.03 GB), the stage that scans the pages took 15 of 17.4 JVM CPU seconds.
Fix: a cheap search from the end finds the last place where a wanted attribute value can stand, and tags are read only up to there.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 797 -> 484 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 62 -> 24 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3295 -> 1753 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.08 GB, longest task 113 -> 60 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 761 -> 463 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 53 -> 25 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -20,9 +20,11 @@ def may_have_tag(html: Column, tags: Sequence[tuple[str, str, str]]) -> Column:
     Tags are told from text, comments and scripts as the parser does it. A value with an entity in it may be any value.
     """
     named = rf"(?i:{'|'.join(name for name, _, _ in tags)})(?=[\s/>])"
-    next_tag = rf"(?s)\G(?:[^<]++|<(?!{named})(?>{MARKUP})?+)*+<({named}{INSIDE_TAG})>"
+    # The searched markup can end at a `>` within a quoted value of its last tag.
+    next_tag = rf"(?s)\G(?:[^<]++|<(?!{named})(?>{MARKUP})?+)*+<({named}{INSIDE_TAG})>?(?<=>)"
     wanted = "|".join(_assignment(attribute, value) for _, attribute, value in tags)
-    return F.array_join(F.regexp_extract_all(html, F.lit(next_tag)), " ").rlike(wanted)
+    searched = _through_last_value(html, [value for _, _, value in tags])
+    return F.array_join(F.regexp_extract_all(searched, F.lit(next_tag)), " ").rlike(wanted)
 
 
 def surely_has_id(html: Column, element_id: str) -> Column:
@@ -36,6 +38,18 @@ def surely_has_id(html: Column, element_id: str) -> Column:
     return html.rlike(rf"(?s)\A(?:[^<]++|<(?!(?i:template)[\s/>]|{tag})(?>{MARKUP})?+)*+<{tag}")
 
 
+def _through_last_value(html: Column, values: Sequence[str]) -> Column:
+    """Return the markup through the `>` after the last place where one of the values may be assigned, else nothing.
+
+    No later tag can have such a value, and finding that place costs far less than telling tags from text.
+    """
+    return F.regexp_extract(html, rf"(?s)\A.*{_equals_any(values)}[^>]*+>?", 0)
+
+
 def _assignment(attribute: str, value: str) -> str:
-    before_entity = f"[{re.escape(value)}]*+&"
-    return rf"""(?i:{attribute})\s*+=\s*+["']?+(?:{re.escape(value)}|{before_entity})"""
+    return rf"(?i:{attribute})\s*+{_equals_any([value])}"
+
+
+def _equals_any(values: Sequence[str]) -> str:
+    whole_or_before_entity = "|".join(f"{value}|[{value}]*+&" for value in map(re.escape, values))
+    return rf"""=\s*+["']?+(?:{whole_or_before_entity})"""

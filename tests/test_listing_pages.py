@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from shelfwork.functions import markup, page_parts
+from shelfwork.functions import markup, page_parts, start_tags
 from shelfwork.functions.start_tags import may_have_tag, surely_has_id
 from shelfwork.operators.listings import VEHICLE_LISTING, rendered_flag
 from shelfwork.operators.pages import current_parts
@@ -30,6 +30,8 @@ NEXT_LINKS = [
     '<a href="/2"rel="n&#101;xt">',
     "<script>a < b</script><!-- --><a href=/1><a/rel=next href=/2>",
     '<a ="x rel=next href=/2 ">',
+    "<a rel=next title='a > b' href=/2>",
+    "<!-- rel=next --><a rel=next href=/2><script>rel=next</script>",
 ]
 
 
@@ -43,6 +45,15 @@ def test_a_page_that_merely_mentions_next_is_not_parsed(spark, tmp_path):
     assert_rows(current_parts(fetches, [VEHICLE_LISTING]).select("fetch_id"), zip(range(len(NEXT_LINKS))))
 
 
+def test_tags_are_searched_only_up_to_the_last_wanted_value(spark):
+    head, rest = "<p><a rel=next href=/2>", "<a href=/next>next &amp; last</a>" * 50
+    pages = spark.createDataFrame([(head + rest,), (head * 2,), (rest,), ("",), (None,)], "html string")
+    searched = pages.select(start_tags._through_last_value(F.col("html"), ["next"]))
+    assert_rows(searched, zip([head, head * 2, "", "", None]))
+    found = pages.select(may_have_tag(F.col("html"), VEHICLE_LISTING.tags))
+    assert_rows(found, zip([True, True, False, False, None]))
+
+
 def test_links_survive_odd_spellings_empty_pages_and_repeated_rows(spark, tmp_path):
     cars = f'<ul class="{page_parts.VEHICLE_LIST.replace("-", "&#45;")}"><a class=url href=/car>'
     links = listings.listing_links(spark, log_of(tmp_path, [*NEXT_LINKS, cars, *MERE_MENTIONS, "", None], copies=2))
